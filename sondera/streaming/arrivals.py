@@ -1,0 +1,87 @@
+"""A streaming source of the files that arrive in a folder.
+
+Spark's file stream never reports empty files or names with a leading underscore, and it ignores
+files that are much older than the newest. This source reports every file once, however old.
+"""
+
+import json
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from functools import cached_property
+from itertools import batched
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+from sondera import filesystem
+
+_FILES_PER_LISTING = 10_000
+
+
+class _ArrivalReader(DataSourceStreamReader):
+    """Notes new files in numbered listings. An offset counts listings, so batches can be replayed."""
+
+    def __init__(self, folder: str, listings: str) -> None:
+        self.folder = folder
+        self.listings = listings
+        self.n_listings = 0
+
+    def _listing(self, number: int) -> str:
+        return f"{self.listings}/{number}.json"
+
+    @cached_property
+    def _known(self) -> set[str]:
+        known = set()
+        while filesystem.exists(self._listing(self.n_listings)):
+            known.update(file[0] for file in self.read(InputPartition(self.n_listings)))
+            self.n_listings += 1
+        return known
+
+    def initialOffset(self) -> dict:
+        return {"listings": 0}
+
+    def latestOffset(self) -> dict:
+        known, now = self._known, datetime.now(UTC).isoformat()
+        new = [
+            (path, f"{self.folder}/{path}", info.size, now)
+            for path, info in filesystem.entries(self.folder, recursive=True)
+            if info.is_file and path not in known
+        ]
+        for files in batched(new, _FILES_PER_LISTING):
+            filesystem.write_text(self._listing(self.n_listings), json.dumps(files))
+            known.update(file[0] for file in files)
+            self.n_listings += 1
+        return {"listings": self.n_listings}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(number) for number in range(start["listings"], end["listings"])]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        return map(tuple, json.loads(filesystem.read_text(self._listing(partition.value))))
+
+
+class _Arrivals(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "sondera_arrivals"
+
+    def schema(self) -> str:
+        return "file_path string, file_uri string, size bigint, found_at string"
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ArrivalReader(self.options["folder"], self.options["listings"])
+
+
+def stream_files(spark: SparkSession, folder: str, listings_folder: str) -> DataFrame:
+    """The files arriving at any depth under ``folder``, as a streaming file table.
+
+    ``found_at`` is the ISO time at which a file was first seen. ``listings_folder`` belongs with
+    the stream's checkpoint. Senders must move complete files into the folder, not write them there.
+    """
+    spark.dataSource.register(_Arrivals)
+    return spark.readStream.load(
+        format=_Arrivals.name(),
+        folder=filesystem.qualify(spark, folder),
+        listings=filesystem.qualify(spark, listings_folder),
+    )
