@@ -1,15 +1,38 @@
-"""Small helpers for naming and comparing columns."""
+"""Small helpers for naming, reusing and combining columns."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import lru_cache, reduce, wraps
 from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 ColumnOrName = Column | str
 
 
+def reusable[**P, T](build: Callable[P, T]) -> Callable[P, T]:
+    """Remember the expressions that ``build`` makes from column names and other plain values.
+
+    Every column operation is several calls into the JVM, so building the cleaning rules anew
+    takes longer than running them on a small micro-batch. Expressions are immutable and belong to
+    no DataFrame, which makes them safe to share.
+    """
+
+    @lru_cache(maxsize=256)
+    def remembered(_context: object, *values: P.args, **named: P.kwargs) -> T:
+        return build(*values, **named)
+
+    @wraps(build)
+    def expression(*values: P.args, **named: P.kwargs) -> T:
+        if any(isinstance(value, Column) for value in (*values, *named.values())):
+            return build(*values, **named)
+        return remembered(get_active_spark_context(), *values, **named)
+
+    return expression
+
+
+@reusable
 def column(value: ColumnOrName) -> Column:
     """A column by its exact name: dots and backticks in a file's header are not syntax."""
     if isinstance(value, Column):
@@ -22,11 +45,13 @@ def total(values: Iterable[Column]) -> Column:
     return reduce(add, values)
 
 
+@reusable
 def or_zero(value: ColumnOrName) -> Column:
     """A count in which null means none."""
     return F.coalesce(column(value), F.lit(0))
 
 
+@reusable
 def or_empty(text: ColumnOrName) -> Column:
     """A text in which null means empty."""
     return F.coalesce(column(text), F.lit(""))

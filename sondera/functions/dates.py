@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import ColumnOrName, column
+from sondera.functions.columns import ColumnOrName, column, reusable
 from sondera.functions.text import SPACE, trim
 
 _YEAR = r"((?!0000)\d{4})"
@@ -27,6 +27,7 @@ def _parse(text: ColumnOrName, spelling: str, iso_template: str) -> Column:
     return F.regexp_replace(column(text), pattern, iso_template).try_cast("timestamp_ntz")
 
 
+@reusable
 def parse_day_first(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd``, ``d/M/yyyy``, ``d-M-yyyy`` or ``d.M.yyyy`` with optional ``HH:mm[:ss]``.
 
@@ -53,6 +54,7 @@ def parse_serial_day(text: ColumnOrName) -> Column:
     return F.date_add(F.lit(SERIAL_EPOCH.isoformat()).cast("date"), days).cast("timestamp_ntz")
 
 
+@reusable
 def parse_iso_utc(text: ColumnOrName) -> Column:
     """Read an ISO date with optional time and zone offset, and give that moment in UTC."""
     text = column(text)
@@ -61,6 +63,7 @@ def parse_iso_utc(text: ColumnOrName) -> Column:
     return local - F.coalesce(offset, F.lit("00:00")).cast("interval hour to minute")
 
 
+@reusable
 def month_start(moment: ColumnOrName) -> Column:
     """Midnight on the first day of the month."""
     return F.trunc(column(moment).cast("date"), "month").cast("timestamp_ntz")
@@ -72,6 +75,7 @@ def month_number(moment: ColumnOrName) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+@reusable
 def month_label(moment: ColumnOrName) -> Column:
     """The month as ``yyyy-MM``."""
     return F.substring(column(moment).cast("date").cast("string"), 1, 7)

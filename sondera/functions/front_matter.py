@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import ColumnOrName, column
+from sondera.functions.columns import ColumnOrName, column, reusable
 from sondera.functions.text import trim
 
 try:
@@ -106,11 +106,13 @@ def parse_front_matter(block: ColumnOrName, language: str = "yaml") -> Column:
     return F.arrow_udf(parse, _FIELDS)(column(block))
 
 
+@reusable
 def field_text(fields: ColumnOrName, *keys: str) -> Column:
     """The text of the first of ``keys`` that is neither absent, null nor empty."""
     return F.coalesce(*(F.nullif(column(fields)[key]["text"], F.lit("")) for key in keys))
 
 
+@reusable
 def field_list(fields: ColumnOrName, *keys: str) -> Column:
     """The first of ``keys`` that is set, as a list; a single value is split at its commas."""
     value = F.coalesce(*(column(fields)[key] for key in keys))
@@ -118,6 +120,7 @@ def field_list(fields: ColumnOrName, *keys: str) -> Column:
     return F.coalesce(value["items"], split, F.array().cast("array<string>"))
 
 
+@reusable
 def field_flag(fields: ColumnOrName, key: str) -> Column:
     """Whether ``key`` is set by the boolean true or the text ``true``."""
     value = column(fields)[key]

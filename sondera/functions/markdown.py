@@ -1,10 +1,12 @@
 """Links, headings and readable text of Markdown whose lines end in LF."""
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import ColumnOrName, column
+from sondera.functions.columns import ColumnOrName, column, reusable
 from sondera.functions.text import NON_SPACE, SPACE, replace_all, trim
 
 EXTERNAL = "external"
@@ -22,36 +24,62 @@ _LABEL = r"(?:[^\[\]\n]++|\[[^\[\]\n]*+\])*+"
 _WIKI_LINK = r"\[\[([^\[\]|\n]*+)(?:\|[^\]\n]*+)?\]\]"
 _INLINE_LINK = rf"\[{_LABEL}\]\(([^){SPACE}]*+)\)"
 _HTML_LINK = r'<a (?:[^<>\n]*? )?href="([^"\n]*+)"[^<>\n]*+>'
+_HTML_MEDIA = r'<(?:img|video|audio|iframe) (?:[^<>\n]*? )?src="([^"\n]*+)"[^<>\n]*+>'
 _LINK = f"{_WIKI_LINK}|{_INLINE_LINK}|{_HTML_LINK}"
-
-# Markup in the order in which it is removed. The only group of each pattern is the text that stays.
-_MARKUP = (
-    r"(?s:<!--.*?-->|%%.*?%%)()",
-    r"!\[\[[^\]\n]*+\]\]()",
-    rf"!\[{_LABEL}\]\([^)\n]*+\)()",
+_EMBED = f"!{_WIKI_LINK}|!{_INLINE_LINK}|{_HTML_MEDIA}"
+
+# What can open a line: a rule, or quote marks and a list marker or callout before a heading.
+_RULE = r"[ |:]*+[-*_=]{3}[-*_=|: ]*+$"
+_LINE_MARKERS = r"(?: *+>)*+ *+(?:(?:[-*+]|\d++[.)]) ++(?:\[[ xX]\] )?|\[!\w++\][-+]? *+)?"
+_HEADING = r"#{1,6} ++(.*?)(?: ++#++ *+)?$"
+
+# Markup within a line. Some is dropped whole; of the rest, the only group is the text that stays.
+_HIDDEN_MARKUP = (
+    r"(?s:<!--.*?-->|%%.*?%%)",
+    r"!\[\[[^\]\n]*+\]\]",
+    rf"!\[{_LABEL}\]\([^)\n]*+\)",
+    r"</?[A-Za-z][A-Za-z0-9-]*+(?: [^<>\n]*+)?/?>",
+)
+_SHOWN_MARKUP = (
     r"\[\[(?:[^\]|\n]*+\||#)?([^\]\n]*+)\]\]",
     rf"\[({_LABEL})\]\([^)\n]*+\)",
-    r"</?[A-Za-z][A-Za-z0-9-]*+(?: [^<>\n]*+)?/?>()",
-    r"(?dm:^[ |:]*+[-*_=]{3}[-*_=|: ]*+$)()",
-    r"(?dm:^(?: *+>)*+ *+(?:(?:[-*+]|\d++[.)]) ++(?:\[[ xX]\] )?|\[!\w++\][-+]? *+)?)()",
-    r"(?dm:^#{1,6} ++(.*?)(?: ++#++ *+)?$)",
     rf"(?<!\\)\*\*(?={NON_SPACE})([^\n]+?)\*\*",
     rf"(?<!\\)\*(?={NON_SPACE})([^*\n]++)\*",
     rf"(?<![\p{{L}}\p{{N}}_\\])__?(?={NON_SPACE})([^_\n]++)__?(?![\p{{L}}\p{{N}}])",
     rf"(?:~~|==)(?={NON_SPACE})([^~=\n]++)(?:~~|==)",
-    r"\\([\p{Punct}&&[^`]])",
 )
 
+# Each pass removes the outermost markup, as from an emphasised word in a link in bold.
+_NESTING = 4
+
 # Entities that authors write by hand; the ampersand has to come last.
 _ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
 
 
+def _starting_with(characters: str, pattern: str) -> str:
+    """Let a search skip a position after one comparison, rather than try each alternative there."""
+    return f"(?=[{re.escape(characters)}])(?:{pattern})"
+
+
+def _outside_code(body: ColumnOrName, pattern: str) -> Column:
+    prose = F.regexp_replace(column(body), _starting_with("`", _CODE), " ")
+    return F.regexp_extract_all(prose, F.lit(_starting_with("![<", pattern)), 0)
+
+
+def _targets(found: Column, forms: str) -> Column:
+    return F.array_remove(F.transform(found, lambda it: F.regexp_replace(it, forms, "$1$2$3")), "")
+
+
+@reusable
 def link_targets(body: ColumnOrName) -> Column:
     """The targets of the wiki, Markdown and HTML links outside code, in order; images are not."""
-    prose = F.regexp_replace(column(body), _CODE, " ")
-    found = F.regexp_extract_all(prose, F.lit(rf"(?:!(?=\[))?(?:{_LINK})"), 0)
-    links = F.filter(found, lambda link: ~link.startswith("!"))
-    return F.array_remove(F.transform(links, lambda a: F.regexp_replace(a, _LINK, "$1$2$3")), "")
+    found = _outside_code(body, rf"(?:!(?=\[))?(?:{_LINK})")
+    return _targets(F.filter(found, lambda link: ~link.startswith("!")), _LINK)
+
+
+def embed_targets(body: ColumnOrName) -> Column:
+    """The images, media and other notes that a note shows within itself, in order."""
+    return _targets(_outside_code(body, _EMBED), _EMBED)
 
 
 def link_kind(target: ColumnOrName) -> Column:
@@ -106,10 +134,15 @@ def distinct_anchors(anchors: ColumnOrName) -> Column:
     return F.arrow_udf(number, "array<string>")(column(anchors))
 
 
+@reusable
 def plain_text(body: ColumnOrName) -> Column:
     """What a reader sees: no markup, images or comments; links as their labels; code as written."""
-    text = column(body)
-    for markup in _MARKUP:
-        text = F.regexp_replace(text, f"({_CODE})|{markup}", "$1$2")
-    text = F.regexp_replace(text, r"(?dm)^```.*+|`([^`\n]*+)`", "$1")
+    line_start = f"(?dm)^(?:({_FENCED_CODE})|{_RULE}|{_LINE_MARKERS}(?:{_HEADING})?)"
+    inline = _starting_with("`<%![*_~=", "|".join((f"({_CODE})", *_HIDDEN_MARKUP, *_SHOWN_MARKUP)))
+    shown = "".join(f"${group + 1}" for group in range(len(_SHOWN_MARKUP) + 1))
+    escape = _starting_with("`\\", rf"({_CODE})|\\([\p{{Punct}}&&[^`]])")
+    code_marks = _starting_with("`", r"(?dm)^```.*+|`([^`\n]*+)`")
+    text = F.regexp_replace(column(body), line_start, "$1$2")
+    for pattern, kept in [*[(inline, shown)] * _NESTING, (escape, "$1$2"), (code_marks, "$1")]:
+        text = F.regexp_replace(text, pattern, kept)
     return trim(F.regexp_replace(replace_all(text, _ENTITIES), r"\n\s*\n", "\n"))

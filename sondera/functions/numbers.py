@@ -3,21 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import ColumnOrName, column
+from sondera.functions.columns import ColumnOrName, column, reusable
 from sondera.functions.text import SPACE, trim
 
 _NUMBER = rf"\A{SPACE}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{SPACE}*+\z"
 
 
+@reusable
 def parse_number(text: ColumnOrName) -> Column:
     """Read ASCII digits with optional sign, point and exponent; anything else is null.
 
     A bare cast is not enough: it would also accept ``7d``, ``NaN`` and ``inf``.
     """
-    text = column(text)
-    return F.when(text.rlike(_NUMBER), trim(text)).cast("double")
+    return F.when(column(text).rlike(_NUMBER), trim(text)).cast("double")
 
 
+@reusable
 def parse_decimal_comma(text: ColumnOrName) -> Column:
     """Like :func:`parse_number`, after turning commas into points and removing spaces."""
     return parse_number(F.translate(column(text), ", ", "."))
@@ -30,9 +31,10 @@ def whole_number(number: ColumnOrName) -> Column:
     return F.when(fits, number).cast("bigint")
 
 
+@reusable
 def parse_whole_number(text: ColumnOrName) -> Column:
     """Read a whole number within 64 bits, also when written ``7.0`` or ``1e3``; else null."""
-    text = trim(text)
+    text = trim(column(text))
     digits_only = text.rlike(r"\A[+-]?\d++\z")
     return F.when(digits_only, text.try_cast("bigint")).otherwise(whole_number(parse_number(text)))
 
@@ -49,6 +51,7 @@ def percentage(part: ColumnOrName, whole: ColumnOrName, decimals: int) -> Column
     return round_half_even(share * 100, decimals)
 
 
+@reusable
 def plain_decimal(number: ColumnOrName) -> Column:
     """The shortest text of a double that has no exponent: ``7``, ``7.5``, ``10000000000``."""
     number = column(number) + 0.0

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import ColumnOrName, column
+from sondera.functions.columns import ColumnOrName, column, reusable
 from sondera.functions.text import SPACE, replace_all
 
 HOME = "/"
@@ -23,11 +23,13 @@ _ESCAPED_CHARACTER = "|".join(
 )
 
 
+@reusable
 def file_name(path: ColumnOrName) -> Column:
     """The last segment of a path."""
     return F.substring_index(column(path), "/", -1)
 
 
+@reusable
 def file_stem(path: ColumnOrName) -> Column:
     """A file's name without its last extension."""
     return F.regexp_replace(file_name(path), r"\.[^.]*+\z", "")
@@ -55,6 +57,7 @@ def slug_text(text: ColumnOrName) -> Column:
     return replace_all(F.regexp_replace(column(text), SPACE, "-"), _SLUG_REPLACEMENTS)
 
 
+@reusable
 def slug_path(path: ColumnOrName) -> Column:
     """The page key of a file: no ``.md`` or ``.html``, and ``_index`` written ``index``."""
     bare = F.regexp_replace(column(path), r"\.(?:md|html)\z", "")
@@ -66,6 +69,7 @@ def is_index(slug: ColumnOrName) -> Column:
     return file_name(slug) == "index"
 
 
+@reusable
 def simple_slug(slug: ColumnOrName) -> Column:
     """The form in which pages are linked to: ``a/index`` gives ``a/`` and ``index`` gives ``/``."""
     return F.regexp_replace(column(slug), r"(?:\A|/)index\z", "/")

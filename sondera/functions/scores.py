@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import ColumnOrName, column
+from sondera.functions.columns import ColumnOrName, column, reusable
 from sondera.functions.text import fold
 
 SCORES = range(1, 11)
@@ -27,17 +27,20 @@ NO_ANSWER_PHRASES = (
 HISTOGRAM = (*(f"n_{score}" for score in SCORES), "n_nsnc")
 
 
+@reusable
 def is_on_scale(number: ColumnOrName) -> Column:
     """Whether a double is a whole number within the scale; null for null."""
     number = column(number)
     return number.between(SCORES[0], SCORES[-1]) & (number == F.rint(number))
 
 
+@reusable
 def is_no_answer(text: ColumnOrName) -> Column:
     """Whether a score text is a phrase for "don't know / no answer", in any spelling."""
     return fold(text).isin(*NO_ANSWER_PHRASES)
 
 
+@reusable
 def no_answer_to_null(text: ColumnOrName) -> Column:
     """A score text, unless it is a no-answer phrase."""
     return F.when(~is_no_answer(text), column(text))
@@ -48,8 +51,9 @@ def score_label(score: ColumnOrName) -> Column:
     return F.coalesce(column(score).cast("string"), F.lit(NO_ANSWER))
 
 
-def histogram(score: ColumnOrName) -> list[Column]:
+@reusable
+def histogram(score: ColumnOrName) -> tuple[Column, ...]:
     """Aggregates that count the rows of each label into the ``HISTOGRAM`` columns."""
     score = column(score)
     matches = [*(score == value for value in SCORES), score.isNull()]
-    return [F.count(F.when(match, 1)).alias(name) for match, name in zip(matches, HISTOGRAM)]
+    return tuple(F.count(F.when(match, 1)).alias(name) for match, name in zip(matches, HISTOGRAM))

@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import ColumnOrName, column, or_empty
+from sondera.functions.columns import ColumnOrName, column, or_empty, reusable
 
 # The characters with Unicode's White_Space property. Spark's own trim removes only U+0020.
 WHITE_SPACE = (
@@ -20,9 +20,11 @@ NON_SPACE = r"\P{IsWhite_Space}"
 # Characters with a meaning in HTML and their entities; the ampersand has to come first.
 _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#039;"}
 
-_LATIN = range(0x80, 0x250)
 _DECOMPOSABLE_END = 0x30000
 
+# A text with nothing from the first combining mark on, which covers the Latin alphabets.
+_BEFORE_MARKS = r"\A[\x00-\x{2FF}]*+\z"
+
 # Hangul syllables decompose by arithmetic into a lead, a vowel and an optional tail.
 _HANGUL = range(0xAC00, 0xD7A4)
 _HANGUL_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
@@ -30,35 +32,44 @@ _HANGUL_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
 _HANGUL_TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
 
 
+@reusable
 def trim(text: ColumnOrName) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.btrim(column(text), F.lit(WHITE_SPACE))
+    """Remove Unicode white space from both ends.
+
+    Most values start and end in visible ASCII, and seeing that costs a third of trimming. Only a
+    named column gets this shortcut, because it would evaluate an expression several times.
+    """
+    value = column(text)
+    trimmed = F.btrim(value, F.lit(WHITE_SPACE))
+    if isinstance(text, Column):
+        return trimmed
+    last = F.ascii(F.substring(value, -1, 1))
+    is_bare = value.between("!", "~") & last.between(ord("!"), ord("~"))
+    return F.when(is_bare, value).otherwise(trimmed)
 
 
+@reusable
 def trim_to_null(text: ColumnOrName) -> Column:
     """Trim, and turn what is then empty into null."""
     return F.nullif(trim(text), F.lit(""))
 
 
+@reusable
 def is_blank(text: ColumnOrName) -> Column:
     """Whether a text is null or nothing but white space."""
     return or_empty(trim(text)) == ""
 
 
 @cache
-def _unaccented(*spans: range) -> dict[str, str]:
-    """What is left of each decomposable character in ``spans`` without its non-spacing marks."""
-    table = {}
-    for character in map(chr, chain(*spans)):
-        parts = unicodedata.normalize("NFD", character)
-        if parts != character:
-            table[character] = "".join(p for p in parts if unicodedata.category(p) != "Mn")
-    return table
-
-
-def _translate(text: Column, table: dict[str, str]) -> Column:
-    pairs = {source: target for source, target in table.items() if len(target) == 1}
-    return F.translate(text, "".join(pairs), "".join(pairs.values()))
+def _unaccented() -> tuple[dict[str, str], dict[str, str]]:
+    """What is left of decomposable characters without their marks: one letter, or several."""
+    single, several = {}, {}
+    for code in chain(range(_HANGUL.start), range(_HANGUL.stop, _DECOMPOSABLE_END)):
+        if not unicodedata.is_normalized("NFD", chr(code)):
+            parts = unicodedata.normalize("NFD", chr(code))
+            if letters := "".join(part for part in parts if unicodedata.category(part) != "Mn"):
+                (single if len(letters) == 1 else several)[chr(code)] = letters
+    return single, several
 
 
 def _expand(character: Column, table: dict[str, str]) -> Column:
@@ -71,7 +82,7 @@ def _expand(character: Column, table: dict[str, str]) -> Column:
         F.substring(F.lit(_HANGUL_VOWELS), (stem % vowels).cast("int") + 1, 1),
         F.substring(F.lit(_HANGUL_TAILS), tail, F.least(tail, F.lit(1))),
     )
-    others = ",".join(f"{source}:{target}" for source, target in table.items() if len(target) > 1)
+    others = ",".join(f"{source}:{target}" for source, target in table.items())
     return F.coalesce(
         F.when(offset.between(0, len(_HANGUL) - 1), letters),
         F.try_element_at(F.str_to_map(F.lit(others)), character),
@@ -82,24 +93,33 @@ def _expand(character: Column, table: dict[str, str]) -> Column:
 def strip_accents(text: ColumnOrName) -> Column:
     """Decompose (NFD) and drop non-spacing marks: ``ñ`` gives ``n``, while ``ß`` and ``ø`` stay.
 
-    Spark has no Unicode normaliser, so the mapping is generated from Python's. ASCII and Latin
-    texts, which are nearly all of them, take the two cheap branches.
+    Spark has no Unicode normaliser, so the mapping is generated from Python's. ASCII texts pass
+    through, and only a text with a character that becomes several is taken apart.
     """
     text = column(text)
-    table = _unaccented(range(_LATIN.start, _HANGUL.start), range(_HANGUL.stop, _DECOMPOSABLE_END))
-    unmarked = F.regexp_replace(_translate(text, table), r"\p{Mn}", "")
-    any_script = F.array_join(F.transform(F.split(unmarked, ""), lambda c: _expand(c, table)), "")
-    is_latin = text.rlike(rf"\A[\x00-\u{_LATIN.stop - 1:04x}]*+\z")
+    single, several = _unaccented()
+    translated = F.translate(text, "".join(single), "".join(single.values()))
+    unmarked = F.regexp_replace(translated, r"\p{Mn}", "")
+    expanded = F.array_join(F.transform(F.split(unmarked, ""), lambda c: _expand(c, several)), "")
+    composite = f"[{''.join(several)}{chr(_HANGUL[0])}-{chr(_HANGUL[-1])}]"
     return (
         F.when(F.length(text) == F.octet_length(text), text)
-        .when(is_latin, _translate(text, _unaccented(_LATIN)))
-        .otherwise(any_script)
+        .when(text.rlike(_BEFORE_MARKS), translated)
+        .when(text.rlike(composite), expanded)
+        .otherwise(unmarked)
     )
 
 
+@reusable
+def fold_letters(text: ColumnOrName) -> Column:
+    """A text without accents and in lower case; :func:`fold` for what is already trimmed."""
+    return F.lower(strip_accents(text))
+
+
+@reusable
 def fold(text: ColumnOrName) -> Column:
     """The spelling-insensitive form of a text: trimmed, without accents, in lower case."""
-    return F.lower(strip_accents(trim(text)))
+    return fold_letters(trim(column(text)))
 
 
 def words(text: ColumnOrName) -> Column:
@@ -107,11 +127,13 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(column(text), F.lit(f"{NON_SPACE}+"), 0)
 
 
+@reusable
 def terms(text: ColumnOrName) -> Column:
     """The runs of letters in the folded text; digits, punctuation and emoji separate them."""
-    return F.regexp_extract_all(F.lower(strip_accents(text)), F.lit(r"\p{L}+"), 0)
+    return F.regexp_extract_all(fold_letters(text), F.lit(r"\p{L}+"), 0)
 
 
+@reusable
 def adjacent_pairs(tokens: ColumnOrName) -> Column:
     """Each token of an array joined with the next one by a space."""
     tokens = column(tokens)
@@ -131,6 +153,7 @@ def replace_all(text: ColumnOrName, replacements: dict[str, str]) -> Column:
     return text
 
 
+@reusable
 def escape_html(text: ColumnOrName) -> Column:
     """Make a text safe to place in an HTML page or attribute."""
     return replace_all(text, _HTML_ENTITIES)

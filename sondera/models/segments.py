@@ -1,10 +1,12 @@
 """Group shops by the shape of their score distribution, with k-means.
 
-MLlib's k-means may return empty clusters and stops with centres that are not the means of their
-members. Segments must have neither flaw, so the few steps are spelled out here.
+MLlib does the search. It may return empty clusters, or stop at centres that are not the means of
+their members. Segments must have neither flaw, so its result is checked and, if need be, refined.
 """
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,23 @@ def _fill(shops: DataFrame, centres: list[np.ndarray], k: int) -> list[np.ndarra
     return centres
 
 
+def _settle(shops: DataFrame, k: int) -> tuple[DataFrame, list[np.ndarray]]:
+    """The shops with their ``cluster``, and the mean profile of each cluster."""
+    if shops.isEmpty():
+        return shops.withColumn("cluster", F.lit(0)), [np.zeros(len(HISTOGRAM))]
+    vectors = shops.select(array_to_vector("profile").alias("features"))
+    # Only the row solver copes with fewer distinct profiles than clusters.
+    search = KMeans(k=k, seed=0, tol=_SETTLED, maxIter=100, solver="row")
+    means = search.fit(vectors).clusterCenters()
+    while True:
+        centres = _fill(shops, means, k)
+        assigned = _assign(shops, centres)
+        means = _means(assigned)
+        moves = (np.linalg.norm(mean - centre) for mean, centre in zip(means, centres))
+        if len(means) == len(centres) and max(moves) <= _SETTLED:
+            return assigned, means
+
+
 def shop_segments(clean: DataFrame, k: int = 4, min_responses: int = 30) -> DataFrame:
     """Put each shop with enough responses into one of ``k`` segments, numbered by rising score.
 
@@ -65,16 +84,7 @@ def shop_segments(clean: DataFrame, k: int = 4, min_responses: int = 30) -> Data
         .where(F.col("encuestas") >= min_responses)
         .select("tienda", "encuestas", profile.alias("profile"))
     )
-    assigned = shops.withColumn("cluster", F.lit(0))
-    means = _means(assigned)
-    while means:
-        centres = _fill(shops, means, k)
-        assigned = _assign(shops, centres)
-        means = _means(assigned)
-        moves = (np.linalg.norm(mean - centre) for mean, centre in zip(means, centres))
-        if len(means) == len(centres) and max(moves) <= _SETTLED:
-            break
-    means = means or [np.zeros(len(HISTOGRAM))]
+    assigned, means = _settle(shops, k)
     ranks = np.argsort(np.argsort([mean[: len(SCORES)] @ SCORES for mean in means])) + 1
     return assigned.select(
         "tienda",

@@ -7,6 +7,8 @@ the bounded table of those counts is clustered outside it.
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +54,16 @@ def _vocabulary(comments: DataFrame, overall: list[int], language: str, size: in
     )
 
 
+def _indices(name: str, vocabulary: list[str]) -> Column:
+    """The places in ``vocabulary`` of the terms that it has. Spark's maps would search it linearly."""
+
+    def look_up(lists: pa.Array) -> pa.Array:
+        places = pc.index_in(lists.values, pa.array(vocabulary, lists.type.value_type))
+        return pa.ListArray.from_arrays(lists.offsets, places.fill_null(-1))
+
+    return F.array_remove(F.arrow_udf(look_up, "array<int>")(name), -1)
+
+
 def _communities(affinity: np.ndarray) -> list[list[int]]:
     """Merge related groups of words for as long as modularity rises (Newman, 2004)."""
     groups = [[word] for word in range(len(affinity))]
@@ -93,9 +105,8 @@ def comment_topics(
     )
     overall = list(comments.agg(*histogram("satisfaccion")).first())
     vocabulary = _vocabulary(comments, overall, language, vocabulary_size)
-    known = F.split(F.lit(" ".join(word.term for word in vocabulary)), " ")
-    places = F.transform("terms", lambda term: F.array_position(known, term).cast("int") - 1)
-    indexed = materialize(comments.select("satisfaccion", F.array_remove(places, -1).alias("words")))
+    words = _indices("terms", [word.term for word in vocabulary]).alias("words")
+    indexed = materialize(comments.select("satisfaccion", words))
     themes = _themes(indexed, np.array([word.n for word in vocabulary], float), sum(overall))
 
     topic_of_word = np.full(len(vocabulary), NO_TOPIC, np.int32)

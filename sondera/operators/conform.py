@@ -34,6 +34,13 @@ def pad_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns(absent) if absent else rows
 
 
+def as_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn those of ``names`` that have another type into text; nulls stay null."""
+    others = [name for name, kind in rows.dtypes if name in names and kind != "string"]
+    texts = {name: column(name).cast("string") for name in others}
+    return rows.withColumns(texts) if texts else rows
+
+
 def columns_first(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Move ``names`` to the front; the other columns keep their order."""
     others = [name for name in rows.columns if name not in names]

@@ -1,21 +1,20 @@
-"""Traversal of directed graphs given as tables of ``source`` and ``target``.
+"""Traversal of directed graphs, whose edges are tables of ``source`` and ``target``.
 
-Every step is written to the shared folder. That bounds the plans, survives lost executors, and
-tells Spark the true size of each side of the next join: it broadcasts a small one and otherwise
-splits the partitions of hub nodes, since both sides are plain scans.
+Intermediate results are written to the shared folder. That bounds the plans, survives lost
+executors, and tells Spark the true size of each side of the next join: it broadcasts a small one
+and otherwise splits the partitions of hub nodes.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sondera.operators.skew import salted_join, with_group_totals
+from sondera.operators.skew import salted_join
 from sondera.runtime import materialize_table
 
-# After this many steps a search drops the edges into the nodes it has reached.
-_STEPS_PER_PRUNING = 6
+# After this many hops a search drops the links of the nodes that it has left behind.
+_HOPS_PER_PRUNING = 6
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -27,68 +26,51 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)), *edges.drop("source", "target").columns)
 
 
-def shortest_hops(edges: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> DataFrame:
-    """Each node that the seed nodes reach, its least number of ``hops`` and the nearest ``origin``.
-
-    Among equally near seeds the smallest is the origin. Only the frontier is expanded, and the
-    edge table shrinks as the search goes on, so the long tail of a deep graph is cheap.
-    """
-    origins = seeds.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops"))
-    levels = [materialize_table(origins)]
-    n_pruned = 0
-    while (max_hops is None or len(levels) <= max_hops) and not levels[-1].isEmpty():
-        recent = reduce(DataFrame.union, levels[n_pruned:]).select(F.col("node").alias("target"))
-        if len(levels) - n_pruned == _STEPS_PER_PRUNING:
-            edges = materialize_table(edges.join(recent, "target", "left_anti"))
-            n_pruned, recent = len(levels), recent.limit(0)
-        reached = (
-            edges.join(levels[-1].withColumnRenamed("node", "source"), "source")
-            .groupBy("target")
-            .agg(F.min("origin").alias("origin"), (F.min("hops") + 1).alias("hops"))
-            .join(recent, "target", "left_anti")
-        )
-        levels.append(materialize_table(reached.withColumnRenamed("target", "node")))
-    return reduce(DataFrame.union, levels)
+def _nearest(offers: DataFrame) -> DataFrame:
+    best = F.expr("min(struct(hops, origin)) AS best")
+    return offers.groupBy("node").agg(best).selectExpr("node", "best.*")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node's ``component``, named after its smallest node, and ``component_size``.
+def _advance(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """Add the nodes one hop beyond those at ``depth``.
 
-    Direction is ignored. The graph is contracted step by step: every node joins whichever of
-    itself and its neighbours has the least random priority. The expected number of steps is
-    logarithmic even for long chains (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    The nodes reached before ride along at the head of their own list of targets. Each hop thus
+    uses the one before it only once, and several hops can form one linear plan.
     """
-    edges = edges.where(F.col("source") != F.col("target"))
-    merges = []
-    for step in count():
-        if edges.isEmpty():
-            break
+    onward = f"if(hops = {depth}, concat(array(node), targets), array(node))"
+    steps = reached.join(links, "node").selectExpr("hops", "origin", f"posexplode({onward})")
+    return _nearest(steps.selectExpr("col AS node", "hops + least(pos, 1) AS hops", "origin"))
 
-        def priority(node: str, seed: int = step) -> Column:
-            return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
 
-        leaders = materialize_table(
-            both_ways(edges)
-            .groupBy(F.col("source").alias("node"))
-            .agg(F.min(F.least(priority("source"), priority("target")))["node"].alias("leader"))
-        )
-        for end in ("source", "target"):
-            renamed = leaders.withColumnRenamed("node", end)
-            edges = edges.join(renamed, end).drop(end).withColumnRenamed("leader", end)
-        ends = F.least("source", "target"), F.greatest("source", "target")
-        between = edges.where(F.col("source") != F.col("target")).select(*ends)
-        edges = materialize_table(between.toDF("source", "target").distinct())
-        merges.append(leaders)
+def shortest_hops(
+    links: DataFrame, seeds: DataFrame, max_hops: int | None = None, has_hubs: bool = False
+) -> DataFrame:
+    """Each ``node`` that the seeds reach, with its least number of ``hops`` and its ``origin``.
 
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = earlier.join(later.toDF("leader", "root"), "leader", "left")
-        return joined.select("node", F.coalesce("root", "leader").alias("leader"))
+    ``seeds`` have a ``node`` and a label, ``origin``; a node takes the least label among its
+    nearest seeds. ``links`` has a row with an array of ``targets`` for every ``node``, and a target
+    without a row of its own may be left out of the result.
 
-    itself = nodes.select("node", F.col("node").alias("leader"))
-    roots = materialize_table(reduce(follow, [*reversed(merges), itself]))
-    totals = {"component": (F.min, "node"), "component_size": (F.sum, F.lit(1))}
-    return with_group_totals(roots, ["leader"], ["node"], totals).drop("leader")
+    With one row per node, the links are shuffled once for several hops. If the graph ``has_hubs``,
+    whose targets take up many rows, every hop is a job of its own so that Spark can split them.
+    """
+    reached = seeds.selectExpr("node", "0 AS hops", "origin")
+    behind, depth = [], 0
+    while depth != max_hops:
+        reached = _advance(reached, links if has_hubs else links.hint("merge"), depth)
+        depth += 1
+        prunes = depth % _HOPS_PER_PRUNING == 0
+        if depth == max_hops or not (prunes or has_hubs):
+            continue
+        reached = materialize_table(reached)
+        frontier = reached.where(F.col("hops") == depth)
+        if frontier.isEmpty():
+            break
+        if prunes:
+            behind.append(reached.where(F.col("hops") < depth))
+            links = materialize_table(links.join(behind[-1], "node", "left_anti"))
+            reached = frontier
+    return _nearest(reduce(DataFrame.union, behind, reached)) if behind else reached
 
 
 def _triangle_edges(upward: DataFrame) -> DataFrame:
@@ -115,17 +97,38 @@ def _triangle_edges(upward: DataFrame) -> DataFrame:
     return triangles.select(F.inline(F.array(*corners)))
 
 
+def _ordered(first: str, second: str) -> tuple[Column, Column]:
+    return F.least(first, second), F.greatest(first, second)
+
+
+def _upward(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Direct each pair towards its end of higher degree, noting the self-links of both ends."""
+    described = pairs
+    for end, other in (("source", "target"), ("target", "source")):
+        facts = F.struct("n_neighbours", "node", "n_loops").alias(f"{end}_facts")
+        lookup = nodes.select(F.col("node").alias(end), facts)
+        described = salted_join(described, lookup, [end], [other], skewed_like=pairs)
+    low, high = _ordered("source_facts", "target_facts")
+    return described.select(
+        low["node"].alias("source"),
+        high["node"].alias("target"),
+        "n_edges",
+        low["n_loops"].alias("source_loops"),
+        high["n_loops"].alias("target_loops"),
+    )
+
+
 def ego_sizes(edges: DataFrame) -> DataFrame:
     """For each node with edges, its ``n_neighbours`` and the ``n_edges`` among it and them.
 
     Parallel edges, opposite edges and self-links all count.
     """
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    pairs = materialize_table(edges.groupBy(*ends).agg(F.count("*").alias("n_edges")))
+    counted = edges.groupBy(*_ordered("source", "target")).count()
+    pairs = materialize_table(counted.toDF("source", "target", "n_edges"))
     is_loop = F.col("source") == F.col("target")
-    sides = both_ways(pairs.where(~is_loop))
     own = materialize_table(
-        sides.unionByName(pairs.where(is_loop))
+        both_ways(pairs.where(~is_loop))
+        .unionByName(pairs.where(is_loop))
         .groupBy(F.col("source").alias("node"))
         .agg(
             F.count_if(~is_loop).alias("n_neighbours"),
@@ -133,21 +136,7 @@ def ego_sizes(edges: DataFrame) -> DataFrame:
             F.sum(F.when(is_loop, F.col("n_edges"))).alias("n_loops"),
         )
     )
-    described = pairs.where(~is_loop)
-    for end, other in (("source", "target"), ("target", "source")):
-        facts = F.struct("n_neighbours", "node", "n_loops").alias(f"{end}_facts")
-        described = salted_join(described, own.select(F.col("node").alias(end), facts), [end], [other])
-    low = F.least("source_facts", "target_facts")
-    high = F.greatest("source_facts", "target_facts")
-    upward = materialize_table(
-        described.select(
-            low["node"].alias("source"),
-            high["node"].alias("target"),
-            "n_edges",
-            low["n_loops"].alias("source_loops"),
-            high["n_loops"].alias("target_loops"),
-        )
-    )
+    upward = materialize_table(_upward(pairs.where(~is_loop), own))
     among_neighbours = (
         _triangle_edges(upward.select("source", "target", "n_edges"))
         .union(upward.select("source", "target_loops").dropna())

@@ -17,6 +17,15 @@ def compute_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
+def cluster_by(scan: DataFrame, key: str) -> DataFrame:
+    """Partition a scan by its unique ``key``, keeping its parallelism and using every core.
+
+    What is exploded from a row can then be grouped by that key without being shuffled itself.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(max(scan.rdd.getNumPartitions(), cores), key)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to be split but costly per row.
 

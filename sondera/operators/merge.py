@@ -10,23 +10,34 @@ from sondera.operators.skew import null_safe_join
 from sondera.runtime import materialize_table
 
 STORED = "_stored"
-_TAKES_EFFECT = "_takes_effect"
+
+_OFFERED = "_offered"
+_IS_DISPLACED = "_is_displaced"
 
 
 class Merge(NamedTuple):
-    """Incoming ``rows``, each with the stored row of its key, if any, as the struct ``STORED``."""
+    """The ``incoming`` rows, and the stored rows that have one of their keys as ``matches``."""
 
-    rows: DataFrame
+    incoming: DataFrame
+    matches: DataFrame
+    key: Sequence[str]
 
     @property
     def accepted(self) -> DataFrame:
         """The incoming rows that take effect."""
-        return self.rows.where(F.col(_TAKES_EFFECT)).drop(STORED, _TAKES_EFFECT)
+        unchanged = self.matches.where(~F.col(_IS_DISPLACED)).select(*self.key)
+        return null_safe_join(self.incoming, unchanged, self.key, "left_anti")
 
     @property
     def displaced(self) -> DataFrame:
         """The stored rows that they replace."""
-        return self.rows.where(F.col(_TAKES_EFFECT) & F.isnotnull(STORED)).select(f"{STORED}.*")
+        return self.matches.where(F.col(_IS_DISPLACED)).drop(_IS_DISPLACED)
+
+    @property
+    def pairs(self) -> DataFrame:
+        """All incoming rows, each with the stored row of its key, if any, as the struct ``STORED``."""
+        packed = self.matches.drop(_IS_DISPLACED).select(*self.key, F.struct("*").alias(STORED))
+        return null_safe_join(self.incoming, packed, self.key, "left")
 
 
 def merge_versions(
@@ -42,15 +53,15 @@ def merge_versions(
     differs. Either way, merging the same rows again has no effect. The result does not depend on
     ``stored`` any more, which may therefore be overwritten.
 
-    The incoming rows are written out first so that their size is known. When they are few, Spark
-    broadcasts their keys and the stored table is only scanned, not shuffled.
+    Both parts are written out, so Spark knows their true sizes. While they are small it broadcasts
+    their keys, and the stored table is only ever scanned, not shuffled.
     """
     incoming = materialize_table(incoming)
-    matches = null_safe_join(stored, incoming.select(*key), key, "left_semi")
-    packed = matches.select(*key, F.struct("*").alias(STORED))
-    known = packed.limit(0) if stored.isEmpty() else materialize_table(packed)
-    new = F.struct(*version)
-    old = F.struct(*(F.col(STORED)[name].alias(name) for name in version))
-    takes_effect = F.isnull(STORED) | (new != old if overrule else new > old)
-    matched = null_safe_join(incoming, known, key, "left")
-    return Merge(matched.withColumn(_TAKES_EFFECT, takes_effect))
+    offers = incoming.select(*key, F.struct(*version).alias(_OFFERED))
+    new, old = F.col(_OFFERED), F.struct(*version)
+    matches = (
+        null_safe_join(stored, offers, key, "inner")
+        .withColumn(_IS_DISPLACED, new != old if overrule else new > old)
+        .drop(_OFFERED)
+    )
+    return Merge(incoming, materialize_table(matches), key)

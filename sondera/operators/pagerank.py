@@ -9,82 +9,88 @@ of its iterates that has the least residual (reduced rank extrapolation), which
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import total
-from sondera.operators.skew import with_group_size
+from sondera.operators.skew import with_group_totals
 from sondera.runtime import materialize_table
 
-_STEPS_PER_RUN = 10
+_STEPS_PER_RUN = 8
+
+_ITERATES = [f"x{step}" for step in range(_STEPS_PER_RUN + 1)]
+_RESIDUALS = [f"(x{step + 1} - x{step})" for step in range(_STEPS_PER_RUN)]
+
+
+class _Estimate(NamedTuple):
+    """A blend of iterates as an SQL ``formula``, with its residuals and its mean over the nodes."""
+
+    total_residual: float
+    largest_residual: float
+    mean: float
+    formula: str
 
 
 def _iterate(values: DataFrame, flows: DataFrame) -> DataFrame:
     """Take a run of steps from ``x0``, giving the columns ``x0``, ``x1`` and so on.
 
     Earlier iterates ride along on each node's weightless flow to itself, so that every step uses
-    the one before it only once and the plan stays linear.
+    the one before it only once and the plan stays linear. The flows are shuffled once per run, and
+    what many nodes send to one hub is added up before it leaves a task.
     """
-    for step in range(_STEPS_PER_RUN):
-        carried = (
-            F.sum(F.when(F.col("weight") == 0, F.col(f"x{i}"))).alias(f"x{i}")
-            for i in range(step + 1)
-        )
-        received = 1 + F.sum(F.col("weight") * F.col(f"x{step}"))
-        values = (
-            flows.join(values.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(*carried, received.alias(f"x{step + 1}"))
-        )
+    # Spark would infer this filter for all steps but the last, and then shuffle the flows twice.
+    flows, carried = flows.where(F.isnotnull("target")).hint("merge"), []
+    for current, following in zip(_ITERATES, _ITERATES[1:]):
+        carried.append(F.expr(f"sum(if(weight = 0, {current}, NULL)) AS {current}"))
+        received = F.expr(f"1 + sum(weight * {current}) AS {following}")
+        arriving = flows.join(values, "node").groupBy(F.expr("target AS node"))
+        values = arriving.agg(*carried, received)
     return materialize_table(values)
 
 
-def _blend(weights: Sequence[float], columns: Sequence[Column]) -> Column:
-    return total(column * float(weight) for weight, column in zip(weights, columns))
+def _blend(weights: Sequence[float], terms: Sequence[str]) -> str:
+    return " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, terms))
 
 
-def _extrapolate(iterates: DataFrame) -> tuple[Column, float]:
-    """The best estimate that a run allows, and the largest residual that any node has under it."""
-    values = [F.col(f"x{step}") for step in range(_STEPS_PER_RUN + 1)]
-    residuals = [after - before for before, after in zip(values, values[1:])]
-    upper = np.triu_indices(_STEPS_PER_RUN)
-    gram = np.zeros((_STEPS_PER_RUN, _STEPS_PER_RUN))
-    products = (F.sum(residuals[i] * residuals[j]) for i, j in zip(*upper))
-    gram[upper] = gram.T[upper] = iterates.agg(*products).first()
+def _extrapolate(iterates: DataFrame) -> _Estimate:
+    """The best estimate that a run allows."""
+    by_step = iterates.selectExpr("*", f"posexplode(array({', '.join(_RESIDUALS)})) AS (step, r)")
+    products = by_step.groupBy("step").agg(*(F.expr(f"sum(r * {other})") for other in _RESIDUALS))
+    gram = np.array(sorted(products.collect()))[:, 1:]
     # Blends must sum to one, so they are sought as the last iterate plus differences from it.
     last = np.eye(_STEPS_PER_RUN)[-1]
     moves = np.eye(_STEPS_PER_RUN)[:-1] - last
     best = last + np.linalg.lstsq(moves @ gram @ moves.T, -moves @ gram @ last)[0] @ moves
 
     # Plain steps always shrink the sum of residuals; the blend is used only if it does better.
-    sizes = (F.abs(_blend(weights, residuals)) for weights in (best, last))
-    outcomes = iterates.agg(*(F.struct(F.sum(size), F.max(size)) for size in sizes)).first()
-    (_, largest), weights = min(zip(outcomes, (best, last)), key=lambda pair: pair[0])
-    return _blend(weights, values), largest
+    # Weighting the following iterates takes it one step further, which cannot add to its error.
+    formulas = [_blend(weights, _ITERATES[1:]) for weights in (best, last)]
+    errors = [f"abs({_blend(weights, _RESIDUALS)})" for weights in (best, last)]
+    measures = (f"struct(sum({e}), max({e}), avg({x}))" for e, x in zip(errors, formulas))
+    outcomes = iterates.selectExpr(*measures).first()
+    return min(_Estimate(*outcome, formula) for outcome, formula in zip(outcomes, formulas))
 
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
-    """Each node's ``importance``, scaled to average 1 and within the share ``tolerance`` of exact."""
+    """Each ``node``'s ``importance``, which averages 1 and is exact to the share ``tolerance``."""
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     values = nodes.select("node", F.lit(1.0).alias("x0"))
     if nodes.isEmpty():
         return values.toDF("node", "importance")
-    shares = with_group_size(edges, ["source"], ["target"], "n_out")
-    flows = materialize_table(
-        shares.select("source", "target", (damping / F.col("n_out")).alias("weight")).union(
-            nodes.select("node", "node", F.lit(0.0))
-        )
-    )
+    shares = with_group_totals(edges, ["source"], {"n_out": F.count("*")})
+    along_edges = shares.select("source", "target", damping / F.col("n_out"))
+    to_itself = nodes.select("node", "node", F.lit(0.0))
+    flows = materialize_table(along_edges.union(to_itself).toDF("node", "target", "weight"))
     # Scaling divides by a mean that may itself be off by as much as any one value.
-    allowed, residual = tolerance / (2 + tolerance), float("inf")
-    while residual > allowed:
+    allowed = tolerance / (2 + tolerance)
+    while True:
         iterates = _iterate(values, flows)
-        estimate, residual = _extrapolate(iterates)
-        values = iterates.select("node", estimate.alias("x0"))
-    mean = values.agg(F.avg("x0")).first()[0]
-    return values.select("node", (F.col("x0") / mean).alias("importance"))
+        estimate = _extrapolate(iterates)
+        values = iterates.selectExpr("node", f"{estimate.formula} AS x0")
+        if estimate.largest_residual <= allowed:
+            return values.select("node", (F.col("x0") / estimate.mean).alias("importance"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sondera.functions.columns import ColumnOrName, column, or_zero
 from sondera.functions.numbers import percentage, plain_decimal
-from sondera.operators.ranking import POSITION, top_per_group
+from sondera.operators.ranking import top_per_group
 
 NULL_MARK = "<NA>"
 SAMPLE_ROWS = 3
@@ -19,6 +19,8 @@ MAX_WIDTH = 60
 # 2^14 registers give a distinct-count sketch a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_SAMPLE_NUMBER = "_sample_number"
+
 
 def per_column(names: Sequence[str], fields: Callable[[int], list[Column]]) -> Column:
     """Turn one wide row into a row for each of ``names``: ``columna`` and its ``fields``."""
@@ -32,41 +34,30 @@ def sheet_width(name: ColumnOrName, max_length: ColumnOrName) -> Column:
     return F.least(widest + WIDTH_MARGIN, F.lit(MAX_WIDTH))
 
 
-def _cells(rows: DataFrame, names: Sequence[str], extras: str | None) -> Column:
-    """A row as an array of column name, type and printed value."""
-
-    def cell(name: Column, kind: str, value: Column) -> Column:
-        text = plain_decimal(value) if kind == "double" else value.cast("string")
-        return F.struct(name.alias("columna"), F.lit(kind).alias("dtype"), text.alias("value"))
-
+def _printed(rows: DataFrame, names: Sequence[str], extras: str | None) -> Column:
+    """One row per cell: its ``ordinal`` among ``names`` and ``extras``, and its printed ``value``."""
     kinds = dict(rows.dtypes)
-    cells = F.array(*(cell(F.lit(name), kinds[name], column(name)) for name in names))
-    if extras is None:
-        return cells
-    more = F.transform(F.map_entries(extras), lambda e: cell(e["key"], "string", e["value"]))
-    return F.concat(cells, more)
+    values = F.array(
+        *(plain_decimal(n) if kinds[n] == "double" else column(n).cast("string") for n in names)
+    )
+    cells = values if extras is None else F.concat(values, F.map_values(extras))
+    return F.posexplode(cells).alias("ordinal", "value")
 
 
-def column_profile(
-    rows: DataFrame,
-    group: str,
-    order: Sequence[str],
-    names: Sequence[str],
-    extras: str | None = None,
+def value_counts(
+    rows: DataFrame, group: Sequence[str], names: Sequence[str], extras: str | None = None
 ) -> DataFrame:
-    """Profile the columns ``names`` within each group, and the entries of the map ``extras``.
+    """The nulls, distinct values and longest text of each column of each group.
 
     Distinct values are counted exactly, by grouping on the value itself. That spreads the largest
     group over all tasks, and shrinks repetitive columns before the shuffle.
     """
-    cells = F.posexplode(_cells(rows, names, extras)).alias("ordinal", "cell")
-    identity = [group, "ordinal", "columna", "dtype"]
-    values = rows.select(group, cells).select(group, "ordinal", "cell.*")
     n_nulls = or_zero(F.sum(F.when(F.isnull("value"), F.col("count"))))
-    counts = (
-        values.groupBy(*identity, "value")
+    return (
+        rows.select(*group, _printed(rows, names, extras))
+        .groupBy(*group, "ordinal", "value")
         .count()
-        .groupBy(*identity)
+        .groupBy(*group, "ordinal")
         .agg(
             n_nulls.alias("n_nulos"),
             percentage(n_nulls, F.sum("count"), 2).alias("pct_nulos"),
@@ -74,14 +65,38 @@ def column_profile(
             or_zero(F.max(F.length("value"))).alias("max_length"),
         )
     )
-    shown = F.struct(POSITION, F.coalesce("cell.value", F.lit(NULL_MARK)).alias("text"))
-    samples = (
-        top_per_group(rows, [group], order, SAMPLE_ROWS)
-        .select(group, POSITION, cells)
-        .groupBy(group, "ordinal")
+
+
+def first_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """The rows of each group whose values a profile shows."""
+    return top_per_group(rows, [group], order, SAMPLE_ROWS, _SAMPLE_NUMBER)
+
+
+def sample_values(
+    first: DataFrame, group: str, names: Sequence[str], extras: str | None = None
+) -> DataFrame:
+    """The name and type of each column of each group, and its values in the :func:`first_rows`."""
+    kinds, ordinal = dict(first.dtypes), F.col("ordinal")
+    headers = F.lit(list(names))
+    name = F.get(headers if extras is None else F.concat(headers, F.map_keys(extras)), ordinal)
+    kind = F.coalesce(F.get(F.lit([kinds[name] for name in names]), ordinal), F.lit("string"))
+    shown = F.struct(_SAMPLE_NUMBER, F.coalesce("value", F.lit(NULL_MARK)).alias("text"))
+    return (
+        first.select(*filter(None, (group, extras)), _SAMPLE_NUMBER, _printed(first, names, extras))
+        .groupBy(group, ordinal, name.alias("columna"), kind.alias("dtype"))
         .agg(F.concat_ws("; ", F.sort_array(F.collect_list(shown)).text).alias("muestra_valores"))
     )
-    return counts.join(samples, [group, "ordinal"])
+
+
+def column_profile(
+    rows: DataFrame, first: DataFrame, group: str, names: Sequence[str], extras: str | None = None
+) -> DataFrame:
+    """Profile the columns ``names`` within each group, showing the values of its ``first`` rows.
+
+    ``extras`` may name a map of further columns, which has the same keys throughout a group.
+    """
+    counts = value_counts(rows, [group], names, extras)
+    return counts.join(sample_values(first, group, names, extras), [group, "ordinal"])
 
 
 def column_widths(rows: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
@@ -95,21 +110,22 @@ def column_widths(rows: DataFrame, group: str, names: Sequence[str]) -> DataFram
     )
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
-    """The nulls of every column, as ``campo`` and ``n_nulos``; no rows for an empty table."""
-    nulls = F.array(*(F.count("*") - F.count(column(name)) for name in rows.columns))
-    return (
-        rows.agg(nulls.alias("nulls"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 0)
-        .select(per_column(rows.columns, lambda i: [F.col("nulls")[i].alias("n_nulos")]))
-        .withColumnRenamed("columna", "campo")
-    )
+def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each group ``by`` and each other column, its ``n_nulos`` among ``n_rows``.
+
+    An empty table gives no rows.
+    """
+    names = [name for name in rows.columns if name not in by]
+    filled = F.array(*(F.count(column(name)) for name in names)).alias("filled")
+    nulls = per_column(names, lambda i: [F.expr(f"n_rows - filled[{i}] AS n_nulos")])
+    counted = rows.groupBy(*by).agg(filled, F.count("*").alias("n_rows"))
+    return counted.where(F.col("n_rows") > 0).select(*by, nulls, "n_rows")
 
 
 def distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The exact number of distinct non-null values of each column."""
-    counts = rows.agg(F.array(*(F.count_distinct(column(name)) for name in names)).alias("counts"))
-    return counts.select(per_column(names, lambda i: [F.col("counts")[i].alias("n_distintos")]))
+    """The nulls and the exact number of distinct values of each column; no rows without any."""
+    name = F.lit(list(names))[F.col("ordinal")].alias("columna")
+    return value_counts(rows, [], names).select(name, "n_nulos", "n_distintos")
 
 
 def approx_distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:

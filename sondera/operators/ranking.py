@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sondera.functions.columns import ColumnOrName, column, or_zero
-from sondera.operators.skew import hot_keys
+from sondera.operators.skew import hot_keys, split_hot
 from sondera.runtime import materialize
 
 POSITION = "position"
@@ -46,11 +46,13 @@ def number_rows(
     name: str = POSITION,
     numbering: Callable[[], Column] = F.row_number,
     neighbours: Column | None = None,
+    skip_copies: bool = False,
 ) -> DataFrame:
     """Number all rows of each group from 1, or of the whole table if ``group`` is empty.
 
     With ``numbering=F.rank`` equal rows share a number. If ``neighbours`` is a struct, each row
-    also gets its value in the rows before and after it, as ``PREVIOUS`` and ``NEXT``.
+    also gets its value in the rows before and after it, as ``PREVIOUS`` and ``NEXT``. Set
+    ``skip_copies`` if rows that tie in ``order`` are copies of one row, to be kept only once.
 
     Ordinary groups go through one window. A group too large for one task is cut into sorted
     slices that are numbered in parallel and then stitched together.
@@ -63,20 +65,25 @@ def number_rows(
             values[NEXT] = F.lead(neighbours).over(window)
         return part.withColumns(values)
 
+    def in_one_window(part: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*order)
+        if skip_copies:
+            is_copy = F.row_number().over(window) > F.rank().over(window)
+            part = part.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+        return over(part, window)
+
     def in_slices(part: DataFrame) -> DataFrame:
-        sliced = _sorted_slices(part, [*group, *order])
+        sliced = _sorted_slices(part.distinct() if skip_copies else part, [*group, *order])
         local = over(sliced, Window.partitionBy(*group, _SLICE).orderBy(*order))
         return _stitch(local, _borders(sliced, group, neighbours), group, name)
 
     if not group:
         return in_slices(rows)
-    window = Window.partitionBy(*group).orderBy(*order)
-    hot = materialize(hot_keys(rows, group))
-    if hot.isEmpty():
-        return over(rows, window)
-    ordinary = rows.join(F.broadcast(hot), list(group), "left_anti")
-    large = rows.join(F.broadcast(hot), list(group), "left_semi")
-    return over(ordinary, window).unionByName(in_slices(large))
+    hot = hot_keys(rows, group)
+    if hot is None:
+        return in_one_window(rows)
+    ordinary, large = split_hot(rows, hot)
+    return in_one_window(ordinary).unionByName(in_slices(large))
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

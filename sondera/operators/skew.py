@@ -1,6 +1,11 @@
-"""Joins and group totals that stay balanced when one key holds a large share of the rows."""
+"""Joins and group totals that stay balanced when one key holds a large share of the rows.
 
-from collections.abc import Callable, Mapping, Sequence
+Each operator first looks for hot keys, which reads the key columns of its input once more. Without
+any it is a plain join or window. With some, only their rows are treated differently. Either way
+every row is processed and the result is the same. Keys must not be null.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -10,26 +15,41 @@ from pyspark.sql import functions as F
 # A key with more rows than this is split among several tasks.
 ROWS_PER_TASK = 250_000
 
-# Bounds the broadcast list of hot keys. Every key beyond it has under a thousandth of the rows
-# and takes the ordinary path, which gives the same result.
-MAX_HOT_KEYS = 1000
+# Bounds the broadcast list of hot keys. Every key beyond it has under a hundred-thousandth of the
+# rows and takes the ordinary path.
+MAX_HOT_KEYS = 100_000
 
-# A group's total is put together from at most this many partial results.
-TOTAL_SALTS = 4096
+# Key sizes are estimated from this many probes per task's worth of rows, so to about 10%.
+_PROBES_PER_TASK = 100
 
-N_SALTS = "_n_salts"
+_N_SALTS = "_n_salts"
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, each with the number of tasks it needs."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias(N_SALTS))
-        .where(F.col(N_SALTS) > 1)
-        .orderBy(F.desc(N_SALTS), *keys)
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for one task, ready to be broadcast; ``None`` if there are none.
+
+    Sizes are estimated, so the many small keys are not shuffled just to be counted. The estimate
+    is taken once and then fixed, so a retried task makes the same choices.
+    """
+    share = min(_PROBES_PER_TASK / ROWS_PER_TASK, 1.0)
+    hot = (
+        rows.select(*keys)
+        .sample(share, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (share * ROWS_PER_TASK)).alias(_N_SALTS))
+        .where(F.col(_N_SALTS) > 1)
+        .orderBy(F.desc(_N_SALTS))
         .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None
+
+
+def split_hot(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and the rows of the :func:`hot_keys`."""
+    keys = hot.drop(_N_SALTS).columns
+    return rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
 
 
 def salted_join(
@@ -38,18 +58,22 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` of any size that has few rows per key.
 
     The rows of a hot key are spread by a hash of ``spread_by``, and only the lookup rows of hot
     keys are copied. The salt is a function of the row, so a retried task repeats its output.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` are costly to
+    compute, name a cheaper table that they are ``skewed_like`` to look for hot keys there.
     """
-    hot = F.broadcast(hot_keys(rows, keys))
-    n_salts = F.coalesce(N_SALTS, F.lit(1))
+    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
+    if hot is None:
+        return rows.join(lookup, list(keys), how)
+    n_salts = F.coalesce(_N_SALTS, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, list(keys), "left").withColumn(_SALT, salt).drop(N_SALTS)
+        return side.join(hot, list(keys), "left").withColumn(_SALT, salt).drop(_N_SALTS)
 
     left = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -57,32 +81,21 @@ def salted_join(
 
 
 def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    totals: Mapping[str, tuple[Callable[[Column | str], Column], Column | str]],
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Give each row aggregates of its group, without bringing the group together as a window would.
+    """Give each row the aggregates ``totals`` of its group.
 
-    ``totals`` maps a new column to a function and its input. The function must be able to combine
-    its own results: ``sum``, ``min`` or ``max``. Keys must not be null.
+    Ordinary groups go through one window. The rows of hot groups are not moved at all: they are
+    aggregated where they lie, and the one row that each hot key gives is broadcast back to them.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(TOTAL_SALTS)))
     group = Window.partitionBy(*keys)
-    partial = salted.groupBy(*keys, _SALT).agg(
-        *(combine(value).alias(name) for name, (combine, value) in totals.items())
-    )
-    complete = partial.withColumns(
-        {name: combine(name).over(group) for name, (combine, _) in totals.items()}
-    )
-    return salted.join(complete, [*keys, _SALT]).drop(_SALT)
-
-
-def with_group_size(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str
-) -> DataFrame:
-    """Give each row the number of rows in its group."""
-    return with_group_totals(rows, keys, spread_by, {name: (F.sum, F.lit(1))})
+    windowed = {name: total.over(group) for name, total in totals.items()}
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.withColumns(windowed)
+    ordinary, large = split_hot(rows, hot)
+    results = large.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return ordinary.withColumns(windowed).unionByName(large.join(F.broadcast(results), list(keys)))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

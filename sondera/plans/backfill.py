@@ -1,6 +1,6 @@
 """Rebuild the clean and quarantine tables from the history of loads, resumably."""
 
-from itertools import batched
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from sondera.surveys.history import last_of_each_load
 
 LEDGER_TABLE = "load_ledger"
 
+# Fewer rows than this are not worth a commit of their own: they take minutes to redo.
+ROWS_PER_COMMIT = 100_000_000
+
 
 def load_ledger(raw: DataFrame) -> DataFrame:
     """For each load, its rows, its new and resent keys, and the size of both layers after it.
@@ -54,20 +57,40 @@ def load_ledger(raw: DataFrame) -> DataFrame:
     )
 
 
-def _loads(ledger: DataFrame) -> set[str]:
-    return {row[LOAD] for row in ledger.select(LOAD).collect()}
+def _load_sizes(ledger: DataFrame) -> dict[str, int]:
+    return dict(ledger.select(LOAD, "n_rows").collect())
+
+
+def _commits(sizes: Mapping[str, int], applied: Collection[str], least: int) -> Iterator[list[str]]:
+    """Group the missing loads, oldest first, so that each commit at least doubles the store.
+
+    A merge may rewrite all that is stored. Doubling keeps the sum of these rewrites below the size
+    of the final tables, however many loads there are.
+    """
+    n_stored = sum(sizes.get(load, 0) for load in applied)
+    loads, n_rows = [], 0
+    for load in sorted(sizes.keys() - applied):
+        loads.append(load)
+        n_rows += sizes[load]
+        if n_rows >= max(least, n_stored):
+            yield loads
+            loads, n_rows, n_stored = [], 0, n_stored + n_rows
+    if loads:
+        yield loads
 
 
-def backfill(raw: DataFrame, store: ResponseStore, loads_per_commit: int = 32) -> DataFrame:
+def backfill(
+    raw: DataFrame, store: ResponseStore, rows_per_commit: int = ROWS_PER_COMMIT
+) -> DataFrame:
     """Apply the loads of ``raw`` that the store's ledger lacks, oldest first; return the ledger.
 
     Loads and their ledger rows are committed together, so after a stop none is lost or applied
-    twice. A smaller ``loads_per_commit`` loses less work at a stop but rewrites more.
+    twice.
     """
     ledger = materialize(load_ledger(raw))
-    applied = _loads(store.tables.read(LEDGER_TABLE, like=ledger))
-    for loads in batched(sorted(_loads(ledger) - applied), loads_per_commit):
+    applied = set(_load_sizes(store.tables.read(LEDGER_TABLE, like=ledger)))
+    for loads in list(_commits(_load_sizes(ledger), applied, rows_per_commit)):
         applied.update(loads)
         entries = {LEDGER_TABLE: Change(ledger.where(F.col(LOAD).isin(applied)))}
-        store.add(raw.where(F.col(LOAD).isin(*loads)), entries)
+        store.add(raw.where(F.col(LOAD).isin(loads)), entries)
     return store.tables.read(LEDGER_TABLE, like=ledger)

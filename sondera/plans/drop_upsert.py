@@ -26,7 +26,7 @@ def upsert_drops(drop_folder: str, store: ResponseStore, run_time: datetime) ->
     extras = extra_headers(csv_drops.accepted(manifest))
     load = raw_layer(csv_drops.drop_records(files, manifest), run_time, extras).drop(SOURCE_PATH)
     verdicts = {DROP_MANIFEST: Change(manifest.select(*csv_drops.VERDICT))}
-    return store.merge(type_for_export(load), verdicts, overrule=True).rows.select(
+    return store.merge(type_for_export(load), verdicts, overrule=True).pairs.select(
         KEY,
         F.col(STORED)["layer"].alias("layer_before"),
         layer().alias("layer_after"),

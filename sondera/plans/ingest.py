@@ -35,14 +35,14 @@ class Conversion(NamedTuple):
 def _report_drops(manifest: DataFrame, output: Warehouse) -> DataFrame:
     stored = output.replace(DROP_MANIFEST, manifest)
     if rejected := stored.where(F.col("status") != csv_drops.ACCEPTED).count():
-        _log.warning("%d drops were rejected; see %s", rejected, output.location(DROP_MANIFEST))
+        _log.warning("%d drops were rejected; see %s.%s", rejected, output.database, DROP_MANIFEST)
     return stored
 
 
 def _report_workbooks(manifest: DataFrame, output: Warehouse) -> None:
     stored = output.replace(WORKBOOK_MANIFEST, manifest)
     if damaged := stored.where(~F.col("readable")).count():
-        _log.warning("%d workbooks are damaged; see %s", damaged, output.location(WORKBOOK_MANIFEST))
+        _log.warning("%d damaged workbooks; see %s.%s", damaged, output.database, WORKBOOK_MANIFEST)
 
 
 def ingest_drops(drop_folder: str, output: Warehouse, run_time: datetime) -> DataFrame:

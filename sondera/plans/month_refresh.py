@@ -7,24 +7,27 @@ from sondera.functions.dates import month_label
 from sondera.operators.conform import union_by_name
 from sondera.operators.merge import merge_versions
 from sondera.runtime import materialize
-from sondera.schema import KEY, VERSION
-from sondera.sinks.table_set import Change, TableSet
+from sondera.schema import KEY, LOAD, VERSION
+from sondera.sinks.table_set import NO_CHANGES, Change, Changes, TableSet
 from sondera.surveys.cleaning import checked_responses, clean_rows
 
 MONTHLY_TABLE = "clean_by_month"
 MONTH = "_mes"
 
+# Has one row, with the newest load that the monthly table holds.
+PROGRESS_TABLE = "clean_by_month_progress"
+
 
 def _by_month(checked: DataFrame) -> DataFrame:
     return clean_rows(checked).withColumn(MONTH, month_label("fecha"))
 
 
-def write_months(raw: DataFrame, tables: TableSet) -> None:
-    """Replace the whole monthly output by the clean layer of ``raw``."""
-    tables.commit({MONTHLY_TABLE: Change(_by_month(checked_responses(raw)), MONTH)})
+def write_months(raw: DataFrame, tables: TableSet, also: Changes = NO_CHANGES) -> None:
+    """Replace the whole monthly output by the clean layer of ``raw``, along with ``also``."""
+    tables.commit({MONTHLY_TABLE: Change(_by_month(checked_responses(raw)), MONTH), **also})
 
 
-def refresh_months(load: DataFrame, tables: TableSet) -> DataFrame:
+def refresh_months(load: DataFrame, tables: TableSet, also: Changes = NO_CHANGES) -> DataFrame:
     """Apply the newest load, rewriting only the months it changes; return each month's balance.
 
     A resent response leaves its old month even if its new version is invalid or lies in another.
@@ -38,7 +41,7 @@ def refresh_months(load: DataFrame, tables: TableSet) -> DataFrame:
     )
     balance = materialize(rows.groupBy(MONTH).agg(*(F.count(n).alias(n) for n in movements)))
     change = tables.upsert(MONTHLY_TABLE, [KEY], MONTH, merge.displaced, added)
-    tables.commit({MONTHLY_TABLE: change})
+    tables.commit({MONTHLY_TABLE: change, **also})
     n_before, n_added, n_removed = map(F.col, movements)
     return balance.select(
         F.col(MONTH).cast("timestamp_ntz").alias("mes"),
@@ -46,3 +49,23 @@ def refresh_months(load: DataFrame, tables: TableSet) -> DataFrame:
         (n_before + n_added - n_removed).alias("n_after"),
         (n_added + n_removed > 0).alias("rewritten"),
     )
+
+
+def catch_up(raw: DataFrame, tables: TableSet) -> DataFrame:
+    """Apply the loads of ``raw`` that are newer than the monthly output; return the balance.
+
+    The first run stores all loads but the latest in one go, and then applies that like any other.
+    """
+    loads = sorted(row[LOAD] for row in raw.select(LOAD).distinct().collect())
+    previous, latest = [None, None, *loads][-2:]
+
+    def progress(load: str | None) -> Changes:
+        stamp = F.lit(load).cast("string").alias(LOAD)
+        return {PROGRESS_TABLE: Change(tables.spark.range(1, numPartitions=1).select(stamp))}
+
+    if PROGRESS_TABLE in tables:
+        previous = tables.read(PROGRESS_TABLE).first()[LOAD]
+    else:
+        write_months(raw.where(F.col(LOAD) <= previous), tables, progress(previous))
+    newer = raw if previous is None else raw.where(F.col(LOAD) > previous)
+    return refresh_months(newer, tables, progress(latest))

@@ -14,10 +14,6 @@ from sondera.sinks.table_set import Change, TableSet
 from sondera.site.notes import FIELDS, only_notes, parse_notes
 
 NOTES_TABLE = "notes"
-CHANGES_SCHEMA = (
-    "change_id bigint, changed_at timestamp_ntz, change_kind string, "
-    "file_path string, file_text string"
-)
 
 # Notes are partitioned by a hash of their folder, since edits tend to stay within a few folders.
 BUCKET = "bucket"
@@ -68,8 +64,9 @@ def merge_changes(changes: DataFrame, tables: TableSet) -> DataFrame:
     merge, change = plan_changes(changes, tables)
     tables.commit({NOTES_TABLE: change})
     existed = ~F.coalesce(F.col(STORED)["is_deleted"], F.lit(True))
-    counts = only_notes(changes).groupBy(*_KEY).agg(F.count_distinct("change_id").alias("n_changes"))
-    changed = merge.rows.select(
+    n_changes = F.count_distinct("change_id").alias("n_changes")
+    counts = only_notes(changes).groupBy(*_KEY).agg(n_changes)
+    changed = merge.pairs.select(
         *_KEY, existed.alias("existed"), F.col("change_id").alias("last_change_id")
     ).join(counts, _KEY)
     outcome = (

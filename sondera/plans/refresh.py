@@ -6,6 +6,7 @@ or a run after a stop, leaves the same outputs.
 
 import json
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,13 @@ from sondera.plans.ingest import CONVERTED_FOLDER, convert_drops, load_workbooks
 from sondera.runtime import cached, concurrently, materialize
 from sondera.schema import CLEAN_TABLE, QUARANTINE_TABLE, REASON, ROW, SOURCE_PATH
 from sondera.sinks.reports import write_markdown_report, write_quality_workbook
-from sondera.sinks.tables import Warehouse, replace_parquet
+from sondera.sinks.tables import Warehouse
 from sondera.sinks.xlsx import WORKBOOK
 from sondera.sources.folders import list_files
 from sondera.sources.workbooks import only_workbooks
 from sondera.surveys.cleaning import checked_responses, clean_rows, quarantine_rows
 from sondera.surveys.indicators import quality_figures, report_cells, report_figures
 
-CLEAN_PARQUET = "clean_encuestas.parquet"
-
 # Says whether the outputs all come from one finished run.
 RUN_STATUS = "run.json"
 
@@ -39,18 +38,14 @@ class Layers(NamedTuple):
 
 
 def publish_layers(raw: DataFrame, output: Warehouse) -> Layers:
-    """Replace the clean and quarantine tables, and the Parquet copy of clean, in one shuffle."""
+    """Replace the clean and quarantine tables and their Parquet output, with one shuffle."""
     with cached(checked_responses(raw)) as checked:
-
-        def clean() -> DataFrame:
-            table = output.replace(CLEAN_TABLE, clean_rows(checked).drop(ROW, SOURCE_PATH))
-            replace_parquet(table, output.location(CLEAN_PARQUET))
-            return table
-
-        def quarantine() -> DataFrame:
-            return output.replace(QUARANTINE_TABLE, quarantine_rows(checked))
-
-        return Layers(*concurrently(output.spark, clean, quarantine))
+        layers = {
+            CLEAN_TABLE: clean_rows(checked).drop(ROW, SOURCE_PATH),
+            QUARANTINE_TABLE: quarantine_rows(checked),
+        }
+        writes = (partial(output.replace, name, rows) for name, rows in layers.items())
+        return Layers(*concurrently(output.spark, *writes))
 
 
 def publish_report(responses: DataFrame, folder: str) -> DataFrame:
@@ -60,9 +55,9 @@ def publish_report(responses: DataFrame, folder: str) -> DataFrame:
     return figures
 
 
-def publish_quality(clean: DataFrame, quarantine: DataFrame, folder: str) -> DataFrame:
-    """Replace the quality workbook and return its figures."""
-    figures = materialize(quality_figures(clean, quarantine))
+def publish_quality(responses: DataFrame, folder: str) -> DataFrame:
+    """Replace the quality workbook and return its rows; see ``quality_figures`` for the input."""
+    figures = materialize(quality_figures(responses))
     write_quality_workbook(figures, folder)
     return figures
 
@@ -107,15 +102,13 @@ def full_refresh(
     record("running")
     files = _workbooks_to_load(drop_folder, workbook_folder, output)
     if files.isEmpty():
-        raise FileNotFoundError(f"No workbook in {workbook_folder}, no usable drop in {drop_folder}")
+        raise FileNotFoundError(f"Nothing to load in {workbook_folder} or {drop_folder}")
     layers = publish_layers(load_workbooks(files, output, run_time), output)
-    responses = union_by_name(
-        [layers.clean.select("fecha", "satisfaccion"), layers.quarantine.select(REASON)]
-    )
+    responses = union_by_name([layers.clean, layers.quarantine.select(REASON)])
     concurrently(
         spark,
         lambda: publish_report(responses, output.folder),
-        lambda: publish_quality(*layers, output.folder),
+        lambda: publish_quality(responses, output.folder),
     )
     record("complete")
     return layers

@@ -1,15 +1,15 @@
 """The clean and quarantine tables, kept current by merging instead of rebuilding."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondera.operators.conform import union_by_name
 from sondera.operators.merge import Merge, merge_versions
-from sondera.runtime import cached
+from sondera.runtime import cached, concurrently
 from sondera.schema import CLEAN_TABLE, KEY, LOAD, QUARANTINE_TABLE, REASON, VERSION
-from sondera.sinks.table_set import Change, TableSet
+from sondera.sinks.table_set import NO_CHANGES, Change, Changes, TableSet
 from sondera.surveys.cleaning import checked_responses, clean_rows, layer, quarantine_rows
 
 LOAD_MONTH = "_load_month"
@@ -49,18 +49,16 @@ class ResponseStore:
         """Every stored response: key, version, date, ``layer``, and its clean score or reasons."""
         return _both_layers(self.clean(), self.quarantine())
 
-    def rebuild(self, raw: DataFrame, also: Mapping[str, Change] | None = None) -> None:
+    def rebuild(self, raw: DataFrame, also: Changes = NO_CHANGES) -> None:
         """Replace both tables by the layers of ``raw``, in one commit with the changes ``also``."""
         with cached(checked_responses(raw).withColumn(LOAD_MONTH, load_month())) as checked:
             layers = {
                 CLEAN_TABLE: Change(clean_rows(checked), LOAD_MONTH),
                 QUARANTINE_TABLE: Change(quarantine_rows(checked), LOAD_MONTH),
             }
-            self.tables.commit({**layers, **(also or {})})
+            self.tables.commit({**layers, **also})
 
-    def merge(
-        self, raw: DataFrame, also: Mapping[str, Change] | None = None, overrule: bool = False
-    ) -> Merge:
+    def merge(self, raw: DataFrame, also: Changes = NO_CHANGES, overrule: bool = False) -> Merge:
         """Insert new responses and replace resent ones, moving them between the tables as needed.
 
         A row older than the stored one is ignored, unless it is to ``overrule`` whatever is there.
@@ -72,7 +70,7 @@ class ResponseStore:
         self.exchange(merge.displaced, clean_rows(accepted), quarantine_rows(accepted), also)
         return merge
 
-    def add(self, raw: DataFrame, also: Mapping[str, Change] | None = None) -> None:
+    def add(self, raw: DataFrame, also: Changes = NO_CHANGES) -> None:
         """Merge ``raw``, or build the tables from it if this is the first delivery."""
         if CLEAN_TABLE in self.tables:
             self.merge(raw, also)
@@ -84,14 +82,13 @@ class ResponseStore:
         removed: DataFrame,
         clean: DataFrame,
         quarantine: DataFrame,
-        also: Mapping[str, Change] | None = None,
+        also: Changes = NO_CHANGES,
     ) -> None:
         """In one commit, take the stored responses ``removed`` out and put new rows in."""
         moves = {
             CLEAN_TABLE: (removed.where(F.isnull(REASON)), clean),
             QUARANTINE_TABLE: (removed.where(F.isnotnull(REASON)), quarantine),
         }
-        changes = {
-            name: self.tables.upsert(name, [KEY], LOAD_MONTH, *rows) for name, rows in moves.items()
-        }
-        self.tables.commit({**changes, **(also or {})})
+        plans = (partial(self.tables.upsert, name, [KEY], LOAD_MONTH, *moves[name]) for name in moves)
+        changes = dict(zip(moves, concurrently(self.tables.spark, *plans)))
+        self.tables.commit({**changes, **also})

@@ -4,3 +4,26 @@ Queries that store something do so in a fresh scratch folder; call the job behin
 where. Where SQL can state a result, a ``*_SQL`` constant beside the query does so for DuckDB, and
 the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_HELPER_MODULES = ("inputs", "sql")
+
+
+def catalog() -> dict[str, Query]:
+    """Every ready-made query by name, grouped by subject."""
+    names = (found.name for found in pkgutil.iter_modules(__path__))
+    modules = (importlib.import_module(f"{__name__}.{n}") for n in names if n not in _HELPER_MODULES)
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

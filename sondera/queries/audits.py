@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sondera.operators import profile
 from sondera.operators.conform import trim_columns
-from sondera.operators.layout import spread
 from sondera.queries import inputs, sql
-from sondera.schema import BATCH, SURVEY_COLUMNS, VERSION
+from sondera.schema import BATCH, SURVEY_COLUMNS
 from sondera.surveys import audits
 from sondera.surveys.cleaning import quarantine_rows, type_for_export
 
-PROFILE_COLUMNS = ("columna", "dtype", "n_nulos", "pct_nulos", "n_distintos", "muestra_valores")
-
 _COLUMNS = ", ".join(SURVEY_COLUMNS)
 
 
@@ -19,15 +16,7 @@ def _repaired(text: str) -> str:
     return sql.number(f"replace(replace({text}, ',', '.'), ' ', '')")
 
 
-def batch_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column of each batch before cleaning: type, nulls, distinct values and first values."""
-    typed = type_for_export(spread(inputs.raw(spark, data_dir)))
-    profiled = profile.column_profile(typed, BATCH, VERSION, SURVEY_COLUMNS)
-    return profiled.select(BATCH, *PROFILE_COLUMNS)
-
-
-BATCH_COLUMN_PROFILE_SQL = rf"""
-WITH {sql.LAYERS},
+_TYPED_CELLS = rf"""
 printed AS (
     SELECT * REPLACE (moment::VARCHAR AS fecha,
         regexp_replace(({_repaired("satisfaccion")})::VARCHAR, '\.0$', '') AS satisfaccion)
@@ -35,6 +24,16 @@ printed AS (
 cells AS (
     SELECT *, nullif(text, '') AS value
     FROM printed UNPIVOT INCLUDE NULLS (text FOR columna IN ({_COLUMNS})))
+"""
+
+
+def batch_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of each batch before cleaning: type, nulls, distinct values and first values."""
+    return audits.batch_profiles(inputs.raw(spark, data_dir))
+
+
+BATCH_COLUMN_PROFILE_SQL = f"""
+WITH {sql.LAYERS}, {_TYPED_CELLS}
 SELECT _batch_id, columna,
     CASE columna WHEN 'fecha' THEN 'timestamp_ntz' WHEN 'satisfaccion' THEN 'double'
         ELSE 'string' END AS dtype,
@@ -46,6 +45,18 @@ FROM cells GROUP BY _batch_id, columna
 """
 
 
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact nulls and distinct values of each typed column, over all batches together."""
+    return profile.distinct_counts(type_for_export(inputs.raw(spark, data_dir)), SURVEY_COLUMNS)
+
+
+DISTINCT_COUNTS_SQL = f"""
+WITH {sql.LAYERS}, {_TYPED_CELLS}
+SELECT columna, count(*) - count(value) AS n_nulos, count(DISTINCT value) AS n_distintos
+FROM cells GROUP BY columna
+"""
+
+
 def batch_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest text in each column of each batch, and the sheet width that follows from it."""
     trimmed = trim_columns(inputs.raw(spark, data_dir), skip=[BATCH])

@@ -12,6 +12,12 @@ from sondera.sources.tables import read_table
 from sondera.surveys.cleaning import type_for_export
 
 
+def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of a delivery: whether each drop would load, and what its sender has to mend."""
+    files = read_table(spark, data_dir, "csv_drops")
+    return csv_drops.drop_manifest(files).select(*csv_drops.VERDICT)
+
+
 def csv_drop_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the accepted drops with trimmed text, day-first dates and numeric scores."""
     files = read_table(spark, data_dir, "csv_drops")

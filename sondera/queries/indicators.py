@@ -1,14 +1,12 @@
 """The satisfaction figures, and the reports that publish them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sondera.plans.refresh import publish_quality, publish_report
 from sondera.queries import inputs, sql
 from sondera.runtime import scratch_folder
-from sondera.schema import REASON
 from sondera.surveys import indicators
-from sondera.surveys.cleaning import DATE, clean_score, quarantine_rows
+from sondera.surveys.cleaning import both_layers, checked_responses, without_texts
 
 _MEAN = sql.rounded("avg(satisfaccion)", 2)
 _NO_ANSWERS = "count(*) - count(satisfaccion)"
@@ -72,9 +70,7 @@ GROUP BY CUBE (mes, canal, producto) HAVING count(*) > 0
 
 def survey_markdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Markdown report and return every figure in it."""
-    responses = inputs.checked(spark, data_dir).select(
-        REASON, F.col(DATE).alias("fecha"), clean_score().alias("satisfaccion")
-    )
+    responses = both_layers(inputs.checked(spark, data_dir))
     return publish_report(responses, scratch_folder(spark, "report"))
 
 
@@ -95,9 +91,8 @@ UNION ALL SELECT 6, reason, count(*), NULL FROM quarantine GROUP BY reason
 
 def survey_quality_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quality workbook and return its rows: nulls per column, rows per reason."""
-    quarantine = quarantine_rows(inputs.checked(spark, data_dir))
-    folder = scratch_folder(spark, "quality")
-    return publish_quality(inputs.clean(spark, data_dir), quarantine, folder)
+    checked = checked_responses(without_texts(inputs.raw(spark, data_dir)))
+    return publish_quality(both_layers(checked), scratch_folder(spark, "quality"))
 
 
 SURVEY_QUALITY_WORKBOOK_SQL = f"""

@@ -1,7 +1,6 @@
 """Building and maintaining the clean and quarantine layers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sondera.plans import month_refresh
 from sondera.plans.backfill import backfill
@@ -22,11 +21,27 @@ from sondera.schema import (
 )
 from sondera.sinks.table_set import TableSet
 from sondera.sinks.tables import Warehouse
-from sondera.surveys.cleaning import quarantine_rows, rule_violations, strict_rules
+from sondera.surveys.cleaning import (
+    latest_responses,
+    quarantine_rows,
+    rule_violations,
+    strict_rules,
+)
 
 _KEY_FIRST = (KEY, *(name for name in SURVEY_COLUMNS if name != KEY))
 
 
+def dedup_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last version of every response as it was sent, before any rule is applied."""
+    return latest_responses(inputs.raw(spark, data_dir))
+
+
+DEDUP_LAST_WINS_SQL = f"""
+SELECT * FROM (SELECT * REPLACE ({sql.trim("id_respuesta")} AS id_respuesta) FROM raw_encuestas)
+QUALIFY row_number() OVER (PARTITION BY id_respuesta ORDER BY {sql.NEWEST_FIRST}) = 1
+"""
+
+
 def survey_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both layers and return the clean one: the valid last version of each response."""
     output = Warehouse(spark, scratch_folder(spark, "layers"))
@@ -100,11 +115,8 @@ FROM states GROUP BY load, n_rows
 
 def clean_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean layer by month as it was before the latest load, then apply that load."""
-    raw = inputs.raw(spark, data_dir)
-    is_latest = F.col(LOAD) == raw.agg(F.max(LOAD)).first()[0]
     tables = TableSet(spark, scratch_folder(spark, "months"))
-    month_refresh.write_months(raw.where(~is_latest), tables)
-    return month_refresh.refresh_months(raw.where(is_latest), tables)
+    return month_refresh.catch_up(inputs.raw(spark, data_dir), tables)
 
 
 CLEAN_MONTH_REFRESH_SQL = f"""

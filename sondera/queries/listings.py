@@ -74,6 +74,25 @@ FROM children WHERE home <> ['tags']
 """
 
 
+def page_breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The navigation trail of every page: the home page, each folder above it, and itself."""
+    return listings.breadcrumbs(inputs.pages(spark, data_dir))
+
+
+PAGE_BREADCRUMBS_SQL = """
+WITH split AS (SELECT *, string_split(slug, '/') AS parts FROM site_pages),
+steps AS (
+    SELECT page.slug, depth, array_to_string(page.parts[:depth], '/') || '/' AS target,
+        folder.title, page.parts[depth] AS name
+    FROM (SELECT *, unnest(range(1, len(parts))) AS depth FROM split) AS page
+    LEFT JOIN split AS folder ON folder.parts = page.parts[:depth] || ['index']
+    UNION ALL SELECT slug, len(parts), slug, title, parts[-1] FROM split WHERE parts[-1] <> 'index')
+SELECT slug, depth::INT + 1 AS position, target,
+    replace(coalesce(nullif(title, 'index'), name), '-', ' ') AS label
+FROM steps UNION ALL SELECT slug, 1, '/', 'Home' FROM split
+"""
+
+
 def recent_pages_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recent pages, for the site's feed."""
     return listings.recent_pages(inputs.pages(spark, data_dir))

@@ -55,6 +55,15 @@ def note_link_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.with_found(resolved, site).select("file_path", "target", *targets, "found")
 
 
+def note_embed_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file behind each image or note that a note embeds, and whether the site has it."""
+    files = inputs.note_files(spark, data_dir)
+    site = notes.site_files(files)
+    resolved = links.resolve_links(links.extract_embeds(notes.split_notes(files)), site)
+    checked = links.with_found(resolved, site)
+    return checked.select("file_path", "target", "n", "shortest_target", "found")
+
+
 def note_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of contents of each note: headings to level three, with depth and anchor."""
     return notes.outlines(_parsed(spark, data_dir))

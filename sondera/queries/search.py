@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sondera.operators.layout import spread
 from sondera.queries import inputs, sql
 from sondera.runtime import scratch_folder
 from sondera.sinks.tables import replace_parquet
@@ -43,7 +42,7 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the search index over titles, texts and tags, and return its vocabulary."""
-    postings = search.build_postings(spread(inputs.pages(spark, data_dir)))
+    postings = search.build_postings(inputs.pages(spark, data_dir))
     return search.vocabulary(replace_parquet(postings, scratch_folder(spark, "postings")))
 
 
@@ -57,7 +56,7 @@ FROM tokens GROUP BY field, token
 
 def page_prefix_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the saved word searches by prefix, with title hits before text hits."""
-    tokens = search.occurrences(spread(inputs.pages(spark, data_dir)))
+    tokens = search.occurrences(inputs.pages(spark, data_dir), [search.TITLE, search.CONTENT])
     return search.word_search(tokens, _searches(spark, data_dir))
 
 
@@ -74,7 +73,7 @@ asked AS (
 def page_tag_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the saved searches for a tag, and for words within a tag."""
     pages = inputs.pages(spark, data_dir)
-    return search.tag_search(search.occurrences(spread(pages)), _searches(spark, data_dir), pages)
+    return search.tag_search(search.occurrences(pages), _searches(spark, data_dir), pages)
 
 
 PAGE_TAG_SEARCH_SQL = f"""

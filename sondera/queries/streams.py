@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sondera.plans.note_store import CHANGES_SCHEMA
 from sondera.plans.response_store import LOAD_MONTH, ResponseStore
 from sondera.queries import inputs, sql
 from sondera.runtime import scratch_folder
-from sondera.schema import KEY, RAW_SCHEMA, RAW_TABLE, REASON, VERSION
+from sondera.schema import CHANGES_SCHEMA, KEY, RAW_SCHEMA, RAW_TABLE, REASON, VERSION
 from sondera.sinks.table_set import TableSet
 from sondera.sources.tables import stream_table
 from sondera.streaming import monitors, responses, tags

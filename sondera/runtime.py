@@ -49,9 +49,11 @@ def materialize_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
+    """Compute ``rows`` and keep them on the executors during a block; lost parts are recomputed."""
     rows.persist()
     try:
+        # Actions that start side by side would otherwise each compute what the other has not yet.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,4 +1,4 @@
-"""Column and table names of the survey data."""
+"""Column names, table names and the schemas of the input tables."""
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -30,3 +30,32 @@ RAW_SCHEMA = StructType(
     [StructField(name, StringType()) for name in (*SURVEY_COLUMNS, SOURCE_FILE, LOAD, BATCH)]
     + [StructField(ROW, LongType())]
 )
+
+# A folder of drops or workbooks, archived with one file per row.
+ARCHIVE_SCHEMA = "file_path string, file_bytes binary, modified_at timestamp_ntz"
+
+NOTE_FILES_SCHEMA = (
+    "file_path string, file_text string, "
+    "created_at timestamp_ntz, modified_at timestamp_ntz, committed_at timestamp_ntz"
+)
+CHANGES_SCHEMA = (
+    "change_id bigint, changed_at timestamp_ntz, change_kind string, "
+    "file_path string, file_text string"
+)
+PAGES_SCHEMA = (
+    "slug string, file_path string, title string, links array<string>, tags array<string>, "
+    "page_text string, modified_at timestamp_ntz, description string"
+)
+SEARCHES_SCHEMA = "search_id bigint, search_text string"
+DOCUMENTS_SCHEMA = "doc_id bigint, text string"
+
+TABLE_SCHEMAS = {
+    RAW_TABLE: RAW_SCHEMA,
+    "csv_drops": ARCHIVE_SCHEMA,
+    "xlsx_batches": ARCHIVE_SCHEMA,
+    "note_files": NOTE_FILES_SCHEMA,
+    "note_changes": CHANGES_SCHEMA,
+    "site_pages": PAGES_SCHEMA,
+    "saved_searches": SEARCHES_SCHEMA,
+    "documents": DOCUMENTS_SCHEMA,
+}

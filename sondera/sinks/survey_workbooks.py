@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondera.operators.conform import union_by_name
-from sondera.operators.profile import column_profile, sheet_width
+from sondera.operators.profile import column_profile, first_rows, sheet_width
 from sondera.operators.ranking import number_rows
 from sondera.runtime import materialize_table
 from sondera.schema import EXTRAS
@@ -54,7 +54,7 @@ def _profile_lines(rows: DataFrame, columns: Sequence[str], order: Sequence[str]
     fields = [field for field, _ in _PROFILE_COLUMNS.values()]
     entry = F.struct("ordinal", *fields, sheet_width("columna", "max_length").alias("width"))
     profiles = (
-        column_profile(rows, WORKBOOK, order, columns, extras)
+        column_profile(rows, first_rows(rows, WORKBOOK, order), WORKBOOK, columns, extras)
         .groupBy(WORKBOOK)
         .agg(F.sort_array(F.collect_list(entry)).alias("profile"))
     )

@@ -8,6 +8,7 @@ Only one job may write to a folder at a time.
 import json
 from collections.abc import Mapping, Sequence
 from functools import partial
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ class Change(NamedTuple):
     partitions: Sequence[str] | None = None
 
 
+Changes = Mapping[str, Change]
+NO_CHANGES: Changes = MappingProxyType({})
+
+
 def partitions_of(rows: DataFrame, partition_by: str) -> list[str]:
     """The partitions that ``rows`` fall into; there are no more than the table has folders."""
     return sorted(row[0] for row in rows.select(partition_by).distinct().collect())
@@ -75,7 +80,7 @@ class TableSet:
         staying = null_safe_join(stored, removed.select(*key), key, "left_anti")
         return Change(union_by_name([staying, added]), partition_by, touched)
 
-    def commit(self, changes: Mapping[str, Change]) -> None:
+    def commit(self, changes: Changes) -> None:
         """Apply changes to several tables: after a stop, either all of them hold or none."""
         changes = {
             name: change

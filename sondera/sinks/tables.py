@@ -6,13 +6,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from sondera import filesystem
-from sondera.functions.columns import column
+from sondera.operators.conform import as_text
 
 
 def _storable(rows: DataFrame) -> DataFrame:
     """Parquet has no type for an untyped column of nulls, so it becomes text."""
-    untyped = [name for name, kind in rows.dtypes if kind == "void"]
-    return rows.withColumns({name: column(name).cast("string") for name in untyped})
+    return as_text(rows, [name for name, kind in rows.dtypes if kind == "void"])
 
 
 def replace_parquet(rows: DataFrame, location: str) -> DataFrame:
@@ -23,25 +22,30 @@ def replace_parquet(rows: DataFrame, location: str) -> DataFrame:
 
 
 class Warehouse:
-    """An output folder whose Parquet tables are also registered in a catalog database.
+    """An output folder of ``<name>.parquet`` tables, which are also registered in the catalog.
 
-    The database is named after the folder unless another is given, so the tables written to
-    ``/data/encuestas`` can be queried as ``encuestas.clean_encuestas`` and so on.
+    Each table is stored once, and serves both SQL users and tools that read Parquet. The database
+    is named after the folder unless another is given, so the tables written to ``/data/encuestas``
+    can be queried as ``encuestas.clean_encuestas`` and so on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
         self.spark = spark
         self.folder = filesystem.qualify(spark, folder)
         self.database = database or re.sub(r"(?a)\W", "_", posixpath.basename(self.folder))
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [f"`{self.database}`"])
+        spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {folder}",
+            name=f"`{self.database}`",
+            folder=self.folder,
+        )
 
     def location(self, name: str) -> str:
-        """Where the table or file ``name`` lies."""
+        """Where the file or subfolder ``name`` lies."""
         return f"{self.folder}/{name}"
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, schema included, and return its new content as read from there."""
-        rows = _storable(rows)
-        writer = rows.write.mode("overwrite").format("parquet").option("path", self.location(name))
+        """Replace a table and its Parquet files, schema included, and return its new content."""
+        rows, location = _storable(rows), self.location(f"{name}.parquet")
+        writer = rows.write.mode("overwrite").format("parquet").option("path", location)
         writer.saveAsTable(f"`{self.database}`.{name}")
-        return self.spark.read.schema(rows.schema).parquet(self.location(name))
+        return self.spark.read.schema(rows.schema).parquet(location)

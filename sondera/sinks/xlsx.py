@@ -7,17 +7,18 @@ order, and a task streams them into the archive without ever holding a sheet in
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
-from operator import itemgetter
-from typing import BinaryIO
+from itertools import batched, chain, groupby, pairwise
+from operator import attrgetter
+from typing import BinaryIO, NamedTuple
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondera import filesystem
-from sondera.functions.columns import ColumnOrName, column
+from sondera.functions.columns import ColumnOrName, column, reusable
 from sondera.functions.dates import SERIAL_EPOCH
 from sondera.functions.numbers import plain_decimal
 from sondera.functions.text import replace_all
@@ -28,7 +29,9 @@ WORKBOOK = "_workbook"
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 # Characters that XML cannot hold are written _xHHHH_, and so is the start of such a text.
-_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_FORBIDDEN = "[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]"
+_NEEDS_CODE = re.compile(_FORBIDDEN + "|_(?=x[0-9A-Fa-f]{4}_)")
+_MAY_NEED_CODE = _FORBIDDEN + "|_x"
 
 # Namespaces and media types that the standard prescribes.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -75,6 +78,7 @@ def date_cell(moment: ColumnOrName) -> Column:
     return F.when(too_early, text_cell(moment)).otherwise(serial)
 
 
+@reusable
 def typed_cell(value: ColumnOrName, kind: str) -> Column:
     """The cell that suits a value of the Spark type ``kind``."""
     if kind.startswith(("timestamp", "date")):
@@ -129,34 +133,57 @@ def _index_parts(sheets: Sequence[str]) -> dict[str, str]:
     }
 
 
-def _write_sheet(part: BinaryIO, lines: Iterator[tuple]) -> int:
+class _Run(NamedTuple):
+    """Consecutive lines of one sheet, as XML."""
+
+    workbook: str
+    sheet: str
+    widths: list[int] | None
+    n_lines: int
+    xml: str
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[_Run]:
+    """Cut a batch of sorted lines wherever the sheet changes. Python never sees a single line."""
+    workbooks, sheets, widths, lines = batch.columns
+    changes = (pc.run_end_encode(names).run_ends.to_pylist() for names in (workbooks, sheets))
+    borders = sorted({0, *chain(*changes)})
+    texts = pc.binary_join(pa.ListArray.from_arrays(borders, lines), pa.scalar("", lines.type))
+    suspects = pc.match_substring_regex(texts, _MAY_NEED_CODE).to_pylist()
+    for (start, end), xml, is_suspect in zip(pairwise(borders), texts.to_pylist(), suspects):
+        if is_suspect:
+            xml = _NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml)
+        first = (values[start].as_py() for values in (workbooks, sheets, widths))
+        yield _Run(*first, end - start, xml)
+
+
+def _write_sheet(part: BinaryIO, runs: Iterator[_Run]) -> int:
     """Write the rows of one sheet and return how many there are below the header."""
-    header = next(lines)
+    first = next(runs)
     widths = "".join(
         f'<col min="{i}" max="{i}" width="{width}" customWidth="1"/>'
-        for i, width in enumerate(header[-1] or (), start=1)
+        for i, width in enumerate(first.widths or (), start=1)
     )
     columns = widths and f"<cols>{widths}</cols>"
     part.write(f'<worksheet xmlns="{_MAIN}">{columns}<sheetData>'.encode())
     n_lines = 0
-    for chunk in batched(chain([header], lines), 1000):
-        rows = "".join(f"<row>{cells}</row>" for _, _, cells, _ in chunk)
-        part.write(_NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", rows).encode())
-        n_lines += len(chunk)
+    for run in chain([first], runs):
+        part.write(run.xml.encode())
+        n_lines += run.n_lines
     part.write(b"</sheetData></worksheet>")
     return n_lines - 1
 
 
-def _write_workbook(location: str, lines: Iterator[tuple]) -> list[int]:
-    """Write one file from tuples of workbook, sheet, cells and widths; return its sheet sizes."""
+def _write_workbook(location: str, runs: Iterator[_Run]) -> list[int]:
+    """Write one file and return the size of each of its sheets."""
     sizes = {}
     with (
         filesystem.replacing(location) as stream,
         zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
     ):
-        for i, (sheet, rows) in enumerate(groupby(lines, itemgetter(1)), start=1):
+        for i, (sheet, own) in enumerate(groupby(runs, attrgetter("sheet")), start=1):
             with archive.open(f"xl/worksheets/sheet{i}.xml", "w", force_zip64=True) as part:
-                sizes[sheet] = _write_sheet(part, rows)
+                sizes[sheet] = _write_sheet(part, own)
         for name, content in _index_parts(list(sizes)).items():
             with archive.open(name, "w") as part:
                 part.write(content.encode())
@@ -172,10 +199,10 @@ def write_workbooks(lines: DataFrame, order: Sequence[str], folder: str) -> Data
     root = filesystem.qualify(lines.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        runs = chain.from_iterable(map(_runs, batches))
         written = (
             {WORKBOOK: name, "sheet_rows": _write_workbook(f"{root}/{name}", content)}
-            for name, content in groupby(rows, itemgetter(0))
+            for name, content in groupby(runs, attrgetter("workbook"))
         )
         return (pa.RecordBatch.from_pylist(list(chunk)) for chunk in batched(written, 1000))
 
@@ -183,6 +210,6 @@ def write_workbooks(lines: DataFrame, order: Sequence[str], folder: str) -> Data
         lines.select(WORKBOOK, "line.*", *order)
         .repartition(WORKBOOK)
         .sortWithinPartitions(WORKBOOK, "sheet_number", *order)
-        .select(WORKBOOK, "sheet", "cells", "widths")
+        .select(WORKBOOK, "sheet", "widths", F.concat(F.lit("<row>"), "cells", F.lit("</row>")))
     )
     return materialize(ordered.mapInArrow(write, f"{WORKBOOK} string, sheet_rows array<bigint>"))

@@ -1,12 +1,13 @@
-"""The graph of a site's pages and tags. Pages are named by their simple slugs, as links name them."""
+"""The graph of a site's pages and tags. Pages go by their simple slugs, as they do in links."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import or_zero
+from sondera.functions.columns import or_zero, reusable
 from sondera.functions.paths import HOME, parent, prefixes, simple_slug
+from sondera.operators.components import connected_components
 from sondera.operators.conform import union_by_name
-from sondera.operators.graph import both_ways, connected_components, ego_sizes, shortest_hops
+from sondera.operators.graph import both_ways, ego_sizes, shortest_hops
 from sondera.operators.pagerank import pagerank
 from sondera.operators.skew import salted_join
 from sondera.runtime import materialize, materialize_table
@@ -15,15 +16,18 @@ LINK = "link"
 TAG = "tag"
 
 
+@reusable
 def _linked() -> Column:
     return F.explode(F.array_distinct(F.array_compact("links"))).alias("target")
 
 
+@reusable
 def _tagged() -> Column:
     tags = F.array_distinct(F.array_compact("tags"))
     return F.explode(F.transform(tags, lambda tag: F.concat(F.lit("tags/"), tag))).alias("target")
 
 
+@reusable
 def _node(name: str) -> Column:
     return simple_slug("slug").alias(name)
 
@@ -71,7 +75,8 @@ def dangling_links(pages: DataFrame) -> DataFrame:
 def link_edges(pages: DataFrame) -> DataFrame:
     """An edge from each page to each distinct existing page that it links to."""
     links = pages.select(_node("source"), "links").select("source", _linked())
-    existing = salted_join(links, pages.select(_node("target")), ["target"], ["source"], "left_semi")
+    targets = pages.select(_node("target"))
+    existing = salted_join(links, targets, ["target"], spread_by=["source"], how="left_semi")
     return existing.select("source", "target")
 
 
@@ -106,12 +111,17 @@ def neighbourhood(pages: DataFrame, seed: str = HOME, depth: int = 2) -> DataFra
     A negative depth gives the whole graph, with null hops where the seed does not reach.
     """
     edges = materialize_table(site_edges(pages))
-    start = pages.sparkSession.range(1, numPartitions=1).select(F.lit(seed).alias("node"))
-    reached = shortest_hops(both_ways(edges), start, depth if depth >= 0 else None)
+    start = pages.sparkSession.range(1, numPartitions=1).select(
+        F.lit(seed).alias("node"), F.lit(seed).alias("origin")
+    )
+    steps = both_ways(edges).selectExpr("source AS node", "array(target) AS targets")
+    max_hops, how = (depth, "inner") if depth >= 0 else (None, "left")
+    reached = materialize_table(shortest_hops(steps, start, max_hops, has_hubs=True))
+    inside = edges
     for end, other in (("target", "source"), ("source", "target")):
-        hops = reached.select(F.col("node").alias(end), F.col("hops").alias(f"{end}_hops"))
-        edges = salted_join(edges, hops, [end], [other], "inner" if depth >= 0 else "left")
-    return edges.select("source", "target", "kind", "source_hops", "target_hops")
+        hops = reached.selectExpr(f"node AS {end}", f"hops AS {end}_hops")
+        inside = salted_join(inside, hops, [end], [other], how, skewed_like=edges)
+    return inside.select("source", "target", "kind", "source_hops", "target_hops")
 
 
 def local_graph_sizes(pages: DataFrame) -> DataFrame:
@@ -122,39 +132,48 @@ def local_graph_sizes(pages: DataFrame) -> DataFrame:
     )
 
 
-def _slug_edges(pages: DataFrame) -> DataFrame:
-    """The link edges between full slugs, for results that name the smallest slug of a group."""
-
-    def slug(end: str) -> Column:
-        restored = F.regexp_replace(end, r"/\z", "/index")
-        return F.when(F.col(end) == HOME, "index").otherwise(restored).alias(end)
-
-    return materialize_table(link_edges(pages).select(slug("source"), slug("target")))
-
-
 def click_depth(pages: DataFrame) -> DataFrame:
     """The clicks from the nearest entry page to each page; null where no links lead.
 
     Entry pages are the home page and the index pages of the top-level folders.
     """
-    nodes = pages.select(F.col("slug").alias("node"))
-    entries = nodes.where(F.col("node").rlike(r"\A(?:[^/]*+/)?index\z"))
-    reached = nodes.join(shortest_hops(_slug_edges(pages), entries), "node", "left")
-    return reached.select("node", "hops", "origin").toDF("slug", "clicks", "entry_slug")
+    entries = pages.where(F.col("slug").rlike(r"\A(?:[^/]*+/)?index\z"))
+    seeds = entries.select(_node("node"), F.col("slug").alias("origin"))
+    reached = shortest_hops(pages.select(_node("node"), F.col("links").alias("targets")), seeds)
+    return (
+        pages.select("slug", _node("node"))
+        .join(reached, "node", "left")
+        .selectExpr("slug", "hops AS clicks", "origin AS entry_slug")
+    )
+
+
+def _numbered_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``slug`` with an integer ``node``, and the link edges between those integers.
+
+    Iterative jobs then shuffle eight bytes in place of each slug. Writing the numbers down fixes
+    them before anything depends on them.
+    """
+    number = F.monotonically_increasing_id().alias("node")
+    nodes = materialize_table(pages.select("slug", "links", number))
+    links = nodes.select(F.col("node").alias("source"), _linked())
+    edges = salted_join(links, nodes.select(_node("target"), "node"), ["target"], ["source"])
+    return nodes.drop("links"), materialize_table(edges.selectExpr("source", "node AS target"))
 
 
 def islands(pages: DataFrame) -> DataFrame:
     """The group of pages that links in either direction connect each page with."""
-    nodes = pages.select(F.col("slug").alias("node"))
-    return connected_components(nodes, _slug_edges(pages)).withColumnRenamed("node", "slug")
+    return connected_components(*_numbered_graph(pages), name="slug").drop("node")
 
 
 def importance(pages: DataFrame, damping: float = 0.85) -> DataFrame:
     """The PageRank of each page, averaging 1, with its incoming and outgoing links."""
-    nodes = pages.select("slug", _node("node"))
-    edges = materialize_table(link_edges(pages))
-    return (
-        nodes.join(pagerank(nodes, edges, damping), "node")
-        .join(node_degrees(pages, edges), "node")
-        .select("slug", "importance", "n_in", "n_out")
+    nodes, edges = _numbered_graph(pages)
+    degrees = (
+        edges.unpivot([], ["source", "target"], "end", "node")
+        .groupBy("node")
+        .pivot("end", ["target", "source"])
+        .count()
+        .toDF("node", "n_in", "n_out")
     )
+    ranked = nodes.join(pagerank(nodes, edges, damping), "node").join(degrees, "node", "left")
+    return ranked.drop("node").fillna(0, ["n_in", "n_out"])

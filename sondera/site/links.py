@@ -25,8 +25,17 @@ def extract_links(notes: DataFrame) -> DataFrame:
 
     Internal targets lose their anchor; otherwise targets stay as written.
     """
-    found = F.posexplode(markdown.link_targets("body")).alias("place", "target")
-    links = notes.select("file_path", "slug", found).withColumn("kind", markdown.link_kind("target"))
+    return _distinct_targets(notes, markdown.link_targets("body"))
+
+
+def extract_embeds(notes: DataFrame) -> DataFrame:
+    """Like :func:`extract_links`, for the images, media and notes that each note embeds."""
+    return _distinct_targets(notes, markdown.embed_targets("body"))
+
+
+def _distinct_targets(notes: DataFrame, targets: Column) -> DataFrame:
+    found = notes.select("file_path", "slug", F.posexplode(targets).alias("place", "target"))
+    links = found.withColumn("kind", markdown.link_kind("target"))
     page = F.when(F.col("kind") == markdown.INTERNAL, F.substring_index("target", "#", 1))
     target = F.coalesce(page, "target").alias("target")
     return links.groupBy("file_path", "slug", "kind", target).agg(

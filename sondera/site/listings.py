@@ -1,4 +1,4 @@
-"""The lists that a site shows: pages by tag, by folder and by date."""
+"""The lists that a site shows: pages by tag, by folder and by date, and the way to each page."""
 
 from datetime import datetime
 
@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondera.functions.dates import moment_literal
-from sondera.functions.paths import file_name, is_index, parent, prefixes
+from sondera.functions.paths import file_name, is_index, parent, prefixes, simple_slug
 from sondera.operators.ranking import POSITION, number_rows, top_per_group
+from sondera.operators.skew import salted_join
 from sondera.runtime import materialize
 
 
@@ -70,7 +71,7 @@ def _subfolders(nested: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def folder_listing(pages: DataFrame, run_time: datetime) -> DataFrame:
-    """The direct children of every folder but the root and ``tags``: subfolders, then the newest."""
+    """The children of every folder but the root and ``tags``: subfolders, then the newest."""
     nested = pages.where(F.col("slug").contains("/"))
     files = nested.where(~is_index("slug")).select(
         parent("slug").alias("folder"),
@@ -85,6 +86,28 @@ def folder_listing(pages: DataFrame, run_time: datetime) -> DataFrame:
     return numbered.select(*children.columns, F.col(POSITION).cast("int"))
 
 
+def breadcrumbs(pages: DataFrame, home_label: str = "Home") -> DataFrame:
+    """The trail from the home page through its folders to each page, one row per step.
+
+    A folder is labelled with the title of its index page, or else with its own name.
+    """
+    slug, path = F.col("slug"), F.col("path")
+    stops = F.array_remove(prefixes(F.rtrim(simple_slug("slug"), F.lit("/"))), "")
+    steps = pages.select(slug, "title", F.posexplode(F.array_prepend(stops, "")).alias("i", "path"))
+    index_pages = pages.where(is_index("slug")).select(
+        parent("slug").alias("path"), F.col("title").alias("folder_title")
+    )
+    is_page = (path == slug) & ~is_index("slug")
+    title = F.when(is_page, F.col("title")).otherwise(F.col("folder_title"))
+    name = F.translate(F.coalesce(F.nullif(title, F.lit("index")), file_name("path")), "-", " ")
+    return salted_join(steps, index_pages, ["path"], spread_by=["slug"], how="left").select(
+        slug,
+        (F.col("i") + 1).alias(POSITION),
+        F.when(is_page, path).otherwise(F.concat(path, F.lit("/"))).alias("target"),
+        F.when(path == "", home_label).otherwise(name).alias("label"),
+    )
+
+
 def recent_pages(pages: DataFrame, in_feed: int = 10, in_short_list: int = 3) -> DataFrame:
     """The newest pages, for the feed; the first few also fill the list of recent notes."""
     order = _newest_first("slug")

@@ -29,7 +29,7 @@ from sondera.functions.paths import (
 )
 from sondera.functions.text import replace_all, trim
 from sondera.operators.layout import compute_once
-from sondera.operators.skew import with_group_size, with_group_totals
+from sondera.operators.skew import with_group_totals
 from sondera.runtime import materialize
 
 IGNORED_FOLDERS = ("private", "templates")
@@ -94,7 +94,7 @@ def scan_files(files: DataFrame, ignored: Sequence[str] = IGNORED_FOLDERS) -> Da
         "slug",
         F.when(is_note(), F.length(_note_text())).cast("bigint").alias("n_chars"),
     )
-    return with_group_size(scanned, ["slug"], ["file_path"], "n_same_slug").select(
+    return with_group_totals(materialize(scanned), ["slug"], {"n_same_slug": F.count("*")}).select(
         "file_path",
         "is_note",
         "slug",
@@ -201,8 +201,8 @@ def alias_redirects(notes: DataFrame) -> DataFrame:
         "file_path", "target", F.inline(F.array_append(aliases, claim(F.col("slug"), True)))
     )
     is_slug = F.col("is_slug")
-    totals = {"n_claims": (F.sum, (~is_slug).cast("int")), "shadows_note": (F.max, is_slug)}
-    contested = with_group_totals(materialize(claims), ["alias"], ["file_path"], totals)
+    totals = {"n_claims": F.count_if(~is_slug), "shadows_note": F.max(is_slug)}
+    contested = with_group_totals(materialize(claims), ["alias"], totals)
     return contested.where(~is_slug).select("alias", "file_path", "target", *totals)
 
 

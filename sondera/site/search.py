@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondera.functions.text import trim, words
-from sondera.operators.layout import compute_once
+from sondera.operators.layout import cluster_by, compute_once
 from sondera.operators.ranking import POSITION, top_per_group
 
 TITLE = "title"
@@ -29,12 +29,14 @@ _HIGHLIGHT = '<span class="highlight">$0</span>'
 def occurrences(pages: DataFrame, fields: Sequence[str] = (TITLE, CONTENT, TAGS)) -> DataFrame:
     """Every token of the given fields of each page, with its ``place`` counted from 0.
 
-    Searches can take this in place of stored postings, to run without an index.
+    Searches can take this in place of stored postings, to run without an index. The pages are
+    shuffled, so that their far larger tokens and matches never have to be.
     """
     texts = {TITLE: F.col("title"), CONTENT: F.col("page_text"), TAGS: F.array_join("tags", " ")}
     named = (F.struct(F.lit(name).alias("field"), texts[name].alias("text")) for name in fields)
     tokens = F.posexplode(words(F.lower("text"))).alias("place", "token")
-    return pages.select("slug", F.inline(F.array(*named))).select("field", "slug", tokens)
+    by_field = cluster_by(pages, "slug").select("slug", F.inline(F.array(*named)))
+    return by_field.select("field", "slug", tokens)
 
 
 def build_postings(pages: DataFrame) -> DataFrame:

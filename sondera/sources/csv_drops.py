@@ -156,9 +156,9 @@ def check_drops(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 def drop_manifest(files: DataFrame) -> DataFrame:
     """The manifest of one delivery: a stem names a batch, so only its last good file counts."""
     passes = F.col("status") == ACCEPTED
-    winner = {"winner": (F.max, F.when(passes, F.col("file_path")))}
+    winner = {"winner": F.max(F.when(passes, F.col("file_path")))}
     named = check_drops(files).withColumn("stem", file_stem("file_path"))
-    rivals = with_group_totals(named, ["stem"], ["file_path"], winner)
+    rivals = with_group_totals(named, ["stem"], winner)
     loses = passes & (F.col("file_path") != F.col("winner"))
     status = F.when(loses, REPEATED_STEM).otherwise(F.col("status"))
     return materialize(rivals.withColumn("status", status).drop("stem", "winner"))

@@ -34,9 +34,10 @@ _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
     """Stream the elements of one kind from a part, releasing each once it has been used."""
+    in_any_namespace = "}" + tag
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag.endswith(in_any_namespace):
                 yield element
                 element.clear()
 
@@ -62,9 +63,11 @@ def _date_styles(styles: Element) -> set[str]:
 
 def _joined_runs(string: Element) -> str:
     """The text of a plain or rich string, without its phonetic hints."""
-    runs = (run for run in string if not run.tag.endswith("}rPh"))
-    text = "".join(node.text or "" for run in runs for node in run.iter() if node.tag[-2:] == "}t")
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+    namespace = string.tag[:-2]
+    text = string.findtext(namespace + "t", "")
+    for run in string.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    return _ESCAPED_CHARACTER.sub(lambda at: chr(int(at[1], 16)), text) if "_x" in text else text
 
 
 def _serial_text(stored: str, counts_from_1904: bool) -> str:
@@ -94,7 +97,8 @@ def first_sheet(stream: BinaryIO) -> list[list[str | None]]:
     """The rows up to the last that holds a value. Empty cells are empty text, errors ``None``."""
     archive = zipfile.ZipFile(stream)
     book_part = _related_parts(archive, "")["officeDocument"]
-    book, parts = ElementTree.fromstring(archive.read(book_part)), _related_parts(archive, book_part)
+    book = ElementTree.fromstring(archive.read(book_part))
+    parts = _related_parts(archive, book_part)
     sheet = {key.rpartition("}")[2]: value for key, value in book.findall(".//{*}sheet")[0].items()}
     from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
     strings, date_styles = [], set()

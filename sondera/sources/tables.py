@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sondera.schema import TABLE_SCHEMAS
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table, whether it is one Parquet file or a folder of them."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+def read_table(spark: SparkSession, folder: str, name: str, extras: bool = False) -> DataFrame:
+    """Read an input table, whether it is one Parquet file or a folder of them.
+
+    It has its declared columns, which spares a job to infer them, unless ``extras`` are wanted too.
+    """
+    reader = spark.read if extras else spark.read.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{folder}/{name}.parquet", mergeSchema=extras)
 
 
 def stream_table(

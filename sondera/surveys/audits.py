@@ -9,12 +9,31 @@ from sondera.functions.numbers import parse_decimal_comma, parse_number
 from sondera.functions.scores import HISTOGRAM, NO_ANSWER_PHRASES, SCORES, histogram, is_on_scale
 from sondera.functions.text import fold, is_blank, trim
 from sondera.operators.conform import union_by_name
-from sondera.operators.layout import compute_once
+from sondera.operators.layout import compute_once, spread
+from sondera.operators.profile import column_profile, first_rows
 from sondera.operators.ranking import top_per_group
 from sondera.operators.skew import with_group_totals
 from sondera.runtime import materialize
-from sondera.schema import BATCH, DIMENSIONS, KEY, LOAD, REASON, ROW, SOURCE_FILE, VERSION
-from sondera.surveys.cleaning import checked_responses
+from sondera.schema import (
+    BATCH,
+    DIMENSIONS,
+    KEY,
+    LOAD,
+    REASON,
+    ROW,
+    SOURCE_FILE,
+    SURVEY_COLUMNS,
+    VERSION,
+)
+from sondera.surveys.cleaning import checked_responses, type_for_export
+
+
+def batch_profiles(raw: DataFrame) -> DataFrame:
+    """Each typed column of each batch: its type, nulls, distinct values and first values."""
+    typed, first = type_for_export(spread(raw)), type_for_export(first_rows(raw, BATCH, VERSION))
+    return column_profile(typed, first, BATCH, SURVEY_COLUMNS).select(
+        BATCH, "columna", "dtype", "n_nulos", "pct_nulos", "n_distintos", "muestra_valores"
+    )
 
 
 def spelling_variants(raw: DataFrame) -> DataFrame:
@@ -144,9 +163,9 @@ def repeated_submissions(clean: DataFrame) -> DataFrame:
     content = F.struct(F.col("fecha").cast("string"), *DIMENSIONS, "satisfaccion", "comentario")
     digest = F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")
     digests = materialize(clean.where(F.col("comentario") != "").select(KEY, digest))
-    totals = {"first_id": (F.min, KEY), "group_size": (F.sum, F.lit(1))}
+    totals = {"first_id": F.min(KEY), "group_size": F.count("*")}
     return (
-        with_group_totals(digests, ["digest"], [KEY], totals)
+        with_group_totals(digests, ["digest"], totals)
         .where(F.col("group_size") > 1)
         .select(KEY, *totals, (F.col(KEY) != F.col("first_id")).alias("is_extra"))
     )

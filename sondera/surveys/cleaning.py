@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from sondera.functions.columns import column, reusable
 from sondera.functions.dates import parse_day_first
 from sondera.functions.numbers import (
     parse_decimal_comma,
@@ -20,8 +21,9 @@ from sondera.functions.numbers import (
     plain_decimal,
 )
 from sondera.functions.scores import is_no_answer, is_on_scale, no_answer_to_null
-from sondera.functions.text import fold, is_blank, trim, trim_to_null
+from sondera.functions.text import fold, fold_letters, is_blank, trim, trim_to_null
 from sondera.operators.conform import (
+    as_text,
     columns_first,
     normalize_names,
     pad_columns,
@@ -67,7 +69,7 @@ def typed_date(rows: DataFrame) -> Column:
     """``fecha`` as a timestamp: typed dates pass through and texts are read day first."""
     if isinstance(rows.schema["fecha"].dataType, DateType | TimestampType | TimestampNTZType):
         return F.col("fecha").cast("timestamp_ntz")
-    return parse_day_first(F.col("fecha").cast("string"))
+    return parse_day_first("fecha")
 
 
 def _has_typed_score(rows: DataFrame) -> bool:
@@ -84,9 +86,9 @@ def type_for_export(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Texts are trimmed and blanks become null; the key stays text; scores may have a decimal comma.
     Lineage and the columns in ``keep`` stay as written. Fails if canonical columns are missing.
     """
-    rows = columns_first(require_columns(rows, CANONICAL), CANONICAL)
+    rows = as_text(columns_first(require_columns(rows, CANONICAL), CANONICAL), [KEY])
     score = _typed_score() if _has_typed_score(rows) else parse_decimal_comma("satisfaccion")
-    typed = {"fecha": typed_date(rows), KEY: F.col(KEY).cast("string"), "satisfaccion": score}
+    typed = {"fecha": typed_date(rows), "satisfaccion": score}
     if EXTRAS in rows.columns:
         typed[EXTRAS] = F.transform_values(EXTRAS, lambda _, value: trim_to_null(value))
     return trim_columns(rows.withColumns(typed), [*_LINEAGE, *keep], trim_to_null)
@@ -94,7 +96,7 @@ def type_for_export(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def with_trimmed_key(raw: DataFrame) -> DataFrame:
     """Raw rows with the key in the form by which responses are matched."""
-    return raw.withColumn(KEY, trim(F.col(KEY).cast("string")))
+    return as_text(raw, [KEY]).withColumn(KEY, trim(KEY))
 
 
 def latest_responses(raw: DataFrame) -> DataFrame:
@@ -112,13 +114,19 @@ def latest_responses(raw: DataFrame) -> DataFrame:
     return latest_per_key(with_trimmed_key(rows), [KEY], order)
 
 
-def standard_rules() -> list[Rule]:
+@reusable
+def standard_rules() -> tuple[Rule, ...]:
     """The rules of the clean layer. A score that is not a number passes, as "no answer"."""
-    return [
+    return (
         Rule(INVALID_DATE, F.isnull(DATE)),
         Rule(OUT_OF_RANGE, ~is_on_scale(NUMBER)),
         Rule(BLANK_KEY, F.isnull(KEY) | (F.col(KEY) == "")),
-    ]
+    )
+
+
+@reusable
+def _standard_reason() -> Column:
+    return failed_rules(standard_rules())
 
 
 def strict_rules() -> list[Rule]:
@@ -142,7 +150,7 @@ def validate(rows: DataFrame) -> DataFrame:
         typed = typed.withColumn("satisfaccion", plain_decimal(NUMBER))
     else:
         typed = compute_once(rows, **{DATE: typed_date(rows), NUMBER: parse_number("satisfaccion")})
-    return trim_columns(typed, _LINEAGE).withColumn(REASON, failed_rules(standard_rules()))
+    return trim_columns(typed, _LINEAGE).withColumn(REASON, _standard_reason())
 
 
 def checked_responses(raw: DataFrame) -> DataFrame:
@@ -150,19 +158,21 @@ def checked_responses(raw: DataFrame) -> DataFrame:
     return validate(latest_responses(raw))
 
 
+@reusable
 def layer() -> Column:
     """The name of the layer that a validated row belongs to."""
     return F.when(F.isnull(REASON), CLEAN).otherwise(QUARANTINE)
 
 
+@reusable
 def clean_score() -> Column:
     """The score of a validated row; null for "no answer" and outside the clean layer."""
     return F.when(F.isnull(REASON), F.col(NUMBER)).cast("bigint")
 
 
 def fold_dimensions(rows: DataFrame) -> DataFrame:
-    """Make channel, product, shop and agent insensitive to case, accents and padding."""
-    return rows.withColumns({name: fold(F.col(name).cast("string")) for name in DIMENSIONS})
+    """Make the trimmed channel, product, shop and agent insensitive to case and accents."""
+    return as_text(rows, DIMENSIONS).withColumns({name: fold_letters(name) for name in DIMENSIONS})
 
 
 def clean_rows(checked: DataFrame) -> DataFrame:
@@ -184,6 +194,22 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull(REASON)).withColumns(evidence).drop(DATE, NUMBER)
 
 
+def both_layers(checked: DataFrame) -> DataFrame:
+    """All validated rows with the columns of the clean layer and ``REASON``, for the reports."""
+    typed = {"fecha": F.col(DATE), "satisfaccion": clean_score()}
+    return checked.withColumns(typed).drop(DATE, NUMBER, ROW, SOURCE_PATH)
+
+
+def without_texts(raw: DataFrame) -> DataFrame:
+    """Raw rows in which each text that no rule reads is emptied, unless it is null.
+
+    Cleaning them gives the same layers with the same nulls, and shuffles a fraction of the bytes.
+    """
+    read = ("fecha", KEY, "satisfaccion", *_ORDER)
+    unread = [name for name, kind in raw.dtypes if kind == "string" and name not in read]
+    return raw.withColumns({name: F.when(column(name).isNotNull(), "") for name in unread})
+
+
 def clean_responses(raw: DataFrame) -> DataFrame:
     """The clean layer of a raw table, which nearly every analysis starts from."""
     return clean_rows(checked_responses(raw)).drop(ROW)

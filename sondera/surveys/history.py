@@ -29,9 +29,9 @@ def version_history(raw: DataFrame) -> DataFrame:
     """Every version of each response, with its period of validity and the columns it changed."""
     compared = [name for name in CANONICAL if name != KEY]
     values = [trim(name).alias(name) for name in compared]
-    versions = _keyed(raw).select(KEY, *VERSION, *values).distinct()
+    versions = _keyed(raw).select(KEY, *VERSION, *values)
     numbered = number_rows(
-        versions, [KEY], VERSION, "version", neighbours=F.struct(LOAD, *compared)
+        versions, [KEY], VERSION, "version", neighbours=F.struct(LOAD, *compared), skip_copies=True
     )
     changes = (F.when(~F.col(name).eqNullSafe(F.col(PREVIOUS)[name]), name) for name in compared)
     return numbered.select(

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import or_zero
+from sondera.functions.columns import or_zero, reusable
 from sondera.functions.dates import month_label, month_start
 from sondera.functions.numbers import percentage, round_half_even
 from sondera.functions.scores import HISTOGRAM, LABELS, histogram, score_label
-from sondera.operators.conform import union_by_name
 from sondera.operators.profile import null_counts
 from sondera.schema import REASON
 from sondera.surveys.cleaning import DATE, clean_score
@@ -28,10 +27,11 @@ QUARANTINE_SHEET = "quarantine_resumen"
 TALLY = ("encuestas", "n_scored", "score_sum")
 
 
-def tally(score: Column | str = "satisfaccion") -> list[Column]:
+@reusable
+def tally(score: Column | str = "satisfaccion") -> tuple[Column, ...]:
     """Aggregates of responses into the ``TALLY`` columns."""
     totals = (F.count("*"), F.count(score), or_zero(F.sum(score)))
-    return [value.alias(name) for value, name in zip(totals, TALLY)]
+    return tuple(value.alias(name) for value, name in zip(totals, TALLY))
 
 
 def merged_tally() -> list[Column]:
@@ -169,12 +169,20 @@ def report_figures(cells: DataFrame) -> DataFrame:
     return cells.agg(_overall_figures().alias("figures")).union(tables).select(F.inline("figures"))
 
 
-def quality_figures(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """The rows of the quality workbook: nulls per clean column and quarantined rows per reason."""
-    sheets = {NULLS_SHEET: null_counts(clean), QUARANTINE_SHEET: quarantine_by_reason(quarantine)}
-    rows = union_by_name(
-        counts.toDF("label", "n").select(F.lit(name).alias("sheet"), "*")
-        for name, counts in sheets.items()
+def quality_figures(responses: DataFrame) -> DataFrame:
+    """The rows of the quality workbook: nulls per clean column and quarantined rows per reason.
+
+    ``responses`` has the columns of the clean layer, and ``REASON``, null when clean.
+    """
+    is_clean = F.isnull(REASON)
+    figures = (
+        null_counts(responses, by=[REASON])
+        .where(is_clean | (F.col("columna") == "fecha"))
+        .select(
+            F.when(is_clean, NULLS_SHEET).otherwise(QUARANTINE_SHEET).alias("sheet"),
+            F.coalesce(REASON, "columna").alias("label"),
+            F.when(is_clean, F.col("n_nulos")).otherwise(F.col("n_rows")).alias("n"),
+        )
     )
     largest_first = Window.partitionBy("sheet").orderBy(F.desc("n"), "label")
-    return rows.withColumn("position", F.row_number().over(largest_first))
+    return figures.withColumn("position", F.row_number().over(largest_first))

@@ -72,23 +72,22 @@ def agent_ranking(clean: DataFrame, min_scores: int = 5) -> DataFrame:
     """The agents of each shop ranked by mean score, beside the mean of their colleagues."""
     scored = clean.where(F.isnotnull("satisfaccion")).groupBy("tienda", "agente").agg(*tally())
     agents = materialize(scored).where((F.col("tienda") != "") & (F.col("agente") != ""))
-    shop_totals = {"shop_n": (F.sum, "n_scored"), "shop_sum": (F.sum, "score_sum")}
+    shops = agents.groupBy("tienda").agg(
+        F.sum("n_scored").alias("shop_n"), F.sum("score_sum").alias("shop_sum")
+    )
+    listed = agents.where(F.col("n_scored") >= min_scores).withColumn("mean_score", tally_mean())
+    ranked = number_rows(listed, ["tienda"], [F.desc("mean_score")], "agent_rank", F.rank)
     colleagues_mean = F.try_divide(
         F.col("shop_sum") - F.col("score_sum"), F.col("shop_n") - F.col("n_scored")
     )
-    compared = (
-        with_group_totals(agents, ["tienda"], ["agente"], shop_totals)
-        .where(F.col("n_scored") >= min_scores)
-        .select(
-            "tienda",
-            "agente",
-            F.col("n_scored").alias("n_scores"),
-            tally_mean().alias("mean_score"),
-            colleagues_mean.alias("colleagues_mean"),
-        )
+    return salted_join(ranked, shops, ["tienda"], ["agente"], skewed_like=listed).select(
+        "tienda",
+        "agente",
+        F.col("n_scored").alias("n_scores"),
+        "mean_score",
+        colleagues_mean.alias("colleagues_mean"),
+        F.col("agent_rank").cast("int"),
     )
-    ranked = number_rows(compared, ["tienda"], [F.desc("mean_score")], "agent_rank", F.rank)
-    return ranked.withColumn("agent_rank", F.col("agent_rank").cast("int"))
 
 
 def month_comparison(clean: DataFrame) -> DataFrame:

@@ -99,10 +99,9 @@ def test_tables_are_replaced_with_their_schema(spark, tmp_path):
 
 
 def reports_on(raw, folder):
-    checked = cleaning.checked_responses(raw)
-    score = cleaning.clean_score().alias("satisfaccion")
-    publish_report(checked.select(F.col("_date").alias("fecha"), score, "_quarantine_reason"), str(folder))
-    publish_quality(cleaning.clean_rows(checked), cleaning.quarantine_rows(checked), str(folder))
+    responses = cleaning.both_layers(cleaning.checked_responses(raw))
+    publish_report(responses, str(folder))
+    publish_quality(responses, str(folder))
     sheets = read_sheets((folder / "informe_de_calidad.xlsx").read_bytes())
     return (folder / "reporte.md").read_text(), sheets
 

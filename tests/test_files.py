@@ -218,7 +218,7 @@ def test_full_refresh(spark, drops, workbooks, tmp_path):
     """)
     expected = kept_after_refresh(drops, workbooks)
     assert_same_rows(kept, expected)
-    copy = spark.read.parquet(str(output / refresh.CLEAN_PARQUET))
+    copy = spark.read.parquet(str(output / "clean_encuestas.parquet"))
     assert_same_rows(copy, spark.table("salida.clean_encuestas"))
     assert f"**Respuestas distintas:** {len(expected)}\n" in (output / "reporte.md").read_text()
     quality = plain.read_sheets((output / "informe_de_calidad.xlsx").read_bytes())

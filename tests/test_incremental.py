@@ -54,7 +54,7 @@ def test_after_a_stop_a_merge_holds_in_both_tables_or_in_neither(spark, tmp_path
 def test_a_backfill_resumes_where_it_stopped(spark, odd_dir, tmp_path):
     raw = inputs.raw(spark, odd_dir)
     with stopping(ResponseStore, "add", at_call=3):
-        backfill(raw, ResponseStore(spark, str(tmp_path)), loads_per_commit=1)
+        backfill(raw, ResponseStore(spark, str(tmp_path)), rows_per_commit=1)
     store = ResponseStore(spark, str(tmp_path))
     so_far = tuples(store.tables.read(LEDGER_TABLE))
     assert len(so_far) == 2 and so_far[-1][-2:] == (store.clean().count(), store.quarantine().count())

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sondera.operators.graph import connected_components
+from sondera.operators.components import connected_components
 from sondera.queries import graph, inputs, listings, search, sql
 from sondera.site import graph as site_graph
 from sondera.site import search as site_search

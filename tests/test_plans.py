@@ -65,7 +65,7 @@ def test_a_salted_join_is_a_balanced_join(spark, one_hot_key, how):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_group_totals_leave_a_hot_group_spread(one_hot_key):
-    sized = skew.with_group_size(one_hot_key, ["key"], ["id"], "n")
+    sized = skew.with_group_totals(one_hot_key, ["key"], {"n": F.count("*")})
     assert {row.n for row in sized.collect()} == {1, 1801}
     assert largest_task_share(sized) < 0.5
 

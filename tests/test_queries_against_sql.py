@@ -1,22 +1,16 @@
 """Every query whose result SQL can state must give that result."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
 from sondera import queries
 from tests.support import assert_same_rows, run_sql
 
-MODULES = [
-    importlib.import_module(f"{queries.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(queries.__path__)
-]
 STATED = {
-    name: (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in MODULES
-    for name, query in vars(module).items()
-    if hasattr(module, f"{name.upper()}_SQL")
+    name: (query, statement)
+    for name, query in queries.catalog().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 # The queries that treat hot keys differently from ordinary ones.
@@ -26,6 +20,7 @@ SKEW_AWARE = [
     "lowest_rated_products",
     "masked_valid_responses",
     "page_backlinks",
+    "page_breadcrumbs",
     "page_local_graph_sizes",
     "page_neighbourhood",
     "page_tag_search",

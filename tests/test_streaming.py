@@ -6,10 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sondera.plans.note_store import CHANGES_SCHEMA
 from sondera.plans.response_store import ResponseStore
 from sondera.queries import inputs, streams
-from sondera.schema import RAW_SCHEMA
+from sondera.schema import CHANGES_SCHEMA, RAW_SCHEMA
 from sondera.sinks.table_set import TableSet
 from sondera.sources.tables import stream_table
 from sondera.streaming import drops, monitors, responses, tags
