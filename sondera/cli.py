@@ -43,7 +43,7 @@ _OPTIONS = {
     "data": {"help": "folder of input tables, each stored as <name>.parquet"},
     "output": {"help": "folder to write to"},
     "store": {"help": "folder of the tables that are kept current"},
-    "run_time": {"help": "ISO time; now if absent", "type": datetime.fromisoformat, "default": None},
+    "run_time": {"help": "ISO; now if absent", "type": datetime.fromisoformat, "default": None},
     "every": {"help": "interval such as '1 minute'; if absent, catch up and stop", "default": None},
     "policy": {"choices": notes.POLICIES, "default": notes.REMOVE_DRAFTS},
     "link_strategy": {"choices": links.STRATEGIES, "default": "shortest"},

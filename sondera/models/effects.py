@@ -25,10 +25,10 @@ _LEVEL = ["dimension", "folded"]
 _TOLERANCE = 5e-4
 
 
-def _per_level(cells: DataFrame, factors: list[str], *also: str) -> DataFrame:
-    """Add up the cells for each value of each of ``factors``, and of the columns ``also``."""
-    levels = cells.unpivot([*also, "n", "excess"], factors, *_LEVEL)
-    return levels.groupBy(*also, *_LEVEL).agg(F.sum("n").alias("n"), F.sum("excess").alias("excess"))
+def _per_level(cells: DataFrame, factors: list[str]) -> DataFrame:
+    """Add up the cells for each value of each of ``factors``."""
+    levels = cells.unpivot(["n", "excess"], factors, *_LEVEL)
+    return levels.groupBy(*_LEVEL).agg(F.sum("n").alias("n"), F.sum("excess").alias("excess"))
 
 
 def _solve_directly(cells: DataFrame, few: pa.Table, penalty: float) -> DataFrame:

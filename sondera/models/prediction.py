@@ -37,7 +37,9 @@ def _with_features(rows: DataFrame, *labels: Column) -> DataFrame:
     """Hash the words of the comment, its word pairs, which catch negation, and ``labels``."""
     split = compute_once(rows, terms=terms(or_empty("comentario")))
     tokens = F.concat("terms", adjacent_pairs("terms"), F.array(*labels).cast("array<string>"))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=N_FEATURES, binary=True
+    )
     return hashing.transform(split.withColumn("tokens", tokens))
 
 

@@ -55,7 +55,7 @@ def _vocabulary(comments: DataFrame, overall: list[int], language: str, size: in
 
 
 def _indices(name: str, vocabulary: list[str]) -> Column:
-    """The places in ``vocabulary`` of the terms that it has. Spark's maps would search it linearly."""
+    """The places of the known terms in ``vocabulary``, which Spark would search linearly."""
 
     def look_up(lists: pa.Array) -> pa.Array:
         places = pc.index_in(lists.values, pa.array(vocabulary, lists.type.value_type))

@@ -35,7 +35,7 @@ class Merge(NamedTuple):
 
     @property
     def pairs(self) -> DataFrame:
-        """All incoming rows, each with the stored row of its key, if any, as the struct ``STORED``."""
+        """All incoming rows, each with any stored row of its key as the struct ``STORED``."""
         packed = self.matches.drop(_IS_DISPLACED).select(*self.key, F.struct("*").alias(STORED))
         return null_safe_join(self.incoming, packed, self.key, "left")
 

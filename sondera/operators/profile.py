@@ -35,7 +35,7 @@ def sheet_width(name: ColumnOrName, max_length: ColumnOrName) -> Column:
 
 
 def _printed(rows: DataFrame, names: Sequence[str], extras: str | None) -> Column:
-    """One row per cell: its ``ordinal`` among ``names`` and ``extras``, and its printed ``value``."""
+    """One row per cell, with the ``ordinal`` of its column and its printed ``value``."""
     kinds = dict(rows.dtypes)
     values = F.array(
         *(plain_decimal(n) if kinds[n] == "double" else column(n).cast("string") for n in names)

@@ -65,7 +65,11 @@ class ResponseStore:
         Merging the same rows again changes nothing.
         """
         checked = checked_responses(raw).withColumn(LOAD_MONTH, load_month())
-        merge = merge_versions(self.responses(), checked, [KEY], VERSION, overrule)
+        stored = _both_layers(
+            self.tables.read(CLEAN_TABLE, like=clean_rows(checked)),
+            self.tables.read(QUARANTINE_TABLE, like=quarantine_rows(checked)),
+        )
+        merge = merge_versions(stored, checked, [KEY], VERSION, overrule)
         accepted = merge.accepted
         self.exchange(merge.displaced, clean_rows(accepted), quarantine_rows(accepted), also)
         return merge
@@ -89,6 +93,9 @@ class ResponseStore:
             CLEAN_TABLE: (removed.where(F.isnull(REASON)), clean),
             QUARANTINE_TABLE: (removed.where(F.isnotnull(REASON)), quarantine),
         }
-        plans = (partial(self.tables.upsert, name, [KEY], LOAD_MONTH, *moves[name]) for name in moves)
+        plans = (
+            partial(self.tables.upsert, name, [KEY], LOAD_MONTH, leaving, entering)
+            for name, (leaving, entering) in moves.items()
+        )
         changes = dict(zip(moves, concurrently(self.tables.spark, *plans)))
         self.tables.commit({**changes, **also})

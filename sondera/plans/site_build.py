@@ -42,7 +42,8 @@ def _with_times(files: DataFrame, file_times: DataFrame | None) -> DataFrame:
     """Add the recorded times of the files, which go before what the file system says."""
     if file_times is None:
         return files
-    joined = files.withColumnRenamed("modified_at", "_on_disk").join(file_times, "file_path", "left")
+    on_disk = files.withColumnRenamed("modified_at", "_on_disk")
+    joined = on_disk.join(file_times, "file_path", "left")
     known = [name for name in ("modified_at", "_on_disk") if name in joined.columns]
     return joined.withColumn("modified_at", F.coalesce(*known)).drop("_on_disk")
 

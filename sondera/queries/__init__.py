@@ -19,8 +19,11 @@ _HELPER_MODULES = ("inputs", "sql")
 
 def catalog() -> dict[str, Query]:
     """Every ready-made query by name, grouped by subject."""
-    names = (found.name for found in pkgutil.iter_modules(__path__))
-    modules = (importlib.import_module(f"{__name__}.{n}") for n in names if n not in _HELPER_MODULES)
+    modules = (
+        importlib.import_module(f"{__name__}.{found.name}")
+        for found in pkgutil.iter_modules(__path__)
+        if found.name not in _HELPER_MODULES
+    )
     return {
         name: query
         for module in modules

@@ -69,7 +69,8 @@ PAGE_NEIGHBOURHOOD_SQL = f"""
 WITH RECURSIVE {sql.GRAPH},
 steps AS (SELECT source, target FROM edges UNION SELECT target, source FROM edges),
 walks(node, hops) AS (
-    SELECT '/', 0 UNION SELECT target, hops + 1 FROM walks JOIN steps ON source = node WHERE hops < 2),
+    SELECT '/', 0
+    UNION SELECT target, hops + 1 FROM walks JOIN steps ON source = node WHERE hops < 2),
 near AS (SELECT node, min(hops) AS hops FROM walks GROUP BY node)
 SELECT edges.*, a.hops AS source_hops, b.hops AS target_hops
 FROM edges JOIN near AS a ON a.node = source JOIN near AS b ON b.node = target

@@ -6,7 +6,7 @@ from sondera.plans.refresh import publish_quality, publish_report
 from sondera.queries import inputs, sql
 from sondera.runtime import scratch_folder
 from sondera.surveys import indicators
-from sondera.surveys.cleaning import both_layers, checked_responses, without_texts
+from sondera.surveys.cleaning import both_layers, checked_responses, quarantine_rows, without_texts
 
 _MEAN = sql.rounded("avg(satisfaccion)", 2)
 _NO_ANSWERS = "count(*) - count(satisfaccion)"
@@ -54,6 +54,16 @@ FROM clean GROUP BY mes
 """
 
 
+def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many responses are in quarantine for each combination of reasons."""
+    return indicators.quarantine_by_reason(quarantine_rows(inputs.checked(spark, data_dir)))
+
+
+QUARANTINE_BY_REASON_SQL = f"""
+WITH {sql.LAYERS} SELECT reason AS causa, count(*) AS n FROM quarantine GROUP BY reason
+"""
+
+
 def satisfaction_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators for every combination of month, channel and product, with all subtotals."""
     return indicators.satisfaction_cube(inputs.clean(spark, data_dir))

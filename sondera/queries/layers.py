@@ -64,7 +64,8 @@ def survey_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SURVEY_QUARANTINE_ROWS_SQL = f"""
 WITH {sql.LAYERS}
-SELECT _ingest_ts, _source_file, _row_ord, _batch_id, id_respuesta, moment AS fecha, canal, producto,
+SELECT _ingest_ts, _source_file, _row_ord, _batch_id, id_respuesta, moment AS fecha,
+    canal, producto,
     CASE WHEN {sql.fold("satisfaccion")} NOT IN {sql.NO_ANSWERS} THEN satisfaccion END
         AS satisfaccion,
     comentario, tienda, agente, idioma, {sql.fold("quarantine.satisfaccion")} AS _satisfaccion_norm,

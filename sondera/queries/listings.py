@@ -99,7 +99,8 @@ def recent_pages_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECENT_PAGES_FEED_SQL = """
-SELECT row_number() OVER (ORDER BY modified_at DESC NULLS LAST, lower(title), slug)::INT AS position,
+SELECT row_number() OVER (ORDER BY modified_at DESC NULLS LAST, lower(title), slug)::INT
+        AS position,
     slug, title, modified_at, position <= 3 AS in_recent_notes
 FROM site_pages QUALIFY position <= 10
 """

@@ -4,7 +4,6 @@ from sondera.functions.scores import NO_ANSWER_PHRASES
 from sondera.functions.text import WHITE_SPACE
 from sondera.schema import DIMENSIONS, SURVEY_COLUMNS
 
-SPACES = f"[{WHITE_SPACE}]+"
 NEWEST_FIRST = "_ingest_ts DESC, _source_file DESC, _row_ord DESC"
 OLDEST_FIRST = "_ingest_ts, _source_file, _row_ord"
 NO_ANSWERS = str(NO_ANSWER_PHRASES)

@@ -110,7 +110,7 @@ class TableSet:
         filesystem.write_text(self._journal, json.dumps(journal))
 
     def _prepare(self, name: str, change: Change) -> None:
-        """Stage a change. A new table needs no staging: it only counts once it is in the journal."""
+        """Stage a change. A new table needs no staging: it counts once it is in the journal."""
         if name in self:
             change.rows.write.mode("overwrite").parquet(self._staging(name))
         else:

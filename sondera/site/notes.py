@@ -158,12 +158,15 @@ def with_dates(
             moment = parse_iso_utc(stated)
         elif _DATE_COLUMNS.get((source, date)) in notes.columns:
             stated = moment = F.col(_DATE_COLUMNS[source, date]).cast("timestamp_ntz")
-        return F.when(stated.isNotNull(), F.struct(moment.alias("at"), F.lit(source).alias("source")))
+        offered = F.struct(moment.alias("at"), F.lit(source).alias("source"))
+        return F.when(stated.isNotNull(), offered)
+
+    def best(date: str) -> Column:
+        return F.coalesce(*(offer(source, date) for source in priority))
 
     texts = {f"_{date}_text": field_text(FIELDS, *keys) for date, keys in _DATE_KEYS.items()}
-    chosen = {date: F.coalesce(*(offer(source, date) for source in priority)) for date in _DATE_KEYS}
-    dates = {date: F.coalesce(best["at"], moment_literal(run_time)) for date, best in chosen.items()}
-    dates["modified_source"] = chosen["modified"]["source"]
+    dates = {date: F.coalesce(best(date)["at"], moment_literal(run_time)) for date in _DATE_KEYS}
+    dates["modified_source"] = best("modified")["source"]
     return compute_once(notes, **texts).withColumns(dates).drop(*texts)
 
 
@@ -212,7 +215,10 @@ def outlines(notes: DataFrame, max_level: int = 3, min_headings: int = 2) -> Dat
     found = compute_once(wanted, headings=markdown.headings("body", max_level))
     anchors = markdown.distinct_anchors(F.transform("headings.text", markdown.heading_anchor))
     tables = found.where(F.size("headings") >= min_headings).select(
-        "file_path", "headings", anchors.alias("anchors"), F.array_min("headings.level").alias("top")
+        "file_path",
+        "headings",
+        anchors.alias("anchors"),
+        F.array_min("headings.level").alias("top"),
     )
     return tables.select("*", F.posexplode("headings").alias("index", "entry")).select(
         "file_path",

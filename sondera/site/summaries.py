@@ -48,4 +48,5 @@ def page_summaries(pages: DataFrame, length: int = 150, max_length: int = 300) -
 def with_reading_time(rows: DataFrame, text: str, rate: int = WORDS_PER_MINUTE) -> DataFrame:
     """Add the ``n_words`` of the column ``text`` and the whole ``minutes`` they take to read."""
     n_words = F.regexp_count(or_empty(text), F.lit(f"{NON_SPACE}++")).cast("bigint")
-    return rows.withColumn("n_words", n_words).withColumn("minutes", F.ceil(F.col("n_words") / rate))
+    minutes = F.ceil(F.col("n_words") / rate)
+    return rows.withColumn("n_words", n_words).withColumn("minutes", minutes)

@@ -20,7 +20,7 @@ _FILES_PER_LISTING = 10_000
 
 
 class _ArrivalReader(DataSourceStreamReader):
-    """Notes new files in numbered listings. An offset counts listings, so batches can be replayed."""
+    """Notes new files in numbered listings. Offsets count those, so batches can be replayed."""
 
     def __init__(self, folder: str, listings: str) -> None:
         self.folder = folder

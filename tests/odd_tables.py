@@ -18,7 +18,8 @@ ODD_DATES = [
     *("5/3/24", "31/2/24", "45500", "4550", "2025-03", "today", "", " ", None, f"{NBSP}3/4/2025\t"),
 ]
 ODD_SCORES = [
-    *("07", "7.0", "+7", "1e1", "7.", ".5", "7,0", "7,5", "1 0", "7d", "NaN", "inf", "0", "11", "-1"),
+    *("07", "7.0", "+7", "1e1", "7.", ".5", "7,0", "7,5", "1 0"),
+    *("7d", "NaN", "inf", "0", "11", "-1"),
     *("NS/NC", " No Sé/No Contesta", "ocho", "", NBSP, None, "250000000", f"{EM_SPACE}3"),
 ]
 SHOPS = ["Málaga", f"MA{ACUTE}LAGA ", "malaga", "A  Coruña", "Großø", "Αθήνα", "", " ", None]
@@ -61,7 +62,9 @@ def _table(columns, rows):
 
 def _archive(files):
     columns = {"file_path": TEXT, "file_bytes": pa.binary(), "modified_at": TIME}
-    return _table(columns, [(path, content, datetime(2026, 1, 1)) for path, content in files.items()])
+    return _table(
+        columns, [(path, content, datetime(2026, 1, 1)) for path, content in files.items()]
+    )
 
 
 def _drops():
@@ -70,8 +73,10 @@ def _drops():
         **{f"sep{i}.csv": good.replace("7,0", "8").replace(";", s) for i, s in enumerate(",\t|")},
         "a b+c 100%.v2.csv": good,
         "_oculto/_lote.csv": f"{HEADER}\n2025-11-03;R1;;;99\n\n2025-11-03;R2;;;1 0\n;;;;\n",
-        "citas.csv": f'{BOM}{HEADER}\r\n\r\n1/1/1850;"R3";"a;b";\\;"NA";"di ""sí""\r\ny\x02"; NA ;5"\r\n',
-        "extras.csv": f"Idioma;{HEADER};canal;idioma;a.`b;_row_ord;\nX;2/2/2025;R4;1;;7.5;;;;2;eu;3;4;5",
+        "citas.csv": f'{BOM}{HEADER}\r\n\r\n'
+        '1/1/1850;"R3";"a;b";\\;"NA";"di ""sí""\r\ny\x02"; NA ;5"\r\n',
+        "extras.csv": f"Idioma;{HEADER};canal;idioma;a.`b;_row_ord;\n"
+        "X;2/2/2025;R4;1;;7.5;;;;2;eu;3;4;5",
         "grande.csv": HEADER + "".join(f"\n9/9/2025;R{n % 700};;;{n % 12}" for n in range(1300)),
         "a/mismo.csv": good,
         "b/mismo.csv": good.replace("007", "008"),
@@ -87,7 +92,9 @@ def _drops():
 
 
 def _workbooks():
-    header = text_row(1, " Fecha", "ID_respuesta", "satisfaccion", None, "fecha", "Campaña", "idioma")
+    header = text_row(
+        1, " Fecha", "ID_respuesta", "satisfaccion", None, "fecha", "Campaña", "idioma"
+    )
     cells = (
         '<row r="2"><c r="A2" s="2"><v>45000.999999</v></c><c r="B2" t="s"><v>0</v></c>'
         '<c r="C2" s="3"><v>7.50</v></c><c r="G2" t="e"><v>#N/A</v></c></row>'
@@ -112,17 +119,23 @@ def _workbooks():
 
 
 _NOTES = {
-    "index.md": "---\ntitle: Inicio\naliases: [./casa, ../fuera]\n---\n[[único]] [[a/]] [x](/) [[index]]",
-    "a/_index.md": "---\nalias: ./hermana, A & B\npermalink: ../p/1\ndate: 2025-01-02\n---\n[u](../)",
+    "index.md": "---\ntitle: Inicio\naliases: [./casa, ../fuera]\n---\n"
+    "[[único]] [[a/]] [x](/) [[index]]",
+    "a/_index.md": "---\nalias: ./hermana, A & B\npermalink: ../p/1\n"
+    "date: 2025-01-02\n---\n[u](../)",
     "a/index.md": "---\ntags: x/y/z , x, x\npublish: 'true'\n---\n[[./b/Nota 1|aquí]] [[doble]]",
     "a/b/Nota 1.md": f"{BOM}\r\n---\r\ntitle: 2025\r\ntag:\r\n  - I&D\r\n  - 7\r\n  - true\r\n"
-    "lastmod: 2025-03-30T02:30:00-01:30\r\n---\r\n## Uno ##\r\n### **Uno**\r\n## uno-1\r\n## Uno\r\n",
+    "lastmod: 2025-03-30T02:30:00-01:30\r\n---\r\n"
+    "## Uno ##\r\n### **Uno**\r\n## uno-1\r\n## Uno\r\n",
     "a/b/Nota-1.md": "---\ndraft: true\npublish: true\naliases: index\n---\n[[único]]",
-    "a/b/único.md": "[v](../../../../doble.md#s) [w](%C3%BAnico) [y](a%2Fb/Nota%201.md) [z](50%+%FF%C3)\n"
-    '<a href="/a/b/">h</a> [[#aquí]] [m](mailto:a@b.test) ![i](foto.png) ![[foto.png]] [[foto.png]]\n'
+    "a/b/único.md": "[v](../../../../doble.md#s) [w](%C3%BAnico) "
+    "[y](a%2Fb/Nota%201.md) [z](50%+%FF%C3)\n"
+    '<a href="/a/b/">h</a> [[#aquí]] [m](mailto:a@b.test) '
+    "![i](foto.png) ![[foto.png]] [[foto.png]]\n"
     "`[[código]]` [`c` d](dentro) [e]() [f](con espacio) [[]] [[único#a|b]] [[a/index]]\n"
     "```\n# no\n[[cercado]]\n```\n# ¿Qué `tal`?\n#### hondo\n#sin\n# Año_1\n```py\n[[abierto]]",
-    "a/doble.md": "---\ntitle: ''\ndraft: yes\nficha:\n  draft: true\nupdated: pronto\nalias: index\n---",
+    "a/doble.md": "---\ntitle: ''\ndraft: yes\nficha:\n  draft: true\n"
+    "updated: pronto\nalias: index\n---",
     "doble.md": "---\ntitle: [sin cerrar\n---\n# a\n# a",
     "lista.md": "---\n- a\n---\ntexto",
     "repetida.md": "---\ntitle: a\ntitle: b\n---",
@@ -161,18 +174,22 @@ def _note_changes():
 
 
 def _pages(chance):
-    slugs = ["index", "a", "a/index", "a/b/c/index", "a/b/d", "e/f/g/h", "tags/x", "tags/y/z", "a-b"]
-    slugs += [f"p/{number}" for number in range(30)]
+    slugs = ["index", "a", "a/index", "a/b/c/index", "a/b/d", "e/f/g/h", "tags/x", "tags/y/z"]
+    slugs += ["a-b", *(f"p/{number}" for number in range(30))]
     targets = ["/", "/", "a/", "a/b/", "a/b/c/", "a/index", "tags/X", "tags/q", "e", None, *slugs]
-    vocabulary = ["Dato", "datos", "(dato)", "i&d", "año.", "a+b", "http://s.test/p?q=1", "<b>", "🙂."]
+    vocabulary = "Dato datos (dato) i&d año. a+b http://s.test/p?q=1 <b> 🙂.".split()
     pages = [
         (
             slug,
             chance.choice(["Guía", "guía", "Datos del año", "Zeta", "árbol", ""]),
             chance.choices(targets, k=chance.randint(0, 6)),
-            chance.choices(["x", "X", "y/z", "y/z/w", "dos palabras", None], k=chance.randint(0, 3)),
+            chance.choices(
+                ["x", "X", "y/z", "y/z/w", "dos palabras", None], k=chance.randint(0, 3)
+            ),
             chance.choice([" ", NBSP, "\n\n"]).join(
-                chance.choices(vocabulary + ["y"] * 20, k=chance.choice([0, 1, 30, 31, 32, 90, 200]))
+                chance.choices(
+                    vocabulary + ["y"] * 20, k=chance.choice([0, 1, 30, 31, 32, 90, 200])
+                )
             ),
             chance.choice([None, datetime(2025, 3, 30, 2, 30), datetime(2024, 1, 1)]),
             chance.choice([None, None, "", "Ver https://s.test/a?b & <más>"]),
@@ -181,7 +198,8 @@ def _pages(chance):
     ]
     texts = [". Nada", " ", "Uno. . Dos", "🙂" * 301, "a" * 148 + ". b. c", "Fin... ", "x" * 299]
     pages += [(f"c/{n}", "Cadena", [f"c/{n + 1}"], [], texts[n % 7], None, None) for n in range(14)]
-    pages += [("c/index", "C", ["c/0"], [], "", None, None), ("sola", "S", ["sola"], [], "", None, None)]
+    pages += [("c/index", "C", ["c/0"], [], "", None, None)]
+    pages += [("sola", "S", ["sola"], [], "", None, None)]
     return [(page[0], f"{page[0]}.md", *page[1:]) for page in pages]
 
 
@@ -201,13 +219,15 @@ def tables():
         "xlsx_batches": _archive(_workbooks()),
         "note_files": _table(
             {"file_path": TEXT, "file_text": TEXT, **note_times},
-            [(*note, chance.choice(times), times[0], chance.choice(times)) for note in _NOTES.items()],
+            [(*n, chance.choice(times), times[0], chance.choice(times)) for n in _NOTES.items()],
         ),
         "note_changes": _table({**change, "file_path": TEXT, "file_text": TEXT}, _note_changes()),
         "site_pages": _table(
             {**page, "page_text": TEXT, "modified_at": TIME, "description": TEXT}, _pages(chance)
         ),
-        "saved_searches": _table({"search_id": pa.int64(), "search_text": TEXT}, enumerate(searches)),
+        "saved_searches": _table(
+            {"search_id": pa.int64(), "search_text": TEXT}, enumerate(searches)
+        ),
         "documents": _table({"doc_id": pa.int64(), "text": TEXT}, enumerate(texts)),
     }
 

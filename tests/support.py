@@ -115,6 +115,9 @@ def workbook(rows_xml, shared=(), counts_from_1904=False):
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
+    def sheet(rows):
+        return f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
+
     def relations(*links):
         listed = "".join(
             f'<Relationship Id="r{i}" Type="{kinds}/{kind}" Target="{target}"/>'
@@ -139,8 +142,8 @@ def workbook(rows_xml, shared=(), counts_from_1904=False):
         '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>'
         "</cellXfs></styleSheet>",
         "xl/sharedStrings.xml": f"<sst {main}>{''.join(f'<si>{s}</si>' for s in shared)}</sst>",
-        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{rows_xml}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": sheet(""),
+        "xl/worksheets/sheet2.xml": sheet(rows_xml),
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

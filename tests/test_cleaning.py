@@ -29,7 +29,9 @@ def test_each_rule_and_their_order(spark):
         (None, None, "-1"),
         ("2025-12-04", "  ", "5"),
     ]
-    raw = raw_rows(spark, *(dict(zip(("fecha", "id_respuesta", "satisfaccion"), row)) for row in sent))
+    raw = raw_rows(
+        spark, *(dict(zip(("fecha", "id_respuesta", "satisfaccion"), row)) for row in sent)
+    )
     assert outcomes(raw, "id_respuesta") == [
         ("", None, "id_respuesta_vacio"),
         ("A", 1, None),
@@ -107,7 +109,9 @@ def reports_on(raw, folder):
 
 
 def test_reports_order_their_tables(spark, tmp_path):
-    rows = [{"satisfaccion": "10"}, {"satisfaccion": "9"}, {"fecha": "1/12/2024", "satisfaccion": None}]
+    rows = [
+        {"satisfaccion": "10"}, {"satisfaccion": "9"}, {"fecha": "1/12/2024", "satisfaccion": None}
+    ]
     rows += [{"fecha": None}, {"satisfaccion": "0"}, {"satisfaccion": "11"}]
     report, sheets = reports_on(raw_rows(spark, *rows), tmp_path)
     assert report.count("\n## ") == 6
@@ -116,8 +120,12 @@ def test_reports_order_their_tables(spark, tmp_path):
     assert "| 8 | 0 |\n| 9 | 1 |\n| 10 | 1 |\n| NS/NC | 1 |" in report
     assert "| 2024-12 | 1 | NA |\n| 2025-03 | 2 | 9.50 |" in report
     assert "| satisf_fuera_rango | 2 |\n| fecha_invalida | 1 |" in report
-    assert sheets["nulos_por_campo"][:3] == [["campo", "n_nulos"], ["agente", "3"], ["comentario", "3"]]
-    assert sheets["quarantine_resumen"][1:] == [["satisf_fuera_rango", "2"], ["fecha_invalida", "1"]]
+    assert sheets["nulos_por_campo"][:3] == [
+        ["campo", "n_nulos"], ["agente", "3"], ["comentario", "3"]
+    ]
+    assert sheets["quarantine_resumen"][1:] == [
+        ["satisf_fuera_rango", "2"], ["fecha_invalida", "1"]
+    ]
 
 
 def test_reports_on_nothing_replace_earlier_ones(spark, tmp_path):
@@ -125,5 +133,7 @@ def test_reports_on_nothing_replace_earlier_ones(spark, tmp_path):
     report, sheets = reports_on(raw_rows(spark), tmp_path)
     assert "NA — NA" in report and "| Satisfacción media | NA |" in report
     assert "| mes |" not in report and "| causa |" not in report
-    assert sheets == {"nulos_por_campo": [["campo", "n_nulos"]], "quarantine_resumen": [["causa", "n"]]}
+    assert sheets == {
+        "nulos_por_campo": [["campo", "n_nulos"]], "quarantine_resumen": [["causa", "n"]]
+    }
     assert {file.name for file in tmp_path.iterdir()} == {"reporte.md", "informe_de_calidad.xlsx"}

@@ -42,9 +42,13 @@ def about(count):
 
 
 def test_distinct_values_per_column(spark, data_dir, raw):
-    result = {name: rest for name, *rest in tuples(estimates.approx_column_distincts(spark, data_dir))}
+    result = {
+        name: rest for name, *rest in tuples(estimates.approx_column_distincts(spark, data_dir))
+    }
     filled = {name: [trim(row[name]) for row in raw if trim(row[name])] for name in SURVEY_COLUMNS}
-    assert result == {name: [len(values), about(len(set(values)))] for name, values in filled.items()}
+    assert result == {
+        name: [len(values), about(len(set(values)))] for name, values in filled.items()
+    }
 
 
 def test_distinct_keys_to_date(spark, data_dir, raw):
@@ -78,7 +82,8 @@ def test_lag_quantiles(spark, data_dir, raw):
         values = sorted(lags[shop])
         for share, lag in zip((0.5, 0.9, 0.99), quantiles):
             assert lag in values
-            assert bisect_left(values, lag) / n - 0.005 <= share <= bisect_right(values, lag) / n + 0.005
+            assert bisect_left(values, lag) / n <= share + 0.005
+            assert bisect_right(values, lag) / n >= share - 0.005
 
 
 def test_frequent_complaints(spark, data_dir, clean):
@@ -122,7 +127,9 @@ def test_dissatisfaction_model(spark, data_dir, clean):
     usable = [row for row in clean if row["satisfaccion"] and row["comentario"]]
     held_out = {row["id_respuesta"]: row for row in usable if is_held_out(row)}
     result = tuples(models.comment_dissatisfaction_model(spark, data_dir))
-    assert_same_rows([r[:2] for r in result], [(k, r["satisfaccion"] <= 5) for k, r in held_out.items()])
+    assert_same_rows(
+        [r[:2] for r in result], [(k, r["satisfaccion"] <= 5) for k, r in held_out.items()]
+    )
     assert all(0 <= probability <= 1 for *_, probability in result)
     judged = {(held_out[key]["comentario"], probability) for key, _, probability in result}
     assert len(judged) == len(dict(judged))
@@ -135,9 +142,9 @@ def test_dissatisfaction_model(spark, data_dir, clean):
 def test_score_imputation(spark, data_dir, clean):
     training = [r["satisfaccion"] for r in clean if r["satisfaccion"] and not is_held_out(r)]
     wanted = [
-        (row["id_respuesta"], "holdout" if row["satisfaccion"] else "no_answer", row["satisfaccion"])
-        for row in clean
-        if is_held_out(row) or not row["satisfaccion"]
+        (r["id_respuesta"], "holdout" if r["satisfaccion"] else "no_answer", r["satisfaccion"])
+        for r in clean
+        if is_held_out(r) or not r["satisfaccion"]
     ]
     result = tuples(models.no_answer_score_imputation(spark, data_dir))
     assert_same_rows([row[:3] for row in result], wanted)
@@ -147,11 +154,15 @@ def test_score_imputation(spark, data_dir, clean):
         assert np.linalg.norm(true - predicted) <= 0.95 * np.linalg.norm(true - np.mean(training))
 
 
-@pytest.mark.parametrize("model", [prediction.dissatisfaction_probabilities, prediction.imputed_scores])
+@pytest.mark.parametrize(
+    "model", [prediction.dissatisfaction_probabilities, prediction.imputed_scores]
+)
 def test_held_out_scores_do_not_influence_a_model(spark, odd_dir, model):
     clean = inputs.clean(spark, odd_dir)
     score = F.col("satisfaccion")
-    flipped = clean.withColumn("satisfaccion", F.when(prediction.is_held_out(), 11 - score).otherwise(score))
+    flipped = clean.withColumn(
+        "satisfaccion", F.when(prediction.is_held_out(), 11 - score).otherwise(score)
+    )
     assert_same_rows(*([(r[0], r[-1]) for r in tuples(model(rows))] for rows in (clean, flipped)))
 
 
@@ -166,11 +177,15 @@ def test_models_fall_back_when_there_is_nothing_to_learn(spark):
 
 def check_effects(result, clean):
     rows = [row for row in clean if row["satisfaccion"]]
-    levels = sorted({(name, row[name] or "") for row in rows for name in ("canal", "producto", "tienda")})
+    levels = sorted(
+        {(name, row[name] or "") for row in rows for name in ("canal", "producto", "tienda")}
+    )
     result = sorted(tuples(result))
     assert [row[:2] for row in result] == levels
     if rows:
-        design = np.array([[(row[name] or "") == value for name, value in levels] for row in rows], float)
+        design = np.array(
+            [[(row[name] or "") == value for name, value in levels] for row in rows], float
+        )
         scores = np.array([row["satisfaccion"] for row in rows])
         system = design.T @ design + 10 * np.eye(len(levels))
         exact = scores.mean() + np.linalg.solve(system, design.T @ (scores - scores.mean()))
@@ -194,7 +209,9 @@ def test_segments(spark, data_dir, clean):
     for row in clean:
         scores[row["tienda"]].append(row["satisfaccion"] or 0)
     shops = {shop: values for shop, values in scores.items() if shop and len(values) >= 30}
-    profiles = {shop: np.bincount(values, minlength=11) / len(values) for shop, values in shops.items()}
+    profiles = {
+        shop: np.bincount(values, minlength=11) / len(values) for shop, values in shops.items()
+    }
     result = tuples(models.shop_score_segments(spark, data_dir))
     assert {row[:2] for row in result} == {(shop, len(values)) for shop, values in shops.items()}
     numbers = range(1, min(4, len({tuple(p) for p in profiles.values()})) + 1)

@@ -29,7 +29,8 @@ from tests.support import (
     write_files,
 )
 
-RAW_COLUMNS = ("_source_path", "_row_ord", *SURVEY_COLUMNS, "_source_file", "_batch_id", "_ingest_ts")
+LINEAGE = ("_source_file", "_batch_id", "_ingest_ts")
+RAW_COLUMNS = ("_source_path", "_row_ord", *SURVEY_COLUMNS, *LINEAGE)
 
 
 @pytest.fixture
@@ -94,6 +95,14 @@ def test_a_missing_drop_folder_only_warns(output, tmp_path):
         assert ingest.convert_drops(str(tmp_path / "absent"), output).manifest.isEmpty()
 
 
+def test_the_manifest_explains_every_unreadable_drop(spark, data_dir, drops):
+    manifest = queries.ingest_manifest(spark, data_dir)
+    assert_same_rows(
+        manifest.selectExpr("file_path", "status", "separator", "missing", "problem IS NOT NULL"),
+        [(path, *v[:3], v[0] == "unreadable") for path, v in plain.judge_delivery(drops).items()],
+    )
+
+
 def test_typed_rows(spark, data_dir, drops):
     assert_same_rows(
         queries.csv_drop_typed_rows(spark, data_dir),
@@ -163,7 +172,8 @@ def test_exported_batches_read_back_in_order_across_sheets(spark, odd_dir, outpu
         summary = ingest.export_batches(inputs.raw(spark, odd_dir), folder, rows_per_sheet=100)
     counts = tuples(summary.select("n_workbooks", "n_rows"))
     assert all(n_workbooks == -(-n_rows // 100) for n_workbooks, n_rows in counts)
-    assert sum(file.is_file() for file in (tmp_path / "export").rglob("*")) == sum(c[0] for c in counts)
+    n_files = sum(file.is_file() for file in (tmp_path / "export").rglob("*"))
+    assert n_files == sum(n_workbooks for n_workbooks, _ in counts)
 
     source = [row for row in load(odd_dir, "raw_encuestas") if row["_batch_id"] == "lote/b"]
     source.sort(key=lambda row: [row[name] for name in VERSION])
@@ -198,7 +208,8 @@ def kept_after_refresh(drops, workbooks):
         if reason := plain.reasons(date, score, key):
             kept[key] = (key, date, None, None, reason, stem_of(path))
         else:
-            kept[key] = (key, date, score and int(score), plain.fold(row["tienda"]), None, stem_of(path))
+            shop = plain.fold(row["tienda"])
+            kept[key] = (key, date, score and int(score), shop, None, stem_of(path))
     return list(kept.values())
 
 
@@ -211,7 +222,8 @@ def test_full_refresh(spark, drops, workbooks, tmp_path):
         return
     refresh.full_refresh(spark, *folders, str(output), RUN_TIME)
     kept = spark.sql("""
-        SELECT id_respuesta, fecha, satisfaccion, tienda, NULL, _batch_id FROM salida.clean_encuestas
+        SELECT id_respuesta, fecha, satisfaccion, tienda, NULL, _batch_id
+        FROM salida.clean_encuestas
         UNION ALL
         SELECT id_respuesta, fecha, NULL, NULL, _quarantine_reason, _batch_id
         FROM salida.quarantine_encuestas

@@ -55,14 +55,18 @@ def test_accents_are_stripped_like_python_does_in_every_script(evaluate):
 
 def test_tokens(check):
     check(text.terms, {"¡Envío 10/10, mal🙂mal!": ["envio", "mal", "mal"], "7": [], None: None})
-    check(lambda c: text.adjacent_pairs(text.words(c)), {"a\xa0b c": ["a b", "b c"], "a": [], "": []})
+    check(
+        lambda c: text.adjacent_pairs(text.words(c)), {"a\xa0b c": ["a b", "b c"], "a": [], "": []}
+    )
 
 
 def test_day_first_dates(check):
     november = dict.fromkeys(["2025-11-03", "3/11/2025", " 03.11.2025 "], datetime(2025, 11, 3))
     timed = {"30-3-2025T02:30": datetime(2025, 3, 30, 2, 30), "0001-01-01 00:00:00": datetime.min}
     invalid = ["31/02/2025", "2025-11-3", "3/11-2025", "2025", "0000-01-01", "2025-11-03 23:59:60"]
-    check(dates.parse_day_first, {**november, **timed, **dict.fromkeys([*invalid, "now", "", None])})
+    check(
+        dates.parse_day_first, {**november, **timed, **dict.fromkeys([*invalid, "now", "", None])}
+    )
 
 
 def test_mangled_dates_and_numbers_are_read_like_python_reads_them(evaluate):
@@ -110,7 +114,9 @@ def test_plain_decimals(check):
 
 
 def test_no_answer_phrases(check):
-    check(scores.no_answer_to_null, {" No SÉ/No contesta": None, "NSNC": None, "ns / nc": "ns / nc"})
+    check(
+        scores.no_answer_to_null, {" No SÉ/No contesta": None, "NSNC": None, "ns / nc": "ns / nc"}
+    )
 
 
 def test_slugs(check):

@@ -57,7 +57,8 @@ def test_a_backfill_resumes_where_it_stopped(spark, odd_dir, tmp_path):
         backfill(raw, ResponseStore(spark, str(tmp_path)), rows_per_commit=1)
     store = ResponseStore(spark, str(tmp_path))
     so_far = tuples(store.tables.read(LEDGER_TABLE))
-    assert len(so_far) == 2 and so_far[-1][-2:] == (store.clean().count(), store.quarantine().count())
+    assert len(so_far) == 2
+    assert so_far[-1][-2:] == (store.clean().count(), store.quarantine().count())
 
     assert_same_rows(backfill(raw, store), run_sql(odd_dir, layers.SURVEY_LOAD_BACKFILL_SQL))
     rebuilt = run_sql(odd_dir, streams.STREAM_SURVEY_UPSERT_SQL)
@@ -72,7 +73,8 @@ def test_a_month_refresh_empties_what_moved_and_spares_the_rest(spark, tmp_path)
     earlier = raw_rows(spark, {"fecha": "1/1/2025"}, {"fecha": "1/2/2025"}, {"fecha": "1/3/2025"})
     month_refresh.write_months(earlier, tables)
     before = data_files(folder)
-    load = raw_rows(spark, {"fecha": "1/4/2025"}, {"fecha": "?"}).withColumn("_ingest_ts", F.lit("2026"))
+    resent = raw_rows(spark, {"fecha": "1/4/2025"}, {"fecha": "?"})
+    load = resent.withColumn("_ingest_ts", F.lit("2026"))
     balance = month_refresh.refresh_months(load, tables)
     assert [row[1:] for row in tuples(balance)] == [
         (1, 0, 1, 0, True),
@@ -94,7 +96,9 @@ def test_a_replay_moves_released_rows_once(spark, tmp_path):
     store.rebuild(raw_rows(spark, *rows, {"fecha": "ayer"}))
     assert replay_dates(store).count() == 2
     day = F.col("fecha").cast("date").cast("string")
-    assert tuples(store.clean().select(day, "satisfaccion", "tienda")) == [("2024-12-25", 7, "malaga")]
+    assert tuples(store.clean().select(day, "satisfaccion", "tienda")) == [
+        ("2024-12-25", 7, "malaga")
+    ]
     assert tuples(store.quarantine().select(day, "_quarantine_reason")) == [
         ("2025-01-01", "satisf_fuera_rango"),
         (None, "fecha_invalida"),

@@ -53,9 +53,13 @@ def test_front_matter(spark, data_dir, expected):
 
 def test_toml_front_matter(spark):
     text = '+++\ntitle = "Hola"\ntags = ["a b", 2.0]\ndate = 2025-01-02T03:04:05+01:00\n+++\ncuerpo'
-    files = spark.createDataFrame([("a.md", text), ("b.md", "+++\n=\n+++")], ["file_path", "file_text"])
+    files = spark.createDataFrame(
+        [("a.md", text), ("b.md", "+++\n=\n+++")], ["file_path", "file_text"]
+    )
     parsed = notes.with_dates(notes.parse_notes(files, language="toml", fence="+++"), RUN_TIME)
-    assert tuples(parsed.select("title", "valid", "tags", F.col("created").cast("string"), "body")) == [
+    assert tuples(
+        parsed.select("title", "valid", "tags", F.col("created").cast("string"), "body")
+    ) == [
         ("Hola", True, ["a-b", "2"], "2025-01-02 02:04:05", "cuerpo"),
         ("b", False, [], str(RUN_TIME), ""),
     ]
@@ -127,6 +131,26 @@ def test_outlines(spark, data_dir, expected):
     )
 
 
+def test_embeds_are_resolved_like_links(spark, tmp_path):
+    files = {
+        "a/nota.md": "![[foto 1.png|200]] ![x](foto%201.png) ![[otra#parte]] ![[otra]] [[enlace]]\n"
+        '`![[código.png]]` <img alt="" src="/b/falta.png"> ![](https://s.test/f.png) ![vacía]()',
+        "b/foto 1.png": "",
+        "otra.md": "[![logo](doble.svg)](a/nota)",
+        "a/doble.svg": "",
+        "b/doble.svg": "",
+    }
+    table = spark.createDataFrame(files.items(), ["file_path", "file_text"])
+    table.write.parquet(str(tmp_path / "note_files.parquet"))
+    assert tuples(queries.note_embed_resolve(spark, str(tmp_path))) == [
+        ("a/nota.md", "/b/falta.png", 1, "b/falta.png", False),
+        ("a/nota.md", "foto 1.png", 1, "b/foto-1.png", True),
+        ("a/nota.md", "foto%201.png", 1, "b/foto-1.png", True),
+        ("a/nota.md", "otra", 2, "otra", True),
+        ("otra.md", "doble.svg", 1, "doble.svg", False),
+    ]
+
+
 def test_plain_text_keeps_what_a_reader_sees(spark):
     cases = {
         "## Título ##\n\nUn **gran** _día_, *muy* ~~malo~~": "Título\nUn gran día, muy malo",
@@ -136,6 +160,7 @@ def test_plain_text_keeps_what_a_reader_sees(spark):
         "```py\n# a * b * [c](d)\n```\n`**x**` snake_case_name \\*y\\*": "# a * b * [c](d)\n"
         "**x** snake_case_name *y*",
         "a\n\n---\n\n2 * 3 * 4": "a\n2 * 3 * 4",
+        "> ## **[un _buen_ ~~mal~~](a)** rato": "un buen mal rato",
         "": "",
     }
     bodies = spark.createDataFrame([(body,) for body in cases], ["body"])
@@ -211,8 +236,12 @@ def test_a_second_site_build_leaves_nothing_of_the_first(spark, odd_dir, tmp_pat
     first = write_files(tmp_path / "first", file_contents(odd_dir, "note_files"))
     site_build.build_site(spark, first, str(output), RUN_TIME)
     marked = "---\npublish: true\n"
-    second = {"f/a.md": f"{marked}tags: t\nalias: b\n---\n[[c]]", "f/e.md": f"{marked}---", "c.md": "x"}
-    options = site_build.SiteOptions(policy="explicit", link_strategy="relative", include_empty=False)
+    second = {
+        "f/a.md": f"{marked}tags: t\nalias: b\n---\n[[c]]", "f/e.md": f"{marked}---", "c.md": "x"
+    }
+    options = site_build.SiteOptions(
+        policy="explicit", link_strategy="relative", include_empty=False
+    )
     source = write_files(tmp_path / "second", second)
     site_build.build_site(spark, source, str(output), RUN_TIME, options=options)
 

@@ -50,6 +50,15 @@ def test_a_long_chain_is_one_component(spark):
     assert tuples(connected_components(nodes, edges).drop("node").distinct()) == [(0, 5000)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_components_join_up_across_blocks(spark):
+    ends = "id AS source", "id + 1 AS target"
+    chains = spark.range(2999).where("id % 1000 < 999").selectExpr(*ends).repartition(7, "source")
+    found = connected_components(spark.range(3001).toDF("node"), chains)
+    expected = [(node, node - node % 1000, 1000) for node in range(3000)]
+    assert_same_rows(found, [*expected, (3000, 3000, 1)])
+
+
 def test_importance_is_within_its_tolerance_of_the_exact_solution(spark, data_dir, pages, edges):
     place, n = {slug: i for i, slug in enumerate(pages)}, len(pages)
     n_out, n_in = Counter(s for s, _ in edges), Counter(t for _, t in edges)
@@ -71,7 +80,8 @@ def test_a_negative_depth_gives_the_whole_graph(spark, odd_dir):
     whole = site_graph.neighbourhood(inputs.pages(spark, odd_dir), seed="c/0", depth=-1)
     edges = run_sql(odd_dir, f"WITH {sql.GRAPH} FROM edges")
     assert_same_rows(whole.select("source", "target", "kind"), edges)
-    assert {("c/12", "c/13", "link", 12, 13), ("sola", "sola", "link", None, None)} < {*tuples(whole)}
+    far, unreached = ("c/12", "c/13", "link", 12, 13), ("sola", "sola", "link", None, None)
+    assert {far, unreached} < {*tuples(whole)}
 
 
 def shrunk(text):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sondera.operators import skew
 from sondera.operators.ranking import NEXT, PREVIOUS, number_rows
 from sondera.queries import indicators, inputs, listings
+from sondera.schema import VERSION
 from tests.support import assert_same_rows
 
 
@@ -34,7 +35,7 @@ def test_cleaning_is_one_shuffle_of_locally_deduplicated_rows(spark, sample_dir,
 def test_the_trend_reads_only_its_columns_and_parses_each_date_once(spark, sample_dir, plan_of):
     plan = plan_of(indicators.monthly_trend(spark, sample_dir))
     read = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
-    assert set(read) == {"fecha", "id_respuesta", "satisfaccion", "_ingest_ts", "_source_file", "_row_ord"}
+    assert set(read) == {"fecha", "id_respuesta", "satisfaccion", *VERSION}
     assert plan.count("regexp_replace(fecha") == 1
 
 
@@ -46,7 +47,7 @@ def test_the_feed_does_not_sort_all_pages(spark, sample_dir, plan_of):
 @pytest.fixture
 def one_hot_key(spark):
     """Key 0 has nine tenths of the rows."""
-    return spark.range(2000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
+    return spark.range(2000).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
 
 
 def largest_task_share(rows):

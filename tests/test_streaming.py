@@ -1,6 +1,7 @@
 """Streams get their input in pieces, out of order, and are stopped before they record a batch."""
 
 import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +28,7 @@ from tests.support import (
 
 
 def feed_in_pieces(spark, table, schema, folder, start):
-    """Deliver a table as three files; the stream is stopped just after it has applied the second."""
+    """Deliver a table as three files, stopping the stream just after it applies the second."""
     (folder / "input.parquet").mkdir()
     stream = stream_table(spark, str(folder), "input", schema)
     for piece in range(3):
@@ -43,17 +44,28 @@ def feed_in_pieces(spark, table, schema, folder, start):
     ("job", "table", "statement"),
     [
         (responses.maintain_layers, None, streams.STREAM_SURVEY_UPSERT_SQL),
-        (responses.maintain_channel_trend, responses.TREND_TABLE, streams.STREAM_CHANNEL_MONTHLY_TREND_SQL),
-        (monitors.monitor_load_quality, monitors.MONITOR_TABLE, streams.STREAM_LOAD_QUALITY_MONITOR_SQL),
+        (
+            responses.maintain_channel_trend,
+            responses.TREND_TABLE,
+            streams.STREAM_CHANNEL_MONTHLY_TREND_SQL,
+        ),
+        (
+            monitors.monitor_load_quality,
+            monitors.MONITOR_TABLE,
+            streams.STREAM_LOAD_QUALITY_MONITOR_SQL,
+        ),
         (monitors.monitor_shop_weeks, monitors.ALERT_TABLE, streams.STREAM_SHOP_WEEK_ALERTS_SQL),
     ],
     ids=["layers", "trend", "load_quality", "shop_weeks"],
 )
-def test_survey_streams_end_with_the_result_of_one_batch(spark, odd_dir, tmp_path, job, table, statement):
+def test_survey_streams_end_with_the_result_of_one_batch(
+    spark, odd_dir, tmp_path, job, table, statement
+):
     output = str(tmp_path / "output")
     raw = pq.read_table(f"{odd_dir}/raw_encuestas.parquet")
     feed_in_pieces(spark, raw, RAW_SCHEMA, tmp_path, lambda stream: job(stream, output))
-    stored = TableSet(spark, output).read(table) if table else ResponseStore(spark, output).responses()
+    store = ResponseStore(spark, output)
+    stored = store.tables.read(table) if table else store.responses()
     expected = run_sql(odd_dir, statement)
     assert len(expected) > 0
     assert_same_rows(stored.select(*expected.column_names), expected)
@@ -81,10 +93,11 @@ def test_tag_counts(spark, data_dir):
 def test_tag_counts_when_older_changes_arrive_later(spark, odd_dir, tmp_path):
     output, files = str(tmp_path / "output"), inputs.note_files(spark, odd_dir)
     changes = pq.read_table(f"{odd_dir}/note_changes.parquet")
-    feed_in_pieces(
-        spark, changes, CHANGES_SCHEMA, tmp_path, lambda s: tags.maintain_tag_counts(files, s, output)
+    job = partial(tags.maintain_tag_counts, files, folder=output)
+    feed_in_pieces(spark, changes, CHANGES_SCHEMA, tmp_path, job)
+    assert_same_rows(
+        TableSet(spark, output).read(tags.TAG_COUNTS_TABLE), expected_tag_counts(odd_dir)
     )
-    assert_same_rows(TableSet(spark, output).read(tags.TAG_COUNTS_TABLE), expected_tag_counts(odd_dir))
 
 
 def test_every_drop_is_loaded_exactly_once(spark, data_dir, tmp_path):
