@@ -25,7 +25,8 @@ N_FEATURES = 1 << 16
 # samples from noise and fades as the data grow.
 _PRIOR_RESPONSES = 20.0
 
-_MAX_ITERATIONS = 20
+# Each iteration is a pass over the training rows, and held-out accuracy levels off by ten.
+_MAX_ITERATIONS = 10
 
 
 def is_held_out() -> Column:

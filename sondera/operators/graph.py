@@ -1,11 +1,4 @@
-"""Traversal of directed graphs, whose edges are tables of ``source`` and ``target``.
-
-Intermediate results are written to the shared folder. That bounds the plans, survives lost
-executors, and tells Spark the true size of each side of the next join: it broadcasts a small one
-and otherwise splits the partitions of hub nodes.
-"""
-
-from functools import reduce
+"""The surroundings of nodes, in graphs whose edges are tables of ``source`` and ``target``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +6,6 @@ from pyspark.sql import functions as F
 from sondera.operators.skew import salted_join
 from sondera.runtime import materialize_table
 
-# After this many hops a search drops the links of the nodes that it has left behind.
-_HOPS_PER_PRUNING = 6
-
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse; other columns are kept."""
@@ -26,53 +16,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)), *edges.drop("source", "target").columns)
 
 
-def _nearest(offers: DataFrame) -> DataFrame:
-    best = F.expr("min(struct(hops, origin)) AS best")
-    return offers.groupBy("node").agg(best).selectExpr("node", "best.*")
-
-
-def _advance(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    """Add the nodes one hop beyond those at ``depth``.
-
-    The nodes reached before ride along at the head of their own list of targets. Each hop thus
-    uses the one before it only once, and several hops can form one linear plan.
-    """
-    onward = f"if(hops = {depth}, concat(array(node), targets), array(node))"
-    steps = reached.join(links, "node").selectExpr("hops", "origin", f"posexplode({onward})")
-    return _nearest(steps.selectExpr("col AS node", "hops + least(pos, 1) AS hops", "origin"))
-
-
-def shortest_hops(
-    links: DataFrame, seeds: DataFrame, max_hops: int | None = None, has_hubs: bool = False
-) -> DataFrame:
-    """Each ``node`` that the seeds reach, with its least number of ``hops`` and its ``origin``.
-
-    ``seeds`` have a ``node`` and a label, ``origin``; a node takes the least label among its
-    nearest seeds. ``links`` has a row with an array of ``targets`` for every ``node``, and a target
-    without a row of its own may be left out of the result.
-
-    With one row per node, the links are shuffled once for several hops. If the graph ``has_hubs``,
-    whose targets take up many rows, every hop is a job of its own so that Spark can split them.
-    """
-    reached = seeds.selectExpr("node", "0 AS hops", "origin")
-    behind, depth = [], 0
-    while depth != max_hops:
-        reached = _advance(reached, links if has_hubs else links.hint("merge"), depth)
-        depth += 1
-        prunes = depth % _HOPS_PER_PRUNING == 0
-        if depth == max_hops or not (prunes or has_hubs):
-            continue
-        reached = materialize_table(reached)
-        frontier = reached.where(F.col("hops") == depth)
-        if frontier.isEmpty():
-            break
-        if prunes:
-            behind.append(reached.where(F.col("hops") < depth))
-            links = materialize_table(links.join(behind[-1], "node", "left_anti"))
-            reached = frontier
-    return _nearest(reduce(DataFrame.union, behind, reached)) if behind else reached
-
-
 def _triangle_edges(upward: DataFrame) -> DataFrame:
     """For each corner of each triangle, the ``n_edges`` between the other two corners.
 

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sondera.operators.ranking import latest_per_key
 from sondera.operators.skew import null_safe_join
-from sondera.runtime import materialize_table
+from sondera.runtime import materialize_table, scratch_folder
 
 STORED = "_stored"
 
@@ -46,22 +47,25 @@ def merge_versions(
     key: Sequence[str],
     version: Sequence[str],
     overrule: bool = False,
+    is_log: bool = False,
+    work_folder: str | None = None,
 ) -> Merge:
     """Match ``incoming`` to ``stored``; both have one row per key, and null is a key.
 
     An incoming row takes effect if its version is greater, or with ``overrule`` if it merely
     differs. Either way, merging the same rows again has no effect. The result does not depend on
-    ``stored`` any more, which may therefore be overwritten.
+    ``stored`` any more, which may therefore be overwritten. If ``stored`` ``is_log``, it may also
+    hold earlier versions of its keys, and those are ignored.
 
     Both parts are written out, so Spark knows their true sizes. While they are small it broadcasts
-    their keys, and the stored table is only ever scanned, not shuffled.
+    their keys, and the stored table is only scanned. A stream passes one scratch folder as the
+    ``work_folder`` of all its merges, so that it takes no more space the longer it runs.
     """
-    incoming = materialize_table(incoming)
+    work_folder = work_folder or scratch_folder(incoming.sparkSession, "merge")
+    incoming = materialize_table(incoming, f"{work_folder}/incoming")
     offers = incoming.select(*key, F.struct(*version).alias(_OFFERED))
     new, old = F.col(_OFFERED), F.struct(*version)
-    matches = (
-        null_safe_join(stored, offers, key, "inner")
-        .withColumn(_IS_DISPLACED, new != old if overrule else new > old)
-        .drop(_OFFERED)
-    )
-    return Merge(incoming, materialize_table(matches), key)
+    found = null_safe_join(stored, offers, key, "inner")
+    current = latest_per_key(found, key, version) if is_log else found
+    matches = current.withColumn(_IS_DISPLACED, new != old if overrule else new > old)
+    return Merge(incoming, materialize_table(matches.drop(_OFFERED), f"{work_folder}/matches"), key)

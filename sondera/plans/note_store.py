@@ -49,13 +49,15 @@ def current_notes(tables: TableSet) -> DataFrame:
     return tables.read(NOTES_TABLE).where(~F.col("is_deleted")).drop("is_deleted", BUCKET)
 
 
-def plan_changes(changes: DataFrame, tables: TableSet) -> tuple[Merge, Change]:
+def plan_changes(
+    changes: DataFrame, tables: TableSet, work_folder: str | None = None
+) -> tuple[Merge, Change]:
     """What file changes do to the notes table. Only the last change of each file is parsed."""
     last = latest_per_key(only_notes(changes), _KEY, _VERSION).withColumns(
         {"file_text": or_empty("file_text"), "is_deleted": F.col("change_kind") == "delete"}
     )
     stored = tables.read(NOTES_TABLE).drop("body")
-    merge = merge_versions(stored, _stored_form(last), _KEY, _VERSION)
+    merge = merge_versions(stored, _stored_form(last), _KEY, _VERSION, work_folder=work_folder)
     return merge, tables.upsert(NOTES_TABLE, _KEY, BUCKET, merge.displaced, merge.accepted)
 
 

@@ -34,8 +34,9 @@ def _both_layers(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
 class ResponseStore:
     """Two tables under one folder that together hold the last version of every response once."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, work_folder: str | None = None) -> None:
         self.tables = TableSet(spark, folder)
+        self._work_folder = work_folder
 
     def clean(self) -> DataFrame:
         """The stored clean table."""
@@ -69,7 +70,9 @@ class ResponseStore:
             self.tables.read(CLEAN_TABLE, like=clean_rows(checked)),
             self.tables.read(QUARANTINE_TABLE, like=quarantine_rows(checked)),
         )
-        merge = merge_versions(stored, checked, [KEY], VERSION, overrule)
+        merge = merge_versions(
+            stored, checked, [KEY], VERSION, overrule, work_folder=self._work_folder
+        )
         accepted = merge.accepted
         self.exchange(merge.displaced, clean_rows(accepted), quarantine_rows(accepted), also)
         return merge

@@ -102,9 +102,9 @@ def build_site(
     if not filesystem.exists(filesystem.qualify(spark, notes_folder)):
         raise FileNotFoundError(f"The notes folder does not exist: {notes_folder}")
     files = find_site_files(spark, notes_folder, options.ignored)
-    read = notes.parse_notes(read_texts(files), options.ignored)
-    dated = notes.with_dates(_with_times(read, file_times), run_time).drop(notes.FIELDS)
-    parsed = materialize_table(dated.withColumn("page_text", plain_text("body")))
+    read = notes.parse_notes(read_texts(_with_times(files, file_times)), options.ignored)
+    readable = read.withColumn("page_text", plain_text("body"))
+    parsed = materialize_table(notes.with_dates(readable, run_time).drop(notes.FIELDS))
     published = parsed.where(notes.is_published(options.policy))
 
     def write(name: str, rows: DataFrame) -> DataFrame:

@@ -36,14 +36,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
+def materialize_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet.
 
     Later steps then read only the columns they need, and Spark knows the true size of the rows
-    when it decides whether they are small enough to broadcast.
+    when it decides whether they are small enough to broadcast. A job that does this again and
+    again can pass the same :func:`scratch_folder` each time, once it is done with the earlier rows.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    folder = folder or scratch_folder(rows.sparkSession, "table")
+    rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

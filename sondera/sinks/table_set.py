@@ -6,6 +6,7 @@ Only one job may write to a folder at a time.
 """
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 from types import MappingProxyType
@@ -20,6 +21,9 @@ from sondera.operators.conform import union_by_name
 from sondera.operators.skew import null_safe_join
 from sondera.runtime import concurrently
 
+# The partition column of tables that are only appended to.
+ADDITION = "_addition"
+
 
 class Change(NamedTuple):
     """New ``rows`` for the listed ``partitions`` of a table, or for all of it if none are listed.
@@ -36,6 +40,12 @@ Changes = Mapping[str, Change]
 NO_CHANGES: Changes = MappingProxyType({})
 
 
+def appending(rows: DataFrame) -> Change:
+    """The change that adds ``rows`` to a table as a partition of their own, rewriting nothing."""
+    label = uuid.uuid4().hex
+    return Change(rows.withColumn(ADDITION, F.lit(label)), ADDITION, [label])
+
+
 def partitions_of(rows: DataFrame, partition_by: str) -> list[str]:
     """The partitions that ``rows`` fall into; there are no more than the table has folders."""
     return sorted(row[0] for row in rows.select(partition_by).distinct().collect())
@@ -132,7 +142,8 @@ class TableSet:
             rows.write.mode("overwrite").parquet(location)
             return
         # Rebalancing merges small partitions into few files and splits large ones among tasks.
-        writer = rows.hint("rebalance", partition_by).write.mode("overwrite")
+        arranged = rows if partition_by == ADDITION else rows.hint("rebalance", partition_by)
+        writer = arranged.write.mode("overwrite")
         scope = "static" if partitions is None else "dynamic"
         writer.option("partitionOverwriteMode", scope).partitionBy(partition_by).parquet(location)
         if partitions is not None:

@@ -7,9 +7,10 @@ from sondera.functions.columns import or_zero, reusable
 from sondera.functions.paths import HOME, parent, prefixes, simple_slug
 from sondera.operators.components import connected_components
 from sondera.operators.conform import union_by_name
-from sondera.operators.graph import both_ways, ego_sizes, shortest_hops
+from sondera.operators.graph import both_ways, ego_sizes
 from sondera.operators.pagerank import pagerank
 from sondera.operators.skew import salted_join
+from sondera.operators.traversal import shortest_hops
 from sondera.runtime import materialize, materialize_table
 
 LINK = "link"

@@ -3,7 +3,7 @@
 Files come as a table of ``file_path`` and ``file_text``, with their times where dates are wanted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -50,9 +50,8 @@ _DATE_KEYS = {
 
 # The column in which each other source offers a date.
 _DATE_COLUMNS = {
-    (FILE_SYSTEM, "created"): "created_at",
-    (FILE_SYSTEM, "modified"): "modified_at",
-    (GIT, "modified"): "committed_at",
+    "created": {FILE_SYSTEM: "created_at"},
+    "modified": {GIT: "committed_at", FILE_SYSTEM: "modified_at"},
 }
 
 REMOVE_DRAFTS = "remove_drafts"
@@ -151,22 +150,25 @@ def with_dates(
     if none does, the date is the run time.
     """
 
-    def offer(source: str, date: str) -> Column:
-        stated = moment = F.lit(None).cast("timestamp_ntz")
-        if source == FRONT_MATTER:
-            stated = F.col(f"_{date}_text")
-            moment = parse_iso_utc(stated)
-        elif _DATE_COLUMNS.get((source, date)) in notes.columns:
-            stated = moment = F.col(_DATE_COLUMNS[source, date]).cast("timestamp_ntz")
-        offered = F.struct(moment.alias("at"), F.lit(source).alias("source"))
-        return F.when(stated.isNotNull(), offered)
+    def offers(date: str) -> dict[str, str]:
+        """The column in which each source states ``date``, in order of priority."""
+        columns = {FRONT_MATTER: f"_{date}_text", **_DATE_COLUMNS.get(date, {})}
+        return {source: columns[source] for source in priority if columns.get(source) in known}
 
-    def best(date: str) -> Column:
-        return F.coalesce(*(offer(source, date) for source in priority))
+    def choose(date: str, value: Callable[[str, str], Column]) -> Column:
+        chosen = F.lit(None)
+        for source, name in reversed(offers(date).items()):
+            chosen = F.when(F.isnotnull(name), value(source, name)).otherwise(chosen)
+        return chosen
+
+    def moment(source: str, name: str) -> Column:
+        return parse_iso_utc(name) if source == FRONT_MATTER else F.col(name).cast("timestamp_ntz")
 
     texts = {f"_{date}_text": field_text(FIELDS, *keys) for date, keys in _DATE_KEYS.items()}
-    dates = {date: F.coalesce(best(date)["at"], moment_literal(run_time)) for date in _DATE_KEYS}
-    dates["modified_source"] = best("modified")["source"]
+    known = {*notes.columns, *texts}
+    fallback = moment_literal(run_time)
+    dates = {date: F.coalesce(choose(date, moment), fallback) for date in _DATE_KEYS}
+    dates["modified_source"] = choose("modified", lambda source, _: F.lit(source)).cast("string")
     return compute_once(notes, **texts).withColumns(dates).drop(*texts)
 
 

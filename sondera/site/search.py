@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sondera.functions.text import trim, words
 from sondera.operators.layout import cluster_by, compute_once
 from sondera.operators.ranking import POSITION, top_per_group
+from sondera.runtime import materialize_table
 
 TITLE = "title"
 CONTENT = "content"
@@ -149,13 +150,14 @@ def _highlight(word: Column, longest_first: Column) -> Column:
 
 
 def snippets(hits: DataFrame, searches: DataFrame, pages: DataFrame) -> DataFrame:
-    """For each hit, the passage of its page with most matching words, and those marked."""
+    """For each hit, the passage of its page with most matching words, and those marked.
+
+    The hits are written out first. Spark then knows their size, and while they are few it sends
+    them to the pages rather than shuffle all texts.
+    """
     by_length = F.array_sort(words(F.lower("search_text")), lambda a, b: F.length(b) - F.length(a))
-    found = (
-        hits.select("search_id", "slug")
-        .join(searches.select("search_id", by_length.alias("terms")), "search_id")
-        .join(pages.select("slug", "page_text"), "slug")
-    )
+    asked = hits.join(searches, "search_id").select("search_id", "slug", by_length.alias("terms"))
+    found = materialize_table(asked).join(pages.select("slug", "page_text"), "slug")
     terms, start = F.col("terms"), F.col("start_word")
     is_hit = F.transform(words(F.lower("page_text")), lambda word: F.exists(terms, word.startswith))
     split = compute_once(found, words=words("page_text"), is_hit=is_hit)

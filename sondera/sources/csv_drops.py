@@ -54,7 +54,7 @@ REPEATED_STEM = "repeated_stem"
 # The columns of a manifest that are meant for people; the others serve the second pass.
 VERDICT = ("file_path", "status", "separator", "n_rows", "missing", "problem")
 
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 8 << 20
 
 _INSPECTION = (
     "file_path string, separator string, header array<string>, n_rows bigint, problem string, "

@@ -32,6 +32,9 @@ BYTES_PER_TASK = 128 << 20
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST = 64 << 10
 
+# Below this many levels of folders, one task walks a whole subtree.
+_SHARED_LEVELS = 2
+
 _LISTING = "file_path string, is_folder boolean, size bigint, modified_at timestamp_ntz"
 
 
@@ -67,15 +70,16 @@ def _descend(entry: Record, root: str, recursive: bool) -> Iterator[Record]:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """A snapshot of the files at any depth under ``folder``; empty if there is no such folder.
 
-    One task lists the top level, and its subfolders are then walked in parallel.
+    The upper levels are listed one at a time, sharing out the subfolders found among all tasks, so
+    that no single branch of the tree falls to one of them.
     """
     root = filesystem.qualify(spark, folder)
-    start = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("file_path"), F.lit(True).alias("is_folder")
-    )
-    top = expand_rows(start, partial(_descend, root=root, recursive=False), _LISTING, 10_000)
-    shared_out = top.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    found = expand_rows(shared_out, partial(_descend, root=root, recursive=True), _LISTING, 10_000)
+    found = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
+    for level in range(_SHARED_LEVELS + 1):
+        if level:
+            found = found.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        descend = partial(_descend, root=root, recursive=level == _SHARED_LEVELS)
+        found = expand_rows(found, descend, _LISTING, 10_000)
     files = materialize(found.where(~F.col("is_folder")).drop("is_folder"))
     return files.withColumn("file_uri", F.concat(F.lit(f"{root}/"), "file_path"))
 

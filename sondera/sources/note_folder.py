@@ -4,10 +4,11 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sondera.schema import NOTE_FILES_SCHEMA
 from sondera.site.notes import IGNORED_FOLDERS, is_note, site_files
 from sondera.sources.folders import Record, balance, expand_rows, list_files, open_content
 
-_FILES = "file_path string, file_text string, modified_at timestamp_ntz"
+_NOTES_PER_BATCH = 500
 
 
 def _with_text(file: Record) -> Iterator[Record]:
@@ -26,5 +27,9 @@ def find_site_files(
 
 
 def read_texts(files: DataFrame) -> DataFrame:
-    """Read the notes among :func:`find_site_files`. Other files get an empty ``file_text``."""
-    return expand_rows(balance(files).withColumn("is_note", is_note()), _with_text, _FILES, 500)
+    """Read the notes among :func:`find_site_files`. Other files get an empty ``file_text``.
+
+    Whichever times the files have are kept, so join those on first and the texts are not shuffled.
+    """
+    marked = balance(files).withColumn("is_note", is_note())
+    return expand_rows(marked, _with_text, NOTE_FILES_SCHEMA, _NOTES_PER_BATCH)

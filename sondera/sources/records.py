@@ -31,8 +31,8 @@ BLOCKS_PER_BATCH = 50
 # What exporting tools write for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "null", "None", "nan")
 
-# More differing headers than this mean that the files are not all surveys.
-MAX_EXTRA_COLUMNS = 2000
+# The raw layer gives this many extra headers a column each; any others stay in the ``EXTRAS`` map.
+MAX_EXTRA_COLUMNS = 1000
 
 
 def missing_columns(names: Column) -> Column:
@@ -79,7 +79,10 @@ def bind_records(blocks: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) ->
 
 
 def extra_headers(files: DataFrame) -> list[str]:
-    """The non-canonical names in the ``header`` of any file, leftmost first."""
+    """The non-canonical names in the ``header`` of any file, leftmost first.
+
+    The list ends one name beyond ``MAX_EXTRA_COLUMNS``, enough to tell that there are more.
+    """
     names = files.select(F.posexplode(_column_names()).alias("place", "name"))
     extras = (
         names.where(~F.col("name").isin(*SURVEY_COLUMNS))
@@ -88,8 +91,6 @@ def extra_headers(files: DataFrame) -> list[str]:
         .orderBy("place", "name")
         .take(MAX_EXTRA_COLUMNS + 1)
     )
-    if len(extras) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_EXTRA_COLUMNS} different extra columns.")
     return [extra.name for extra in extras]
 
 
@@ -115,10 +116,13 @@ def _free_names(headers: Sequence[str]) -> dict[str, str]:
 def raw_layer(records: DataFrame, run_time: datetime, extras: Sequence[str] = ()) -> DataFrame:
     """Bound records as raw rows: canonical columns, language, the ``extras`` headers, lineage."""
     known = {name: name for name in SURVEY_COLUMNS if name not in CANONICAL}
-    columns = {**known, **_free_names(extras)}
+    named = {**known, **_free_names(extras[:MAX_EXTRA_COLUMNS])}
+    values = [F.try_element_at(EXTRAS, F.lit(header)).alias(name) for header, name in named.items()]
+    if len(extras) > MAX_EXTRA_COLUMNS:
+        values.append(F.map_filter(EXTRAS, lambda header, _: ~header.isin(*named)).alias(EXTRAS))
     return records.select(
         *CANONICAL,
-        *(F.try_element_at(EXTRAS, F.lit(header)).alias(name) for header, name in columns.items()),
+        *values,
         file_name("file_path").alias(SOURCE_FILE),
         F.lit(load_stamp(run_time)).alias(LOAD),
         file_stem("file_path").alias(BATCH),

@@ -1,7 +1,8 @@
 """A streaming source of the files that arrive in a folder.
 
 Spark's file stream never reports empty files or names with a leading underscore, and it ignores
-files that are much older than the newest. This source reports every file once, however old.
+files that are much older than the newest. This source reports every file once, however old. Like
+Spark's, it remembers the paths that it has reported; the files themselves are only read by tasks.
 """
 
 import json

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sondera.sinks.table_set import TableSet
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -45,6 +47,21 @@ def progress_folder(folder: str, job: str) -> str:
     return f"{folder}/_progress/{job}"
 
 
+def keep_current(
+    stream: DataFrame,
+    update: Callable[[DataFrame, TableSet], None],
+    folder: str,
+    job: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Have ``update`` apply each micro-batch to the tables under ``folder``."""
+
+    def apply(batch: DataFrame, _: int) -> None:
+        update(batch, TableSet(batch.sparkSession, folder))
+
+    return start(stream, apply, progress_folder(folder, job), every)
+
+
 def drain(query: StreamingQuery) -> None:
     """Process everything that has arrived, then stop. Failures are raised."""
     try:

@@ -13,7 +13,7 @@ from sondera.plans.response_store import LOAD_MONTH, load_month
 from sondera.runtime import materialize
 from sondera.schema import KEY, LOAD, REASON, SOURCE_FILE
 from sondera.sinks.table_set import Change, TableSet, partitions_of
-from sondera.streaming.control import progress_folder, start
+from sondera.streaming.control import keep_current
 from sondera.surveys.audits import row_bitmap, row_block
 from sondera.surveys.cleaning import (
     BLANK_KEY,
@@ -72,11 +72,7 @@ def update_load_quality(raw: DataFrame, tables: TableSet, max_failing: float = 0
 
 def monitor_load_quality(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the rule failures of every delivered file current, in ``MONITOR_TABLE``."""
-
-    def apply(batch: DataFrame, _: int) -> None:
-        update_load_quality(batch, TableSet(batch.sparkSession, folder))
-
-    return start(raw, apply, progress_folder(folder, MONITOR_TABLE), every)
+    return keep_current(raw, update_load_quality, folder, MONITOR_TABLE, every)
 
 
 def _distinct(stream: DataFrame) -> DataFrame:
@@ -118,11 +114,10 @@ def monitor_shop_weeks(
         .withColumn("month", month_label("week_start"))
     )
 
-    def apply(batch: DataFrame, _: int) -> None:
-        tables = TableSet(batch.sparkSession, folder)
+    def update(batch: DataFrame, tables: TableSet) -> None:
         updated = materialize(batch)
         low = updated.where((F.col("n_scores") >= min_scores) & (F.col("mean_score") < low_mean))
         change = tables.upsert(ALERT_TABLE, ["tienda", "week_start"], "month", updated, low)
         tables.commit({ALERT_TABLE: change})
 
-    return start(weeks, apply, progress_folder(folder, ALERT_TABLE), every)
+    return keep_current(weeks, update, folder, ALERT_TABLE, every)

@@ -1,5 +1,7 @@
 """Tables that follow the last version of each response, from a stream of raw survey rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,16 +11,17 @@ from sondera.functions.numbers import round_half_even
 from sondera.functions.text import fold
 from sondera.operators.conform import union_by_name
 from sondera.operators.merge import merge_versions
-from sondera.plans.response_store import LOAD_MONTH, ResponseStore, load_month
+from sondera.plans.response_store import ResponseStore
+from sondera.runtime import scratch_folder
 from sondera.schema import KEY, REASON, VERSION
-from sondera.sinks.table_set import Change, TableSet
-from sondera.streaming.control import progress_folder, start
+from sondera.sinks.table_set import Change, TableSet, appending
+from sondera.streaming.control import keep_current, progress_folder, start
 from sondera.surveys.cleaning import DATE, checked_responses, clean_score
 from sondera.surveys.indicators import merged_tally, signed_tally, tally_mean, tally_no_answers
 
 TREND_TABLE = "channel_monthly_trend"
 
-# What each response currently adds to the trend, so that a correction can take it back.
+# A log of what each version added to the trend, so that a correction can take it back.
 CONTRIBUTIONS_TABLE = "trend_contributions"
 
 
@@ -27,17 +30,19 @@ def maintain_layers(raw: DataFrame, folder: str, every: str | None = None) -> St
 
     Rows may arrive in any order: an older version never replaces a newer one.
     """
+    work_folder = scratch_folder(raw.sparkSession, "layers")
 
     def apply(batch: DataFrame, _: int) -> None:
-        ResponseStore(batch.sparkSession, folder).add(batch)
+        ResponseStore(batch.sparkSession, folder, work_folder).add(batch)
 
     return start(raw, apply, progress_folder(folder, "layers"), every)
 
 
-def update_channel_trend(raw: DataFrame, tables: TableSet) -> None:
+def update_channel_trend(raw: DataFrame, tables: TableSet, work_folder: str | None = None) -> None:
     """Add a batch of raw rows to the trend, withdrawing the versions that they replace.
 
-    The trend is adjusted by the difference and never recomputed from all responses.
+    The trend is adjusted by the difference and the log only grows, so what a batch writes does not
+    depend on how many responses came before it.
     """
     incoming = checked_responses(raw).select(
         KEY,
@@ -45,10 +50,9 @@ def update_channel_trend(raw: DataFrame, tables: TableSet) -> None:
         F.when(F.isnull(REASON), month_start(DATE)).alias("mes"),
         fold("canal").alias("canal"),
         clean_score().alias("satisfaccion"),
-        load_month().alias(LOAD_MONTH),
     )
     stored = tables.read(CONTRIBUTIONS_TABLE, like=incoming)
-    merge = merge_versions(stored, incoming, [KEY], VERSION)
+    merge = merge_versions(stored, incoming, [KEY], VERSION, is_log=True, work_folder=work_folder)
     difference = union_by_name(
         rows.where(F.isnotnull("mes")).select("mes", "canal", *signed_tally(F.lit(sign)))
         for rows, sign in ((merge.accepted, 1), (merge.displaced, -1))
@@ -61,16 +65,10 @@ def update_channel_trend(raw: DataFrame, tables: TableSet) -> None:
         .withColumn("n_nsnc", tally_no_answers())
         .withColumn("media_satisf", round_half_even(tally_mean(), 2))
     )
-    contributions = tables.upsert(
-        CONTRIBUTIONS_TABLE, [KEY], LOAD_MONTH, merge.displaced, merge.accepted
-    )
-    tables.commit({CONTRIBUTIONS_TABLE: contributions, TREND_TABLE: Change(trend)})
+    tables.commit({CONTRIBUTIONS_TABLE: appending(merge.accepted), TREND_TABLE: Change(trend)})
 
 
 def maintain_channel_trend(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep monthly volume and satisfaction per channel current, in ``TREND_TABLE``."""
-
-    def apply(batch: DataFrame, _: int) -> None:
-        update_channel_trend(batch, TableSet(batch.sparkSession, folder))
-
-    return start(raw, apply, progress_folder(folder, TREND_TABLE), every)
+    update = partial(update_channel_trend, work_folder=scratch_folder(raw.sparkSession, "trend"))
+    return keep_current(raw, update, folder, TREND_TABLE, every)

@@ -13,7 +13,7 @@ from sondera.queries import inputs, streams
 from sondera.queries.inputs import RUN_TIME
 from sondera.schema import CANONICAL, SURVEY_COLUMNS, VERSION
 from sondera.sinks.tables import Warehouse
-from sondera.sources import csv_drops
+from sondera.sources import csv_drops, records
 from sondera.sources.tables import read_table
 from tests.brute_force import surveys as plain
 from tests.brute_force.surveys import name_of, stem_of
@@ -76,6 +76,13 @@ def test_extra_columns_keep_their_values_under_free_names(odd_dir, output, tmp_p
     assert {**expected, "unnamed_14": "5", "_row_ord": 1}.items() <= row.asDict().items()
 
 
+def test_extra_columns_beyond_the_limit_stay_in_a_map(output, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "MAX_EXTRA_COLUMNS", 1)
+    folder = write_files(tmp_path / "drops", {"ancho.csv": f"{HEADER};a;b;c\n;;;;;;;;1;2;3"})
+    row = ingest.ingest_drops(folder, output, RUN_TIME).first()
+    assert (row["a"], row["_extras"]) == ("1", {"b": "2", "c": "3"})
+
+
 @pytest.mark.parametrize("from_folder", [True, False])
 def test_chunks_end_between_records(spark, odd_dir, tmp_path, from_folder):
     contents = file_contents(odd_dir, "csv_drops")

@@ -173,6 +173,8 @@ def test_plain_text_loses_no_ordinary_line(spark, data_dir, expected):
     for note in expected:
         ordinary = [line for line in note.lines if line.replace(" ", "").replace(".", "").isalpha()]
         assert all(line in texts[note.path] for line in ordinary)
+        if not any("`" in line for line in note.lines):
+            assert not any(markup in texts[note.path] for markup in ("[[", "](", "**", "<a "))
 
 
 def test_merging_changes(spark, data_dir, files, expected):

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from sondera.operators import traversal
 from sondera.operators.components import connected_components
 from sondera.queries import graph, inputs, listings, search, sql
 from sondera.site import graph as site_graph
@@ -35,6 +36,25 @@ def test_click_depth(spark, data_dir, pages, edges):
     assert_same_rows(graph.page_click_depth(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("steps", [(1,), (-1, 1)], ids=["one_way", "both_ways"])
+def test_a_long_ring_takes_far_fewer_steps_than_it_has_hops(spark, monkeypatch, steps):
+    size, taken, advance = 3000, [], traversal._advance
+    monkeypatch.setattr(traversal, "_advance", lambda *step: taken.append(1) or advance(*step))
+    targets = {node: [(node + step) % size for step in steps] for node in range(size)}
+    targets[700].append(1200)
+    best, frontier = {}, {0: "b", 2000: "a"}
+    for hops in range(size):
+        best |= {node: (hops, origin) for node, origin in frontier.items()}
+        offers = [(t, origin) for node, origin in frontier.items() for t in targets[node]]
+        frontier = {node: origin for node, origin in sorted(offers)[::-1] if node not in best}
+
+    links = spark.createDataFrame(targets.items(), ["node", "targets"])
+    seeds = spark.createDataFrame([(0, "b"), (2000, "a")], ["node", "origin"])
+    found = traversal.shortest_hops(links, seeds)
+    assert_same_rows(found, [(node, *nearest) for node, nearest in best.items()])
+    assert len(taken) <= 48
+
+
 def test_components(spark, data_dir, pages, edges):
     group = {slug: {slug} for slug in pages}
     for source, target in edges:
