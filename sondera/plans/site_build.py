@@ -35,6 +35,7 @@ class SiteOptions:
     ignored: Sequence[str] = notes.IGNORED_FOLDERS
     policy: str = notes.REMOVE_DRAFTS
     link_strategy: str = "shortest"
+    date_priority: Sequence[str] = notes.DATE_SOURCES
     include_empty: bool = True
 
 
@@ -104,7 +105,8 @@ def build_site(
     files = find_site_files(spark, notes_folder, options.ignored)
     read = notes.parse_notes(read_texts(_with_times(files, file_times)), options.ignored)
     readable = read.withColumn("page_text", plain_text("body"))
-    parsed = materialize_table(notes.with_dates(readable, run_time).drop(notes.FIELDS))
+    dated = notes.with_dates(readable, run_time, options.date_priority)
+    parsed = materialize_table(dated.drop(notes.FIELDS))
     published = parsed.where(notes.is_published(options.policy))
 
     def write(name: str, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_MERGE_SMALL_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach, which the cluster names in ``spark.checkpoint.dir``.
@@ -48,10 +50,24 @@ def materialize_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value during a block, unless the session has chosen one itself."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` and keep them on the executors during a block; lost parts are recomputed."""
-    rows.persist()
+    with by_default(rows.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
         # Actions that start side by side would otherwise each compute what the other has not yet.
         rows.count()

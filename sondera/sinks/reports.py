@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sondera import filesystem
 from sondera.functions.scores import LABELS
 from sondera.operators.conform import union_by_name
-from sondera.sinks.xlsx import WORKBOOK, line, number_cell, text_cell, text_cells, write_workbooks
+from sondera.sinks.xlsx import WORKBOOK, header_line, line, number_cell, text_cell, write_workbooks
 from sondera.surveys.indicators import (
     COUNTS_SECTION,
     DISTRIBUTION_SECTION,
@@ -24,6 +24,7 @@ MARKDOWN_REPORT = "reporte.md"
 QUALITY_WORKBOOK = "informe_de_calidad.xlsx"
 
 _QUALITY_HEADERS = {NULLS_SHEET: ["campo", "n_nulos"], QUARANTINE_SHEET: ["causa", "n"]}
+_QUALITY_WIDTHS = [54, 16]
 
 _NO_TREND = "_Sin respuestas válidas no puede calcularse la evolución mensual._"
 _NO_QUARANTINE = "_Ninguna respuesta ha quedado en cuarentena._"
@@ -118,7 +119,7 @@ def write_quality_workbook(figures: DataFrame, folder: str) -> None:
     parts = []
     for sheet, header in _QUALITY_HEADERS.items():
         own = figures.where(F.col("sheet") == sheet)
-        parts.append(once.select(line(sheets, sheet, text_cells(F.lit(header)))))
+        parts.append(once.select(header_line(sheets, sheet, F.lit(header), F.lit(_QUALITY_WIDTHS))))
         parts.append(own.select(line(sheets, sheet, cells), "position"))
     lines = union_by_name(parts).withColumn(WORKBOOK, F.lit(QUALITY_WORKBOOK))
     write_workbooks(lines, ["position"], folder)

@@ -10,7 +10,7 @@ from sondera.operators.profile import column_profile, first_rows, sheet_width
 from sondera.operators.ranking import number_rows
 from sondera.runtime import materialize_table
 from sondera.schema import EXTRAS
-from sondera.sinks.xlsx import WORKBOOK, line, text_cells, typed_cell, write_workbooks
+from sondera.sinks.xlsx import WORKBOOK, header_line, line, text_cells, typed_cell, write_workbooks
 from sondera.sources.sheet_cells import MAX_ROWS
 
 DATA_SHEET = "Encuestas"
@@ -63,9 +63,14 @@ def _profile_lines(rows: DataFrame, columns: Sequence[str], order: Sequence[str]
         cells = (typed_cell(figures[field], kind) for field, kind in _PROFILE_COLUMNS.values())
         return line(SHEETS, PROFILE_SHEET, F.concat(*cells))
 
+    def width(header: str, field: str) -> Column:
+        texts = F.col("profile")[field].cast("array<string>")
+        return sheet_width(F.lit(header), F.array_max(F.transform(texts, F.length)))
+
+    widths = F.array(*map(width, _PROFILE_COLUMNS, fields))
     headers = F.array(
-        line(SHEETS, DATA_SHEET, text_cells(F.col("profile.columna")), F.col("profile.width")),
-        line(SHEETS, PROFILE_SHEET, text_cells(F.lit(list(_PROFILE_COLUMNS)))),
+        header_line(SHEETS, DATA_SHEET, F.col("profile.columna"), F.col("profile.width")),
+        header_line(SHEETS, PROFILE_SHEET, F.lit(list(_PROFILE_COLUMNS)), widths),
     )
     lines = F.posexplode(F.concat(headers, F.transform("profile", profile_line)))
     return profiles.select(WORKBOOK, lines.alias("_line_number", "line"))

@@ -7,8 +7,9 @@ order, and a task streams them into the archive without ever holding a sheet in
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby, pairwise
+from itertools import batched, chain, groupby, islice, pairwise
 from operator import attrgetter
+from string import ascii_uppercase
 from typing import BinaryIO, NamedTuple
 from xml.sax.saxutils import quoteattr
 
@@ -40,15 +41,24 @@ _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationship
 _PART_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.{}+xml"
 _RELATIONS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 
-# Cell style 0 is the default and style 1 shows a date and time.
+# Cell style 0 is the default, style 1 shows a date and time, and style 2 is bold.
 _STYLES = (
     f'<styleSheet xmlns="{_MAIN}">'
     '<numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd hh:mm:ss"/></numFmts>'
-    '<fonts><font><sz val="11"/></font></fonts>'
+    '<fonts><font><sz val="11"/></font><font><b/><sz val="11"/></font></fonts>'
     '<fills><fill><patternFill patternType="none"/></fill></fills>'
     "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
-    '<cellXfs><xf numFmtId="0"/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs></styleSheet>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="164" applyNumberFormat="1"/>'
+    '<xf numFmtId="0" fontId="1" applyFont="1"/></cellXfs></styleSheet>'
 )
+_FROZEN_HEADER = (
+    '<sheetViews><sheetView workbookViewId="0">'
+    '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
+    "</sheetView></sheetViews>"
+)
+
+# Older programs cannot open the ZIP64 format, so only a sheet with more runs than this gets it.
+_RUNS_OF_A_SMALL_SHEET = 8
 
 
 def _cell(before: str, content: Column, after: str) -> Column:
@@ -92,13 +102,22 @@ def text_cells(texts: Column) -> Column:
     return F.array_join(F.transform(texts, text_cell), "")
 
 
-def line(sheets: Sequence[str], sheet: str, cells: Column, widths: Column | None = None) -> Column:
-    """A row of ``sheet``, one of the ``sheets``. Its first row may set the column ``widths``."""
+def line(sheets: Sequence[str], sheet: str, cells: Column) -> Column:
+    """A row of ``sheet``, which is one of the workbook's ``sheets``."""
+    return _line(sheets, sheet, cells, F.lit(None))
+
+
+def header_line(sheets: Sequence[str], sheet: str, names: Column, widths: Column) -> Column:
+    """The first row of ``sheet``, from arrays of its column ``names`` and their ``widths``."""
+    return _line(sheets, sheet, replace_all(text_cells(names), {"<c ": '<c s="2" '}), widths)
+
+
+def _line(sheets: Sequence[str], sheet: str, cells: Column, widths: Column) -> Column:
     return F.struct(
         F.lit(sheets.index(sheet)).alias("sheet_number"),
         F.lit(sheet).alias("sheet"),
         cells.alias("cells"),
-        F.lit(widths).cast("array<int>").alias("widths"),
+        widths.cast("array<int>").alias("widths"),
     ).alias("line")
 
 
@@ -157,20 +176,27 @@ def _runs(batch: pa.RecordBatch) -> Iterator[_Run]:
         yield _Run(*first, end - start, xml)
 
 
+def _column_letters(number: int) -> str:
+    """``A`` for 1, ``Z`` for 26, ``AA`` for 27."""
+    before, last = divmod(number - 1, 26)
+    return (_column_letters(before) if before > 0 else "") + ascii_uppercase[last]
+
+
 def _write_sheet(part: BinaryIO, runs: Iterator[_Run]) -> int:
-    """Write the rows of one sheet and return how many there are below the header."""
+    """Write a sheet whose header stays in view and filters the rows; return how many those are."""
     first = next(runs)
     widths = "".join(
         f'<col min="{i}" max="{i}" width="{width}" customWidth="1"/>'
-        for i, width in enumerate(first.widths or (), start=1)
+        for i, width in enumerate(first.widths, start=1)
     )
-    columns = widths and f"<cols>{widths}</cols>"
-    part.write(f'<worksheet xmlns="{_MAIN}">{columns}<sheetData>'.encode())
+    layout = f"{_FROZEN_HEADER}<cols>{widths}</cols>"
+    part.write(f'<worksheet xmlns="{_MAIN}">{layout}<sheetData>'.encode())
     n_lines = 0
     for run in chain([first], runs):
         part.write(run.xml.encode())
         n_lines += run.n_lines
-    part.write(b"</sheetData></worksheet>")
+    area = f"A1:{_column_letters(len(first.widths))}{n_lines}"
+    part.write(f'</sheetData><autoFilter ref="{area}"/></worksheet>'.encode())
     return n_lines - 1
 
 
@@ -182,8 +208,10 @@ def _write_workbook(location: str, runs: Iterator[_Run]) -> list[int]:
         zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
     ):
         for i, (sheet, own) in enumerate(groupby(runs, attrgetter("sheet")), start=1):
-            with archive.open(f"xl/worksheets/sheet{i}.xml", "w", force_zip64=True) as part:
-                sizes[sheet] = _write_sheet(part, own)
+            leading = list(islice(own, _RUNS_OF_A_SMALL_SHEET + 1))
+            is_large = len(leading) > _RUNS_OF_A_SMALL_SHEET
+            with archive.open(f"xl/worksheets/sheet{i}.xml", "w", force_zip64=is_large) as part:
+                sizes[sheet] = _write_sheet(part, chain(leading, own))
         for name, content in _index_parts(list(sizes)).items():
             with archive.open(name, "w") as part:
                 part.write(content.encode())
@@ -193,8 +221,8 @@ def _write_workbook(location: str, runs: Iterator[_Run]) -> list[int]:
 def write_workbooks(lines: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
     """Write each :func:`line` to the file under ``folder`` that its ``WORKBOOK`` column names.
 
-    Within a sheet, lines are sorted by ``order`` with nulls first. Returns a row for each file,
-    with the data rows of each of its sheets in ``sheet_rows``.
+    Within a sheet, lines are sorted by ``order`` with nulls first, and the header must lead.
+    Returns a row for each file, with the data rows of each of its sheets in ``sheet_rows``.
     """
     root = filesystem.qualify(lines.sparkSession, folder)
 

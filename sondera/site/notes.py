@@ -40,6 +40,7 @@ FIELDS = "fields"
 FRONT_MATTER = "frontmatter"
 GIT = "git"
 FILE_SYSTEM = "filesystem"
+DATE_SOURCES = (FRONT_MATTER, GIT, FILE_SYSTEM)
 
 # The front-matter keys that can state each date, in order of preference.
 _DATE_KEYS = {
@@ -142,7 +143,7 @@ def parse_notes(
 
 
 def with_dates(
-    notes: DataFrame, run_time: datetime, priority: Sequence[str] = (FRONT_MATTER, GIT, FILE_SYSTEM)
+    notes: DataFrame, run_time: datetime, priority: Sequence[str] = DATE_SOURCES
 ) -> DataFrame:
     """Add ``created``, ``modified``, ``published`` and ``modified_source`` to parsed notes.
 

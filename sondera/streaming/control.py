@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sondera.runtime import by_default
 from sondera.sinks.table_set import TableSet
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -32,14 +33,8 @@ def start(
         .option("checkpointLocation", progress_folder)
         .trigger(processingTime=every or "0 seconds")
     )
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None) is not None:
+    with by_default(stream.sparkSession, _STATE_STORE, _ROCKSDB):
         return writer.start()
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
 
 
 def progress_folder(folder: str, job: str) -> str:

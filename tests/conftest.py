@@ -14,6 +14,8 @@ from tests import odd_tables
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # A zone with daylight saving shows up any result that depends on the session's zone.

@@ -1,9 +1,13 @@
 """The jobs that read and write drops and workbooks, against plain Python readers."""
 
 import json
+import zipfile
 from datetime import datetime
+from xml.etree import ElementTree
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from sondera.plans import ingest, refresh
 from sondera.plans.drop_upsert import upsert_drops
@@ -12,6 +16,7 @@ from sondera.queries import files as queries
 from sondera.queries import inputs, streams
 from sondera.queries.inputs import RUN_TIME
 from sondera.schema import CANONICAL, SURVEY_COLUMNS, VERSION
+from sondera.sinks import xlsx
 from sondera.sinks.tables import Warehouse
 from sondera.sources import csv_drops, records
 from sondera.sources.tables import read_table
@@ -190,6 +195,35 @@ def test_exported_batches_read_back_in_order_across_sheets(spark, odd_dir, outpu
     assert list(map(list, in_order)) == [list(map(as_cell, row.values())) for row in typed]
 
 
+def test_a_task_that_dies_within_a_workbook_leaves_no_trace(spark, tmp_path, monkeypatch):
+    def export(name):
+        raw = raw_rows(spark, *({"_batch_id": f"lote{n % 3}"} for n in range(9)))
+        ingest.export_batches(raw, str(tmp_path / name))
+        return {file.name: file.read_bytes() for file in (tmp_path / name).iterdir()}
+
+    def die_once(sheets, index_parts=xlsx._index_parts):
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "died").touch()
+            raise InterruptedError("simulated loss of an executor")
+        return index_parts(sheets)
+
+    undisturbed = export("undisturbed")
+    monkeypatch.setattr(xlsx, "_index_parts", die_once)
+    assert export("retried") == undisturbed and (tmp_path / "died").exists()
+
+
+def test_a_sheet_has_a_fixed_header_that_filters_all_its_cells(spark, tmp_path):
+    wide = {f"extra{n}": F.lit("x" * 70) for n in range(19)}
+    ingest.export_batches(raw_rows(spark, {}, {}).withColumns(wide), str(tmp_path))
+    with zipfile.ZipFile(tmp_path / "lote.xlsx") as archive:
+        sheet = ElementTree.fromstring(archive.read("xl/worksheets/sheet1.xml"))
+    widths = [int(column.get("width")) for column in sheet.iterfind(".//{*}col")]
+    assert widths[:2] == [len("2025-03-10 00:00:00") + 2, len("id_respuesta") + 2]
+    assert widths[9:] == [60] * 19
+    assert sheet.find("{*}autoFilter").get("ref") == "A1:AB3"
+    assert sheet.find(".//{*}pane").get("state") == "frozen"
+
+
 def test_export_names_the_missing_columns(spark, tmp_path):
     with pytest.raises(ValueError, match="canal, agente"):
         ingest.export_batches(raw_rows(spark, {}).drop("agente", "canal"), str(tmp_path))
