@@ -60,6 +60,13 @@ def open_file(location: str) -> BinaryIO:
     return system.open_input_file(path)
 
 
+def move(source: str, target: str) -> None:
+    """Give a file a new place on the same file system."""
+    (system, path), (_, new_path) = locate(source), locate(target)
+    system.create_dir(posixpath.dirname(new_path))
+    system.move(path, new_path)
+
+
 @contextmanager
 def replacing(location: str) -> Iterator[BinaryIO]:
     """Write a file under a hidden name and move it into place once it is complete.

@@ -26,7 +26,7 @@ _log = logging.getLogger(__name__)
 
 
 class Conversion(NamedTuple):
-    """The verdict on every drop, and the path and size of every workbook written."""
+    """The verdict on every drop, and a file table of the workbooks written."""
 
     manifest: DataFrame
     workbooks: DataFrame
@@ -101,7 +101,7 @@ def export_batches(raw: DataFrame, folder: str, rows_per_sheet: int = ROWS_PER_S
     name = F.concat(F.url_encode(BATCH), F.lit(workbooks.EXTENSION))
     rows = assign_workbooks(typed, name, VERSION, rows_per_sheet)
     written = write_survey_workbooks(rows, columns, VERSION, folder)
-    contents = rows.groupBy(BATCH, WORKBOOK).agg(
+    contents = rows.groupBy(BATCH, F.col(WORKBOOK).alias("file_path")).agg(
         F.count("fecha").alias("n_dates"),
         F.count("satisfaccion").alias("n_scores"),
         F.count("comentario").alias("n_comments"),
@@ -110,7 +110,7 @@ def export_batches(raw: DataFrame, folder: str, rows_per_sheet: int = ROWS_PER_S
         F.sum("satisfaccion").alias("score_sum"),
     )
     return (
-        contents.join(written, WORKBOOK)
+        contents.join(written, "file_path")
         .groupBy(BATCH)
         .agg(
             F.count("*").alias("n_workbooks"),

@@ -10,17 +10,15 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sondera import filesystem
 from sondera.functions.dates import load_stamp
 from sondera.operators.conform import union_by_name
-from sondera.plans.ingest import CONVERTED_FOLDER, convert_drops, load_workbooks
+from sondera.plans.ingest import convert_drops, load_workbooks
 from sondera.runtime import cached, concurrently, materialize
 from sondera.schema import CLEAN_TABLE, QUARANTINE_TABLE, REASON, ROW, SOURCE_PATH
 from sondera.sinks.reports import write_markdown_report, write_quality_workbook
 from sondera.sinks.tables import Warehouse
-from sondera.sinks.xlsx import WORKBOOK
 from sondera.sources.folders import list_files
 from sondera.sources.workbooks import only_workbooks
 from sondera.surveys.cleaning import checked_responses, clean_rows, quarantine_rows
@@ -73,12 +71,8 @@ def _workbooks_to_load(drop_folder: str, workbook_folder: str, output: Warehouse
         lambda: convert_drops(drop_folder, output),
         lambda: list_files(spark, workbook_folder),
     )
-    fresh = conversion.workbooks.select(F.col(WORKBOOK).alias("file_path"))
-    converted = list_files(spark, output.location(CONVERTED_FOLDER))
-    files = converted.join(fresh, "file_path", "left_semi").unionByName(
-        supplied.join(fresh, "file_path", "left_anti")
-    )
-    return materialize(only_workbooks(files))
+    kept = only_workbooks(supplied).join(conversion.workbooks, "file_path", "left_anti")
+    return materialize(union_by_name([conversion.workbooks, kept]))
 
 
 def full_refresh(

@@ -18,8 +18,8 @@ LOAD_MONTH = "_load_month"
 def load_month() -> Column:
     """The partition of a row: the month of its load.
 
-    New rows all go to the newest partition and corrections mostly concern recent loads, so a merge
-    leaves the older partitions alone. A hash of the key would spread every merge over all of them.
+    New rows are appended and corrections mostly concern recent loads, so a merge leaves the older
+    partitions alone. A hash of the key would spread the corrections over all of them.
     """
     month = F.nullif(F.regexp_extract(LOAD, r"\A\d{4}-\d\d", 0), F.lit(""))
     return F.coalesce(month, F.lit("undated"))

@@ -23,7 +23,7 @@ from sondera.sinks.table_set import TableSet
 from sondera.sinks.tables import Warehouse
 from sondera.surveys.cleaning import (
     latest_responses,
-    quarantine_rows,
+    quarantined_responses,
     rule_violations,
     strict_rules,
 )
@@ -57,7 +57,7 @@ WITH {sql.LAYERS} SELECT id_respuesta, * EXCLUDE id_respuesta FROM clean
 def survey_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the last versions that break a rule, each with all its reasons."""
     output = Warehouse(spark, scratch_folder(spark, "layers"))
-    table = output.replace(QUARANTINE_TABLE, quarantine_rows(inputs.checked(spark, data_dir)))
+    table = output.replace(QUARANTINE_TABLE, quarantined_responses(inputs.raw(spark, data_dir)))
     evidence = ("_satisfaccion_norm", "satisfaccion_num", REASON)
     return table.select(*VERSION, BATCH, *_KEY_FIRST, *evidence)
 

@@ -44,8 +44,10 @@ def assign_workbooks(
     part = F.ceil(F.col("_number") / rows_per_sheet)
     continuation = F.format_string("%1$s.parts/%2$06d/%1$s", WORKBOOK, part)
     path = F.when(part > 1, continuation).otherwise(F.col(WORKBOOK))
-    numbered = number_rows(rows, [WORKBOOK], order, "_number")
-    return materialize_table(numbered.withColumn(WORKBOOK, path).drop("_number"))
+    # Copies of one row tie in any order, and only a serial number lets tasks share them.
+    serial = rows.withColumn("_serial", F.monotonically_increasing_id())
+    numbered = number_rows(serial, [WORKBOOK], [*order, "_serial"], "_number")
+    return materialize_table(numbered.withColumn(WORKBOOK, path).drop("_serial", "_number"))
 
 
 def _profile_lines(rows: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -81,7 +83,7 @@ def write_survey_workbooks(
 ) -> DataFrame:
     """Write the result of :func:`assign_workbooks`: ``columns``, then each file's own extras.
 
-    Returns the path under ``folder`` and the number of data rows of every workbook.
+    Returns the workbooks as a file table, with the number of data rows of each in ``n_rows``.
     """
     kinds = dict(rows.dtypes)
     cells = [typed_cell(name, kinds[name]) for name in columns]
@@ -91,4 +93,4 @@ def write_survey_workbooks(
     below_header = data.withColumn("_line_number", F.lit(1))
     lines = union_by_name([below_header, _profile_lines(rows, columns, order)])
     written = write_workbooks(lines, ["_line_number", *order], folder)
-    return written.select(WORKBOOK, F.col("sheet_rows")[0].alias("n_rows"))
+    return written.withColumn("n_rows", F.col("sheet_rows")[0]).drop("sheet_rows")

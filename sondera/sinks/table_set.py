@@ -1,12 +1,13 @@
 """Plain partitioned Parquet tables that change together and survive a stop.
 
-Parquet has no transactions, so a change is staged first and noted in a small journal, and only then
-copied over the partitions it replaces. Whoever opens the folder next finishes an interrupted copy.
-Only one job may write to a folder at a time.
+Parquet has no transactions, so a change is staged first and noted in a small journal. Only then is
+it published: Spark overwrites the partitions that lose rows, and the files of the others are moved
+in beside what is there. Both steps can be repeated, so whoever opens the folder next finishes an
+interrupted change. Only one job may use a folder at a time.
 """
 
 import json
-import uuid
+import posixpath
 from collections.abc import Mapping, Sequence
 from functools import partial
 from types import MappingProxyType
@@ -21,29 +22,32 @@ from sondera.operators.conform import union_by_name
 from sondera.operators.skew import null_safe_join
 from sondera.runtime import concurrently
 
-# The partition column of tables that are only appended to.
-ADDITION = "_addition"
+_OVERWRITE = "partitionOverwriteMode"
 
 
 class Change(NamedTuple):
-    """New ``rows`` for the listed ``partitions`` of a table, or for all of it if none are listed.
+    """New ``rows`` for a table, which replace all of it or, if given, only its ``partitions``.
 
-    Partition values are short texts that need no escaping in a folder name.
+    Rows outside those partitions are appended. Partition values are short texts that need no
+    escaping in a folder name.
     """
 
     rows: DataFrame
     partition_by: str | None = None
     partitions: Sequence[str] | None = None
 
+    def is_void(self) -> bool:
+        """Whether the change neither replaces nor adds anything."""
+        return self.partitions == [] and self.rows.isEmpty()
+
 
 Changes = Mapping[str, Change]
 NO_CHANGES: Changes = MappingProxyType({})
 
 
 def appending(rows: DataFrame) -> Change:
-    """The change that adds ``rows`` to a table as a partition of their own, rewriting nothing."""
-    label = uuid.uuid4().hex
-    return Change(rows.withColumn(ADDITION, F.lit(label)), ADDITION, [label])
+    """The change that adds ``rows`` to an unpartitioned table."""
+    return Change(rows, partitions=[])
 
 
 def partitions_of(rows: DataFrame, partition_by: str) -> list[str]:
@@ -62,7 +66,7 @@ class TableSet:
         if filesystem.exists(self._journal):
             journal = json.loads(filesystem.read_text(self._journal))
             self._schemas = journal["schemas"]
-            self._publish(journal["pending"])
+            self._finish(journal["pending"])
 
     def __contains__(self, name: str) -> bool:
         return name in self._schemas
@@ -70,7 +74,7 @@ class TableSet:
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table's rows; if it does not exist yet, none, with the columns of ``like``."""
         if name in self:
-            return self._scan(name, f"{self.folder}/{name}")
+            return self._scan(name, self._location(name))
         if like is None:
             raise FileNotFoundError(f"There is no table {name} under {self.folder}")
         return like.limit(0)
@@ -80,23 +84,18 @@ class TableSet:
     ) -> Change:
         """The change that takes the keys of ``removed`` out of a table and puts ``added`` in.
 
-        Only the partitions that either of them names are read and rewritten.
+        Only the partitions that ``removed`` names are read and rewritten.
         """
         if name not in self:
             return Change(added, partition_by)
-        named = removed.select(partition_by).union(added.select(partition_by))
-        touched = partitions_of(named, partition_by)
+        touched = partitions_of(removed, partition_by)
         stored = self.read(name).where(F.col(partition_by).isin(touched))
         staying = null_safe_join(stored, removed.select(*key), key, "left_anti")
         return Change(union_by_name([staying, added]), partition_by, touched)
 
     def commit(self, changes: Changes) -> None:
         """Apply changes to several tables: after a stop, either all of them hold or none."""
-        changes = {
-            name: change
-            for name, change in changes.items()
-            if change.partitions != [] or name not in self
-        }
+        changes = {name: c for name, c in changes.items() if name not in self or not c.is_void()}
         if not changes:
             return
         pending = {
@@ -107,46 +106,50 @@ class TableSet:
         concurrently(self.spark, *(partial(self._prepare, *item) for item in changes.items()))
         self._schemas |= {name: change.rows.schema.jsonValue() for name, change in changes.items()}
         self._record(pending)
-        self._publish(pending)
+        self._finish(pending)
 
-    def _scan(self, name: str, location: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self._schemas[name])).parquet(location)
+    def _location(self, name: str) -> str:
+        return f"{self.folder}/{name}"
 
     def _staging(self, name: str) -> str:
         return f"{self.folder}/_staged/{name}"
 
+    def _scan(self, name: str, location: str) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._schemas[name])).parquet(location)
+
     def _record(self, pending: Mapping[str, dict]) -> None:
         journal = {"schemas": self._schemas, "pending": pending}
         filesystem.write_text(self._journal, json.dumps(journal))
 
     def _prepare(self, name: str, change: Change) -> None:
         """Stage a change. A new table needs no staging: it counts once it is in the journal."""
-        if name in self:
-            change.rows.write.mode("overwrite").parquet(self._staging(name))
-        else:
-            self._overwrite(name, change._replace(partitions=None))
+        rows, partition_by, _ = change
+        # Rebalancing merges small partitions into few files and splits large ones among tasks.
+        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
+        location = self._staging(name) if name in self else self._location(name)
+        arranged.write.option(_OVERWRITE, "static").parquet(location, "overwrite", partition_by)
 
-    def _publish(self, pending: Mapping[str, dict]) -> None:
+    def _finish(self, pending: Mapping[str, dict]) -> None:
         if pending:
-            staged = {
-                name: Change(self._scan(name, self._staging(name)), **scope)
-                for name, scope in pending.items()
-            }
-            concurrently(self.spark, *(partial(self._overwrite, *item) for item in staged.items()))
+            scopes = ((name, s["partition_by"], s["partitions"]) for name, s in pending.items())
+            concurrently(self.spark, *(partial(self._publish, *scope) for scope in scopes))
             self._record({})
 
-    def _overwrite(self, name: str, change: Change) -> None:
-        rows, partition_by, partitions = change
-        location = f"{self.folder}/{name}"
-        if partition_by is None:
-            rows.write.mode("overwrite").parquet(location)
+    def _publish(self, name: str, partition_by: str | None, partitions: list[str] | None) -> None:
+        staging, location = self._staging(name), self._location(name)
+        staged = self._scan(name, staging)
+        if partitions is None:
+            staged.write.option(_OVERWRITE, "static").parquet(location, "overwrite", partition_by)
             return
-        # Rebalancing merges small partitions into few files and splits large ones among tasks.
-        arranged = rows if partition_by == ADDITION else rows.hint("rebalance", partition_by)
-        writer = arranged.write.mode("overwrite")
-        scope = "static" if partitions is None else "dynamic"
-        writer.option("partitionOverwriteMode", scope).partitionBy(partition_by).parquet(location)
-        if partitions is not None:
-            nothing = rows.drop(partition_by).limit(0)
-            for emptied in set(partitions).difference(partitions_of(rows, partition_by)):
-                nothing.write.mode("overwrite").parquet(f"{location}/{partition_by}={emptied}")
+        replaced = {f"{partition_by}={partition}" for partition in partitions}
+        emptied = set(replaced)
+        for path, info in filesystem.entries(staging, recursive=True):
+            subfolder = posixpath.dirname(path)
+            emptied.discard(subfolder)
+            if info.is_file and ".parquet" in info.base_name and subfolder not in replaced:
+                filesystem.move(f"{staging}/{path}", f"{location}/{path}")
+        if partitions:
+            writer = staged.where(F.col(partition_by).isin(partitions)).write
+            writer.option(_OVERWRITE, "dynamic").parquet(location, "overwrite", partition_by)
+        for subfolder in emptied:
+            staged.drop(partition_by).limit(0).write.parquet(f"{location}/{subfolder}", "overwrite")

@@ -7,7 +7,7 @@ order, and a task streams them into the archive without ever holding a sheet in
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby, islice, pairwise
+from itertools import batched, chain, groupby, islice, pairwise, starmap
 from operator import attrgetter
 from string import ascii_uppercase
 from typing import BinaryIO, NamedTuple
@@ -200,13 +200,10 @@ def _write_sheet(part: BinaryIO, runs: Iterator[_Run]) -> int:
     return n_lines - 1
 
 
-def _write_workbook(location: str, runs: Iterator[_Run]) -> list[int]:
-    """Write one file and return the size of each of its sheets."""
+def _write_archive(stream: BinaryIO, runs: Iterator[_Run]) -> list[int]:
+    """Write the content of one file and return the data rows of each of its sheets."""
     sizes = {}
-    with (
-        filesystem.replacing(location) as stream,
-        zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
-    ):
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for i, (sheet, own) in enumerate(groupby(runs, attrgetter("sheet")), start=1):
             leading = list(islice(own, _RUNS_OF_A_SMALL_SHEET + 1))
             is_large = len(leading) > _RUNS_OF_A_SMALL_SHEET
@@ -222,22 +219,25 @@ def write_workbooks(lines: DataFrame, order: Sequence[str], folder: str) -> Data
     """Write each :func:`line` to the file under ``folder`` that its ``WORKBOOK`` column names.
 
     Within a sheet, lines are sorted by ``order`` with nulls first, and the header must lead.
-    Returns a row for each file, with the data rows of each of its sheets in ``sheet_rows``.
+    Returns a file table, with the data rows of each sheet of a file in ``sheet_rows``.
     """
     root = filesystem.qualify(lines.sparkSession, folder)
 
+    def write_file(path: str, runs: Iterator[_Run]) -> dict[str, object]:
+        with filesystem.replacing(f"{root}/{path}") as stream:
+            sheet_rows = _write_archive(stream, runs)
+            return {"file_path": path, "size": stream.tell(), "sheet_rows": sheet_rows}
+
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = chain.from_iterable(map(_runs, batches))
-        written = (
-            {WORKBOOK: name, "sheet_rows": _write_workbook(f"{root}/{name}", content)}
-            for name, content in groupby(runs, attrgetter("workbook"))
-        )
+        written = starmap(write_file, groupby(runs, attrgetter("workbook")))
         return (pa.RecordBatch.from_pylist(list(chunk)) for chunk in batched(written, 1000))
 
-    ordered = (
+    files = (
         lines.select(WORKBOOK, "line.*", *order)
         .repartition(WORKBOOK)
         .sortWithinPartitions(WORKBOOK, "sheet_number", *order)
         .select(WORKBOOK, "sheet", "widths", F.concat(F.lit("<row>"), "cells", F.lit("</row>")))
+        .mapInArrow(write, "file_path string, size bigint, sheet_rows array<bigint>")
     )
-    return materialize(ordered.mapInArrow(write, f"{WORKBOOK} string, sheet_rows array<bigint>"))
+    return materialize(files).withColumn("file_uri", F.concat(F.lit(f"{root}/"), "file_path"))

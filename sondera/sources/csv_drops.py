@@ -30,7 +30,7 @@ from sondera.sources.folders import (
     is_archive,
     list_files,
     open_content,
-    share_out,
+    tasks_for,
 )
 from sondera.sources.records import (
     BLOCK,
@@ -57,8 +57,8 @@ VERDICT = ("file_path", "status", "separator", "n_rows", "missing", "problem")
 CHUNK_BYTES = 8 << 20
 
 _INSPECTION = (
-    "file_path string, separator string, header array<string>, n_rows bigint, problem string, "
-    "chunks array<struct<start: bigint, size: bigint, rows_before: bigint>>"
+    "file_path string, file_uri string, separator string, header array<string>, n_rows bigint, "
+    "problem string, chunks array<struct<start: bigint, size: bigint, rows_before: bigint>>"
 )
 
 
@@ -109,13 +109,13 @@ def _inspect(file: Record, chunk_bytes: int) -> list[Record]:
         try:
             with open_content(file) as stream:
                 if layout := _measure(stream, separator, chunk_bytes):
-                    return [{"file_path": file["file_path"], **layout}]
+                    return [{**file, **layout}]
         except csv.Error as error:
             problem = f"split at each {separator}, {error}"
         except (UnicodeDecodeError, FileNotFoundError, PermissionError) as error:
             problem = str(error)
             break
-    return [{"file_path": file["file_path"], "problem": problem}]
+    return [{**file, "problem": problem}]
 
 
 def _read_chunk(chunk: Record) -> Iterator[Record]:
@@ -173,14 +173,10 @@ def drop_records(
     files: DataFrame, manifest: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """The records of the accepted drops as untrimmed text, bound to columns by header name."""
-    chunks = (
-        accepted(manifest)
-        .join(files.drop("size"), "file_path")
-        .select("*", F.inline("chunks"))
-        .drop("chunks")
-    )
+    chunks = work = accepted(manifest).select("*", F.inline("chunks")).drop("chunks")
     if is_archive(files):
         piece = F.col("file_bytes").substr(F.col("start") + 1, F.col("size"))
-        chunks = chunks.withColumns({"file_bytes": piece, "start": F.lit(0)})
-    work = share_out(chunks, ["file_path", "rows_before"])
-    return bind_records(expand_rows(work, _read_chunk, BLOCK, BLOCKS_PER_BATCH), null_tokens)
+        whole = chunks.join(files.select("file_path", "file_bytes"), "file_path")
+        work = whole.withColumns({"file_bytes": piece, "start": F.lit(0)})
+    shared_out = work.repartition(tasks_for(chunks), "file_path", "rows_before")
+    return bind_records(expand_rows(shared_out, _read_chunk, BLOCK, BLOCKS_PER_BATCH), null_tokens)

@@ -9,7 +9,7 @@ drop folders and documentation sites and must be accounted for, so tasks list th
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched
 from typing import Any, BinaryIO
@@ -89,19 +89,19 @@ def is_archive(files: DataFrame) -> bool:
     return "file_bytes" in files.columns
 
 
-def share_out(work: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Partition rows that each stand for reading ``size`` bytes.
+def tasks_for(work: DataFrame) -> int:
+    """How many tasks should share rows that each stand for reading ``size`` bytes.
 
     The rows themselves are tiny, so left to itself Spark would give them all to one task.
     """
     n_bytes = work.agg(or_zero(F.sum(F.col("size") + _OPEN_COST))).first()[0]
     cores = work.sparkSession.sparkContext.defaultParallelism
-    return work.repartition(max(cores, math.ceil(n_bytes / BYTES_PER_TASK)), *by)
+    return max(cores, math.ceil(n_bytes / BYTES_PER_TASK))
 
 
 def balance(files: DataFrame) -> DataFrame:
     """Partition a file table so that every task has about as much to read."""
-    return spread(files) if is_archive(files) else share_out(files, ["file_path"])
+    return spread(files) if is_archive(files) else files.repartition(tasks_for(files), "file_path")
 
 
 def open_content(file: Record) -> BinaryIO:

@@ -117,7 +117,8 @@ def monitor_shop_weeks(
     def update(batch: DataFrame, tables: TableSet) -> None:
         updated = materialize(batch)
         low = updated.where((F.col("n_scores") >= min_scores) & (F.col("mean_score") < low_mean))
-        change = tables.upsert(ALERT_TABLE, ["tienda", "week_start"], "month", updated, low)
-        tables.commit({ALERT_TABLE: change})
+        week = ["tienda", "week_start"]
+        outdated = tables.read(ALERT_TABLE, like=low).join(updated, week, "left_semi")
+        tables.commit({ALERT_TABLE: tables.upsert(ALERT_TABLE, week, "month", outdated, low)})
 
     return keep_current(weeks, update, folder, ALERT_TABLE, every)

@@ -215,6 +215,17 @@ def clean_responses(raw: DataFrame) -> DataFrame:
     return clean_rows(checked_responses(raw)).drop(ROW)
 
 
+def quarantined_responses(raw: DataFrame) -> DataFrame:
+    """The quarantine layer of a raw table, for when the clean layer is not wanted too.
+
+    Rows are checked before the shuffle, so that those that pass take only their key and version.
+    """
+    checked = validate(require_columns(normalize_names(raw), [KEY]))
+    payload = [name for name in checked.columns if name not in (KEY, REASON, *_ORDER)]
+    failing = {name: F.when(F.isnotnull(REASON), column(name)) for name in payload}
+    return quarantine_rows(latest_responses(checked.withColumns(failing)))
+
+
 def rule_violations(raw: DataFrame, added_rules: Sequence[Rule]) -> DataFrame:
     """Check the responses against the standard rules and ``added_rules``, listing every failure.
 

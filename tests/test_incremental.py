@@ -35,11 +35,21 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert layers_of(store) == [("R1", "clean"), ("R2", "quarantine")]
 
 
+def test_new_responses_are_appended_once_even_after_a_stop(spark, tmp_path):
+    store = ResponseStore(spark, str(tmp_path))
+    store.rebuild(raw_rows(spark, {}))
+    before = data_files(tmp_path / "clean_encuestas")
+    with stopping(filesystem, "move", at_call=3):
+        store.merge(raw_rows(spark, {}, {}, {"_ingest_ts": "2025-05-01"}))
+    assert layers_of(ResponseStore(spark, str(tmp_path))) == [(f"R{n}", "clean") for n in (1, 2, 3)]
+    assert before < data_files(tmp_path / "clean_encuestas")
+
+
 @pytest.mark.parametrize(
     ("step", "expected"),
     [
         ("_prepare", [("R1", "clean"), ("R2", "quarantine")]),
-        ("_overwrite", [("R1", "quarantine"), ("R2", "clean")]),
+        ("_publish", [("R1", "quarantine"), ("R2", "clean")]),
     ],
 )
 def test_after_a_stop_a_merge_holds_in_both_tables_or_in_neither(spark, tmp_path, step, expected):
