@@ -7,6 +7,7 @@ Python only parses the block. Each top-level key that is not null maps to its ``
 import re
 import tomllib
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -38,6 +39,12 @@ _CORE_SCHEMA = {
 }
 _TAG = "tag:yaml.org,2002:"
 
+# PyYAML's C parser recurses without a limit, so one absurdly nested block would kill its worker.
+_MAX_NESTING = 1000
+
+# What the parsers raise on malformed text, besides PyYAML's own errors.
+_MALFORMED = (AttributeError, LookupError, RecursionError, TypeError, ValueError)
+
 
 def _construct_integer(loader: Any, node: Any) -> int:
     digits = loader.construct_scalar(node)
@@ -62,6 +69,15 @@ def _yaml_loader() -> type:
     return loader
 
 
+def _load_yaml(text: str, loader: type) -> Any:
+    if len(text) > _MAX_NESTING:
+        opens, closes = yaml.CollectionStartEvent, yaml.CollectionEndEvent
+        steps = (isinstance(e, opens) - isinstance(e, closes) for e in yaml.parse(text, loader))
+        if any(depth > _MAX_NESTING for depth in accumulate(steps)):
+            raise ValueError("the nesting is too deep")
+    return yaml.load(text, loader)
+
+
 def _scalar(value: Any) -> dict[str, Any]:
     if isinstance(value, bool):
         return {"kind": "boolean", "text": str(value).lower()}
@@ -88,11 +104,11 @@ def parse_front_matter(block: ColumnOrName, language: str = "yaml") -> Column:
 
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         loader = _yaml_loader() if language == "yaml" else None
-        malformed = (ValueError, KeyError, RecursionError, *([yaml.YAMLError] if loader else []))
+        malformed = (*_MALFORMED, yaml.YAMLError) if loader else _MALFORMED
 
         def fields(text: str) -> list[tuple[str, dict]] | None:
             try:
-                parsed = yaml.load(text, loader) if loader else tomllib.loads(text)
+                parsed = _load_yaml(text, loader) if loader else tomllib.loads(text)
             except malformed:
                 return None
             if not isinstance(parsed, dict):

@@ -68,4 +68,5 @@ def catch_up(raw: DataFrame, tables: TableSet) -> DataFrame:
     else:
         write_months(raw.where(F.col(LOAD) <= previous), tables, progress(previous))
     newer = raw if previous is None else raw.where(F.col(LOAD) > previous)
-    return refresh_months(newer, tables, progress(latest))
+    newest = max(filter(None, (previous, latest)), default=None)
+    return refresh_months(newer, tables, progress(newest))

@@ -28,7 +28,11 @@ cells AS (
 
 
 def batch_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column of each batch before cleaning: type, nulls, distinct values and first values."""
+    """Each column of each batch before cleaning: type, nulls, distinct values and first values.
+
+    One row per batch and column, with the figures of a workbook's profile sheet. Values are typed
+    first, so an unreadable date or score counts as null.
+    """
     return audits.batch_profiles(inputs.raw(spark, data_dir))
 
 
@@ -46,7 +50,11 @@ FROM cells GROUP BY _batch_id, columna
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact nulls and distinct values of each typed column, over all batches together."""
+    """The exact nulls and distinct values of each typed column, over all batches together.
+
+    One row per column. It shuffles every distinct value; ``approx_column_distincts`` is the cheap
+    alternative.
+    """
     return profile.distinct_counts(type_for_export(inputs.raw(spark, data_dir)), SURVEY_COLUMNS)
 
 
@@ -58,7 +66,11 @@ FROM cells GROUP BY columna
 
 
 def batch_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The longest text in each column of each batch, and the sheet width that follows from it."""
+    """The longest text in each column of each batch, and the sheet width that follows from it.
+
+    One row per batch and column. An unusual length often points to shifted columns or a broken
+    quote.
+    """
     trimmed = trim_columns(inputs.raw(spark, data_dir), skip=[BATCH])
     return profile.column_widths(trimmed, BATCH, SURVEY_COLUMNS)
 
@@ -73,7 +85,11 @@ GROUP BY _batch_id, columna
 
 
 def dimension_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel, product, shop and agent, with the raw spellings that fold into it."""
+    """Each channel, product, shop and agent, with the raw spellings that fold into it.
+
+    One row per dimension and folded value. Use it to see what normalisation merges, and which
+    spelling to show in a report.
+    """
     return audits.spelling_variants(inputs.raw(spark, data_dir))
 
 
@@ -90,7 +106,11 @@ FROM spellings GROUP BY ALL
 
 
 def score_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every score text, classed as valid, no answer, out of range, repairable, blank or junk."""
+    """Every score text, classed as valid, no answer, out of range, repairable, blank or junk.
+
+    One row per folded text. Cleaning treats every text that is not a number as no answer, so this
+    is where lost scores such as ``7,5`` show up.
+    """
     return audits.score_values(inputs.raw(spark, data_dir))
 
 
@@ -111,7 +131,11 @@ FROM (SELECT *, {sql.number("score_text")} AS as_written, {_repaired("score_text
 
 
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date spellings of each batch, and how many dates a swap of day and month would change."""
+    """The date spellings of each batch, and how many dates a swap of day and month would change.
+
+    One row per batch and spelling. A batch with many invalid and many ambiguous dates was probably
+    exported month first.
+    """
     return audits.date_formats(inputs.raw(spark, data_dir))
 
 
@@ -129,7 +153,11 @@ FROM validated GROUP BY ALL
 
 
 def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row of each batch, accounted for as repeated, superseded, clean or quarantined."""
+    """Every raw row of each batch, accounted for as repeated, superseded, clean or quarantined.
+
+    One row per batch; the four counts add up to its raw rows. ``n_keyless_lost`` are rows that
+    vanish because all rows without a key count as one response.
+    """
     return audits.batch_reconciliation(inputs.raw(spark, data_dir))
 
 
@@ -152,7 +180,10 @@ FROM fates GROUP BY ALL
 
 
 def shop_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which shops send responses that end in quarantine, and why."""
+    """Which shops send responses that end in quarantine, and why.
+
+    One row per shop and combination of reasons, with its share of all the shop's responses.
+    """
     return audits.shop_quarantine_reasons(inputs.checked(spark, data_dir))
 
 
@@ -169,7 +200,11 @@ FROM by_shop WHERE reason IS NOT NULL GROUP BY shop, reason, n_kept
 
 
 def repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses submitted more than once under different keys."""
+    """Responses submitted more than once under different keys.
+
+    One row per commented response that equals another in all but its key. Leave out those marked
+    ``is_extra`` to count each customer once.
+    """
     return audits.repeated_submissions(inputs.clean(spark, data_dir))
 
 
@@ -184,7 +219,11 @@ QUALIFY group_size > 1
 
 
 def batch_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the score distribution of each batch departs from that of all others."""
+    """How far the score distribution of each batch departs from that of all others.
+
+    One row per batch. The distance runs from 0 for the same distribution to 1 for no score in
+    common.
+    """
     return audits.score_drift(inputs.clean(spark, data_dir))
 
 
@@ -205,5 +244,9 @@ FROM sides GROUP BY ALL
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random draw of five quarantined rows from every batch and reason."""
+    """A repeatable random draw of five quarantined rows from every batch and reason.
+
+    Each row names a drawn row by its lineage, and gives the size of its stratum for weighting what
+    the review finds.
+    """
     return audits.review_sample(quarantine_rows(inputs.checked(spark, data_dir)))

@@ -8,7 +8,10 @@ from sondera.surveys import comments
 
 
 def comment_term_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which words of the comments go with low and with high satisfaction."""
+    """Which words of the comments go with low and with high satisfaction.
+
+    One row per folded word that at least five clean responses use; a response counts once per word.
+    """
     return comments.term_scores(inputs.clean(spark, data_dir))
 
 
@@ -25,10 +28,17 @@ FROM used GROUP BY term HAVING n_responses >= 5
 
 
 def approx_frequent_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-word phrases that dominate the comments of dissatisfied customers."""
+    """The two-word phrases that dominate the comments of dissatisfied customers.
+
+    One row per phrase that makes up about half a percent or more of all phrases, with its estimated
+    count.
+    """
     return comments.frequent_complaints(inputs.clean(spark, data_dir))
 
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes that customers write about, with the volume and mean score of each."""
+    """The themes that customers write about, with the volume and mean score of each.
+
+    One row per theme, named by its commonest words. Topic 0 holds the comments that fit none.
+    """
     return topics.comment_topics(inputs.clean(spark, data_dir))

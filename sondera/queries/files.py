@@ -13,13 +13,20 @@ from sondera.surveys.cleaning import type_for_export
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of a delivery: whether each drop would load, and what its sender has to mend."""
+    """A dry run of a delivery: whether each drop would load, and what its sender has to mend.
+
+    One row per CSV file. Nothing is loaded or stored.
+    """
     files = read_table(spark, data_dir, "csv_drops")
     return csv_drops.drop_manifest(files).select(*csv_drops.VERDICT)
 
 
 def csv_drop_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the accepted drops with trimmed text, day-first dates and numeric scores."""
+    """The rows of the accepted drops with trimmed text, day-first dates and numeric scores.
+
+    One row per record, as a converted workbook would hold it. What cannot be typed becomes null; no
+    row is dropped.
+    """
     files = read_table(spark, data_dir, "csv_drops")
     records = csv_drops.drop_records(files, csv_drops.drop_manifest(files))
     typed = type_for_export(raw_layer(records, inputs.RUN_TIME))
@@ -27,13 +34,20 @@ def csv_drop_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the header of each supplied workbook departs from the canonical columns."""
+    """How the header of each supplied workbook departs from the canonical columns.
+
+    One row per workbook. Loading forgives missing, extra and reordered columns, so they show only
+    here.
+    """
     files = read_table(spark, data_dir, "xlsx_batches")
     return workbooks.header_audit(workbooks.workbook_blocks(files))
 
 
 def batch_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the raw layer as one typed workbook per batch, and tell what each holds."""
+    """Export the raw layer as one typed workbook per batch, and tell what each holds.
+
+    One row per batch, with counts and sums against which its recipient can check the files.
+    """
     return export_batches(inputs.raw(spark, data_dir), scratch_folder(spark, "export"))
 
 

@@ -9,7 +9,10 @@ from sondera.site import graph
 
 
 def page_backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that link to each page, and the pages that nothing links to."""
+    """The pages that link to each page, and the pages that nothing links to.
+
+    One row per page and linking page. A page that nothing links to has one row, without a source.
+    """
     return graph.backlinks(inputs.pages(spark, data_dir))
 
 
@@ -23,7 +26,11 @@ LEFT JOIN nodes AS origin ON origin.node = source
 
 
 def page_dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link targets for which no page exists, with how many pages want them."""
+    """The link targets for which no page exists, with how many pages want them.
+
+    One row per target. Its ``kind`` tells whether a folder or tag listing would serve it, or it is
+    truly missing.
+    """
     return graph.dangling_links(inputs.pages(spark, data_dir))
 
 
@@ -44,7 +51,10 @@ FROM wanted
 
 
 def page_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the edges between pages and tags, and count the edges of every node."""
+    """Store the edges between pages and tags, and count the edges of every node.
+
+    One row per page or tag. The degree sets the size of a node in a drawing of the graph.
+    """
     pages = inputs.pages(spark, data_dir)
     edges = replace_parquet(graph.site_edges(pages), scratch_folder(spark, "edges"))
     return graph.node_degrees(pages, edges)
@@ -61,7 +71,11 @@ LEFT JOIN edges ON name IN (source, target) GROUP BY name
 
 
 def page_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of the graph within two hops of the home page."""
+    """The part of the graph within two hops of the home page.
+
+    One row per edge, with the distance of both its ends. Hops ignore direction and may pass through
+    tags.
+    """
     return graph.neighbourhood(inputs.pages(spark, data_dir))
 
 
@@ -78,7 +92,10 @@ FROM edges JOIN near AS a ON a.node = source JOIN near AS b ON b.node = target
 
 
 def page_local_graph_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes and edges of the one-hop graph shown on every page."""
+    """The nodes and edges of the one-hop graph shown on every page.
+
+    One row per page. Large figures mark the pages whose graph is too crowded to draw.
+    """
     return graph.local_graph_sizes(inputs.pages(spark, data_dir))
 
 
@@ -97,15 +114,24 @@ FROM nodes
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many clicks each page lies from an entry page, and which pages cannot be reached."""
+    """How many clicks each page lies from an entry page, and which pages cannot be reached.
+
+    One row per page, with the nearest entry page: the home page or the index of a top-level folder.
+    """
     return graph.click_depth(inputs.pages(spark, data_dir))
 
 
 def page_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The islands of the site: groups of pages with no link to or from the rest."""
+    """The islands of the site: groups of pages with no link to or from the rest.
+
+    One row per page, with the smallest slug and the size of its group.
+    """
     return graph.islands(inputs.pages(spark, data_dir))
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages scored by the weight of the links that lead to them."""
+    """Pages scored by the weight of the links that lead to them.
+
+    One row per page. The score is PageRank, scaled so that an average page has 1.
+    """
     return graph.importance(inputs.pages(spark, data_dir))

@@ -12,7 +12,11 @@ HISTORY_TABLE = "response_history"
 
 
 def response_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every version of each response, with its period of validity."""
+    """Store and return every version of each response, with its period of validity.
+
+    One row per version, numbered from 1, naming the columns in which it differs from the one
+    before.
+    """
     output = Warehouse(spark, scratch_folder(spark, "history"))
     return output.replace(HISTORY_TABLE, history.version_history(inputs.raw(spark, data_dir)))
 
@@ -32,7 +36,10 @@ WINDOW w AS (PARTITION BY id_respuesta ORDER BY {sql.OLDEST_FIRST})
 
 
 def masked_valid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid responses that the clean layer lacks because a bad resend replaced them."""
+    """Valid responses that the clean layer lacks because a bad resend replaced them.
+
+    One row per response, with its last valid version, so that someone can decide to restore it.
+    """
     return history.masked_responses(inputs.raw(spark, data_dir))
 
 
@@ -50,7 +57,10 @@ QUALIFY n_later = min(n_later) OVER (PARTITION BY id_respuesta)
 
 
 def score_revision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How scores move between the first and the last version of resent responses."""
+    """How scores move between the first and the last version of resent responses.
+
+    One row per pair of labels. Many moves from low to high can mean that scores are being polished.
+    """
     return history.score_revisions(inputs.raw(spark, data_dir))
 
 
@@ -70,7 +80,10 @@ FROM resent GROUP BY first_label, last_label
 
 
 def monthly_trend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's published figures changed from load to load."""
+    """How each month's published figures changed from load to load.
+
+    One row per load and month that it changed, with the figures as they stood after that load.
+    """
     return history.trend_restatements(inputs.raw(spark, data_dir))
 
 
@@ -94,7 +107,11 @@ FROM figures WHERE now <> before
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many months it takes until the responses of each month have arrived."""
+    """How many months it takes until the responses of each month have arrived.
+
+    One row per month and delay, with the share that had arrived by then. It tells when a month's
+    figures can be taken as final.
+    """
     return history.late_arrivals(inputs.raw(spark, data_dir))
 
 

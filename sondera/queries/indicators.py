@@ -14,7 +14,10 @@ _NO_ANSWER_RATE = f"coalesce({sql.rounded(f'({_NO_ANSWERS}) / nullif(count(*), 0
 
 
 def survey_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline indicators in one row: counts, period, no-answer rate and mean score."""
+    """The headline indicators in one row: counts, period, no-answer rate and mean score.
+
+    Superseded and repeated rows do not count. Everything but the counts is about clean responses.
+    """
     return indicators.kpi_summary(inputs.checked(spark, data_dir))
 
 
@@ -29,7 +32,10 @@ FROM clean
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean responses per score, with unused scores as zero and no-answers last."""
+    """Clean responses per score, with unused scores as zero and no-answers last.
+
+    Always eleven rows; sort them by ``position``.
+    """
     return indicators.score_distribution(inputs.clean(spark, data_dir))
 
 
@@ -43,7 +49,10 @@ GROUP BY place
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many valid responses each month had, and their mean score."""
+    """How many valid responses each month had, and their mean score.
+
+    One row per month that has any. A resent response counts only in the month of its last version.
+    """
     return indicators.monthly_trend(inputs.clean(spark, data_dir))
 
 
@@ -55,7 +64,10 @@ FROM clean GROUP BY mes
 
 
 def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many responses are in quarantine for each combination of reasons."""
+    """How many responses are in quarantine for each combination of reasons.
+
+    A response that breaks two rules counts once, under both names joined by a semicolon.
+    """
     return indicators.quarantine_by_reason(quarantine_rows(inputs.checked(spark, data_dir)))
 
 
@@ -65,7 +77,11 @@ WITH {sql.LAYERS} SELECT reason AS causa, count(*) AS n FROM quarantine GROUP BY
 
 
 def satisfaction_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicators for every combination of month, channel and product, with all subtotals."""
+    """The indicators for every combination of month, channel and product, with all subtotals.
+
+    ``rolled_up`` tells a subtotal from a real null: it adds 4 without the month, 2 without the
+    channel and 1 without the product.
+    """
     return indicators.satisfaction_cube(inputs.clean(spark, data_dir))
 
 
@@ -79,7 +95,10 @@ GROUP BY CUBE (mes, canal, producto) HAVING count(*) > 0
 
 
 def survey_markdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the Markdown report and return every figure in it."""
+    """Write the Markdown report and return every figure in it.
+
+    One row per section and label, so that the published numbers can be checked or charted.
+    """
     responses = both_layers(inputs.checked(spark, data_dir))
     return publish_report(responses, scratch_folder(spark, "report"))
 
@@ -100,7 +119,10 @@ UNION ALL SELECT 6, reason, count(*), NULL FROM quarantine GROUP BY reason
 
 
 def survey_quality_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quality workbook and return its rows: nulls per column, rows per reason."""
+    """Write the quality workbook and return its rows: nulls per column, rows per reason.
+
+    One row per sheet and label, numbered from the largest count down.
+    """
     checked = checked_responses(without_texts(inputs.raw(spark, data_dir)))
     return publish_quality(both_layers(checked), scratch_folder(spark, "quality"))
 

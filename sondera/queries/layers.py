@@ -32,7 +32,10 @@ _KEY_FIRST = (KEY, *(name for name in SURVEY_COLUMNS if name != KEY))
 
 
 def dedup_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last version of every response as it was sent, before any rule is applied."""
+    """The last version of every response as it was sent, before any rule is applied.
+
+    One row per trimmed key. Later loads win, then greater file names, then later rows of a file.
+    """
     return latest_responses(inputs.raw(spark, data_dir))
 
 
@@ -43,7 +46,11 @@ QUALIFY row_number() OVER (PARTITION BY id_respuesta ORDER BY {sql.NEWEST_FIRST}
 
 
 def survey_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both layers and return the clean one: the valid last version of each response."""
+    """Store both layers and return the clean one: the valid last version of each response.
+
+    One row per response, with typed date and score and folded dimensions. Each layer replaces its
+    catalog table and its Parquet output.
+    """
     output = Warehouse(spark, scratch_folder(spark, "layers"))
     layers = publish_layers(inputs.raw(spark, data_dir), output)
     return layers.clean.select(*_KEY_FIRST, SOURCE_FILE, LOAD, BATCH)
@@ -55,7 +62,11 @@ WITH {sql.LAYERS} SELECT id_respuesta, * EXCLUDE id_respuesta FROM clean
 
 
 def survey_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the last versions that break a rule, each with all its reasons."""
+    """Store and return the last versions that break a rule, each with all its reasons.
+
+    One row per response. Values stay close to what was sent, and the lineage leads to the line to
+    mend.
+    """
     output = Warehouse(spark, scratch_folder(spark, "layers"))
     table = output.replace(QUARANTINE_TABLE, quarantined_responses(inputs.raw(spark, data_dir)))
     evidence = ("_satisfaccion_norm", "satisfaccion_num", REASON)
@@ -76,7 +87,10 @@ FROM quarantine
 
 
 def custom_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every response that breaks a standard rule or one of three stricter ones."""
+    """Every response that breaks a standard rule or one of three stricter ones.
+
+    One row per failing response. ``was_clean`` shows what adopting the stricter rules would cost.
+    """
     return rule_violations(inputs.raw(spark, data_dir), strict_rules())
 
 
@@ -95,7 +109,10 @@ FROM kept WHERE reasons <> ''
 
 
 def survey_load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both layers from the history of loads, and return the ledger of that history."""
+    """Rebuild both layers from the history of loads, and return the ledger of that history.
+
+    One row per load, with its new and resent responses and the size of both layers after it.
+    """
     store = ResponseStore(spark, scratch_folder(spark, "backfill"))
     return backfill(inputs.raw(spark, data_dir), store)
 
@@ -115,7 +132,10 @@ FROM states GROUP BY load, n_rows
 
 
 def clean_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean layer by month as it was before the latest load, then apply that load."""
+    """Store the clean layer by month as it was before the latest load, then apply that load.
+
+    One row per month, with the responses that it gained and lost and whether it had to change.
+    """
     tables = TableSet(spark, scratch_folder(spark, "months"))
     return month_refresh.catch_up(inputs.raw(spark, data_dir), tables)
 
@@ -139,7 +159,11 @@ FROM movements GROUP BY ALL
 
 
 def quarantine_date_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both layers, then recover the quarantined dates that further spellings can read."""
+    """Store both layers, then recover the quarantined dates that further spellings can read.
+
+    One row per recovered response, with the spelling that fitted and whether it moved to the clean
+    layer.
+    """
     store = ResponseStore(spark, scratch_folder(spark, "replay"))
     store.rebuild(inputs.raw(spark, data_dir))
     return replay_dates(store)

@@ -11,12 +11,18 @@ from sondera.sources.tables import read_table
 
 
 def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short summary of each page: its stated description, or else its leading sentences."""
+    """A short summary of each page: its stated description, or else its leading sentences.
+
+    One row per page, for listings and link previews. Web addresses shrink to their host and path.
+    """
     return summaries.page_summaries(spread(inputs.pages(spark, data_dir)))
 
 
 def document_reading_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of every document of a corpus, and the minutes they take to read."""
+    """The words of every document of a corpus, and the minutes they take to read.
+
+    One row per document, at 200 words a minute, rounded up.
+    """
     timed = summaries.with_reading_time(read_table(spark, data_dir, "documents"), "text")
     return timed.select("doc_id", "n_words", "minutes")
 
@@ -29,7 +35,10 @@ FROM documents
 
 
 def tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the pages of every nested tag, and give each tag's size and first ten pages."""
+    """Store the pages of every nested tag, and give each tag's size and first ten pages.
+
+    One row per tag and listed page. A page tagged ``a/b`` is also listed under ``a``.
+    """
     members = listings.tag_pages(inputs.pages(spark, data_dir))
     return listings.tag_index(replace_parquet(members, scratch_folder(spark, "tag_pages")))
 
@@ -50,7 +59,10 @@ FROM members QUALIFY position <= 10
 
 
 def folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The direct children of every folder; a subfolder without a page is dated by its contents."""
+    """The direct children of every folder; a subfolder without a page is dated by its contents.
+
+    One row per folder and child, numbered in the order in which the folder's page shows them.
+    """
     return listings.folder_listing(inputs.pages(spark, data_dir), inputs.RUN_TIME)
 
 
@@ -75,7 +87,10 @@ FROM children WHERE home <> ['tags']
 
 
 def page_breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The navigation trail of every page: the home page, each folder above it, and itself."""
+    """The navigation trail of every page: the home page, each folder above it, and itself.
+
+    One row per page and step, with the step's label and the address that it links to.
+    """
     return listings.breadcrumbs(inputs.pages(spark, data_dir))
 
 
@@ -94,7 +109,10 @@ FROM steps UNION ALL SELECT slug, 1, '/', 'Home' FROM split
 
 
 def recent_pages_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most recent pages, for the site's feed."""
+    """The ten most recent pages, for the site's feed.
+
+    Undated pages come last. The first three are marked for the short list of recent notes.
+    """
     return listings.recent_pages(inputs.pages(spark, data_dir))
 
 

@@ -7,20 +7,36 @@ from sondera.queries import inputs
 
 
 def comment_dissatisfaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to tell dissatisfied customers by their comments, and score the held-out ones."""
+    """Learn to tell dissatisfied customers by their comments, and score the held-out ones.
+
+    One row per held-out response, with its true class beside the predicted chance of a score of 5
+    or less.
+    """
     return prediction.dissatisfaction_probabilities(inputs.clean(spark, data_dir))
 
 
 def no_answer_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the scores that no-answer responses would have given, and held-out ones gave."""
+    """Predict the scores that no-answer responses would have given, and held-out ones gave.
+
+    One row per such response. The held-out rows carry their true score, to show how far the others
+    can be trusted.
+    """
     return prediction.imputed_scores(inputs.clean(spark, data_dir))
 
 
 def score_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each channel, product and shop shifts satisfaction, the other two accounted for."""
+    """How each channel, product and shop shifts satisfaction, the other two accounted for.
+
+    One row per value. Where its raw and adjusted mean differ, it owes its rating to the company it
+    keeps.
+    """
     return effects.dimension_effects(inputs.clean(spark, data_dir))
 
 
 def shop_score_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shops in four groups by the shape of their score distribution."""
+    """Shops in four groups by the shape of their score distribution.
+
+    One row per shop with at least 30 responses. Unlike a mean, this tells divided customers from
+    lukewarm ones.
+    """
     return segments.shop_segments(inputs.clean(spark, data_dir))

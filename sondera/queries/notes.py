@@ -18,36 +18,57 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def note_front_matter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The front matter of each note as columns: title, description, tags, aliases and flags."""
+    """The front matter of each note as columns: title, description, tags, aliases and flags.
+
+    One row per note. A note whose front matter cannot be parsed stays, marked as not ``valid``.
+    """
     return _parsed(spark, data_dir).select(
         "file_path", "valid", "title", "description", "tags", "aliases", "is_draft", "is_marked"
     )
 
 
 def note_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each note was created, modified and published, by the best source that says so."""
+    """When each note was created, modified and published, by the best source that says so.
+
+    One row per note, in UTC. Front matter goes before version control, and that before the file
+    system.
+    """
     dated = notes.with_dates(_parsed(spark, data_dir), inputs.RUN_TIME)
     return dated.select("file_path", "created", "modified", "published", "modified_source")
 
 
 def note_publish_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notes that go on the site under each policy: all but drafts, or only those marked."""
+    """The notes that go on the site under each policy: all but drafts, or only those marked.
+
+    One row per policy and note, so that the two can be compared before switching.
+    """
     return notes.published_by_policy(_parsed(spark, data_dir))
 
 
 def note_alias_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every alias and permalink with its note, and whether something else claims the address."""
+    """Every alias and permalink with its note, and whether something else claims the address.
+
+    One row per address and published note. A redirect is safe only with one claim and no shadowed
+    note.
+    """
     return notes.alias_redirects(_parsed(spark, data_dir).where(notes.is_published()))
 
 
 def note_link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wiki, Markdown and HTML links of each note, classed as external, anchor or internal."""
+    """The wiki, Markdown and HTML links of each note, classed as external, anchor or internal.
+
+    One row per note and distinct target, with its count. Images and anything in code are not links.
+    """
     found = links.extract_links(notes.split_notes(inputs.note_files(spark, data_dir)))
     return found.select("file_path", "kind", "target", "n")
 
 
 def note_link_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page that each internal link leads to under each strategy, and whether it exists."""
+    """The page that each internal link leads to under each strategy, and whether it exists.
+
+    One row per note and target. ``found`` is about the shortest-name strategy, which site builds
+    use by default.
+    """
     files = inputs.note_files(spark, data_dir)
     site = notes.site_files(files)
     resolved = links.resolve_links(links.extract_links(notes.split_notes(files)), site)
@@ -56,7 +77,10 @@ def note_link_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def note_embed_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file behind each image or note that a note embeds, and whether the site has it."""
+    """The file behind each image or note that a note embeds, and whether the site has it.
+
+    One row per note and target within the site. Those not ``found`` would show as broken.
+    """
     files = inputs.note_files(spark, data_dir)
     site = notes.site_files(files)
     resolved = links.resolve_links(links.extract_embeds(notes.split_notes(files)), site)
@@ -65,19 +89,29 @@ def note_embed_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def note_outline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of contents of each note: headings to level three, with depth and anchor."""
+    """The table of contents of each note: headings to level three, with depth and anchor.
+
+    One row per heading, for the notes that have at least two and do not switch their outline off.
+    """
     return notes.outlines(_parsed(spark, data_dir))
 
 
 def note_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The body of each note without its markup, with its length in words and reading minutes."""
+    """The body of each note without its markup, with its length in words and reading minutes.
+
+    One row per note. Links become their labels, images and comments go, and code stays as written.
+    """
     bodies = notes.split_notes(spread(inputs.note_files(spark, data_dir)))
     texts = bodies.select("file_path", "slug", plain_text("body").alias("plain_text"))
     return with_reading_time(texts, "plain_text")
 
 
 def note_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the parsed notes, merge the changes to their files, and give each note's outcome."""
+    """Store the parsed notes, merge the changes to their files, and give each note's outcome.
+
+    One row per note that exists before or after: kept, updated, inserted or deleted. The last
+    change wins, whenever it arrives.
+    """
     tables = TableSet(spark, scratch_folder(spark, "notes"))
     note_store.store_notes(inputs.note_files(spark, data_dir), tables)
     return note_store.merge_changes(read_table(spark, data_dir, "note_changes"), tables)

@@ -41,7 +41,10 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the search index over titles, texts and tags, and return its vocabulary."""
+    """Store the search index over titles, texts and tags, and return its vocabulary.
+
+    One row per field and token, with how much it is used and the page where it stands earliest.
+    """
     postings = search.build_postings(inputs.pages(spark, data_dir))
     return search.vocabulary(replace_parquet(postings, scratch_folder(spark, "postings")))
 
@@ -55,7 +58,11 @@ FROM tokens GROUP BY field, token
 
 
 def page_prefix_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the saved word searches by prefix, with title hits before text hits."""
+    """Answer the saved word searches by prefix, with title hits before text hits.
+
+    One row per search and listed page, up to eight from each field. Every word of a search must
+    match within one field.
+    """
     tokens = search.occurrences(inputs.pages(spark, data_dir), [search.TITLE, search.CONTENT])
     return search.word_search(tokens, _searches(spark, data_dir))
 
@@ -71,7 +78,11 @@ asked AS (
 
 
 def page_tag_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the saved searches for a tag, and for words within a tag."""
+    """Answer the saved searches for a tag, and for words within a tag.
+
+    One row per search and listed page. ``#pre`` finds tags by prefix; ``#tag words`` searches the
+    pages with exactly that tag.
+    """
     pages = inputs.pages(spark, data_dir)
     return search.tag_search(search.occurrences(pages), _searches(spark, data_dir), pages)
 
@@ -89,6 +100,9 @@ asked AS (
 
 
 def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best passage of each hit of the saved word searches, with the matching words marked."""
+    """The best passage of each hit of the saved word searches, with the matching words marked.
+
+    One row per search and listed page, with up to 60 words as HTML.
+    """
     hits = page_prefix_search(spark, data_dir)
     return search.snippets(hits, _searches(spark, data_dir), inputs.pages(spark, data_dir))

@@ -8,7 +8,10 @@ from sondera.surveys import shops
 
 
 def shop_channel_score_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score distribution of each shop and channel, one column per score."""
+    """The score distribution of each shop and channel, one column per score.
+
+    One row per shop and channel that occur together; a missing one is shown as empty text.
+    """
     return shops.score_crosstab(inputs.clean(spark, data_dir))
 
 
@@ -22,7 +25,11 @@ FROM clean GROUP BY 1, 2
 
 
 def shop_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All shops ranked by satisfaction, with volume, no-answer rate, median and standard error."""
+    """All shops ranked by satisfaction, with volume, no-answer rate, median and standard error.
+
+    One row per shop; equal means share a rank. The standard error shows which ranks rest on few
+    responses.
+    """
     return shops.scorecard(inputs.clean(spark, data_dir))
 
 
@@ -40,7 +47,10 @@ FROM clean WHERE tienda <> '' GROUP BY tienda
 
 
 def agent_ranking_in_shop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agents of each shop, ranked and compared with their colleagues."""
+    """The agents of each shop, ranked and compared with their colleagues.
+
+    One row per shop and agent with at least five scores there; equal means share a rank.
+    """
     return shops.agent_ranking(inputs.clean(spark, data_dir))
 
 
@@ -58,7 +68,11 @@ FROM agents WHERE n_scores >= 5
 
 
 def shop_month_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's months beside the previous month and the same month a year earlier."""
+    """Each shop's months beside the previous month and the same month a year earlier.
+
+    One row per shop and month with responses. A silent month compares as zero responses and no
+    mean.
+    """
     return shops.month_comparison(inputs.clean(spark, data_dir))
 
 
@@ -77,7 +91,10 @@ LEFT JOIN months AS y ON y.tienda = m.tienda AND y.mes = m.mes - INTERVAL 1 YEAR
 
 
 def shop_rolling_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's satisfaction day by day, over a moving period of thirty days."""
+    """Each shop's satisfaction day by day, over a moving period of thirty days.
+
+    One row per shop and day with responses. Every response in the period weighs the same.
+    """
     return shops.rolling_satisfaction(inputs.clean(spark, data_dir))
 
 
@@ -91,7 +108,10 @@ WINDOW w AS (PARTITION BY tienda ORDER BY fecha::DATE RANGE INTERVAL 29 DAY PREC
 
 
 def lowest_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three worst-rated products of each shop, beside their rating everywhere."""
+    """The three worst-rated products of each shop, beside their rating everywhere.
+
+    A product needs five scores in the shop. One that does well elsewhere points to a local problem.
+    """
     return shops.lowest_rated_products(inputs.clean(spark, data_dir))
 
 
@@ -112,7 +132,10 @@ FROM rated QUALIFY position <= 3
 
 
 def shop_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of a week or more in which a shop delivered no valid response."""
+    """The stretches of a week or more in which a shop delivered no valid response.
+
+    One row per shop and stretch. A gap more often means a broken export than a closed shop.
+    """
     return shops.reporting_gaps(inputs.clean(spark, data_dir))
 
 

@@ -17,7 +17,11 @@ def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_survey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean and quarantine tables as kept from a stream of raw rows."""
+    """The clean and quarantine tables as kept from a stream of raw rows.
+
+    One row per response, with its layer. The result equals a full rebuild, in whatever order the
+    rows came.
+    """
     folder = scratch_folder(spark, "layers")
     drain(responses.maintain_layers(_raw_stream(spark, data_dir), folder))
     stored = ResponseStore(spark, folder).responses()
@@ -34,7 +38,10 @@ FROM kept
 
 
 def stream_channel_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly satisfaction per channel, as kept while responses and corrections stream in."""
+    """Monthly satisfaction per channel, as kept while responses and corrections stream in.
+
+    One row per month and channel. A correction takes back what the version before it had added.
+    """
     folder = scratch_folder(spark, "trend")
     drain(responses.maintain_channel_trend(_raw_stream(spark, data_dir), folder))
     trend = TableSet(spark, folder).read(responses.TREND_TABLE)
@@ -50,7 +57,11 @@ FROM clean GROUP BY mes, canal
 
 
 def stream_load_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule failures per arriving file, with an alert where more than half of its rows fail."""
+    """Rule failures per arriving file, with an alert where more than half of its rows fail.
+
+    One row per load and file. Every row is judged alone, and counts once however often it is
+    delivered.
+    """
     folder = scratch_folder(spark, "monitor")
     drain(monitors.monitor_load_quality(_raw_stream(spark, data_dir), folder))
     return TableSet(spark, folder).read(monitors.MONITOR_TABLE).drop(LOAD_MONTH)
@@ -68,7 +79,11 @@ FROM versions GROUP BY _ingest_ts, _source_file
 
 
 def stream_shop_week_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weeks in which the scores streaming in for a shop are low."""
+    """The weeks in which the scores streaming in for a shop are low.
+
+    One row per shop and week with at least three scores and a mean below 5, by the date of the
+    response.
+    """
     folder = scratch_folder(spark, "alerts")
     drain(monitors.monitor_shop_weeks(_raw_stream(spark, data_dir), folder))
     return TableSet(spark, folder).read(monitors.ALERT_TABLE).drop("month")
@@ -86,7 +101,10 @@ FROM scores GROUP BY ALL HAVING n_scores >= 3 AND mean_score < 5
 
 
 def stream_note_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published notes per tag, as kept from a stream of changes to their files."""
+    """Published notes per tag, as kept from a stream of changes to their files.
+
+    One row per tag in use, parents of nested tags included. Drafts and deleted notes do not count.
+    """
     folder = scratch_folder(spark, "tags")
     changes = stream_table(spark, data_dir, "note_changes", CHANGES_SCHEMA)
     drain(tags.maintain_tag_counts(inputs.note_files(spark, data_dir), changes, folder))

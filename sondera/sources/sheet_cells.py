@@ -1,26 +1,29 @@
 """The cell texts of the first sheet of one XLSX file (ECMA-376). Runs inside tasks."""
 
+import io
+import lzma
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-# Everything that reading a damaged workbook can raise. Storage failures are not among them: they
-# must fail the task, so that it is retried.
-DAMAGE = (
+# Everything that decoding a damaged workbook can raise.
+_DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
+    OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -32,6 +35,10 @@ _DATE_LETTERS = re.compile("[dmyhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
+class DamagedWorkbook(Exception):
+    """The bytes of a file are not a readable workbook."""
+
+
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
     """Stream the elements of one kind from a part, releasing each once it has been used."""
     in_any_namespace = "}" + tag
@@ -93,9 +100,7 @@ def _column_index(address: str) -> int:
     return number - 1
 
 
-def first_sheet(stream: BinaryIO) -> list[list[str | None]]:
-    """The rows up to the last that holds a value. Empty cells are empty text, errors ``None``."""
-    archive = zipfile.ZipFile(stream)
+def _first_sheet_rows(archive: zipfile.ZipFile) -> list[list[str | None]]:
     book_part = _related_parts(archive, "")["officeDocument"]
     book = ElementTree.fromstring(archive.read(book_part))
     parts = _related_parts(archive, book_part)
@@ -133,3 +138,11 @@ def first_sheet(stream: BinaryIO) -> list[list[str | None]]:
         if filled:
             rows[number] = [filled.get(index, "") for index in range(max(filled) + 1)]
     return [rows.get(number, []) for number in range(1, max(rows, default=0) + 1)]
+
+
+def first_sheet(content: bytes) -> list[list[str | None]]:
+    """The rows up to the last that holds a value. Empty cells are empty text, errors ``None``."""
+    try:
+        return _first_sheet_rows(zipfile.ZipFile(io.BytesIO(content)))
+    except _DAMAGE as error:
+        raise DamagedWorkbook(f"{type(error).__name__}: {error}") from error

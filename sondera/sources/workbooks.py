@@ -1,6 +1,5 @@
 """Survey workbooks, decoded in parallel. The format bounds a sheet, so one task can hold it."""
 
-import io
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,13 +26,15 @@ _LOCK_PREFIX = "~$"
 
 
 def _decode(file: Record) -> Iterator[Record]:
-    """The blocks of one workbook. There is always a first, which tells how the file fared."""
+    """The blocks of one workbook. There is always a first, which tells how the file fared.
+
+    Other storage failures than a missing or forbidden file fail the task, so that it is retried.
+    """
     try:
         with open_content(file) as stream:
-            header, *records = sheet_cells.first_sheet(io.BytesIO(stream.read())) or [[]]
-    except (*sheet_cells.DAMAGE, FileNotFoundError, PermissionError) as error:
-        problem = f"{type(error).__name__}: {error}"
-        yield {"file_path": file["file_path"], "rows_before": 0, "problem": problem}
+            header, *records = sheet_cells.first_sheet(stream.read()) or [[]]
+    except (sheet_cells.DamagedWorkbook, FileNotFoundError, PermissionError) as error:
+        yield {"file_path": file["file_path"], "rows_before": 0, "problem": str(error)}
         return
     header += [""] * (max(map(len, records), default=0) - len(header))
     for start in range(0, max(len(records), 1), RECORDS_PER_BLOCK):

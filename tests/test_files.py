@@ -2,7 +2,9 @@
 
 import json
 import zipfile
+from contextlib import suppress
 from datetime import datetime
+from itertools import product
 from xml.etree import ElementTree
 
 import pytest
@@ -18,7 +20,7 @@ from sondera.queries.inputs import RUN_TIME
 from sondera.schema import CANONICAL, SURVEY_COLUMNS, VERSION
 from sondera.sinks import xlsx
 from sondera.sinks.tables import Warehouse
-from sondera.sources import csv_drops, records
+from sondera.sources import csv_drops, records, sheet_cells
 from sondera.sources.tables import read_table
 from tests.brute_force import surveys as plain
 from tests.brute_force.surveys import name_of, stem_of
@@ -30,7 +32,9 @@ from tests.support import (
     load,
     raw_rows,
     run_sql,
+    text_row,
     tuples,
+    workbook,
     write_files,
 )
 
@@ -161,6 +165,14 @@ def test_workbooks_load_into_the_raw_table(spark, workbooks, output, tmp_path):
     )
 
 
+def test_any_damage_to_a_workbook_is_reported_as_such():
+    # Each byte of a made-up workbook is overwritten in turn.
+    sound = workbook(text_row(1, "fecha") + '<row r="2"><c r="A2" s="1"><v>45000</v></c></row>')
+    for place, value in product(range(len(sound)), b"\x00\x0c\x0e\xff"):
+        with suppress(sheet_cells.DamagedWorkbook):
+            sheet_cells.first_sheet(sound[:place] + bytes([value]) + sound[place + 1 :])
+
+
 def test_header_audit(spark, data_dir, workbooks):
     def row(path, sheet):
         if sheet is None:

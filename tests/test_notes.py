@@ -51,6 +51,15 @@ def test_front_matter(spark, data_dir, expected):
     )
 
 
+def test_hostile_front_matter_is_merely_invalid(spark):
+    # Made up to break the parser; only the last block is sound.
+    blocks = ["a: " + "[" * 60_000 + "]" * 60_000, "a: !!timestamp x", "a: !!float ''"]
+    blocks += ["a: !!python/name:os.getcwd", "tags: [" + "[], " * 2000 + "t]"]
+    files = [(f"{number}.md", f"---\n{block}\n---") for number, block in enumerate(blocks)]
+    parsed = notes.parse_notes(spark.createDataFrame(files, ["file_path", "file_text"]))
+    assert tuples(parsed.where("valid").select("file_path", "tags")) == [("4.md", ["t"])]
+
+
 def test_toml_front_matter(spark):
     text = '+++\ntitle = "Hola"\ntags = ["a b", 2.0]\ndate = 2025-01-02T03:04:05+01:00\n+++\ncuerpo'
     files = spark.createDataFrame(
