@@ -125,7 +125,8 @@ def parse_front_matter(block: ColumnOrName, language: str = "yaml") -> Column:
 @reusable
 def field_text(fields: ColumnOrName, *keys: str) -> Column:
     """The text of the first of ``keys`` that is neither absent, null nor empty."""
-    return F.coalesce(*(F.nullif(column(fields)[key]["text"], F.lit("")) for key in keys))
+    texts = F.array(*(column(fields)[key]["text"] for key in keys))
+    return F.get(F.filter(texts, lambda text: text != ""), 0)
 
 
 @reusable

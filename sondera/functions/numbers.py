@@ -8,6 +8,9 @@ from sondera.functions.text import SPACE, trim
 
 _NUMBER = rf"\A{SPACE}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{SPACE}*+\z"
 
+# Most numbers in a survey are written like one of these, which are cheaper to look up than to match.
+_COMMON = [str(number) for number in range(11)]
+
 
 @reusable
 def parse_number(text: ColumnOrName) -> Column:
@@ -15,7 +18,8 @@ def parse_number(text: ColumnOrName) -> Column:
 
     A bare cast is not enough: it would also accept ``7d``, ``NaN`` and ``inf``.
     """
-    return F.when(column(text).rlike(_NUMBER), trim(text)).cast("double")
+    text = column(text)
+    return F.when(text.isin(_COMMON), text).when(text.rlike(_NUMBER), trim(text)).cast("double")
 
 
 @reusable

@@ -25,6 +25,7 @@ def load_ledger(raw: DataFrame) -> DataFrame:
     """For each load, its rows, its new and resent keys, and the size of both layers after it.
 
     Each version is compared with the one it replaces, so all loads are accounted for in one pass.
+    The running totals are then taken over one row per load.
     """
     is_clean = F.isnull(REASON).cast("int")
     was_clean = F.lag(is_clean).over(Window.partitionBy(KEY).orderBy(LOAD))

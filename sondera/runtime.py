@@ -33,7 +33,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage with a checkpoint in the shared folder."""
+    """Compute ``rows`` now and cut their lineage with a checkpoint in the shared folder.
+
+    Spark goes on estimating their size from the plan, so use this only if they are no larger
+    than its input.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

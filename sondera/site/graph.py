@@ -118,10 +118,10 @@ def neighbourhood(pages: DataFrame, seed: str = HOME, depth: int = 2) -> DataFra
     steps = both_ways(edges).selectExpr("source AS node", "array(target) AS targets")
     max_hops, how = (depth, "inner") if depth >= 0 else (None, "left")
     reached = materialize_table(shortest_hops(steps, start, max_hops, has_hubs=True))
-    inside = edges
-    for end, other in (("target", "source"), ("source", "target")):
-        hops = reached.selectExpr(f"node AS {end}", f"hops AS {end}_hops")
-        inside = salted_join(inside, hops, [end], [other], how, skewed_like=edges)
+    sources, targets = (
+        reached.selectExpr(f"node AS {end}", f"hops AS {end}_hops") for end in ("source", "target")
+    )
+    inside = salted_join(edges, targets, ["target"], ["source"], how).join(sources, "source", how)
     return inside.select("source", "target", "kind", "source_hops", "target_hops")
 
 

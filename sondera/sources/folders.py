@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from sondera import filesystem
 from sondera.functions.columns import or_zero
 from sondera.operators.layout import spread
-from sondera.runtime import materialize
+from sondera.runtime import materialize_table
 
 Record = dict[str, Any]
 
@@ -80,7 +80,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             found = found.repartition(spark.sparkContext.defaultParallelism, "file_path")
         descend = partial(_descend, root=root, recursive=level == _SHARED_LEVELS)
         found = expand_rows(found, descend, _LISTING, 10_000)
-    files = materialize(found.where(~F.col("is_folder")).drop("is_folder"))
+    # A checkpoint would keep the size estimate of the one starting row, and so be broadcast.
+    files = materialize_table(found.where(~F.col("is_folder")).drop("is_folder"))
     return files.withColumn("file_uri", F.concat(F.lit(f"{root}/"), "file_path"))
 
 

@@ -205,9 +205,9 @@ def without_texts(raw: DataFrame) -> DataFrame:
 
     Cleaning them gives the same layers with the same nulls, and shuffles a fraction of the bytes.
     """
-    read = ("fecha", KEY, "satisfaccion", *_ORDER)
-    unread = [name for name, kind in raw.dtypes if kind == "string" and name not in read]
-    return raw.withColumns({name: F.when(column(name).isNotNull(), "") for name in unread})
+    rows, read = normalize_names(raw), ("fecha", KEY, "satisfaccion", *_ORDER)
+    unread = [name for name, kind in rows.dtypes if kind == "string" and name not in read]
+    return rows.withColumns({name: F.when(column(name).isNotNull(), "") for name in unread})
 
 
 def clean_responses(raw: DataFrame) -> DataFrame:

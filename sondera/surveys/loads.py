@@ -23,6 +23,7 @@ def key_sketches(raw: DataFrame) -> DataFrame:
 
 def running_distinct_keys(sketches: DataFrame) -> DataFrame:
     """Distinct responses per load and to date, from :func:`key_sketches` alone."""
+    # One window over everything is safe here: it sees one small sketch per load.
     to_date = F.hll_union_agg("sketch").over(Window.orderBy(LOAD))
     return sketches.select(
         LOAD,

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from sondera.operators import skew
 from sondera.operators.ranking import NEXT, PREVIOUS, number_rows
-from sondera.queries import indicators, inputs, listings
+from sondera.queries import indicators, inputs, listings, search
+from sondera.runtime import by_default
 from sondera.schema import VERSION
-from tests.support import assert_same_rows
+from sondera.sources.folders import list_files
+from sondera.surveys.history import version_history
+from tests.support import assert_same_rows, write_files
 
 
 @pytest.fixture
@@ -44,6 +47,30 @@ def test_the_feed_does_not_sort_all_pages(spark, sample_dir, plan_of):
     assert nodes(plan, "TakeOrderedAndProject") and not nodes(plan, "Exchange")
 
 
+def test_a_large_folder_listing_is_not_broadcast(spark, tmp_path, plan_of):
+    files = list_files(spark, write_files(tmp_path, {f"{n**9}.md": "" for n in range(2000)}))
+    with by_default(spark, "spark.sql.autoBroadcastJoinThreshold", "5000"):
+        plan = plan_of(spark.range(10**9).join(files, F.col("id") == F.length("file_path"), "left"))
+    assert not nodes(plan, "BroadcastExchange")
+
+
+def test_a_search_shuffles_its_pages_and_then_only_its_best_hits(spark, sample_dir, plan_of):
+    plan = plan_of(search.page_prefix_search(spark, sample_dir))
+    keys = [re.sub(r"#\w+", "", key) for key in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+    assert keys == ["slug", "search_id, field", "search_id"]
+    assert len(nodes(plan, "WindowGroupLimit")) == 2
+
+
+def test_version_history_is_one_shuffle_without_hot_keys(spark, sample_dir, plan_of):
+    assert len(nodes(plan_of(version_history(inputs.raw(spark, sample_dir))), "Exchange")) == 1
+
+
+def test_hot_keys_are_found_without_counting_every_row(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 100) AS key")
+    assert [row.key for row in skew.hot_keys(rows, ["key"]).collect()] == [-1]
+    assert skew.hot_keys(rows.where("key >= 0"), ["key"]) is None
+
+
 @pytest.fixture
 def one_hot_key(spark):
     """Key 0 has nine tenths of the rows."""
