@@ -8,7 +8,7 @@ from sondera.functions.text import SPACE, trim
 
 _NUMBER = rf"\A{SPACE}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{SPACE}*+\z"
 
-# Most numbers in a survey are written like one of these, which are cheaper to look up than to match.
+# Most scores are written like one of these, which are cheaper to look up than to match.
 _COMMON = [str(number) for number in range(11)]
 
 

@@ -6,7 +6,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -14,6 +14,8 @@ from xml.etree.ElementTree import Element
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+_BYTES_PER_READ = 16 << 10
+
 # Everything that decoding a damaged workbook can raise.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -39,14 +41,19 @@ class DamagedWorkbook(Exception):
     """The bytes of a file are not a readable workbook."""
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream the elements of one kind from a part, releasing each once it has been used."""
-    in_any_namespace = "}" + tag
+def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of an element of a part, releasing them once they have been used."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(in_any_namespace):
-                yield element
-                element.clear()
+        while piece := stream.read(_BYTES_PER_READ):
+            parser.feed(piece)
+            for parent in document.iterfind(parent_path):
+                # The last child may continue in the next piece.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -100,15 +107,14 @@ def _column_index(address: str) -> int:
     return number - 1
 
 
-def _first_sheet_rows(archive: zipfile.ZipFile) -> list[list[str | None]]:
-    book_part = _related_parts(archive, "")["officeDocument"]
-    book = ElementTree.fromstring(archive.read(book_part))
-    parts = _related_parts(archive, book_part)
-    sheet = {key.rpartition("}")[2]: value for key, value in book.findall(".//{*}sheet")[0].items()}
+def _cell_reader(
+    archive: zipfile.ZipFile, book: Element, parts: dict[str, str]
+) -> Callable[[Element], str | None]:
+    """A function that gives the text of a cell, by the strings and styles of its workbook."""
     from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
     strings, date_styles = [], set()
     if "sharedStrings" in parts:
-        strings = list(map(_joined_runs, _elements(archive, parts["sharedStrings"], "si")))
+        strings = list(map(_joined_runs, _children(archive, parts["sharedStrings"], "{*}sst")))
     if "styles" in parts:
         date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"])))
 
@@ -125,24 +131,34 @@ def _first_sheet_rows(archive: zipfile.ZipFile) -> list[list[str | None]]:
             return "TRUE" if stored == "1" else "FALSE"
         return None if kind == "e" else stored
 
-    rows, number = {}, 0
-    for row in _elements(archive, parts[sheet["id"]], "row"):
+    return text_of
+
+
+def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[list[str | None]]:
+    book_part = _related_parts(archive, "")["officeDocument"]
+    book = ElementTree.fromstring(archive.read(book_part))
+    parts = _related_parts(archive, book_part)
+    sheet = {key.rpartition("}")[2]: value for key, value in book.findall(".//{*}sheet")[0].items()}
+    text_of = _cell_reader(archive, book, parts)
+    number = last_filled = 0
+    for row in _children(archive, parts[sheet["id"]], "*/{*}sheetData"):
         number = int(row.get("r", number + 1))
-        if not 0 < number <= MAX_ROWS:
-            raise ValueError(f"row {number} is outside the sheet")
+        if not last_filled < number <= MAX_ROWS:
+            raise ValueError(f"row {number} is out of place")
         filled, index = {}, -1
         for cell in row:
-            index = _column_index(cell.attrib["r"]) if "r" in cell.attrib else index + 1
+            index = _column_index(address) if (address := cell.get("r")) else index + 1
             if (text := text_of(cell)) != "":
                 filled[index] = text
         if filled:
-            rows[number] = [filled.get(index, "") for index in range(max(filled) + 1)]
-    return [rows.get(number, []) for number in range(1, max(rows, default=0) + 1)]
+            yield from ([] for _ in range(last_filled + 1, number))
+            yield [filled.get(index, "") for index in range(max(filled) + 1)]
+            last_filled = number
 
 
-def first_sheet(content: bytes) -> list[list[str | None]]:
+def first_sheet(content: bytes) -> Iterator[list[str | None]]:
     """The rows up to the last that holds a value. Empty cells are empty text, errors ``None``."""
     try:
-        return _first_sheet_rows(zipfile.ZipFile(io.BytesIO(content)))
+        yield from _first_sheet_rows(zipfile.ZipFile(io.BytesIO(content)))
     except _DAMAGE as error:
         raise DamagedWorkbook(f"{type(error).__name__}: {error}") from error

@@ -1,6 +1,8 @@
 """Survey workbooks, decoded in parallel. The format bounds a sheet, so one task can hold it."""
 
+import json
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,21 @@ EXTENSION = ".xlsx"
 _LOCK_PREFIX = "~$"
 
 
+def _read_sheet(content: bytes) -> tuple[list[str | None], list[str], int]:
+    """A sheet's header, widened to its longest row, its blocks of records, and their total.
+
+    Damage can show in the last row, so no block may leave before that. They wait as JSON, which
+    takes a fraction of the memory of Python's lists and strings.
+    """
+    rows = sheet_cells.first_sheet(content)
+    header, blocks, n_rows = next(rows, []), [], 0
+    for block in batched(rows, RECORDS_PER_BLOCK):
+        header += [""] * (max(map(len, block)) - len(header))
+        blocks.append(json.dumps(block))
+        n_rows += len(block)
+    return header, blocks or ["[]"], n_rows
+
+
 def _decode(file: Record) -> Iterator[Record]:
     """The blocks of one workbook. There is always a first, which tells how the file fared.
 
@@ -32,18 +49,17 @@ def _decode(file: Record) -> Iterator[Record]:
     """
     try:
         with open_content(file) as stream:
-            header, *records = sheet_cells.first_sheet(stream.read()) or [[]]
+            header, blocks, n_rows = _read_sheet(stream.read())
     except (sheet_cells.DamagedWorkbook, FileNotFoundError, PermissionError) as error:
         yield {"file_path": file["file_path"], "rows_before": 0, "problem": str(error)}
         return
-    header += [""] * (max(map(len, records), default=0) - len(header))
-    for start in range(0, max(len(records), 1), RECORDS_PER_BLOCK):
+    for number, block in enumerate(blocks):
         yield {
             "file_path": file["file_path"],
             "header": header,
-            "rows_before": start,
-            "records": records[start : start + RECORDS_PER_BLOCK],
-            "n_rows": len(records),
+            "rows_before": number * RECORDS_PER_BLOCK,
+            "records": json.loads(block),
+            "n_rows": n_rows,
         }
 
 

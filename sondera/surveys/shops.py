@@ -21,6 +21,7 @@ from sondera.surveys.indicators import merged_tally, tally, tally_mean
 
 def with_known_shop(rows: DataFrame) -> DataFrame:
     """The rows whose folded shop is neither null nor empty."""
+    # A bare filter would be pushed below the folding, and so fold every name a second time.
     return compute_once(rows, tienda=F.col("tienda")).where(F.col("tienda") != "")
 
 

@@ -170,7 +170,7 @@ def test_any_damage_to_a_workbook_is_reported_as_such():
     sound = workbook(text_row(1, "fecha") + '<row r="2"><c r="A2" s="1"><v>45000</v></c></row>')
     for place, value in product(range(len(sound)), b"\x00\x0c\x0e\xff"):
         with suppress(sheet_cells.DamagedWorkbook):
-            sheet_cells.first_sheet(sound[:place] + bytes([value]) + sound[place + 1 :])
+            list(sheet_cells.first_sheet(sound[:place] + bytes([value]) + sound[place + 1 :]))
 
 
 def test_header_audit(spark, data_dir, workbooks):
