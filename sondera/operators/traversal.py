@@ -16,7 +16,8 @@ from sondera.runtime import materialize_table
 _HOPS_PER_PRUNING = 6
 
 # A search that is still going after this many hops is following chains, and gets shortcuts.
-_HOPS_PER_SHORTCUTS = 4 * _HOPS_PER_PRUNING
+# Building them costs about as much as those hops did, so it would not pay to do so earlier.
+_HOPS_PER_SHORTCUTS = 8 * _HOPS_PER_PRUNING
 _LONGEST_SHORTCUT = 1 << 12
 
 

@@ -59,9 +59,9 @@ def masked_responses(raw: DataFrame) -> DataFrame:
         .dropna()
     )
     # Whatever follows the last valid version has failed, so only failed rows need to be joined.
-    failed = rows.where(F.isnotnull(REASON)).select(KEY, "version").distinct()
+    failed = rows.where(F.isnotnull(REASON)).select(KEY, "version")
     return (
-        salted_join(failed, masked, [KEY], spread_by=["version"])
+        salted_join(failed.distinct(), masked, [KEY], spread_by=["version"], skewed_like=failed)
         .where(F.col("version") > F.col("valid.version"))
         .groupBy(
             KEY,

@@ -139,7 +139,7 @@ def lowest_rated_products(clean: DataFrame, per_shop: int = 3, min_scores: int =
     )
     worst_first = ["mean_score", F.desc("n_scores"), "producto"]
     worst = top_per_group(candidates, ["tienda"], worst_first, per_shop)
-    return salted_join(worst, everywhere, ["producto"], spread_by=["tienda"]).select(
+    return salted_join(worst, everywhere, ["producto"], ["tienda"], skewed_like=candidates).select(
         "tienda", POSITION, "producto", "n_scores", "mean_score", "overall_mean"
     )
 

@@ -39,6 +39,7 @@ def test_click_depth(spark, data_dir, pages, edges):
 @pytest.mark.parametrize("steps", [(1,), (-1, 1)], ids=["one_way", "both_ways"])
 def test_a_long_ring_takes_far_fewer_steps_than_it_has_hops(spark, monkeypatch, steps):
     size, taken, advance = 3000, [], traversal._advance
+    monkeypatch.setattr(traversal, "_HOPS_PER_SHORTCUTS", 24)
     monkeypatch.setattr(traversal, "_advance", lambda *step: taken.append(1) or advance(*step))
     targets = {node: [(node + step) % size for step in steps] for node in range(size)}
     targets[700].append(1200)
