@@ -10,14 +10,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sondera import queries
-from sondera.plans import ingest, month_refresh, note_store
+from sondera.plans import ingest, month_refresh, note_store, site_index
 from sondera.plans.backfill import backfill
 from sondera.plans.date_replay import replay_dates
 from sondera.plans.drop_upsert import upsert_drops
-from sondera.plans.refresh import full_refresh
+from sondera.plans.key_sketches import update_key_sketches
+from sondera.plans.refresh import full_refresh, publish_history, publish_layers
 from sondera.plans.response_store import ResponseStore
 from sondera.plans.site_build import SiteOptions, build_site
-from sondera.schema import CHANGES_SCHEMA, RAW_SCHEMA, RAW_TABLE
+from sondera.schema import CHANGES_SCHEMA, LOAD, RAW_SCHEMA, RAW_TABLE
 from sondera.session import build_session
 from sondera.sinks.table_set import TableSet
 from sondera.sinks.tables import Warehouse
@@ -27,6 +28,7 @@ from sondera.streaming import monitors, responses
 from sondera.streaming.control import drain
 from sondera.streaming.drops import ingest_arriving_drops
 from sondera.streaming.tags import maintain_tag_counts
+from sondera.surveys.loads import running_distinct_keys
 
 _SURVEY_STREAMS = {
     "layers": responses.maintain_layers,
@@ -47,6 +49,8 @@ _OPTIONS = {
     "every": {"help": "interval such as '1 minute'; if absent, catch up and stop", "default": None},
     "policy": {"choices": notes.POLICIES, "default": notes.REMOVE_DRAFTS},
     "link_strategy": {"choices": links.STRATEGIES, "default": "shortest"},
+    "index": {"help": "folder of the search index and the edge table"},
+    "text": {"help": "words, '#tag' or '#tag words'"},
     "table": {"choices": list(_SURVEY_STREAMS)},
     "name": {"choices": list(queries.catalog()), "metavar": "NAME", "help": "see the list command"},
 }
@@ -74,6 +78,22 @@ def _ingest_workbooks(spark: SparkSession, workbooks: str, output: str, run_time
     ingest.ingest_workbooks(workbooks, Warehouse(spark, output), run_time)
 
 
+def _clean(spark: SparkSession, data: str, output: str) -> None:
+    """Replace the clean and quarantine tables by the layers of the raw table."""
+    publish_layers(read_table(spark, data, RAW_TABLE, extras=True), Warehouse(spark, output))
+
+
+def _history(spark: SparkSession, data: str, output: str) -> None:
+    """Replace the table of all versions of all responses."""
+    publish_history(read_table(spark, data, RAW_TABLE), Warehouse(spark, output))
+
+
+def _sketch_loads(spark: SparkSession, data: str, store: str) -> None:
+    """Sketch the keys of new loads, and show the distinct responses of the latest ones."""
+    sketches = update_key_sketches(read_table(spark, data, RAW_TABLE), TableSet(spark, store))
+    running_distinct_keys(sketches).orderBy(LOAD, ascending=False).show()
+
+
 def _export_batches(spark: SparkSession, data: str, output: str) -> None:
     """Write the raw table as one typed workbook per batch."""
     ingest.export_batches(read_table(spark, data, RAW_TABLE, extras=True), output)
@@ -115,6 +135,18 @@ def _build_site(
     build_site(spark, source, output, run_time, options=options)
 
 
+def _index_site(spark: SparkSession, data: str, index: str) -> None:
+    """Replace the search index and the edge table of a site's pages."""
+    pages = read_table(spark, data, "site_pages")
+    site_index.store_postings(pages, index)
+    site_index.store_edges(pages, index)
+
+
+def _search(spark: SparkSession, text: str, data: str, index: str) -> None:
+    """Show the pages that one search finds in a stored index."""
+    site_index.search_index(text, read_table(spark, data, "site_pages"), index).show(truncate=False)
+
+
 def _merge_notes(spark: SparkSession, data: str, store: str) -> None:
     """Apply file changes to the stored notes, which the first run makes from the note files."""
     tables = TableSet(spark, store)
@@ -167,12 +199,17 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "convert-drops": _convert_drops,
     "ingest-drops": _ingest_drops,
     "ingest-workbooks": _ingest_workbooks,
+    "clean": _clean,
+    "history": _history,
+    "sketch-loads": _sketch_loads,
     "export-batches": _export_batches,
     "backfill": _backfill,
     "upsert-drops": _upsert_drops,
     "replay-dates": _replay_dates,
     "refresh-months": _refresh_months,
     "build-site": _build_site,
+    "index-site": _index_site,
+    "search": _search,
     "merge-notes": _merge_notes,
     "stream-drops": _stream_drops,
     "stream-surveys": _stream_surveys,

@@ -16,12 +16,13 @@ from sondera.functions.dates import load_stamp
 from sondera.operators.conform import union_by_name
 from sondera.plans.ingest import convert_drops, load_workbooks
 from sondera.runtime import cached, concurrently, materialize
-from sondera.schema import CLEAN_TABLE, QUARANTINE_TABLE, REASON, ROW, SOURCE_PATH
+from sondera.schema import CLEAN_TABLE, HISTORY_TABLE, QUARANTINE_TABLE, REASON, ROW, SOURCE_PATH
 from sondera.sinks.reports import write_markdown_report, write_quality_workbook
 from sondera.sinks.tables import Warehouse
 from sondera.sources.folders import list_files
 from sondera.sources.workbooks import only_workbooks
 from sondera.surveys.cleaning import checked_responses, clean_rows, quarantine_rows
+from sondera.surveys.history import version_history
 from sondera.surveys.indicators import quality_figures, report_cells, report_figures
 
 # Says whether the outputs all come from one finished run.
@@ -46,6 +47,11 @@ def publish_layers(raw: DataFrame, output: Warehouse) -> Layers:
         return Layers(*concurrently(output.spark, *writes))
 
 
+def publish_history(raw: DataFrame, output: Warehouse) -> DataFrame:
+    """Replace the table of all versions of all responses, which audits of the layers start from."""
+    return output.replace(HISTORY_TABLE, version_history(raw))
+
+
 def publish_report(responses: DataFrame, folder: str) -> DataFrame:
     """Replace the Markdown report and return its figures; see ``report_cells`` for the input."""
     figures = report_figures(materialize(report_cells(responses)))

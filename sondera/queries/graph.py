@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sondera.plans.site_index import store_edges
 from sondera.queries import inputs, sql
 from sondera.runtime import scratch_folder
-from sondera.sinks.tables import replace_parquet
 from sondera.site import graph
 
 
@@ -56,7 +56,7 @@ def page_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per page or tag. The degree sets the size of a node in a drawing of the graph.
     """
     pages = inputs.pages(spark, data_dir)
-    edges = replace_parquet(graph.site_edges(pages), scratch_folder(spark, "edges"))
+    edges = store_edges(pages, scratch_folder(spark, "graph"))
     return graph.node_degrees(pages, edges)
 
 

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sondera.plans.refresh import publish_history
 from sondera.queries import inputs, sql
 from sondera.runtime import scratch_folder
 from sondera.schema import CANONICAL
 from sondera.sinks.tables import Warehouse
 from sondera.surveys import history
 
-HISTORY_TABLE = "response_history"
-
 
 def response_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of each response, with its period of validity.
@@ -18,7 +17,7 @@ def response_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     before.
     """
     output = Warehouse(spark, scratch_folder(spark, "history"))
-    return output.replace(HISTORY_TABLE, history.version_history(inputs.raw(spark, data_dir)))
+    return publish_history(inputs.raw(spark, data_dir), output)
 
 
 _CHANGES = ", ".join(

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sondera.plans.site_index import store_postings
 from sondera.queries import inputs, sql
 from sondera.runtime import scratch_folder
-from sondera.sinks.tables import replace_parquet
 from sondera.site import search
 from sondera.sources.tables import read_table
 
@@ -45,8 +45,8 @@ def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per field and token, with how much it is used and the page where it stands earliest.
     """
-    postings = search.build_postings(inputs.pages(spark, data_dir))
-    return search.vocabulary(replace_parquet(postings, scratch_folder(spark, "postings")))
+    postings = store_postings(inputs.pages(spark, data_dir), scratch_folder(spark, "index"))
+    return search.vocabulary(postings)
 
 
 SEARCH_INDEX_BUILD_SQL = f"""

@@ -1,11 +1,14 @@
 """The commands, chained as a data team would chain them."""
 
+import re
+
 import pytest
 
 from sondera.cli import main
 from sondera.plans.response_store import ResponseStore
+from sondera.queries import search
 from sondera.sinks.table_set import TableSet
-from tests.support import HEADER, data_files, raw_rows, tuples, write_files
+from tests.support import HEADER, data_files, load, raw_rows, run_sql, tuples, write_files
 
 
 def run(command, **options):
@@ -74,3 +77,25 @@ def test_the_output_of_a_site_build_feeds_queries(spark, tmp_path):
     run("build-site", source=source, output=tmp_path / "site")
     run("query", name="page_dangling_links", data=tmp_path / "site", output=tmp_path / "dead")
     assert tuples(spark.read.parquet(str(tmp_path / "dead"))) == [("falta", "missing", 1, "index")]
+
+
+def test_a_raw_table_gives_layers_history_and_sketches(spark, tmp_path, capsys):
+    raw = raw_rows(spark, {}, {"id_respuesta": "R1"}, {"fecha": None})
+    raw.write.parquet(str(tmp_path / "raw_encuestas.parquet"))
+    for command in ("clean", "history"):
+        run(command, data=tmp_path, output=tmp_path / "derivadas")
+    tables = ("clean_encuestas", "quarantine_encuestas", "response_history")
+    assert [spark.table(f"derivadas.{name}").count() for name in tables] == [1, 1, 3]
+    run("sketch-loads", data=tmp_path, store=tmp_path / "store")
+    assert "|3|2|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_stored_index_finds_what_a_batch_of_searches_does(spark, odd_dir, tmp_path, capsys):
+    run("index-site", data=odd_dir, index=tmp_path)
+    ids = {row["search_text"]: row["search_id"] for row in load(odd_dir, "saved_searches")}
+    statements = (search.PAGE_PREFIX_SEARCH_SQL, search.PAGE_TAG_SEARCH_SQL)
+    hits = sorted(hit for statement in statements for hit in tuples(run_sql(odd_dir, statement)))
+    for text in ("DATO dat", "#Y/ ", "#x dato", " "):
+        run("search", text=text, data=odd_dir, index=tmp_path)
+        shown = re.findall(r"^\|\d+ *\|(\S+?) *\|", capsys.readouterr().out, re.MULTILINE)
+        assert shown == [slug for search_id, _, slug, _ in hits if search_id == ids[text]]
