@@ -12,6 +12,7 @@ from sondera.schema import KEY, RAW_TABLE, SOURCE_PATH
 from sondera.sinks.tables import replace_parquet
 from sondera.sources import csv_drops
 from sondera.sources.records import extra_headers, raw_layer
+from sondera.sources.tables import read_table
 from sondera.streaming.arrivals import stream_files
 from sondera.streaming.control import progress_folder, start
 from sondera.surveys.cleaning import type_for_export
@@ -29,7 +30,7 @@ def _load_arrival(files: DataFrame, number: int, folder: str) -> None:
     raw = raw_layer(csv_drops.drop_records(files, manifest), load_time, extras)
     # The manifest goes last: a file that it lists is in the raw table in full.
     for table, rows in ((RAW_TABLE, raw), (DROP_MANIFEST, manifest.select(*csv_drops.VERDICT))):
-        replace_parquet(rows, f"{folder}/{table}/{ARRIVAL}={number}")
+        replace_parquet(rows, f"{folder}/{table}.parquet/{ARRIVAL}={number}")
 
 
 def ingest_arriving_drops(
@@ -46,7 +47,7 @@ def ingest_arriving_drops(
 
 def streamed_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table that the stream has built, with the extra columns of all its files."""
-    return spark.read.option("mergeSchema", True).parquet(f"{folder}/{RAW_TABLE}").drop(ARRIVAL)
+    return read_table(spark, folder, RAW_TABLE, extras=True).drop(ARRIVAL)
 
 
 def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,5 +62,5 @@ def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(F.isnull("satisfaccion")).alias("n_no_score"),
         )
     )
-    manifest = spark.read.parquet(f"{folder}/{DROP_MANIFEST}").select("file_path", "status")
+    manifest = spark.read.parquet(f"{folder}/{DROP_MANIFEST}.parquet").select("file_path", "status")
     return manifest.join(held, "file_path", "left").fillna(0)

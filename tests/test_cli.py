@@ -99,3 +99,10 @@ def test_the_stored_index_finds_what_a_batch_of_searches_does(spark, odd_dir, tm
         run("search", text=text, data=odd_dir, index=tmp_path)
         shown = re.findall(r"^\|\d+ *\|(\S+?) *\|", capsys.readouterr().out, re.MULTILINE)
         assert shown == [slug for search_id, _, slug, _ in hits if search_id == ids[text]]
+
+
+def test_streamed_drops_feed_queries(spark, tmp_path):
+    drops = write_files(tmp_path / "drops", {"enero.csv": f"{HEADER}\n1/1/2025;A\n;B"})
+    run("stream-drops", drops=drops, store=tmp_path / "store")
+    run("query", name="quarantine_by_reason", data=tmp_path / "store", output=tmp_path / "reasons")
+    assert tuples(spark.read.parquet(str(tmp_path / "reasons"))) == [("fecha_invalida", 1)]
