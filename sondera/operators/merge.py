@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sondera.operators.ranking import latest_per_key
 from sondera.operators.skew import null_safe_join
-from sondera.runtime import materialize_table, scratch_folder
+from sondera.runtime import materialize_table
 
 STORED = "_stored"
 
@@ -48,7 +48,6 @@ def merge_versions(
     version: Sequence[str],
     overrule: bool = False,
     is_log: bool = False,
-    work_folder: str | None = None,
 ) -> Merge:
     """Match ``incoming`` to ``stored``; both have one row per key, and null is a key.
 
@@ -58,14 +57,12 @@ def merge_versions(
     hold earlier versions of its keys, and those are ignored.
 
     Both parts are written out, so Spark knows their true sizes. While they are small it broadcasts
-    their keys, and the stored table is only scanned. A stream passes one scratch folder as the
-    ``work_folder`` of all its merges, so that it takes no more space the longer it runs.
+    their keys, and the stored table is only scanned.
     """
-    work_folder = work_folder or scratch_folder(incoming.sparkSession, "merge")
-    incoming = materialize_table(incoming, f"{work_folder}/incoming")
+    incoming = materialize_table(incoming)
     offers = incoming.select(*key, F.struct(*version).alias(_OFFERED))
     new, old = F.col(_OFFERED), F.struct(*version)
     found = null_safe_join(stored, offers, key, "inner")
     current = latest_per_key(found, key, version) if is_log else found
     matches = current.withColumn(_IS_DISPLACED, new != old if overrule else new > old)
-    return Merge(incoming, materialize_table(matches.drop(_OFFERED), f"{work_folder}/matches"), key)
+    return Merge(incoming, materialize_table(matches.drop(_OFFERED)), key)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondera.operators.skew import with_group_totals
-from sondera.runtime import materialize_table
+from sondera.runtime import materialize_table, release
 
 _STEPS_PER_RUN = 8
 
@@ -88,9 +88,12 @@ def pagerank(
     flows = materialize_table(along_edges.union(to_itself).toDF("node", "target", "weight"))
     # Scaling divides by a mean that may itself be off by as much as any one value.
     allowed = tolerance / (2 + tolerance)
+    runs = []
     while True:
-        iterates = _iterate(values, flows)
+        runs.append(iterates := _iterate(values, flows))
+        release(*runs[:-1])
         estimate = _extrapolate(iterates)
         values = iterates.selectExpr("node", f"{estimate.formula} AS x0")
         if estimate.largest_residual <= allowed:
+            release(flows)
             return values.select("node", (F.col("x0") / estimate.mean).alias("importance"))

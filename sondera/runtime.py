@@ -5,13 +5,19 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _MERGE_SMALL_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# How to delete each table that this process has made. Nothing else is ever deleted.
+_deleters: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach, which the cluster names in ``spark.checkpoint.dir``.
@@ -42,16 +48,55 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet.
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet in a new folder.
 
     Later steps then read only the columns they need, and Spark knows the true size of the rows
-    when it decides whether they are small enough to broadcast. A job that does this again and
-    again can pass the same :func:`scratch_folder` each time, once it is done with the earlier rows.
+    when it decides whether they are small enough to broadcast. The folder is deleted by
+    :func:`release`, at the end of :func:`temporary_tables`, or else when the process ends.
     """
-    folder = folder or scratch_folder(rows.sparkSession, "table")
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.deleteOnExit(path)
+
+    def delete() -> None:
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _deleters[table] = delete
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete results of :func:`materialize_table` that no plan needs any more; ignore others."""
+    for table in tables:
+        if delete := _deleters.pop(table, None):
+            delete()
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables made during a block, but for those passed to the function it gives."""
+    outer, made = _temporary.get(), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        if outer is not None:
+            outer.append(table)
+        return table
+
+    token = _temporary.set(made)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        release(*made)
 
 
 @contextmanager
@@ -83,5 +128,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_thread = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_thread(action)) for action in actions]
         return [action.result() for action in running]

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sondera.runtime import by_default
+from sondera.runtime import by_default, temporary_tables
 from sondera.sinks.table_set import TableSet
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -25,11 +25,17 @@ def start(
     """Feed a stream to ``apply_batch``, at intervals such as ``"1 minute"`` or without pause.
 
     No row is ever too late for these jobs, so their state has no bound. It is kept on disk rather
-    than on the heap, unless the session names a state store of its own.
+    than on the heap, unless the session names a state store of its own. The intermediate tables of
+    a micro-batch are deleted after it.
     """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        with temporary_tables():
+            apply_batch(batch, number)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply)
         .option("checkpointLocation", progress_folder)
         .trigger(processingTime=every or "0 seconds")
     )

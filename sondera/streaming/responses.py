@@ -1,7 +1,5 @@
 """Tables that follow the last version of each response, from a stream of raw survey rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +10,6 @@ from sondera.functions.text import fold
 from sondera.operators.conform import union_by_name
 from sondera.operators.merge import merge_versions
 from sondera.plans.response_store import ResponseStore
-from sondera.runtime import scratch_folder
 from sondera.schema import KEY, REASON, VERSION
 from sondera.sinks.table_set import Change, TableSet, appending
 from sondera.streaming.control import keep_current, progress_folder, start
@@ -30,15 +27,14 @@ def maintain_layers(raw: DataFrame, folder: str, every: str | None = None) -> St
 
     Rows may arrive in any order: an older version never replaces a newer one.
     """
-    work_folder = scratch_folder(raw.sparkSession, "layers")
 
     def apply(batch: DataFrame, _: int) -> None:
-        ResponseStore(batch.sparkSession, folder, work_folder).add(batch)
+        ResponseStore(batch.sparkSession, folder).add(batch)
 
     return start(raw, apply, progress_folder(folder, "layers"), every)
 
 
-def update_channel_trend(raw: DataFrame, tables: TableSet, work_folder: str | None = None) -> None:
+def update_channel_trend(raw: DataFrame, tables: TableSet) -> None:
     """Add a batch of raw rows to the trend, withdrawing the versions that they replace.
 
     The trend is adjusted by the difference and the log only grows, so what a batch writes does not
@@ -52,7 +48,7 @@ def update_channel_trend(raw: DataFrame, tables: TableSet, work_folder: str | No
         clean_score().alias("satisfaccion"),
     )
     stored = tables.read(CONTRIBUTIONS_TABLE, like=incoming)
-    merge = merge_versions(stored, incoming, [KEY], VERSION, is_log=True, work_folder=work_folder)
+    merge = merge_versions(stored, incoming, [KEY], VERSION, is_log=True)
     difference = union_by_name(
         rows.where(F.isnotnull("mes")).select("mes", "canal", *signed_tally(F.lit(sign)))
         for rows, sign in ((merge.accepted, 1), (merge.displaced, -1))
@@ -70,5 +66,4 @@ def update_channel_trend(raw: DataFrame, tables: TableSet, work_folder: str | No
 
 def maintain_channel_trend(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep monthly volume and satisfaction per channel current, in ``TREND_TABLE``."""
-    update = partial(update_channel_trend, work_folder=scratch_folder(raw.sparkSession, "trend"))
-    return keep_current(raw, update, folder, TREND_TABLE, every)
+    return keep_current(raw, update_channel_trend, folder, TREND_TABLE, every)

@@ -1,7 +1,5 @@
 """Keep the number of published notes per tag current from a stream of file changes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sondera.operators.conform import union_by_name
 from sondera.plans import note_store
 from sondera.plans.note_store import BUCKET, NOTES_TABLE
-from sondera.runtime import materialize, scratch_folder
+from sondera.runtime import materialize
 from sondera.sinks.table_set import Change, TableSet
 from sondera.site.listings import tag_memberships
 from sondera.streaming.control import keep_current
@@ -30,9 +28,9 @@ def _add_up(*counts: DataFrame) -> Change:
     return Change(union_by_name(counts).groupBy("tag").agg(*sums).where(F.col("n_notes") > 0))
 
 
-def update_tag_counts(changes: DataFrame, tables: TableSet, work_folder: str | None = None) -> None:
+def update_tag_counts(changes: DataFrame, tables: TableSet) -> None:
     """Apply a batch of file changes to the notes, and the difference they make to the counts."""
-    merge, notes = note_store.plan_changes(changes, tables, work_folder)
+    merge, notes = note_store.plan_changes(changes, tables)
     counts = _add_up(
         tables.read(TAG_COUNTS_TABLE),
         _contributions(merge.accepted, 1),
@@ -50,5 +48,4 @@ def maintain_tag_counts(
         notes = materialize(note_store.initial_notes(files))
         counts = _add_up(_contributions(notes, 1))
         tables.commit({NOTES_TABLE: Change(notes, BUCKET), TAG_COUNTS_TABLE: counts})
-    update = partial(update_tag_counts, work_folder=scratch_folder(tables.spark, "tags"))
-    return keep_current(changes, update, folder, TAG_COUNTS_TABLE, every)
+    return keep_current(changes, update_tag_counts, folder, TAG_COUNTS_TABLE, every)
