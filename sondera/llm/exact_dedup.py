@@ -1,15 +1,15 @@
 """Exact deduplication with a heavy-hitter split, in DataFrame operations only.
 
-Misra-Gries summaries, built map-side and merged, name the digests that may be frequent. Those are
-counted exactly, and their winners are broadcast, so their copies are settled where they lie. Only
-the remaining rows are shuffled by digest, and no large group is left among them.
+Misra-Gries summaries, built map-side and merged in a tree, name the digests that may be frequent.
+Those are counted exactly, and their winners are broadcast, so their copies are settled where they
+lie. Only the remaining rows are shuffled by digest, and no large group is left among them.
 
 Texts are equal if their SHA-256 is; null counts as empty and texts of any length are hashed whole.
 Of equal texts the largest ``doc_id`` stays, and a null id ranks below all others. An empty table
 gives no rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondera.functions.columns import or_empty
@@ -17,38 +17,48 @@ from sondera.llm.corpus import unused_name
 from sondera.operators.ranking import top_per_group
 from sondera.runtime import materialize_table
 
-# The digests are summarised in shards, so that no one task merges all summaries. Together with the
-# counters of a shard this bounds the broadcast: 65,536 winners of under 100 bytes.
-SHARDS = 64
-COUNTERS = 1024
+# The counters of a summary, which also bound the broadcast: so many winners of under 100 bytes.
+COUNTERS = 16_384
+# A task merges this many summaries, so the three levels of the tree serve 262,144 map tasks evenly.
+FAN_IN = 64
 
 
 def _digest() -> Column:
     return F.sha2(or_empty("text"), 256)
 
 
-def _totals() -> dict[str, Column]:
-    return {"keep_id": F.max("doc_id"), "group_size": F.count("*")}
+def _short_digest() -> Column:
+    """What a summary counts. Digests that share it are told apart when they are verified."""
+    return F.xxhash64("text_sha256")
+
+
+def _groups(digests: DataFrame, min_copies: int) -> DataFrame:
+    """The exact ``keep_id`` and ``group_size`` of each digest that has ``min_copies`` rows."""
+    totals = (F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = digests.groupBy("text_sha256").agg(*totals)
+    return materialize_table(groups.where(F.col("group_size") >= min_copies))
 
 
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """Candidates for the frequent values of ``text_sha256``, at most ``counters`` per shard.
+    """At most ``counters`` candidates for the frequent ``text_sha256``, each as its 64-bit hash.
 
     ``approx_top_k`` is Spark's mergeable Misra-Gries summary: when its counters run out, all are
     lowered and those that reach zero are freed. It misses no digest that has more than
-    ``7 / counters`` of its shard's rows.
+    ``7 / counters`` of the rows.
     """
-    shards = digests.groupBy(F.pmod(F.xxhash64("text_sha256"), F.lit(SHARDS)))
-    summaries = shards.agg(F.expr(f"approx_top_k(text_sha256, {counters}, {counters}) AS summary"))
-    return summaries.select(F.explode("summary.item").alias("text_sha256"))
+    parent = F.floor(F.col("branch") / FAN_IN).alias("branch")
+    merged = F.expr(f"approx_top_k_combine(summary, {counters}) AS summary")
+    items = digests.select(F.spark_partition_id().alias("branch"), _short_digest().alias("item"))
+    leaves = items.groupBy(parent).agg(F.expr(f"approx_top_k_accumulate(item, {counters}) summary"))
+    # With a key, no summaries give no row; without one, Spark would fail to combine them.
+    root = leaves.groupBy(parent).agg(merged).groupBy(F.lit("root")).agg(merged)
+    return root.selectExpr(f"explode(approx_top_k_estimate(summary, {counters}).item) AS candidate")
 
 
 def _heavy_winners(digests: DataFrame, min_copies: int, counters: int) -> DataFrame:
-    """The exact winner and size of each candidate group that does have ``min_copies`` rows."""
     candidates = F.broadcast(frequent_digests(digests, counters))
-    groups = digests.join(candidates, "text_sha256", "left_semi").groupBy("text_sha256")
-    verified = groups.agg(*(total.alias(name) for name, total in _totals().items()))
-    return materialize_table(verified.where(F.col("group_size") >= min_copies))
+    is_candidate = _short_digest() == F.col("candidate")
+    return _groups(digests.join(candidates, is_candidate, "left_semi"), min_copies)
 
 
 def _digests(docs: DataFrame) -> DataFrame:
@@ -64,10 +74,9 @@ def find_copies(docs: DataFrame, min_copies: int = 16, counters: int = COUNTERS)
     """
     digests = _digests(docs)
     winners = F.broadcast(_heavy_winners(digests, min_copies, counters))
-    group = Window.partitionBy("text_sha256")
-    light = digests.join(winners, "text_sha256", "left_anti").withColumns(
-        {name: total.over(group) for name, total in _totals().items()}
-    )
+    rest = digests.join(winners, "text_sha256", "left_anti")
+    shared = rest.join(_groups(rest, 2), "text_sha256", "left")
+    light = shared.withColumn("keep_id", F.coalesce("keep_id", "doc_id")).fillna({"group_size": 1})
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     settled = light.unionByName(digests.join(winners, "text_sha256"))
     return settled.select("doc_id", "keep_id", "group_size", kept, "text_sha256")

@@ -36,11 +36,13 @@ def test_broadcast_and_shuffled_groups_are_settled_alike(docs, min_copies):
     assert tuples(survivors.select("doc_id")) == tuples([keep_id] for _, keep_id in expected)
 
 
-def test_few_counters_still_find_the_frequent_digests(spark):
+def test_few_counters_still_find_the_frequent_digests(spark, monkeypatch):
     value = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 50 == 1, -2).otherwise(F.col("id"))
-    digests = spark.range(60_000).select(value.cast("string").alias("text_sha256"))
-    found = {digest for (digest,) in exact_dedup.frequent_digests(digests, 16).collect()}
-    assert {"-1", "-2"} <= found and len(found) <= 16 * exact_dedup.SHARDS
+    digests = spark.range(0, 60_000, 1, 11).select(value.cast("string").alias("text_sha256"))
+    monkeypatch.setattr(exact_dedup, "FAN_IN", 2)
+    found = {digest for (digest,) in exact_dedup.frequent_digests(digests, 1024).collect()}
+    frequent = set(spark.sql("SELECT xxhash64('-1'), xxhash64('-2')").first())
+    assert frequent <= found and len(found) <= 1024
 
 
 def test_an_empty_table(spark):
