@@ -4,6 +4,7 @@ A query takes a session and a folder that holds ``documents.parquet`` or ``pages
 SQL can state its result, a ``*_SQL`` constant does so for DuckDB, and the tests compare the two.
 """
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ END_ID = 1
 SECRET_SETTING = "spark.sondera.pseudonyms.secret"
 _PUBLIC_SECRET = "sondera"
 
+_log = logging.getLogger(__name__)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a folder of tables."""
@@ -42,8 +45,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The secret that the session sets for pseudonyms."""
-    return spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET)
+    """The secret that the session sets for pseudonyms, or else, with a warning, a public one."""
+    if secret := spark.conf.get(SECRET_SETTING, None):
+        return secret
+    _log.warning("%s is not set, so anyone can restore these pseudonyms.", SECRET_SETTING)
+    return _PUBLIC_SECRET
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
