@@ -10,6 +10,7 @@ expected number of levels is logarithmic even for long chains (Bögeholz, Brand
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import batched
+from math import ceil
 from random import Random
 
 import numpy as np
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondera.operators.skew import with_group_totals
-from sondera.runtime import materialize_table
+from sondera.runtime import materialize_table, temporary_tables
 
 # Bounds what a task holds at once: two million edges at Spark's default Arrow batch size.
 BATCHES_PER_BLOCK = 200
+_BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def _smallest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -61,20 +63,32 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.withColumn("leader", F.coalesce("last", "leader")).drop("last")
 
 
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has an edge, with the one ``leader`` that its whole component shares.
+
+    The fewer blocks a level has, the fewer ties it leaves, so the ties get no more tasks than they
+    fill blocks.
+    """
+    block_size = BATCHES_PER_BLOCK * max(int(edges.sparkSession.conf.get(_BATCH_SIZE)), 1)
+    levels, edges, chance = [], edges.select("source", "target"), Random(0)
+    with temporary_tables() as keep:
+        while True:
+            contracted = materialize_table(_contract(edges, chance.getrandbits(63) | 1))
+            levels.append(contracted.where(F.col("choice") == 1).select("node", "leader"))
+            ties = contracted.where(F.col("leader") != F.col("best")).select("leader", "best")
+            if not (n_ties := ties.count()):
+                return keep(materialize_table(reduce(_follow, reversed(levels))))
+            in_blocks = ties.hint("rebalance", "best").coalesce(ceil(n_ties / block_size))
+            edges = in_blocks.sortWithinPartitions("best")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, name: str = "node") -> DataFrame:
     """Add each ``node``'s ``component``, the least ``name`` in it, and its ``component_size``.
 
     The direction of the edges is ignored, and a node without any is a component of its own.
     """
-    levels = [nodes.withColumn("leader", F.col("node"))]
-    edges, chance = edges.select("source", "target"), Random(0)
-    while True:
-        contracted = materialize_table(_contract(edges, chance.getrandbits(63) | 1))
-        levels.append(contracted.where(F.col("choice") == 1).select("node", "leader"))
-        ties = contracted.where(F.col("leader") != F.col("best")).select("leader", "best")
-        if ties.isEmpty():
-            break
-        edges = ties.hint("rebalance", "best").sortWithinPartitions("best")
-    members = materialize_table(reduce(_follow, reversed(levels)))
+    with temporary_tables() as keep:
+        alone = nodes.withColumn("leader", F.col("node"))
+        members = keep(materialize_table(_follow(component_leaders(edges), alone)))
     totals = {"component": F.min(name), "component_size": F.count("*")}
     return with_group_totals(members, ["leader"], totals).drop("leader")
