@@ -24,16 +24,16 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondera.llm import blocks
 from sondera.llm.corpus import readable
 from sondera.llm.odd_sketch import SIGNATURE, Similarity, unpack_sketches
-from sondera.operators.components import connected_components
+from sondera.operators.components import component_leaders
 from sondera.operators.ranking import top_per_group
 from sondera.operators.skew import salted_join, with_group_totals
-from sondera.runtime import materialize_table
+from sondera.runtime import materialize_table, temporary_tables
 
 # A tile compares about this many nodes with as many others.
 TILE_SIDE = 256
@@ -97,11 +97,13 @@ def _propose(members: DataFrame, similarity: Similarity, turn: int, closing: boo
     """Pairs of a later ``source`` and an earlier ``target`` that are worth confirming."""
     options = {"similarity": similarity, "max_distance": similarity.max_distance()}
     compare = partial(_compare_tiles, closing=closing, **options)
-    pairs = _tiles(members, turn, closing).mapInArrow(compare, _PROPOSALS).distinct()
+    pairs = _tiles(members, turn, closing).mapInArrow(compare, _PROPOSALS)
     if not closing:
-        pairs = top_per_group(pairs, ["source"], ["distance", "target"], NEAREST_PARTNERS)
+        # A pair meets in several bands, and a dense rank counts it once.
+        nearness = F.dense_rank().over(Window.partitionBy("source").orderBy("distance", "target"))
+        pairs = pairs.withColumn("rank", nearness).where(F.col("rank") <= NEAREST_PARTNERS)
     ends = (F.greatest("source", "target"), F.least("source", "target"))
-    return pairs.select(*ends).toDF("source", "target")
+    return pairs.select("source", "target").distinct().select(*ends).toDF("source", "target")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,11 +125,15 @@ def _with_components(rows: DataFrame, components: DataFrame | None) -> DataFrame
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that hold several components, with the ``largest`` and the nodes outside it."""
+    """The buckets that hold several components, with the ``largest`` and the nodes outside it.
+
+    ``n_followers`` counts the outsiders that a link of another outsider would bring in too.
+    """
     parts = members.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "count").alias("largest"),
         (F.sum("count") - F.max("count")).alias("n_outsiders"),
+        (F.sum("count") - F.max("count") - F.count("*") + 1).alias("n_followers"),
     )
     return buckets.where(F.col("n_outsiders") > 0)
 
@@ -135,7 +141,7 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 def _link(
     members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame | None:
-    """The ``component`` of each ``node`` that has a link; ``None`` if there is no link at all."""
+    """Each linked ``node`` with a label of its ``component``; ``None`` if there is no link."""
     tested, components, closing, n_crowded = [], None, False, inf
     unsettled = _with_components(members, None).withColumns(
         {"n_outsiders": F.col("size"), "is_outsider": F.lit(True)}
@@ -149,24 +155,43 @@ def _link(
             tested.append(materialize_table(_confirm(pairs, texts, similarity)))
             if not tested[-1].where("is_link").isEmpty():
                 links = reduce(DataFrame.union, tested).where("is_link")
-                nodes = links.select(F.explode(F.array("source", "target")).alias("node"))
-                linked = connected_components(nodes.distinct(), links)
-                components = materialize_table(linked.select("node", "component"))
+                components = component_leaders(links).withColumnRenamed("leader", "component")
         if closing:
             return components
 
         labelled = _with_components(members, components)
         buckets = materialize_table(_open_buckets(labelled))
-        crowded = F.sum(F.greatest(F.col("n_outsiders") - TILE_SIDE, F.lit(0)))
+        crowded = F.sum(F.greatest(F.col("n_followers") - TILE_SIDE, F.lit(0)))
         n_crowded_before, n_crowded = n_crowded, buckets.agg(crowded).first()[0]
         if n_crowded is None:
             return components
-        # Linking goes on for as long as it halves the work that the closing round would have.
+        # Linking goes on for as long as it halves the work that it can spare the closing round.
         closing = not 0 < n_crowded <= n_crowded_before / 2
         unsettled = salted_join(labelled, buckets, ["bucket"], ["node"], skewed_like=members)
         unsettled = unsettled.withColumn("is_outsider", F.col("component") != F.col("largest"))
 
 
+def _named_by_least(components: DataFrame) -> DataFrame:
+    """Replace the label of each component by its smallest node."""
+    least = materialize_table(components.groupBy("component").agg(F.min("node").alias("least")))
+    named = salted_join(components, least, ["component"], ["node"])
+    return named.select("node", F.col("least").alias("component"))
+
+
+def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component`` of each ``set_digest``, whose first document stands for it as a node."""
+    firsts = top_per_group(signed, ["set_digest"], ["node"], 1)
+    banded = firsts.select("node", F.explode("bands").alias("bucket"))
+    sized = with_group_totals(banded, ["bucket"], {"size": F.count("*")})
+    members = materialize_table(sized.where(F.col("size") > 1))
+    texts = docs.select(F.col("doc_id").alias("node"), readable().alias("text"))
+    texts = materialize_table(texts.join(members.select("node").distinct(), "node", "left_semi"))
+    components = _link(members, signed.select("node", "sketch"), texts, similarity)
+    if components is not None:
+        components = _named_by_least(components)
+    return _with_components(firsts.select("set_digest", "node"), components).drop("node")
+
+
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -178,17 +203,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     signed = materialize_table(signed)
     is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     linkable = signed.where(is_linkable).withColumn("node", F.col("doc_id").cast("bigint"))
-
-    firsts = top_per_group(linkable, ["set_digest"], ["node"], 1)
-    banded = firsts.select("node", F.explode("bands").alias("bucket"))
-    sized = with_group_totals(banded, ["bucket"], {"size": F.count("*")})
-    members = materialize_table(sized.where(F.col("size") > 1))
-    texts = docs.select(F.col("doc_id").alias("node"), readable().alias("text"))
-    texts = materialize_table(texts.join(members.select("node").distinct(), "node", "left_semi"))
-    components = _link(members, linkable.select("node", "sketch"), texts, similarity)
-
-    classes = _with_components(firsts.select("set_digest", "node"), components)
-    classes = materialize_table(classes.select("set_digest", "component"))
+    with temporary_tables() as keep:
+        classes = keep(materialize_table(_classes(docs, linkable, similarity)))
     classified = salted_join(linkable, classes, ["set_digest"], ["doc_id"])
     unlinked = signed.where(~is_linkable).select("doc_id", "n_shingles", "doc_id")
     result = classified.selectExpr("doc_id", "n_shingles", "component AS component_id")
