@@ -18,10 +18,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
 from sondera.functions.columns import ColumnOrName, column
-from sondera.llm.blocks import binaries, blockwise, lists, offsets_of, owners, per_worker, structs
+from sondera.llm.blocks import (
+    binaries,
+    blockwise,
+    lists,
+    matches,
+    offsets_of,
+    owners,
+    per_worker,
+    ranges,
+    structs,
+)
 from sondera.llm.chunks import ChunkCache
 from sondera.llm.corpus import readable
-from sondera.llm.tokenizer_files import read_tokenizer, word_splitter
+from sondera.llm.tokenizer_files import ORDINARY_CHUNK, bulk_splitter, read_tokenizer, word_splitter
 
 # How ids are packed into bytes: little-endian unsigned 32-bit integers.
 PACKED_ID = np.dtype("<u4")
@@ -46,12 +56,14 @@ class MergeTable:
         self._ranks = np.append(order, _NO_MERGE).astype(np.int32)
 
     def _pair_ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The ranks of the pairs that start ``at`` these positions."""
+        """The ranks of the pairs that start ``at`` these positions; each is searched once."""
         after = np.minimum(at + 1, len(symbols) - 1)
-        keys = symbols[at].astype(np.int64) << 32 | symbols[after]
+        pairs = pc.dictionary_encode(symbols[at].astype(np.int64) << 32 | symbols[after])
+        keys = pairs.dictionary.to_numpy()
         place = np.searchsorted(self._keys, keys)
-        is_merge = (self._keys[place] == keys) & (word[at] == word[after]) & (at < after)
-        return np.where(is_merge, self._ranks[place], _NO_MERGE)
+        ranks = np.where(self._keys[place] == keys, self._ranks[place], _NO_MERGE)
+        is_pair = (word[at] == word[after]) & (at < after)
+        return np.where(is_pair, ranks[pairs.indices.to_numpy()], _NO_MERGE)
 
     def merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge ``symbols`` to the end, and give the tokens and the ``word`` of each, in order."""
@@ -99,7 +111,7 @@ class Codec:
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({longest_first or '(?!)'})").split
-        self._split = word_splitter(definition)
+        self._split, self._split_in_bulk = word_splitter(definition), bulk_splitter(definition)
 
         self._decodes_bytes = spec["decoder"] is not None
         to_bytes = str.maketrans(dict(zip(alphabet, range(256))))
@@ -110,24 +122,44 @@ class Codec:
         self._spellings = pa.array(map(spelled.get, range(max(spelled) + 2)), pa.binary())
         self._cache = ChunkCache(self._encode_chunks)
 
-    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(
+        self, text: pa.Array, lengths: np.ndarray, word_offsets: np.ndarray, special_at: dict
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words that tile ``text``, and their number between the ``word_offsets``."""
+        whole = lists([0, len(text)], text.cast(pa.string()))
+        spelled = np.frombuffer(pc.binary_join(whole, "")[0].as_buffer(), np.uint8)
+        word = owners(lengths)
+        symbols = self._symbols[spelled, np.sign(np.diff(word, append=len(lengths)))]
+        symbols[offsets_of(lengths)[list(special_at)]] = list(special_at.values())
+        ids, word = self._merges.merge(symbols, word)
+        return ids.astype(PACKED_ID), np.diff(np.searchsorted(word, word_offsets))
+
+    def _encode_ordinary(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        forms, lengths = self._split_in_bulk(chunks)
+        return self._encode_words(forms, lengths.ravel(), 2 * np.arange(len(chunks) + 1), {})
+
+    def _encode_others(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_offsets, special_at = [], [0], {}
-        for chunk in chunks:
+        for chunk in chunks.to_numpy(zero_copy_only=False):
             for part in self._around_special(chunk):
                 if part in self._special:
-                    # It goes through the merge rounds as a word of one symbol, which is set below.
+                    # It goes through the merge rounds as a word of one symbol, which is its id.
                     special_at[len(words)] = self._special[part]
                     words.append(" ")
                 else:
                     words += self._split(part)
             word_offsets.append(len(words))
-        lengths = pc.binary_length(pa.array(words, pa.string())).to_numpy()
-        word = owners(lengths)
-        ends_word = np.diff(word, append=len(words))
-        symbols = self._symbols[np.frombuffer("".join(words).encode(), np.uint8), ends_word]
-        symbols[offsets_of(lengths)[list(special_at)]] = list(special_at.values())
-        ids, word = self._merges.merge(symbols, word)
-        return ids.astype(PACKED_ID), np.diff(np.searchsorted(word, word_offsets))
+        text = pa.array(words, pa.string())
+        return self._encode_words(text, pc.binary_length(text).to_numpy(), word_offsets, special_at)
+
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        is_other = ~matches(chunks, ORDINARY_CHUNK)
+        ordinary = self._encode_ordinary(chunks.filter(~is_other))
+        others = self._encode_others(chunks.filter(is_other))
+        ids, counts = map(np.concatenate, zip(ordinary, others))
+        place = np.empty(len(chunks), np.int64)
+        place[np.argsort(is_other, kind="stable")] = np.arange(len(chunks))
+        return ids[ranges(offsets_of(counts)[place], counts[place])], counts[place]
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and the ids of texts."""

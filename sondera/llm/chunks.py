@@ -40,18 +40,18 @@ class Tokenised(NamedTuple):
 class ChunkCache:
     """Assembles the tokens of texts, asking ``tokenise`` only for chunks that it does not know.
 
-    ``tokenise`` turns a list of chunks into an array with one entry per token, such as its id or
+    ``tokenise`` turns an array of chunks into one with one entry per token, such as its id or
     its span, and the number of tokens of each chunk. The cache never changes a result.
     """
 
-    def __init__(self, tokenise: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, tokenise: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
         self._tokenise = tokenise
         self._space_endings = _space_endings()
         self._forget()
 
     def _forget(self) -> None:
         self._slots: dict[str, int] = {}
-        self._tokens = self._tokenise([])[0]
+        self._tokens = self._tokenise(pa.array([], pa.large_string()))[0]
         self._offsets = np.zeros(1, np.int64)
         self._n_bytes = 0
 
@@ -70,9 +70,8 @@ class ChunkCache:
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return chunks, np.searchsorted(cuts, borders)
 
-    def _learn(self, chunks: pa.LargeStringArray) -> range:
-        new = chunks.to_pylist()
-        tokens, counts = self._tokenise(new)
+    def _learn(self, chunks: pa.LargeStringArray, new: np.ndarray) -> range:
+        tokens, counts = self._tokenise(chunks)
         slots = range(len(self._slots), len(self._slots) + len(new))
         self._tokens = np.concatenate([self._tokens, tokens])
         self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts)])
@@ -89,7 +88,7 @@ class ChunkCache:
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64, len(distinct))
         if (is_new := slots < 0).any():
-            slots[is_new] = self._learn(encoded.dictionary.filter(is_new))
+            slots[is_new] = self._learn(encoded.dictionary.filter(is_new), distinct[is_new])
         starts, ends = self._offsets[slots], self._offsets[slots + 1]
         codes = encoded.indices.to_numpy()
         counts = (ends - starts)[codes]

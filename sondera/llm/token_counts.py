@@ -54,9 +54,9 @@ def _span_cache(definition: str) -> ChunkCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def spans_in_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def spans_in_chunks(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ends, counts = [], []
-        for chunk in chunks:
+        for chunk in chunks.to_numpy(zero_copy_only=False):
             spans = tokenizer.encode(chunk, add_special_tokens=False).offsets
             ends += chain.from_iterable(spans)
             counts.append(len(spans))

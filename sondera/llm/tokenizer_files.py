@@ -4,6 +4,9 @@ import json
 import os
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tokenizers
 
@@ -30,6 +33,10 @@ SETTLED_CHARACTERS = (
     "\u3041-\u3096\u30a1-\u30fc\u4e00-\u9fa5\uac00-\ud7a3"
 )
 
+# A space, a word in Latin-1 or Cyrillic letters and its punctuation, which most of prose is made of.
+_PUNCTUATION = ".,;:!?"
+ORDINARY_CHUNK = f"^ [A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+[{_PUNCTUATION}]*$"
+
 
 def _steps(spec: dict, stage: str) -> list[dict]:
     return spec[stage].get(stage.replace("_", "") + "s", [spec[stage]]) if spec[stage] else []
@@ -83,3 +90,21 @@ def word_splitter(definition: str) -> Callable[[str], list[str]]:
         return [text[start:end] for _, (start, end) in pre_tokenise(text)]
 
     return split
+
+
+def bulk_splitter(definition: str) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]]:
+    """Like :func:`word_splitter`, for a whole array of texts that are each an ``ORDINARY_CHUNK``.
+
+    The function gives their normal forms, and for each the byte lengths of its two words: the
+    letters and the punctuation, which may be empty.
+    """
+    spec = json.loads(definition)
+    lowers = _LOWERCASE in _steps(spec, "normalizer")
+    dropped = " " if _word_pattern(spec) == _DROPPING_SPACE else ""
+
+    def split(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        forms = pc.ascii_ltrim(pc.utf8_lower(chunks) if lowers else chunks, dropped)
+        letters = pc.binary_length(pc.ascii_rtrim(forms, _PUNCTUATION)).to_numpy()
+        return forms, np.column_stack([letters, pc.binary_length(forms).to_numpy() - letters])
+
+    return split

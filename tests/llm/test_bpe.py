@@ -110,3 +110,13 @@ def test_digests_of_the_sample_corpus(spark, sample_dir, capsys):
     plan = plan_of(result, capsys)
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert tuples(result) == tuples(expected)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_every_letter_that_is_split_in_bulk_is_encoded_as_the_library_does(name):
+    letters = [chr(code) for code in (*range(0x21, 0x100), *range(0x400, 0x461))]
+    texts = [f"x {letter} a{letter}b, {letter}{letter}?! {letter}.\n" for letter in letters]
+    offsets, ids = bpe.Codec(read_tokenizer(name)).encode(pa.array(texts))
+    library = library_tokenizer(name)
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
