@@ -23,8 +23,13 @@ def qualify(spark: SparkSession, location: str) -> str:
             if not location.startswith("/"):
                 raise ValueError(f"Give an absolute path or a URI on a cluster: {location}")
             location = default.rstrip("/") + location
-        else:
+        elif spark.sparkContext.master.startswith("local"):
             location = "file:" + os.path.abspath(location)
+        else:
+            raise ValueError(
+                f"{location} would be another folder on each executor. Give a URI, which may be "
+                "a file: URI if every machine mounts that folder."
+            )
     return location.rstrip("/")
 
 

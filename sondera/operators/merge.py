@@ -6,12 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sondera.operators.ranking import latest_per_key
 from sondera.operators.skew import null_safe_join
 from sondera.runtime import materialize_table
 
 STORED = "_stored"
 
+# The keys of a delivery up to this size are handed to the Parquet reader.
+MAX_LOOKED_UP_KEYS = 1000
+
 _OFFERED = "_offered"
 _IS_DISPLACED = "_is_displaced"
 
@@ -41,20 +43,27 @@ class Merge(NamedTuple):
         return null_safe_join(self.incoming, packed, self.key, "left")
 
 
+def possible_matches(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """``stored``, filtered such that a small delivery reads only the row groups with its keys."""
+    keys = [row[0] for row in incoming.select(key).take(MAX_LOOKED_UP_KEYS + 1)]
+    if len(keys) > MAX_LOOKED_UP_KEYS:
+        return stored
+    is_wanted = F.col(key).isin([value for value in keys if value is not None])
+    return stored.where(is_wanted | F.isnull(key) if None in keys else is_wanted)
+
+
 def merge_versions(
     stored: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
     version: Sequence[str],
     overrule: bool = False,
-    is_log: bool = False,
 ) -> Merge:
     """Match ``incoming`` to ``stored``; both have one row per key, and null is a key.
 
     An incoming row takes effect if its version is greater, or with ``overrule`` if it merely
     differs. Either way, merging the same rows again has no effect. The result does not depend on
-    ``stored`` any more, which may therefore be overwritten. If ``stored`` ``is_log``, it may also
-    hold earlier versions of its keys, and those are ignored.
+    ``stored`` any more, which may therefore be overwritten.
 
     Both parts are written out, so Spark knows their true sizes. While they are small it broadcasts
     their keys, and the stored table is only scanned.
@@ -62,7 +71,6 @@ def merge_versions(
     incoming = materialize_table(incoming)
     offers = incoming.select(*key, F.struct(*version).alias(_OFFERED))
     new, old = F.col(_OFFERED), F.struct(*version)
-    found = null_safe_join(stored, offers, key, "inner")
-    current = latest_per_key(found, key, version) if is_log else found
-    matches = current.withColumn(_IS_DISPLACED, new != old if overrule else new > old)
+    found = null_safe_join(possible_matches(stored, incoming, key[0]), offers, key, "inner")
+    matches = found.withColumn(_IS_DISPLACED, new != old if overrule else new > old)
     return Merge(incoming, materialize_table(matches.drop(_OFFERED)), key)

@@ -1,19 +1,18 @@
 """Rebuild the clean and quarantine tables from the history of loads, resumably."""
 
-from collections.abc import Collection, Iterator, Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondera.functions.columns import or_zero
 from sondera.operators.conform import union_by_name
 from sondera.plans.response_store import ResponseStore
-from sondera.runtime import materialize
-from sondera.schema import KEY, LOAD, REASON, SOURCE_FILE
+from sondera.runtime import materialize_table, temporary_tables
+from sondera.schema import KEY, LOAD, REASON, file_of
 from sondera.sinks.table_set import Change
 from sondera.surveys.audits import row_bitmap, row_block
 from sondera.surveys.cleaning import validate
 from sondera.surveys.history import last_of_each_load
+from sondera.surveys.loads import rows_of_loads, with_totals_to_date
 
 LEDGER_TABLE = "load_ledger"
 
@@ -35,51 +34,36 @@ def load_ledger(raw: DataFrame) -> DataFrame:
         was_clean.isNotNull().cast("int").alias("resent"),
         (is_clean - or_zero(was_clean)).alias("clean_change"),
     )
-    rows = raw.groupBy(LOAD, SOURCE_FILE, row_block().alias("block")).agg(
+    rows = raw.groupBy(*file_of(raw.columns), row_block().alias("block")).agg(
         F.bit_count(row_bitmap(F.lit(True))).alias("rows")
     )
-
-    def in_load(name: str) -> Column:
-        return or_zero(F.sum(name))
-
-    def to_date(name: str) -> Column:
-        return F.sum(in_load(name)).over(Window.orderBy(LOAD))
-
-    return (
-        union_by_name([keys, rows])
-        .groupBy(LOAD)
-        .agg(
-            in_load("rows").alias("n_rows"),
-            in_load("new").alias("n_new_keys"),
-            in_load("resent").alias("n_resent_keys"),
-            to_date("clean_change").alias("n_clean"),
-            (to_date("new") - to_date("clean_change")).alias("n_quarantine"),
-        )
+    sums = (or_zero(F.sum(name)).alias(name) for name in ("rows", "new", "resent", "clean_change"))
+    loads = materialize_table(union_by_name([keys, rows]).groupBy(LOAD).agg(*sums))
+    return with_totals_to_date(loads, {"new": "n_keys", "clean_change": "n_clean"}).select(
+        LOAD,
+        F.col("rows").alias("n_rows"),
+        F.col("new").alias("n_new_keys"),
+        F.col("resent").alias("n_resent_keys"),
+        "n_clean",
+        (F.col("n_keys") - F.col("n_clean")).alias("n_quarantine"),
     )
 
 
-def _load_sizes(ledger: DataFrame) -> dict[str, int]:
-    return dict(ledger.select(LOAD, "n_rows").collect())
-
-
-def _commits(sizes: Mapping[str, int], applied: Collection[str], least: int) -> Iterator[list[str]]:
-    """Group the missing loads, oldest first, so that each commit at least doubles the store.
+def _next_commit(ledger: DataFrame, applied: DataFrame, least: int) -> DataFrame | None:
+    """The oldest missing loads that have ``least`` rows and double the store, or else all of them.
 
-    A merge may rewrite all that is stored. Doubling keeps the sum of these rewrites below the size
-    of the final tables, however many loads there are.
+    A large merge scans the keys of the whole store. Doubling keeps the sum of these scans below the
+    size of the final tables, however many loads there are.
     """
-    n_stored = sum(sizes.get(load, 0) for load in applied)
-    loads, n_rows = [], 0
-    for load in sorted(sizes.keys() - applied):
-        loads.append(load)
-        n_rows += sizes[load]
-        if n_rows >= max(least, n_stored):
-            yield loads
-            loads, n_rows, n_stored = [], 0, n_stored + n_rows
-    if loads:
-        yield loads
+    missing = ledger.join(applied, LOAD, "left_anti")
+    enough = max(least, applied.agg(or_zero(F.sum("n_rows"))).first()[0])
+    counted = with_totals_to_date(missing, {"n_rows": "n_so_far"})
+    last = F.coalesce(F.min(F.when(F.col("n_so_far") >= enough, F.col(LOAD))), F.max(LOAD))
+    until = counted.agg(last).first()[0]
+    return None if until is None else missing.where(F.col(LOAD) <= until)
 
 
+@temporary_tables()
 def backfill(
     raw: DataFrame, store: ResponseStore, rows_per_commit: int = ROWS_PER_COMMIT
 ) -> DataFrame:
@@ -88,10 +72,11 @@ def backfill(
     Loads and their ledger rows are committed together, so after a stop none is lost or applied
     twice.
     """
-    ledger = materialize(load_ledger(raw))
-    applied = set(_load_sizes(store.tables.read(LEDGER_TABLE, like=ledger)))
-    for loads in list(_commits(_load_sizes(ledger), applied, rows_per_commit)):
-        applied.update(loads)
-        entries = {LEDGER_TABLE: Change(ledger.where(F.col(LOAD).isin(applied)))}
-        store.add(raw.where(F.col(LOAD).isin(loads)), entries)
-    return store.tables.read(LEDGER_TABLE, like=ledger)
+    ledger = materialize_table(load_ledger(raw))
+    applied = store.tables.read(LEDGER_TABLE, like=ledger)
+    while (loads := _next_commit(ledger, applied, rows_per_commit)) is not None:
+        entries = ledger.join(applied.unionByName(loads).select(LOAD), LOAD, "left_semi")
+        with temporary_tables():
+            store.add(rows_of_loads(raw, loads), {LEDGER_TABLE: Change(entries)})
+        applied = store.tables.read(LEDGER_TABLE)
+    return applied

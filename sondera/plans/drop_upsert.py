@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sondera.operators.merge import STORED
 from sondera.plans.ingest import DROP_MANIFEST
 from sondera.plans.response_store import ResponseStore
-from sondera.schema import KEY, SOURCE_FILE, SOURCE_PATH
+from sondera.schema import KEY, SOURCE_FILE
 from sondera.sinks.table_set import Change
 from sondera.sources import csv_drops
 from sondera.sources.records import extra_headers, raw_layer
@@ -24,7 +24,7 @@ def upsert_drops(drop_folder: str, store: ResponseStore, run_time: datetime) ->
     files = csv_drops.find_drops(store.tables.spark, drop_folder)
     manifest = csv_drops.drop_manifest(files)
     extras = extra_headers(csv_drops.accepted(manifest))
-    load = raw_layer(csv_drops.drop_records(files, manifest), run_time, extras).drop(SOURCE_PATH)
+    load = raw_layer(csv_drops.drop_records(files, manifest), run_time, extras)
     verdicts = {DROP_MANIFEST: Change(manifest.select(*csv_drops.VERDICT))}
     return store.merge(type_for_export(load), verdicts, overrule=True).pairs.select(
         KEY,

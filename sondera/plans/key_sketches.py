@@ -1,11 +1,10 @@
 """A stored sketch of the keys of every load, so that no load ever has to be read twice."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sondera.schema import LOAD
 from sondera.sinks.table_set import Change, TableSet
-from sondera.surveys.loads import key_sketches
+from sondera.surveys.loads import key_sketches, rows_of_loads
 
 SKETCH_TABLE = "load_key_sketches"
 
@@ -13,7 +12,7 @@ SKETCH_TABLE = "load_key_sketches"
 def update_key_sketches(raw: DataFrame, tables: TableSet) -> DataFrame:
     """Sketch the loads of ``raw`` that have no sketch yet, and return all stored sketches."""
     stored = tables.read(SKETCH_TABLE, like=key_sketches(raw))
-    sketched = [row[LOAD] for row in stored.select(LOAD).collect()]
-    new = key_sketches(raw.where(~F.col(LOAD).isin(sketched)))
+    missing = raw.select(LOAD).distinct().join(stored, LOAD, "left_anti")
+    new = key_sketches(rows_of_loads(raw, missing))
     tables.commit({SKETCH_TABLE: Change(stored.unionByName(new))})
     return tables.read(SKETCH_TABLE)

@@ -6,42 +6,56 @@ from pyspark.sql import functions as F
 from sondera.functions.dates import month_label
 from sondera.operators.conform import union_by_name
 from sondera.operators.merge import merge_versions
-from sondera.runtime import materialize
-from sondera.schema import KEY, LOAD, VERSION
+from sondera.plans.response_store import storable_responses
+from sondera.runtime import cached, materialize, materialize_table, temporary_tables
+from sondera.schema import FULL_VERSION, KEY, LOAD, REASON
+from sondera.sinks.keyed_table import Upsert
 from sondera.sinks.table_set import NO_CHANGES, Change, Changes, TableSet
-from sondera.surveys.cleaning import checked_responses, clean_rows
+from sondera.surveys.cleaning import DATE, clean_rows
+from sondera.surveys.loads import rows_of_loads
 
 MONTHLY_TABLE = "clean_by_month"
 MONTH = "_mes"
 
-# Has one row, with the newest load that the monthly table holds.
-PROGRESS_TABLE = "clean_by_month_progress"
+# The last version of every response, and its month. Quarantined ones have none, but are listed so
+# that an older version which arrives late cannot take their place.
+VERSIONS_TABLE = "clean_by_month_versions"
+# The loads applied, with the rows that each had then.
+LOADS_TABLE = "clean_by_month_loads"
 
 
-def _by_month(checked: DataFrame) -> DataFrame:
-    return clean_rows(checked).withColumn(MONTH, month_label("fecha"))
+def _checked(raw: DataFrame) -> DataFrame:
+    return storable_responses(raw).withColumn(MONTH, F.when(F.isnull(REASON), month_label(DATE)))
+
+
+def _versions(checked: DataFrame) -> DataFrame:
+    return checked.select(KEY, *FULL_VERSION, MONTH)
 
 
 def write_months(raw: DataFrame, tables: TableSet, also: Changes = NO_CHANGES) -> None:
     """Replace the whole monthly output by the clean layer of ``raw``, along with ``also``."""
-    tables.commit({MONTHLY_TABLE: Change(_by_month(checked_responses(raw)), MONTH), **also})
+    with cached(_checked(raw)) as checked:
+        months, versions = Change(clean_rows(checked), MONTH), Upsert(KEY, _versions(checked))
+        tables.commit({MONTHLY_TABLE: months, VERSIONS_TABLE: versions, **also})
 
 
 def refresh_months(load: DataFrame, tables: TableSet, also: Changes = NO_CHANGES) -> DataFrame:
-    """Apply the newest load, rewriting only the months it changes; return each month's balance.
+    """Apply raw rows of any age, rewriting only the months they change; return each one's balance.
 
     A resent response leaves its old month even if its new version is invalid or lies in another.
     """
-    stored = tables.read(MONTHLY_TABLE).select(KEY, *VERSION, MONTH)
-    merge = merge_versions(stored, checked_responses(load), [KEY], VERSION)
-    added = _by_month(merge.accepted)
-    movements = {"n_before": stored, "n_added": added, "n_removed": merge.displaced}
+    stored = tables.read(VERSIONS_TABLE)
+    merge = merge_versions(stored, _checked(load), [KEY], FULL_VERSION)
+    added, removed = merge.accepted, merge.displaced.dropna(subset=MONTH)
+    movements = {"n_before": stored, "n_added": added, "n_removed": removed}
     rows = union_by_name(
         part.select(MONTH, F.lit(True).alias(name)) for name, part in movements.items()
     )
-    balance = materialize(rows.groupBy(MONTH).agg(*(F.count(n).alias(n) for n in movements)))
-    change = tables.upsert(MONTHLY_TABLE, [KEY], MONTH, merge.displaced, added)
-    tables.commit({MONTHLY_TABLE: change, **also})
+    counts = (F.count(name).alias(name) for name in movements)
+    balance = materialize(rows.dropna(subset=MONTH).groupBy(MONTH).agg(*counts))
+    months = tables.rewrite(MONTHLY_TABLE, [KEY], MONTH, removed, clean_rows(added))
+    versions = tables.upsert(VERSIONS_TABLE, KEY, merge.displaced, _versions(added))
+    tables.commit({MONTHLY_TABLE: months, VERSIONS_TABLE: versions, **also})
     n_before, n_added, n_removed = map(F.col, movements)
     return balance.select(
         F.col(MONTH).cast("timestamp_ntz").alias("mes"),
@@ -51,22 +65,15 @@ def refresh_months(load: DataFrame, tables: TableSet, also: Changes = NO_CHANGES
     )
 
 
+@temporary_tables()
 def catch_up(raw: DataFrame, tables: TableSet) -> DataFrame:
-    """Apply the loads of ``raw`` that are newer than the monthly output; return the balance.
+    """Apply the loads of ``raw`` that are new or have grown, however old; return the balance.
 
     The first run stores all loads but the latest in one go, and then applies that like any other.
     """
-    loads = sorted(row[LOAD] for row in raw.select(LOAD).distinct().collect())
-    previous, latest = [None, None, *loads][-2:]
-
-    def progress(load: str | None) -> Changes:
-        stamp = F.lit(load).cast("string").alias(LOAD)
-        return {PROGRESS_TABLE: Change(tables.spark.range(1, numPartitions=1).select(stamp))}
-
-    if PROGRESS_TABLE in tables:
-        previous = tables.read(PROGRESS_TABLE).first()[LOAD]
-    else:
-        write_months(raw.where(F.col(LOAD) <= previous), tables, progress(previous))
-    newer = raw if previous is None else raw.where(F.col(LOAD) > previous)
-    newest = max(filter(None, (previous, latest)), default=None)
-    return refresh_months(newer, tables, progress(newest))
+    loads = materialize_table(raw.groupBy(LOAD).count())
+    if LOADS_TABLE not in tables:
+        is_earlier = F.col(LOAD) < loads.agg(F.max(LOAD)).first()[0]
+        write_months(raw.where(is_earlier), tables, {LOADS_TABLE: Change(loads.where(is_earlier))})
+    pending = loads.join(tables.read(LOADS_TABLE), loads.columns, "left_anti")
+    return refresh_months(rows_of_loads(raw, pending), tables, {LOADS_TABLE: Change(loads)})

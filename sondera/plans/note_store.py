@@ -7,56 +7,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondera.functions.columns import or_empty, or_zero
-from sondera.functions.paths import parent
 from sondera.operators.merge import STORED, Merge, merge_versions
 from sondera.operators.ranking import latest_per_key
-from sondera.sinks.table_set import Change, TableSet
+from sondera.sinks.keyed_table import Upsert
+from sondera.sinks.table_set import TableSet
 from sondera.site.notes import FIELDS, only_notes, parse_notes
 
 NOTES_TABLE = "notes"
 
-# Notes are partitioned by a hash of their folder, since edits tend to stay within a few folders.
-BUCKET = "bucket"
-N_BUCKETS = 32
+PATH = "file_path"
+CHANGE = ["changed_at", "change_id"]
 
-_KEY = ["file_path"]
-_VERSION = ["changed_at", "change_id"]
+
+def as_unchanged(files: DataFrame) -> DataFrame:
+    """Files that no change has touched yet, with the columns that :func:`last_changes` has."""
+    unchanged = {
+        "changed_at": F.lit(None).cast("timestamp_ntz"),
+        "change_id": F.lit(None).cast("bigint"),
+        "is_deleted": F.lit(False),
+    }
+    return files.withColumns(unchanged)
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each file, which sets its ``file_text`` unless it ``is_deleted``."""
+    state = {"file_text": or_empty("file_text"), "is_deleted": F.col("change_kind") == "delete"}
+    return latest_per_key(changes, [PATH], CHANGE).withColumns(state)
 
 
 def _stored_form(files: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.xxhash64(parent("file_path")), F.lit(N_BUCKETS)).cast("string")
-    texts = files.select("file_path", "file_text", *_VERSION, "is_deleted")
-    return parse_notes(texts).drop(FIELDS).withColumn(BUCKET, bucket)
+    return parse_notes(files.select(PATH, "file_text", *CHANGE, "is_deleted")).drop(FIELDS)
 
 
 def initial_notes(files: DataFrame) -> DataFrame:
     """The rows of the notes table for files that no change has touched yet."""
-    unchanged = {
-        "changed_at": F.lit(None).cast("timestamp_ntz"),
-        "change_id": F.lit(None).cast("bigint"),
-        "is_deleted": F.lit(False),
-    }
-    return _stored_form(files.withColumns(unchanged))
+    return _stored_form(as_unchanged(files))
 
 
 def store_notes(files: DataFrame, tables: TableSet) -> None:
     """Replace the notes table by the parsed notes among ``files``."""
-    tables.commit({NOTES_TABLE: Change(initial_notes(files), BUCKET)})
+    tables.commit({NOTES_TABLE: Upsert(PATH, initial_notes(files))})
 
 
 def current_notes(tables: TableSet) -> DataFrame:
     """The stored notes that exist."""
-    return tables.read(NOTES_TABLE).where(~F.col("is_deleted")).drop("is_deleted", BUCKET)
+    return tables.read(NOTES_TABLE).where(~F.col("is_deleted")).drop("is_deleted")
 
 
-def plan_changes(changes: DataFrame, tables: TableSet) -> tuple[Merge, Change]:
+def plan_changes(changes: DataFrame, tables: TableSet) -> tuple[Merge, Upsert]:
     """What file changes do to the notes table. Only the last change of each file is parsed."""
-    last = latest_per_key(only_notes(changes), _KEY, _VERSION).withColumns(
-        {"file_text": or_empty("file_text"), "is_deleted": F.col("change_kind") == "delete"}
-    )
-    stored = tables.read(NOTES_TABLE).drop("body")
-    merge = merge_versions(stored, _stored_form(last), _KEY, _VERSION)
-    return merge, tables.upsert(NOTES_TABLE, _KEY, BUCKET, merge.displaced, merge.accepted)
+    incoming = _stored_form(last_changes(only_notes(changes)))
+    merge = merge_versions(tables.read(NOTES_TABLE).drop("body"), incoming, [PATH], CHANGE)
+    return merge, tables.upsert(NOTES_TABLE, PATH, merge.displaced, merge.accepted)
 
 
 def merge_changes(changes: DataFrame, tables: TableSet) -> DataFrame:
@@ -65,10 +67,10 @@ def merge_changes(changes: DataFrame, tables: TableSet) -> DataFrame:
     tables.commit({NOTES_TABLE: change})
     existed = ~F.coalesce(F.col(STORED)["is_deleted"], F.lit(True))
     n_changes = F.count_distinct("change_id").alias("n_changes")
-    counts = only_notes(changes).groupBy(*_KEY).agg(n_changes)
+    counts = only_notes(changes).groupBy(PATH).agg(n_changes)
     changed = merge.pairs.select(
-        *_KEY, existed.alias("existed"), F.col("change_id").alias("last_change_id")
-    ).join(counts, _KEY)
+        PATH, existed.alias("existed"), F.col("change_id").alias("last_change_id")
+    ).join(counts, PATH)
     outcome = (
         F.when(F.isnull("n_changes"), "kept")
         .when(F.col("is_deleted"), "deleted")
@@ -77,10 +79,10 @@ def merge_changes(changes: DataFrame, tables: TableSet) -> DataFrame:
     )
     return (
         tables.read(NOTES_TABLE)
-        .join(changed, _KEY, "left")
+        .join(changed, PATH, "left")
         .where(~F.col("is_deleted") | F.col("existed"))
         .select(
-            *_KEY,
+            PATH,
             outcome.alias("outcome"),
             or_zero("n_changes").alias("n_changes"),
             "last_change_id",

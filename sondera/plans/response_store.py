@@ -1,32 +1,25 @@
 """The clean and quarantine tables, kept current by merging instead of rebuilding."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondera.operators.conform import union_by_name
+from sondera.operators.conform import pad_columns, union_by_name
 from sondera.operators.merge import Merge, merge_versions
-from sondera.runtime import cached, concurrently
-from sondera.schema import CLEAN_TABLE, KEY, LOAD, QUARANTINE_TABLE, REASON, VERSION
-from sondera.sinks.table_set import NO_CHANGES, Change, Changes, TableSet
+from sondera.runtime import cached
+from sondera.schema import CLEAN_TABLE, FULL_VERSION, KEY, QUARANTINE_TABLE, REASON, SOURCE_PATH
+from sondera.sinks.keyed_table import Upsert
+from sondera.sinks.table_set import NO_CHANGES, Changes, TableSet
 from sondera.surveys.cleaning import checked_responses, clean_rows, layer, quarantine_rows
 
-LOAD_MONTH = "_load_month"
-
 
-def load_month() -> Column:
-    """The partition of a row: the month of its load.
-
-    New rows are appended and corrections mostly concern recent loads, so a merge leaves the older
-    partitions alone. A hash of the key would spread the corrections over all of them.
-    """
-    month = F.nullif(F.regexp_extract(LOAD, r"\A\d{4}-\d\d", 0), F.lit(""))
-    return F.coalesce(month, F.lit("undated"))
+def storable_responses(raw: DataFrame) -> DataFrame:
+    """The checked responses of a delivery, with a version that compares with any other's."""
+    return pad_columns(checked_responses(raw), [SOURCE_PATH])
 
 
 def _both_layers(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
-    shared = [KEY, "fecha", *VERSION, LOAD_MONTH]
+    clean, quarantine = (pad_columns(rows, [SOURCE_PATH]) for rows in (clean, quarantine))
+    shared = [KEY, "fecha", *FULL_VERSION]
     rows = [clean.select(*shared, "satisfaccion"), quarantine.select(*shared, REASON)]
     return union_by_name(rows).withColumn("layer", layer())
 
@@ -51,10 +44,10 @@ class ResponseStore:
 
     def rebuild(self, raw: DataFrame, also: Changes = NO_CHANGES) -> None:
         """Replace both tables by the layers of ``raw``, in one commit with the changes ``also``."""
-        with cached(checked_responses(raw).withColumn(LOAD_MONTH, load_month())) as checked:
+        with cached(storable_responses(raw)) as checked:
             layers = {
-                CLEAN_TABLE: Change(clean_rows(checked), LOAD_MONTH),
-                QUARANTINE_TABLE: Change(quarantine_rows(checked), LOAD_MONTH),
+                CLEAN_TABLE: Upsert(KEY, clean_rows(checked)),
+                QUARANTINE_TABLE: Upsert(KEY, quarantine_rows(checked)),
             }
             self.tables.commit({**layers, **also})
 
@@ -64,12 +57,12 @@ class ResponseStore:
         A row older than the stored one is ignored, unless it is to ``overrule`` whatever is there.
         Merging the same rows again changes nothing.
         """
-        checked = checked_responses(raw).withColumn(LOAD_MONTH, load_month())
+        checked = storable_responses(raw)
         stored = _both_layers(
             self.tables.read(CLEAN_TABLE, like=clean_rows(checked)),
             self.tables.read(QUARANTINE_TABLE, like=quarantine_rows(checked)),
         )
-        merge = merge_versions(stored, checked, [KEY], VERSION, overrule)
+        merge = merge_versions(stored, checked, [KEY], FULL_VERSION, overrule)
         accepted = merge.accepted
         self.exchange(merge.displaced, clean_rows(accepted), quarantine_rows(accepted), also)
         return merge
@@ -93,9 +86,5 @@ class ResponseStore:
             CLEAN_TABLE: (removed.where(F.isnull(REASON)), clean),
             QUARANTINE_TABLE: (removed.where(F.isnotnull(REASON)), quarantine),
         }
-        plans = (
-            partial(self.tables.upsert, name, [KEY], LOAD_MONTH, leaving, entering)
-            for name, (leaving, entering) in moves.items()
-        )
-        changes = dict(zip(moves, concurrently(self.tables.spark, *plans)))
+        changes = {name: self.tables.upsert(name, KEY, *move) for name, move in moves.items()}
         self.tables.commit({**changes, **also})

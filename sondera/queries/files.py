@@ -29,7 +29,7 @@ def csv_drop_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = read_table(spark, data_dir, "csv_drops")
     records = csv_drops.drop_records(files, csv_drops.drop_manifest(files))
-    typed = type_for_export(raw_layer(records, inputs.RUN_TIME))
+    typed = type_for_export(raw_layer(records, inputs.run_time(spark)))
     return typed.select(SOURCE_FILE, ROW, *SURVEY_COLUMNS)
 
 

@@ -8,12 +8,19 @@ from sondera.schema import RAW_TABLE
 from sondera.sources.tables import read_table
 from sondera.surveys.cleaning import checked_responses, clean_responses
 
-# Jobs take their run time as an argument. The queries fix it, so that results can be reproduced.
+# Jobs take their run time as an argument, and queries from this setting. Without it they use a
+# fixed one, so that results can be reproduced.
+RUN_TIME_SETTING = "spark.sondera.runTime"
 RUN_TIME = datetime(2026, 4, 1)
 
 
+def run_time(spark: SparkSession) -> datetime:
+    """The time that stands in for unknown dates and stamps new loads."""
+    return datetime.fromisoformat(spark.conf.get(RUN_TIME_SETTING, RUN_TIME.isoformat()))
+
+
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw survey rows."""
+    """The raw survey rows, with whatever extra columns their table has."""
     return read_table(spark, data_dir, RAW_TABLE)
 
 

@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sondera.plans.response_store import LOAD_MONTH, ResponseStore
+from sondera.plans.response_store import ResponseStore
 from sondera.queries import inputs, sql
 from sondera.runtime import scratch_folder
-from sondera.schema import CHANGES_SCHEMA, KEY, RAW_SCHEMA, RAW_TABLE, REASON, VERSION
+from sondera.schema import CHANGES_SCHEMA, KEY, RAW_TABLE, REASON, VERSION
 from sondera.sinks.table_set import TableSet
-from sondera.sources.tables import stream_table
+from sondera.sources.tables import raw_schema, stream_table
 from sondera.streaming import monitors, responses, tags
 from sondera.streaming.control import drain
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, RAW_TABLE, RAW_SCHEMA)
+    return stream_table(spark, data_dir, RAW_TABLE, raw_schema(spark, data_dir))
 
 
 def stream_survey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def stream_load_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame
     """
     folder = scratch_folder(spark, "monitor")
     drain(monitors.monitor_load_quality(_raw_stream(spark, data_dir), folder))
-    return TableSet(spark, folder).read(monitors.MONITOR_TABLE).drop(LOAD_MONTH)
+    return TableSet(spark, folder).read(monitors.MONITOR_TABLE).drop(monitors.LOAD_MONTH)
 
 
 STREAM_LOAD_QUALITY_MONITOR_SQL = f"""

@@ -1,5 +1,7 @@
 """Column names, table names and the schemas of the input tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 KEY = "id_respuesta"
@@ -17,6 +19,8 @@ ROW = "_row_ord"
 
 # Identifies a raw row and orders the versions of a response: the greatest is the current one.
 VERSION = (LOAD, SOURCE_FILE, ROW)
+# The same for the raw tables written here, where files of one name may lie in several folders.
+FULL_VERSION = (LOAD, SOURCE_FILE, SOURCE_PATH, ROW)
 
 # Map from header to value of the columns that a file has besides the canonical ones.
 EXTRAS = "_extras"
@@ -55,8 +59,19 @@ TABLE_SCHEMAS = {
     "csv_drops": ARCHIVE_SCHEMA,
     "xlsx_batches": ARCHIVE_SCHEMA,
     "note_files": NOTE_FILES_SCHEMA,
+    "wiki_files": NOTE_FILES_SCHEMA,
     "note_changes": CHANGES_SCHEMA,
     "site_pages": PAGES_SCHEMA,
     "saved_searches": SEARCHES_SCHEMA,
     "documents": DOCUMENTS_SCHEMA,
 }
+
+
+def version_of(columns: Collection[str]) -> list[str]:
+    """Those of a table's ``columns`` that identify a raw row, in the order that ranks versions."""
+    return [name for name in FULL_VERSION if name in columns]
+
+
+def file_of(columns: Collection[str]) -> list[str]:
+    """Those of a table's ``columns`` that identify one file of one load."""
+    return [name for name in version_of(columns) if name != ROW]

@@ -1,13 +1,12 @@
-"""Plain partitioned Parquet tables that change together and survive a stop.
+"""Parquet tables that change together and survive a stop.
 
-Parquet has no transactions, so a change is staged first and noted in a small journal. Only then is
-it published: Spark overwrites the partitions that lose rows, and the files of the others are moved
-in beside what is there. Both steps can be repeated, so whoever opens the folder next finishes an
-interrupted change. Only one job may use a folder at a time.
+Parquet has no transactions, so a change is written aside first and counts once a small journal
+notes it. For a keyed table that is all, since an ``Upsert`` only adds a part. A ``Change`` to a plain
+table is then published, by overwriting its partitions. That can be repeated, so whoever opens the
+folder next finishes an interrupted change. Only one job may use a folder at a time.
 """
 
 import json
-import posixpath
 from collections.abc import Mapping, Sequence
 from functools import partial
 from types import MappingProxyType
@@ -21,6 +20,7 @@ from sondera import filesystem
 from sondera.operators.conform import union_by_name
 from sondera.operators.skew import null_safe_join
 from sondera.runtime import concurrently
+from sondera.sinks.keyed_table import KeyedTable, Upsert
 
 _OVERWRITE = "partitionOverwriteMode"
 
@@ -28,8 +28,7 @@ _OVERWRITE = "partitionOverwriteMode"
 class Change(NamedTuple):
     """New ``rows`` for a table, which replace all of it or, if given, only its ``partitions``.
 
-    Rows outside those partitions are appended. Partition values are short texts that need no
-    escaping in a folder name.
+    Partition values are short texts that need no escaping in a folder name.
     """
 
     rows: DataFrame
@@ -37,19 +36,14 @@ class Change(NamedTuple):
     partitions: Sequence[str] | None = None
 
     def is_void(self) -> bool:
-        """Whether the change neither replaces nor adds anything."""
-        return self.partitions == [] and self.rows.isEmpty()
+        """Whether the change replaces nothing."""
+        return self.partitions == []
 
 
-Changes = Mapping[str, Change]
+Changes = Mapping[str, Change | Upsert]
 NO_CHANGES: Changes = MappingProxyType({})
 
 
-def appending(rows: DataFrame) -> Change:
-    """The change that adds ``rows`` to an unpartitioned table."""
-    return Change(rows, partitions=[])
-
-
 def partitions_of(rows: DataFrame, partition_by: str) -> list[str]:
     """The partitions that ``rows`` fall into; there are no more than the table has folders."""
     return sorted(row[0] for row in rows.select(partition_by).distinct().collect())
@@ -63,9 +57,11 @@ class TableSet:
         self.folder = filesystem.qualify(spark, folder)
         self._journal = f"{self.folder}/_journal.json"
         self._schemas: dict[str, dict] = {}
+        self._keyed: dict[str, KeyedTable] = {}
         if filesystem.exists(self._journal):
             journal = json.loads(filesystem.read_text(self._journal))
             self._schemas = journal["schemas"]
+            self._keyed = {name: KeyedTable(*t) for name, t in journal.get("keyed", {}).items()}
             self._finish(journal["pending"])
 
     def __contains__(self, name: str) -> bool:
@@ -73,22 +69,32 @@ class TableSet:
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table's rows; if it does not exist yet, none, with the columns of ``like``."""
+        if name in self._keyed:
+            return self._keyed[name].read(self.spark, self._location(name), self._schema(name))
         if name in self:
             return self._scan(name, self._location(name))
         if like is None:
             raise FileNotFoundError(f"There is no table {name} under {self.folder}")
         return like.limit(0)
 
-    def upsert(
-        self, name: str, key: Sequence[str], partition_by: str, removed: DataFrame, added: DataFrame
-    ) -> Change:
-        """The change that takes the keys of ``removed`` out of a table and puts ``added`` in.
+    def upsert(self, name: str, key: str, removed: DataFrame, added: DataFrame) -> Upsert:
+        """The change that takes the keys of ``removed`` out of a keyed table and puts ``added`` in.
 
-        Only the partitions that ``removed`` names are read and rewritten.
+        A table that is absent or still plain is written whole, once.
         """
+        if name in self._keyed:
+            return Upsert(key, added, removed)
+        staying = null_safe_join(self.read(name, added), removed.select(key), [key], "left_anti")
+        return Upsert(key, union_by_name([staying, added]))
+
+    def rewrite(
+        self, name: str, key: Sequence[str], partition_by: str, removed: DataFrame, added: DataFrame
+    ) -> Change:
+        """Like :meth:`upsert` for a plain table, rewriting the partitions that lose or gain rows."""
         if name not in self:
             return Change(added, partition_by)
-        touched = partitions_of(removed, partition_by)
+        moving = removed.select(partition_by).union(added.select(partition_by))
+        touched = partitions_of(moving, partition_by)
         stored = self.read(name).where(F.col(partition_by).isin(touched))
         staying = null_safe_join(stored, removed.select(*key), key, "left_anti")
         return Change(union_by_name([staying, added]), partition_by, touched)
@@ -101,13 +107,25 @@ class TableSet:
         pending = {
             name: {"partition_by": change.partition_by, "partitions": change.partitions}
             for name, change in changes.items()
-            if name in self
+            if name in self and isinstance(change, Change)
         }
-        concurrently(self.spark, *(partial(self._prepare, *item) for item in changes.items()))
-        self._schemas |= {name: change.rows.schema.jsonValue() for name, change in changes.items()}
+        keyed = concurrently(self.spark, *(partial(self._prepare, *c) for c in changes.items()))
+        self._keyed |= {name: table for name, table in zip(changes, keyed) if table}
+        self._schemas |= {name: self._schema_after(name, c) for name, c in changes.items()}
         self._record(pending)
         self._finish(pending)
 
+    def _schema(self, name: str) -> StructType | None:
+        return StructType.fromJson(self._schemas[name]) if name in self else None
+
+    def _schema_after(self, name: str, change: Change | Upsert) -> dict:
+        """Rows that are added to others may bring new columns, and need not have the old ones."""
+        stays = isinstance(change, Upsert) and change.removed is not None
+        fields = {}
+        for field in (*(self._schema(name) if stays else ()), *change.rows.schema):
+            fields.setdefault(field.name.lower(), field)
+        return StructType(list(fields.values())).jsonValue()
+
     def _location(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
@@ -115,14 +133,17 @@ class TableSet:
         return f"{self.folder}/_staged/{name}"
 
     def _scan(self, name: str, location: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self._schemas[name])).parquet(location)
+        return self.spark.read.schema(self._schema(name)).parquet(location)
 
     def _record(self, pending: Mapping[str, dict]) -> None:
-        journal = {"schemas": self._schemas, "pending": pending}
+        journal = {"schemas": self._schemas, "keyed": self._keyed, "pending": pending}
         filesystem.write_text(self._journal, json.dumps(journal))
 
-    def _prepare(self, name: str, change: Change) -> None:
-        """Stage a change. A new table needs no staging: it counts once it is in the journal."""
+    def _prepare(self, name: str, change: Change | Upsert) -> KeyedTable | None:
+        """Write a change aside. A new table needs no staging: it counts once the journal has it."""
+        if isinstance(change, Upsert):
+            table = self._keyed.get(name, KeyedTable(change.key))
+            return table.updated(self._location(name), self._schema(name), change)
         rows, partition_by, _ = change
         # Rebalancing merges small partitions into few files and splits large ones among tasks.
         arranged = rows.hint("rebalance", partition_by) if partition_by else rows
@@ -138,18 +159,11 @@ class TableSet:
     def _publish(self, name: str, partition_by: str | None, partitions: list[str] | None) -> None:
         staging, location = self._staging(name), self._location(name)
         staged = self._scan(name, staging)
-        if partitions is None:
-            staged.write.option(_OVERWRITE, "static").parquet(location, "overwrite", partition_by)
-            return
-        replaced = {f"{partition_by}={partition}" for partition in partitions}
-        emptied = set(replaced)
-        for path, info in filesystem.entries(staging, recursive=True):
-            subfolder = posixpath.dirname(path)
-            emptied.discard(subfolder)
-            if info.is_file and ".parquet" in info.base_name and subfolder not in replaced:
-                filesystem.move(f"{staging}/{path}", f"{location}/{path}")
+        scope = "static" if partitions is None else "dynamic"
+        staged.write.option(_OVERWRITE, scope).parquet(location, "overwrite", partition_by)
         if partitions:
-            writer = staged.where(F.col(partition_by).isin(partitions)).write
-            writer.option(_OVERWRITE, "dynamic").parquet(location, "overwrite", partition_by)
-        for subfolder in emptied:
-            staged.drop(partition_by).limit(0).write.parquet(f"{location}/{subfolder}", "overwrite")
+            # Spark overwrites only the partitions that it has rows for.
+            filled = dict(filesystem.entries(staging, recursive=False))
+            for emptied in {f"{partition_by}={value}" for value in partitions} - filled.keys():
+                nothing = staged.drop(partition_by).limit(0)
+                nothing.write.parquet(f"{location}/{emptied}", "overwrite")

@@ -1,18 +1,29 @@
 """Parquet tables that lie side by side in one folder, as ``<name>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from sondera.schema import TABLE_SCHEMAS
+from sondera.schema import RAW_SCHEMA, RAW_TABLE, SOURCE_PATH, TABLE_SCHEMAS
 
 
-def read_table(spark: SparkSession, folder: str, name: str, extras: bool = False) -> DataFrame:
-    """Read an input table, whether it is one Parquet file or a folder of them.
+def raw_schema(spark: SparkSession, folder: str) -> StructType:
+    """The declared columns of a raw table, then the extra columns and file paths that it holds."""
+    try:
+        stored = spark.read.parquet(f"{folder}/{RAW_TABLE}.parquet", mergeSchema=True).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = [StructField(SOURCE_PATH, StringType())]
+    others = (field for field in stored if field.name not in RAW_SCHEMA.names)
+    extras = [f for f in others if f.name == SOURCE_PATH or not f.name.startswith("_")]
+    return StructType([*RAW_SCHEMA, *extras])
 
-    It has its declared columns, which spares a job to infer them, unless ``extras`` are wanted too.
-    """
-    reader = spark.read if extras else spark.read.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(f"{folder}/{name}.parquet", mergeSchema=extras)
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read an input table with its declared types, whether it is one file or a folder of them."""
+    schema = raw_schema(spark, folder) if name == RAW_TABLE else TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(

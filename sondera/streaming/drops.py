@@ -1,53 +1,120 @@
-"""Load CSV drops into the raw table as they arrive, each file exactly once."""
+"""Load CSV drops into the raw table as they arrive, each file exactly once.
 
-from datetime import datetime
+Spark's file stream finds the drops and admits a bounded number to each micro-batch. It never reports
+empty files, nor paths with a name that starts with an underscore or a dot. Those are swept up by a
+listing of their own, when the stream starts and along with later micro-batches.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import time
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sondera import filesystem
 from sondera.plans.ingest import DROP_MANIFEST
-from sondera.runtime import materialize
+from sondera.runtime import materialize_table, temporary_tables
 from sondera.schema import KEY, RAW_TABLE, SOURCE_PATH
 from sondera.sinks.tables import replace_parquet
 from sondera.sources import csv_drops
+from sondera.sources.folders import list_files
 from sondera.sources.records import extra_headers, raw_layer
 from sondera.sources.tables import read_table
-from sondera.streaming.arrivals import stream_files
 from sondera.streaming.control import progress_folder, start
 from sondera.surveys.cleaning import type_for_export
 
+# Numbers the micro-batches from 0 up, and the sweeps from -1 down.
 ARRIVAL = "_arrival"
 
+FILES_PER_BATCH = 10_000
+SECONDS_BETWEEN_SWEEPS = 60
+
+_FILE_SYSTEM = r"\A[^:/]+:(?://[^/]*)?"
+
+
+def _is_swept() -> Column:
+    return (F.col("size") == 0) | F.col("file_path").rlike(r"(?:\A|/)[._]")
+
+
+def _arriving_files(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    """The drops that Spark finds under ``root``, however old, as a file table. None is opened."""
+    files = spark.readStream.load(
+        root,
+        "binaryFile",
+        "path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+        pathGlobFilter=f"*{csv_drops.EXTENSION}",
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge="100000d",
+    )
+    n_skipped = len(re.sub(_FILE_SYSTEM, "", root)) + 1
+    path = F.substr(F.regexp_replace("path", _FILE_SYSTEM, ""), F.lit(n_skipped + 1))
+    listed = files.select(path, "path", "length").toDF("file_path", "file_uri", "size")
+    return listed.where(~_is_swept())
+
+
+def _manifest(folder: str) -> str:
+    return f"{folder}/{DROP_MANIFEST}.parquet"
+
 
 def _load_arrival(files: DataFrame, number: int, folder: str) -> None:
-    """Write one micro-batch to partitions of its own, so that a replay overwrites itself."""
-    files = materialize(files)
-    found_at = files.agg(F.max("found_at")).first()[0]
-    load_time = datetime.fromisoformat(found_at) if found_at else datetime.min
+    """Write one arrival to partitions of its own, so that a replay overwrites itself."""
     manifest = csv_drops.check_drops(files)
     extras = extra_headers(csv_drops.accepted(manifest))
-    raw = raw_layer(csv_drops.drop_records(files, manifest), load_time, extras)
-    # The manifest goes last: a file that it lists is in the raw table in full.
-    for table, rows in ((RAW_TABLE, raw), (DROP_MANIFEST, manifest.select(*csv_drops.VERDICT))):
-        replace_parquet(rows, f"{folder}/{table}.parquet/{ARRIVAL}={number}")
+    raw = raw_layer(csv_drops.drop_records(files, manifest), datetime.now(UTC), extras)
+    replace_parquet(raw, f"{folder}/{RAW_TABLE}.parquet/{ARRIVAL}={number}")
+    # The manifest goes last and is one file: a drop that it lists is in the raw table in full.
+    verdicts = manifest.select(*csv_drops.VERDICT).coalesce(1)
+    replace_parquet(verdicts, f"{_manifest(folder)}/{ARRIVAL}={number}")
+
+
+@temporary_tables()
+def _sweep(spark: SparkSession, root: str, folder: str, files_per_batch: int) -> None:
+    """Load the drops that Spark's file stream skips and that the manifest does not have yet."""
+    skipped = csv_drops.only_drops(list_files(spark, root)).where(_is_swept())
+    while True:
+        new, last = skipped, 0
+        if filesystem.exists(_manifest(folder)):
+            known = spark.read.schema(f"file_path string, {ARRIVAL} int").parquet(_manifest(folder))
+            new = skipped.join(known, "file_path", "left_anti")
+            last = min(known.agg(F.min(ARRIVAL)).first()[0] or 0, 0)
+            if new.isEmpty():
+                return
+        _load_arrival(materialize_table(new.limit(files_per_batch)), last - 1, folder)
 
 
 def ingest_arriving_drops(
-    spark: SparkSession, drop_folder: str, folder: str, every: str | None = None
+    spark: SparkSession,
+    drop_folder: str,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append each acceptable drop to the raw table under ``folder``, and every drop to a manifest.
 
-    Files are judged alone, so two with one stem both load. Their load time is when they were found.
+    Files are judged alone, so two with one stem both load. Senders must move complete files into
+    the folder, not write them there. Without an interval it is looked at once a second.
     """
-    progress = progress_folder(folder, "drops")
-    files = csv_drops.only_drops(stream_files(spark, drop_folder, f"{progress}/listings"))
-    return start(files, lambda batch, number: _load_arrival(batch, number, folder), progress, every)
+    root, folder = filesystem.qualify(spark, drop_folder), filesystem.qualify(spark, folder)
+    files = _arriving_files(spark, root, files_per_batch)
+    _sweep(spark, root, folder, files_per_batch)
+    swept_at = time.monotonic()
+
+    def load(batch: DataFrame, number: int) -> None:
+        nonlocal swept_at
+        _load_arrival(materialize_table(batch), number, folder)
+        if time.monotonic() - swept_at >= SECONDS_BETWEEN_SWEEPS:
+            _sweep(batch.sparkSession, root, folder, files_per_batch)
+            swept_at = time.monotonic()
+
+    return start(files, load, progress_folder(folder, "drops"), every or "1 second")
 
 
 def streamed_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table that the stream has built, with the extra columns of all its files."""
-    return read_table(spark, folder, RAW_TABLE, extras=True).drop(ARRIVAL)
+    return read_table(spark, folder, RAW_TABLE)
 
 
 def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,5 +129,5 @@ def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(F.isnull("satisfaccion")).alias("n_no_score"),
         )
     )
-    manifest = spark.read.parquet(f"{folder}/{DROP_MANIFEST}.parquet").select("file_path", "status")
+    manifest = spark.read.parquet(_manifest(folder)).select("file_path", "status")
     return manifest.join(held, "file_path", "left").fillna(0)

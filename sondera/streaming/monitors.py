@@ -3,15 +3,14 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sondera.functions.dates import month_label
 from sondera.functions.text import is_blank
-from sondera.plans.response_store import LOAD_MONTH, load_month
 from sondera.runtime import materialize
-from sondera.schema import KEY, LOAD, REASON, SOURCE_FILE
+from sondera.schema import KEY, LOAD, REASON, file_of
 from sondera.sinks.table_set import Change, TableSet, partitions_of
 from sondera.streaming.control import keep_current
 from sondera.surveys.audits import row_bitmap, row_block
@@ -28,9 +27,16 @@ MONITOR_TABLE = "load_quality"
 SEEN_ROWS_TABLE = "load_quality_rows"
 ALERT_TABLE = "shop_week_alerts"
 
+LOAD_MONTH = "_load_month"
+
 _RULE_COUNTERS = {INVALID_DATE: "n_bad_date", OUT_OF_RANGE: "n_bad_score", BLANK_KEY: "n_no_key"}
 
 
+def _load_month() -> Column:
+    month = F.nullif(F.regexp_extract(LOAD, r"\A\d{4}-\d\d", 0), F.lit(""))
+    return F.coalesce(month, F.lit("undated"))
+
+
 def update_load_quality(raw: DataFrame, tables: TableSet, max_failing: float = 0.5) -> None:
     """Add a batch of raw rows to the failure counts of their files.
 
@@ -42,10 +48,10 @@ def update_load_quality(raw: DataFrame, tables: TableSet, max_failing: float = 0
         **{_RULE_COUNTERS[rule.name]: rule.fails for rule in standard_rules()},
         "n_failing": F.isnotnull(REASON),
     }
-    file = [LOAD_MONTH, LOAD, SOURCE_FILE]
+    file = [LOAD_MONTH, *file_of(raw.columns)]
     arrived = materialize(
         validate(raw)
-        .withColumns({LOAD_MONTH: load_month(), "block": row_block()})
+        .withColumns({LOAD_MONTH: _load_month(), "block": row_block()})
         .groupBy(*file, "block")
         .agg(*(row_bitmap(condition).alias(name) for name, condition in counted.items()))
     )
@@ -119,6 +125,6 @@ def monitor_shop_weeks(
         low = updated.where((F.col("n_scores") >= min_scores) & (F.col("mean_score") < low_mean))
         week = ["tienda", "week_start"]
         outdated = tables.read(ALERT_TABLE, like=low).join(updated, week, "left_semi")
-        tables.commit({ALERT_TABLE: tables.upsert(ALERT_TABLE, week, "month", outdated, low)})
+        tables.commit({ALERT_TABLE: tables.rewrite(ALERT_TABLE, week, "month", outdated, low)})
 
     return keep_current(weeks, update, folder, ALERT_TABLE, every)

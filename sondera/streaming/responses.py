@@ -9,16 +9,16 @@ from sondera.functions.numbers import round_half_even
 from sondera.functions.text import fold
 from sondera.operators.conform import union_by_name
 from sondera.operators.merge import merge_versions
-from sondera.plans.response_store import ResponseStore
-from sondera.schema import KEY, REASON, VERSION
-from sondera.sinks.table_set import Change, TableSet, appending
+from sondera.plans.response_store import ResponseStore, storable_responses
+from sondera.schema import FULL_VERSION, KEY, REASON
+from sondera.sinks.table_set import Change, TableSet
 from sondera.streaming.control import keep_current, progress_folder, start
-from sondera.surveys.cleaning import DATE, checked_responses, clean_score
+from sondera.surveys.cleaning import DATE, clean_score
 from sondera.surveys.indicators import merged_tally, signed_tally, tally_mean, tally_no_answers
 
 TREND_TABLE = "channel_monthly_trend"
 
-# A log of what each version added to the trend, so that a correction can take it back.
+# What the last version of each response added to the trend, so that a correction can take it back.
 CONTRIBUTIONS_TABLE = "trend_contributions"
 
 
@@ -37,18 +37,18 @@ def maintain_layers(raw: DataFrame, folder: str, every: str | None = None) -> St
 def update_channel_trend(raw: DataFrame, tables: TableSet) -> None:
     """Add a batch of raw rows to the trend, withdrawing the versions that they replace.
 
-    The trend is adjusted by the difference and the log only grows, so what a batch writes does not
-    depend on how many responses came before it.
+    The trend is adjusted by the difference, so what a batch writes does not depend on how many
+    responses came before it. A small batch also reads only the row groups that hold its keys.
     """
-    incoming = checked_responses(raw).select(
+    incoming = storable_responses(raw).select(
         KEY,
-        *VERSION,
+        *FULL_VERSION,
         F.when(F.isnull(REASON), month_start(DATE)).alias("mes"),
         fold("canal").alias("canal"),
         clean_score().alias("satisfaccion"),
     )
     stored = tables.read(CONTRIBUTIONS_TABLE, like=incoming)
-    merge = merge_versions(stored, incoming, [KEY], VERSION, is_log=True)
+    merge = merge_versions(stored, incoming, [KEY], FULL_VERSION)
     difference = union_by_name(
         rows.where(F.isnotnull("mes")).select("mes", "canal", *signed_tally(F.lit(sign)))
         for rows, sign in ((merge.accepted, 1), (merge.displaced, -1))
@@ -61,7 +61,8 @@ def update_channel_trend(raw: DataFrame, tables: TableSet) -> None:
         .withColumn("n_nsnc", tally_no_answers())
         .withColumn("media_satisf", round_half_even(tally_mean(), 2))
     )
-    tables.commit({CONTRIBUTIONS_TABLE: appending(merge.accepted), TREND_TABLE: Change(trend)})
+    contributions = tables.upsert(CONTRIBUTIONS_TABLE, KEY, merge.displaced, merge.accepted)
+    tables.commit({CONTRIBUTIONS_TABLE: contributions, TREND_TABLE: Change(trend)})
 
 
 def maintain_channel_trend(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

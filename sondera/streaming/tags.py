@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sondera.operators.conform import union_by_name
 from sondera.plans import note_store
-from sondera.plans.note_store import BUCKET, NOTES_TABLE
+from sondera.plans.note_store import NOTES_TABLE, PATH
 from sondera.runtime import materialize
+from sondera.sinks.keyed_table import Upsert
 from sondera.sinks.table_set import Change, TableSet
 from sondera.site.listings import tag_memberships
 from sondera.streaming.control import keep_current
@@ -47,5 +48,5 @@ def maintain_tag_counts(
     if TAG_COUNTS_TABLE not in tables:
         notes = materialize(note_store.initial_notes(files))
         counts = _add_up(_contributions(notes, 1))
-        tables.commit({NOTES_TABLE: Change(notes, BUCKET), TAG_COUNTS_TABLE: counts})
+        tables.commit({NOTES_TABLE: Upsert(PATH, notes), TAG_COUNTS_TABLE: counts})
     return keep_current(changes, update_tag_counts, folder, TAG_COUNTS_TABLE, every)

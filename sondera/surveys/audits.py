@@ -14,23 +14,14 @@ from sondera.operators.profile import column_profile, first_rows
 from sondera.operators.ranking import top_per_group
 from sondera.operators.skew import with_group_totals
 from sondera.runtime import materialize
-from sondera.schema import (
-    BATCH,
-    DIMENSIONS,
-    KEY,
-    LOAD,
-    REASON,
-    ROW,
-    SOURCE_FILE,
-    SURVEY_COLUMNS,
-    VERSION,
-)
+from sondera.schema import BATCH, DIMENSIONS, KEY, REASON, ROW, SURVEY_COLUMNS, file_of, version_of
 from sondera.surveys.cleaning import checked_responses, type_for_export
 
 
 def batch_profiles(raw: DataFrame) -> DataFrame:
     """Each typed column of each batch: its type, nulls, distinct values and first values."""
-    typed, first = type_for_export(spread(raw)), type_for_export(first_rows(raw, BATCH, VERSION))
+    typed = type_for_export(spread(raw))
+    first = type_for_export(first_rows(raw, BATCH, version_of(raw.columns)))
     return column_profile(typed, first, BATCH, SURVEY_COLUMNS).select(
         BATCH, "columna", "dtype", "n_nulos", "pct_nulos", "n_distintos", "muestra_valores"
     )
@@ -112,7 +103,7 @@ def row_bitmap(condition: Column) -> Column:
 
 def batch_reconciliation(raw: DataFrame) -> DataFrame:
     """Account for every raw row of each batch as repeated, superseded, clean or quarantined."""
-    delivered = raw.groupBy(BATCH, LOAD, SOURCE_FILE, row_block().alias("block")).agg(
+    delivered = raw.groupBy(BATCH, *file_of(raw.columns), row_block().alias("block")).agg(
         F.count("*").alias("n_raw"),
         F.bit_count(row_bitmap(F.lit(True))).alias("n_distinct"),
         F.bit_count(row_bitmap(is_blank(KEY))).alias("n_keyless"),
@@ -202,9 +193,9 @@ def review_sample(quarantine: DataFrame, per_stratum: int = 5, seed: int = 0) ->
     The draw is a hash of the seed and the row's lineage, so it does not depend on row order or
     partitioning and can be repeated.
     """
-    stratum = [BATCH, REASON]
-    rows = materialize(quarantine.select(*stratum, *VERSION))
+    stratum, version = [BATCH, REASON], version_of(quarantine.columns)
+    rows = materialize(quarantine.select(*stratum, *version))
     sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    lottery = [F.xxhash64(F.lit(seed), *VERSION), *VERSION]
+    lottery = [F.xxhash64(F.lit(seed), *version), *version]
     drawn = top_per_group(rows, stratum, lottery, per_stratum, "draw")
-    return drawn.join(sizes, stratum).select(*stratum, "draw", "stratum_size", *VERSION)
+    return drawn.join(sizes, stratum).select(*stratum, "draw", "stratum_size", *version)

@@ -38,13 +38,13 @@ from sondera.schema import (
     CANONICAL,
     DIMENSIONS,
     EXTRAS,
+    FULL_VERSION,
     KEY,
     LOAD,
     REASON,
     ROW,
-    SOURCE_FILE,
     SOURCE_PATH,
-    VERSION,
+    version_of,
 )
 
 # Validation puts the typed date and score beside their texts; rules can use both.
@@ -61,8 +61,7 @@ BLANK_KEY = "id_respuesta_vacio"
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
-_ORDER = (LOAD, SOURCE_FILE, SOURCE_PATH, ROW)
-_LINEAGE = (*_ORDER, BATCH)
+_LINEAGE = (*FULL_VERSION, BATCH)
 
 
 def typed_date(rows: DataFrame) -> Column:
@@ -110,8 +109,7 @@ def latest_responses(raw: DataFrame) -> DataFrame:
         return rows
     if ROW not in rows.columns:
         return latest_responses(rows.withColumn(ROW, F.monotonically_increasing_id())).drop(ROW)
-    order = [name for name in _ORDER if name in rows.columns]
-    return latest_per_key(with_trimmed_key(rows), [KEY], order)
+    return latest_per_key(with_trimmed_key(rows), [KEY], version_of(rows.columns))
 
 
 @reusable
@@ -205,7 +203,7 @@ def without_texts(raw: DataFrame) -> DataFrame:
 
     Cleaning them gives the same layers with the same nulls, and shuffles a fraction of the bytes.
     """
-    rows, read = normalize_names(raw), ("fecha", KEY, "satisfaccion", *_ORDER)
+    rows, read = normalize_names(raw), ("fecha", KEY, "satisfaccion", *FULL_VERSION)
     unread = [name for name, kind in rows.dtypes if kind == "string" and name not in read]
     return rows.withColumns({name: F.when(column(name).isNotNull(), "") for name in unread})
 
@@ -221,7 +219,7 @@ def quarantined_responses(raw: DataFrame) -> DataFrame:
     Rows are checked before the shuffle, so that those that pass take only their key and version.
     """
     checked = validate(require_columns(normalize_names(raw), [KEY]))
-    payload = [name for name in checked.columns if name not in (KEY, REASON, *_ORDER)]
+    payload = [name for name in checked.columns if name not in (KEY, REASON, *FULL_VERSION)]
     failing = {name: F.when(F.isnotnull(REASON), column(name)) for name in payload}
     return quarantine_rows(latest_responses(checked.withColumns(failing)))
 
@@ -236,7 +234,7 @@ def rule_violations(raw: DataFrame, added_rules: Sequence[Rule]) -> DataFrame:
         compute_once(checked_responses(raw), reasons=reasons)
         .where(F.isnotnull("reasons"))
         .select(
-            *VERSION,
+            *version_of(raw.columns),
             KEY,
             "reasons",
             F.size(F.split("reasons", SEPARATOR)).alias("n_failed"),

@@ -11,7 +11,7 @@ from sondera.operators.layout import compute_once
 from sondera.operators.ranking import NEXT, PREVIOUS, latest_per_key, number_rows
 from sondera.operators.skew import salted_join
 from sondera.runtime import materialize_table
-from sondera.schema import CANONICAL, KEY, LOAD, REASON, ROW, SOURCE_FILE, VERSION
+from sondera.schema import CANONICAL, KEY, LOAD, REASON, SOURCE_FILE, version_of
 from sondera.surveys.cleaning import DATE, clean_rows, clean_score, validate, with_trimmed_key
 from sondera.surveys.indicators import TALLY, merged_tally, signed_tally, tally_mean
 
@@ -22,16 +22,17 @@ def _keyed(raw: DataFrame) -> DataFrame:
 
 def last_of_each_load(raw: DataFrame) -> DataFrame:
     """The last version of each response within each load: at most one row per key and load."""
-    return latest_per_key(with_trimmed_key(raw), [KEY, LOAD], [SOURCE_FILE, ROW])
+    return latest_per_key(with_trimmed_key(raw), [KEY, LOAD], version_of(raw.columns)[1:])
 
 
 def version_history(raw: DataFrame) -> DataFrame:
     """Every version of each response, with its period of validity and the columns it changed."""
     compared = [name for name in CANONICAL if name != KEY]
     values = [trim(name).alias(name) for name in compared]
-    versions = _keyed(raw).select(KEY, *VERSION, *values)
+    order = version_of(raw.columns)
+    versions = _keyed(raw).select(KEY, *order, *values)
     numbered = number_rows(
-        versions, [KEY], VERSION, "version", neighbours=F.struct(LOAD, *compared), skip_copies=True
+        versions, [KEY], order, "version", neighbours=F.struct(LOAD, *compared), skip_copies=True
     )
     changes = (F.when(~F.col(name).eqNullSafe(F.col(PREVIOUS)[name]), name) for name in compared)
     return numbered.select(
@@ -39,15 +40,14 @@ def version_history(raw: DataFrame) -> DataFrame:
         "version",
         F.col(LOAD).alias("valid_from"),
         F.col(NEXT)[LOAD].alias("valid_to"),
-        SOURCE_FILE,
-        ROW,
+        *order[1:],
         F.when(F.col("version") > 1, F.concat_ws(",", *changes)).alias("changed"),
     )
 
 
 def masked_responses(raw: DataFrame) -> DataFrame:
     """Responses that had a valid version, but are in quarantine because of a later resend."""
-    version = F.struct(*VERSION).alias("version")
+    version = F.struct(*version_of(raw.columns)).alias("version")
     checked = validate(_keyed(raw)).select(KEY, version, REASON, DATE, clean_score().alias("score"))
     rows = materialize_table(checked)
     masked = (
@@ -84,7 +84,7 @@ def score_revisions(raw: DataFrame) -> DataFrame:
         other = F.when(number.isNull(), NO_ANSWER).otherwise("fuera_rango")
         return F.coalesce(on_scale, other).alias(f"{end}_label")
 
-    version = F.struct(*VERSION, "satisfaccion")
+    version = F.struct(*version_of(raw.columns), "satisfaccion")
     return (
         _keyed(raw)
         .groupBy(KEY)
@@ -123,12 +123,13 @@ def trend_restatements(raw: DataFrame) -> DataFrame:
 
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """How many calendar months later the clean responses of each month first arrived."""
+    version = F.struct(*version_of(raw.columns))
     responses = (
         _keyed(raw)
         .groupBy(KEY)
         .agg(
             F.min(LOAD).alias("first_load"),
-            F.max_by(F.struct("fecha", "satisfaccion"), F.struct(*VERSION)).alias("last"),
+            F.max_by(F.struct("fecha", "satisfaccion"), version).alias("last"),
         )
         .select(KEY, "first_load", "last.*")
     )

@@ -1,13 +1,22 @@
-"""Estimates about loads, from summaries whose size does not grow with the data."""
+"""Selecting and totalling loads, and estimates from summaries that do not grow with the data.
 
-from pyspark.sql import DataFrame, Window
+A stream starts a load with every micro-batch, so nothing here holds all loads in one place.
+"""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sondera.functions.columns import column
 from sondera.functions.dates import parse_day_first
 from sondera.functions.text import fold, is_blank, trim_to_null
+from sondera.operators.conform import union_by_name
 from sondera.operators.layout import compute_once
 from sondera.operators.profile import SKETCH_BITS
-from sondera.schema import KEY, LOAD
+from sondera.operators.skew import salted_join
+from sondera.runtime import materialize_table
+from sondera.schema import KEY, LOAD, ROW
 
 LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 
@@ -15,6 +24,33 @@ LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 _QUANTILE_ACCURACY = 2000
 
 
+def rows_of_loads(raw: DataFrame, loads: DataFrame) -> DataFrame:
+    """The raw rows of the ``loads``. Files that hold only older loads than those are skipped."""
+    loads = materialize_table(loads.select(LOAD))
+    recent = raw.where(F.col(LOAD) >= loads.agg(F.min(LOAD)).first()[0])
+    wanted = salted_join(recent, loads, [LOAD], [KEY, ROW], "left_semi")
+    return wanted.select(*map(column, raw.columns))
+
+
+def with_totals_to_date(
+    loads: DataFrame, names: Mapping[str, str], total: Callable[[str], Column] = F.sum
+) -> DataFrame:
+    """Add to each load the ``total`` of columns over it and all earlier ones, under new ``names``.
+
+    Each day is totalled on its own, starting from a row that carries over the days before it.
+    """
+    dated = loads.withColumn("_day", F.substring(LOAD, 1, len("yyyy-MM-dd")))
+    days, in_order = dated.groupBy("_day"), Window.orderBy("_day")
+    carried = (
+        days.agg(*(total(name).alias(name) for name in names))
+        .withColumns({name: total(name).over(in_order) for name in names})
+        .withColumn("_day", F.lead("_day").over(in_order))
+    )
+    so_far = Window.partitionBy("_day").orderBy(LOAD)
+    totals = {new: total(name).over(so_far) for name, new in names.items()}
+    return union_by_name([dated, carried]).withColumns(totals).dropna(subset=LOAD).drop("_day")
+
+
 def key_sketches(raw: DataFrame) -> DataFrame:
     """One row per load, with its size and a mergeable sketch of its keys."""
     sketch = F.hll_sketch_agg(trim_to_null(KEY), SKETCH_BITS)
@@ -23,13 +59,11 @@ def key_sketches(raw: DataFrame) -> DataFrame:
 
 def running_distinct_keys(sketches: DataFrame) -> DataFrame:
     """Distinct responses per load and to date, from :func:`key_sketches` alone."""
-    # One window over everything is safe here: it sees one small sketch per load.
-    to_date = F.hll_union_agg("sketch").over(Window.orderBy(LOAD))
-    return sketches.select(
+    return with_totals_to_date(sketches, {"sketch": "to_date"}, F.hll_union_agg).select(
         LOAD,
         "n_rows",
         F.hll_sketch_estimate("sketch").alias("approx_keys"),
-        F.hll_sketch_estimate(to_date).alias("approx_keys_to_date"),
+        F.hll_sketch_estimate("to_date").alias("approx_keys_to_date"),
     )
 
 

@@ -1,15 +1,21 @@
 """Jobs that change stored tables: what they rewrite, and what a stop does to them."""
 
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sondera import filesystem
+from sondera.operators.merge import possible_matches
 from sondera.plans import month_refresh
 from sondera.plans.backfill import LEDGER_TABLE, backfill
 from sondera.plans.date_replay import replay_dates
 from sondera.plans.response_store import ResponseStore
 from sondera.queries import inputs, layers, streams
-from sondera.sinks.table_set import TableSet
+from sondera.sinks.table_set import Change, TableSet
+from sondera.surveys.loads import with_totals_to_date
 from tests.support import assert_same_rows, data_files, raw_rows, run_sql, stopping, tuples
 
 
@@ -25,22 +31,61 @@ def test_a_failed_write_leaves_the_earlier_file(tmp_path):
     assert [file.read_text() for file in tmp_path.iterdir()] == ["antes"]
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def many_responses(spark, numbers, load):
+    key = F.concat(F.lit("R"), "id")
+    own = {"id_respuesta": key, "_row_ord": F.col("id"), "_ingest_ts": F.lit(load)}
+    rows = raw_rows(spark, {}).withColumn("id", F.explode(F.sequence(*map(F.lit, numbers))))
+    return rows.withColumn("id", F.col("id").cast("bigint")).withColumns(own).drop("id")
+
+
+def rows_in(folder, files):
+    return sum(pq.read_metadata(folder / file).num_rows for file in files)
+
+
+@pytest.mark.parametrize("n_stored", [1000, 50_000])
+def test_corrections_write_as_many_rows_into_any_store(spark, tmp_path, n_stored):
     store = ResponseStore(spark, str(tmp_path))
-    store.rebuild(raw_rows(spark, {"_ingest_ts": "2025-01-05"}, {"_ingest_ts": "2025-02-05"}))
-    before = data_files(tmp_path / "clean_encuestas")
-    store.merge(raw_rows(spark, {"id_respuesta": "R2", "fecha": None}))
-    untouched = before & data_files(tmp_path / "clean_encuestas")
-    assert {path.split("/")[0] for path in untouched} == {"_load_month=2025-01"}
-    assert layers_of(store) == [("R1", "clean"), ("R2", "quarantine")]
+    store.rebuild(many_responses(spark, (1, n_stored), "2025-01-05"))
+    before = data_files(tmp_path)
+    corrections = many_responses(spark, (1, n_stored, n_stored // 100), "2025-02-05")
+    store.merge(corrections.withColumn("fecha", F.lit("?")))
+    assert before < data_files(tmp_path) and rows_in(tmp_path, data_files(tmp_path) - before) == 200
+    assert (store.clean().count(), store.quarantine().count()) == (n_stored - 100, 100)
 
 
-def test_new_responses_are_appended_once_even_after_a_stop(spark, tmp_path):
+def test_many_updates_leave_few_parts_and_the_last_row_of_each_key(spark, tmp_path):
+    tables, expected, chance = TableSet(spark, str(tmp_path)), {}, random.Random(1)
+
+    def frame(keys, turn):
+        rows = {"key": pa.array(keys, pa.string()), "turn": [turn] * len(keys)}
+        return spark.createDataFrame(pa.table(rows))
+
+    for turn in range(12):
+        removed = chance.sample([None, "", *"abcdefgh"], 4)
+        expected = {key: value for key, value in expected.items() if key not in removed}
+        expected |= dict.fromkeys(removed[:3], turn)
+        change = tables.upsert("t", "key", frame(removed, turn), frame(removed[:3], turn))
+        tables.commit({"t": change})
+        assert tuples(TableSet(spark, str(tmp_path)).read("t")) == tuples(expected.items())
+    assert len(list((tmp_path / "t").iterdir())) <= 6
+
+
+def test_a_small_delivery_has_its_keys_looked_up_in_the_files(spark, tmp_path, capsys):
     store = ResponseStore(spark, str(tmp_path))
-    store.rebuild(raw_rows(spark, {}))
+    store.rebuild(raw_rows(spark, {}, {}, {}))
+    store.merge(raw_rows(spark, {"_ingest_ts": "2026"}))
+    found = possible_matches(store.clean(), raw_rows(spark, {}, {}), "id_respuesta")
+    found.explain("formatted")
+    assert "PushedFilters: [In(id_respuesta, [R1,R2])]" in capsys.readouterr().out
+
+
+def test_new_responses_are_appended_once_even_after_a_stop(spark, tmp_path):
+    ResponseStore(spark, str(tmp_path)).rebuild(raw_rows(spark, {}))
     before = data_files(tmp_path / "clean_encuestas")
-    with stopping(filesystem, "move", at_call=3):
-        store.merge(raw_rows(spark, {}, {}, {"_ingest_ts": "2025-05-01"}))
+    delivery = raw_rows(spark, {}, {}, {"_ingest_ts": "2025-05-01"})
+    for is_recorded in (False, True):
+        with stopping(TableSet, "_record", after=is_recorded):
+            ResponseStore(spark, str(tmp_path)).merge(delivery)
     assert layers_of(ResponseStore(spark, str(tmp_path))) == [(f"R{n}", "clean") for n in (1, 2, 3)]
     assert before < data_files(tmp_path / "clean_encuestas")
 
@@ -52,13 +97,45 @@ def test_new_responses_are_appended_once_even_after_a_stop(spark, tmp_path):
         ("_publish", [("R1", "quarantine"), ("R2", "clean")]),
     ],
 )
-def test_after_a_stop_a_merge_holds_in_both_tables_or_in_neither(spark, tmp_path, step, expected):
+def test_after_a_stop_a_merge_holds_in_all_tables_or_in_none(spark, tmp_path, step, expected):
+    def logs(n_rows):
+        return {name: Change(spark.range(n_rows)) for name in ("log", "other_log")}
+
     store = ResponseStore(spark, str(tmp_path))
-    store.rebuild(raw_rows(spark, {}, {"fecha": None}))
+    store.rebuild(raw_rows(spark, {}, {"fecha": None}), logs(1))
     swap = raw_rows(spark, {"fecha": None}, {}).withColumn("_ingest_ts", F.lit("2025-05-01"))
     with stopping(TableSet, step, at_call=2):
-        store.merge(swap)
-    assert layers_of(ResponseStore(spark, str(tmp_path))) == expected
+        store.merge(swap, logs(2))
+    store = ResponseStore(spark, str(tmp_path))
+    assert layers_of(store) == expected
+    assert {store.tables.read(name).count() for name in logs(0)} == {1 + (step == "_publish")}
+
+
+def test_totals_to_date_carry_over_from_day_to_day(spark):
+    stamps = ["", "2025-01-01", "2025-01-01T09", "2025-01-02T08", "2025-01-02T09", "2025-03-01", "x"]
+    loads = spark.createDataFrame([(s, 2**n) for n, s in enumerate(stamps)], ["_ingest_ts", "n"])
+    totals = with_totals_to_date(loads, {"n": "so_far"}).drop("n")
+    assert tuples(totals) == tuples((stamp, 2 ** (n + 1) - 1) for n, stamp in enumerate(stamps))
+
+
+def test_late_loads_and_late_rows_reach_the_months(spark, tmp_path):
+    def months_after(*rows):
+        month_refresh.catch_up(raw_rows(spark, *rows), TableSet(spark, str(tmp_path)))
+        stored = TableSet(spark, str(tmp_path)).read(month_refresh.MONTHLY_TABLE)
+        return sorted(key for (key,) in tuples(stored.select("id_respuesta")))
+
+    first = [{"_ingest_ts": "2"}, {"_ingest_ts": "3"}, {"_ingest_ts": "3", "fecha": None}]
+    assert months_after(*first) == ["R1", "R2"]
+    # The late valid version of R3 is older than the invalid one, and so stays out.
+    late = [{"_ingest_ts": "1"}, {"_ingest_ts": "3"}, {"_ingest_ts": "1", "id_respuesta": "R3"}]
+    assert months_after(*first, *late) == ["R1", "R2", "R4", "R5"]
+
+
+def test_a_bare_local_path_is_refused_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="each executor"):
+        filesystem.qualify(spark, "/data/out")
+    assert filesystem.qualify(spark, "file:/mnt/out/") == "file:/mnt/out"
 
 
 def test_a_backfill_resumes_where_it_stopped(spark, odd_dir, tmp_path):

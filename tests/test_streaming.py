@@ -17,12 +17,14 @@ from sondera.streaming.control import drain
 from tests.brute_force import notes as plain_notes
 from tests.brute_force import surveys as plain
 from tests.support import (
+    HEADER,
     assert_same_rows,
     file_contents,
     load,
     raw_rows,
     run_sql,
     stopping,
+    tuples,
     write_files,
 )
 
@@ -108,7 +110,9 @@ def test_every_drop_is_loaded_exactly_once(spark, data_dir, tmp_path):
         if piece == 1 and arriving:
             for path in arriving:
                 os.utime(tmp_path / "drops" / path, (0, 0))
-            with stopping(drops, "replace_parquet", after=True, seen_as=StreamingQueryException):
+            # The stop meets the sweep for files that Spark skips, if there are any, or the stream.
+            either = (InterruptedError, StreamingQueryException)
+            with stopping(drops, "replace_parquet", after=True, seen_as=either):
                 drain(drops.ingest_arriving_drops(spark, folder, output))
         drain(drops.ingest_arriving_drops(spark, folder, output))
 
@@ -120,3 +124,19 @@ def test_every_drop_is_loaded_exactly_once(spark, data_dir, tmp_path):
 
     expected = [row(path) for path in files if path.endswith(".csv")]
     assert_same_rows(drops.ingest_status(spark, output), expected)
+
+
+def test_a_backlog_of_drops_is_admitted_in_portions_and_survives_stops(spark, tmp_path):
+    good, output = f"{HEADER}\n1/1/2025;A", str(tmp_path / "output")
+    files = dict.fromkeys(["a.csv", "b [1].csv", "x=1/c.csv", "_d.csv", "_e=1.csv"], good)
+    folder = write_files(tmp_path / "drops", files | {"empty.csv": ""})
+    ingest = partial(drops.ingest_arriving_drops, spark, folder, output, files_per_batch=2)
+    for at_call, seen_as in ((3, InterruptedError), (5, StreamingQueryException)):
+        with stopping(drops, "replace_parquet", at_call, after=True, seen_as=seen_as):
+            drain(ingest())
+    drain(ingest())
+    status = drops.ingest_status(spark, output).select("file_path", "n_rows")
+    assert tuples(status) == tuples([*((path, 1) for path in files), ("empty.csv", 0)])
+    arrivals = spark.read.parquet(f"{output}/drop_manifest.parquet").groupBy(drops.ARRIVAL).count()
+    sizes = dict(tuples(arrivals))
+    assert {-2, -1, 0, 1} <= set(sizes) and max(sizes.values()) == 2
