@@ -1,19 +1,18 @@
 """CSV drops: files whose separator, column order and health differ from one to the next.
 
 Spark's CSV source takes one dialect for all files, binds columns by position and cannot reject a
-file as a whole, so drops are read in two passes. The first streams each file to judge it and to
-note where its records start. The second reads the accepted files in chunks, which lets many tasks
-share a large file even though its quoted fields may hold line breaks.
+file as a whole. So drops are first judged by where their quotes, separators and line breaks lie,
+and only the accepted ones are parsed, once. In both steps many tasks share a large file.
 """
 
-import codecs
 import csv
 import io
 import sys
 import warnings
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import partial
-from itertools import batched
+from itertools import batched, product
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from sondera import filesystem
 from sondera.functions.paths import file_stem
 from sondera.operators.skew import with_group_totals
 from sondera.runtime import materialize
+from sondera.sources import csv_layout
 from sondera.sources.folders import (
     Record,
     balance,
@@ -60,69 +60,85 @@ _INSPECTION = (
     "file_path string, file_uri string, separator string, header array<string>, n_rows bigint, "
     "problem string, chunks array<struct<start: bigint, size: bigint, rows_before: bigint>>"
 )
+_OUTLINE = "file_path string, separator string, start bigint, is_quoted boolean, found array<bigint>"
 
+_UNREADABLE = (UnicodeDecodeError, FileNotFoundError, PermissionError)
+_HEAD_BYTES = 64 << 10
 
-def _records(stream: BinaryIO, separator: str) -> Iterator[tuple[list[str], int]]:
-    """The records from the stream's position on, each with the byte offset of its end."""
-    offset, at_end = stream.tell(), False
-
-    def lines() -> Iterator[str]:
-        nonlocal offset, at_end
-        for line in io.TextIOWrapper(stream, encoding="utf-8", newline=""):
-            offset += len(line.encode())
-            yield line
-        at_end = True
 
+def _records(text: str, separator: str) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)
-    for record in csv.reader(lines(), delimiter=SEPARATORS[separator]):
-        # The reader asks for a line beyond the last only from inside an open quote.
-        if at_end:
-            raise csv.Error("a quote is never closed")
-        if record:
-            yield record, offset
+    return filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=SEPARATORS[separator]))
+
+
+def _outline_range(part: Record, chunk_bytes: int) -> Iterator[Record]:
+    """Outline one range for both cases, and for each separator in the first line of its file."""
+    span = range(part["start"], part["start"] + chunk_bytes)
+    # Whatever is wrong here is met again, and reported, when the outlines are chained.
+    with suppress(*_UNREADABLE), open_content(part) as stream:
+        header = stream.read(_HEAD_BYTES).lstrip(b"\xef\xbb\xbf\r\n").partition(b"\n")[0]
+        likely = (name for name, symbol in SEPARATORS.items() if symbol.encode() in header)
+        for name, is_quoted in product(likely, (False, True)):
+            found = csv_layout.outline(stream, span, part["size"], SEPARATORS[name], is_quoted)
+            yield {**part, "separator": name, "is_quoted": is_quoted, "found": [*map(int, found)]}
+
+
+def range_outlines(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The outlines of all ranges of listed ``files``, each made by whichever task is dealt it."""
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(chunk_bytes).cast("bigint"))
+    ranges = files.select("file_path", "file_uri", "size", F.explode(starts).alias("start"))
+    shared_out = ranges.repartition(tasks_for(files), "file_path", "start")
+    return expand_rows(shared_out, partial(_outline_range, chunk_bytes=chunk_bytes), _OUTLINE, 1000)
+
 
+def _with_outlines(files: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Give each file of several ranges their ``outlines``. An archived file is one row anyway."""
+    if is_archive(files) or (large := files.where(F.col("size") > chunk_bytes)).isEmpty():
+        return files
+    outlines = F.collect_list(F.struct("separator", "start", "is_quoted", "found")).alias("outlines")
+    by_file = range_outlines(large, chunk_bytes).groupBy("file_path").agg(outlines)
+    return files.join(by_file, "file_path", "left")
 
-def _measure(stream: BinaryIO, separator: str, chunk_bytes: int) -> Record | None:
+
+def _measure(file: Record, stream: BinaryIO, separator: str, chunk_bytes: int) -> Record | None:
     """Header, size and chunks of a file, or ``None`` if ``separator`` does not split its header."""
-    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+    size = stream.seek(0, io.SEEK_END)
+    known = {(o["separator"], o["start"], o["is_quoted"]): o for o in file.get("outlines") or ()}
+
+    def outline(span: range, is_quoted: bool) -> csv_layout.Outline:
+        if made := known.get((separator, span.start, is_quoted)):
+            return csv_layout.Outline(*made["found"])
+        return csv_layout.outline(stream, span, size, SEPARATORS[separator], is_quoted)
+
+    spans = (range(start, start + chunk_bytes) for start in range(0, size, chunk_bytes))
+    if layout := csv_layout.chain(spans, outline):
         stream.seek(0)
-    records = _records(stream, separator)
-    header, start = next(records, ([], 0))
-    if len(header) < 2:
-        return None
-    chunks, n_rows = [], 0
-    for record, end in records:
-        if len(record) > len(header):
-            raise csv.Error(f"record {n_rows + 1} has more fields than the header")
-        if not chunks or chunks[-1]["size"] >= chunk_bytes:
-            chunks.append({"start": start, "size": 0, "rows_before": n_rows})
-        chunks[-1]["size"] += end - start
-        start, n_rows = end, n_rows + 1
-    if not n_rows:
-        raise csv.Error("there is no record after the header")
-    return {"separator": separator, "header": header, "n_rows": n_rows, "chunks": chunks}
-
-
-def _inspect(file: Record, chunk_bytes: int) -> list[Record]:
+        header = next(_records(stream.read(layout.header_end).decode("utf-8-sig"), separator))
+        return {"separator": separator, "header": header, **layout._asdict()}
+    return None
+
+
+def inspect_drop(file: Record, chunk_bytes: int = CHUNK_BYTES) -> list[Record]:
+    """A row of a file table with the layout of its file, or with the ``problem`` that it has."""
     problem = "no separator splits the header"
-    for separator in SEPARATORS:
-        try:
-            with open_content(file) as stream:
-                if layout := _measure(stream, separator, chunk_bytes):
-                    return [{**file, **layout}]
-        except csv.Error as error:
-            problem = f"split at each {separator}, {error}"
-        except (UnicodeDecodeError, FileNotFoundError, PermissionError) as error:
-            problem = str(error)
-            break
+    try:
+        with open_content(file) as stream:
+            for separator in SEPARATORS:
+                try:
+                    if layout := _measure(file, stream, separator, chunk_bytes):
+                        return [{**file, **layout}]
+                except csv_layout.Misfit as error:
+                    problem = f"split at each {separator}, {error}"
+    except _UNREADABLE as error:
+        problem = str(error)
     return [{**file, "problem": problem}]
 
 
-def _read_chunk(chunk: Record) -> Iterator[Record]:
+def read_chunk(chunk: Record) -> Iterator[Record]:
+    """The blocks of records in one chunk of an accepted file."""
     with open_content(chunk) as stream:
         stream.seek(chunk["start"])
-        content = io.BytesIO(stream.read(chunk["size"]))
-    records = (record for record, _ in _records(content, chunk["separator"]))
+        records = _records(stream.read(chunk["size"]).decode(), chunk["separator"])
     for i, block in enumerate(batched(records, RECORDS_PER_BLOCK)):
         rows_before = chunk["rows_before"] + i * RECORDS_PER_BLOCK
         yield {**chunk, "rows_before": rows_before, "records": block}
@@ -142,8 +158,9 @@ def find_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_drops(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The manifest of a file table's drops, each judged alone; a bad file harms no other."""
-    inspect = partial(_inspect, chunk_bytes=chunk_bytes)
-    inspected = materialize(expand_rows(balance(only_drops(files)), inspect, _INSPECTION, 1000))
+    drops, inspect = only_drops(files), partial(inspect_drop, chunk_bytes=chunk_bytes)
+    outlined = balance(_with_outlines(drops, chunk_bytes), like=drops)
+    inspected = materialize(expand_rows(outlined, inspect, _INSPECTION, 1000))
     missing = F.nullif(F.array_join(missing_columns(F.col("header")), ","), F.lit(""))
     status = (
         F.when(F.isnull("separator"), UNREADABLE)
@@ -179,4 +196,4 @@ def drop_records(
         whole = chunks.join(files.select("file_path", "file_bytes"), "file_path")
         work = whole.withColumns({"file_bytes": piece, "start": F.lit(0)})
     shared_out = work.repartition(tasks_for(chunks), "file_path", "rows_before")
-    return bind_records(expand_rows(shared_out, _read_chunk, BLOCK, BLOCKS_PER_BATCH), null_tokens)
+    return bind_records(expand_rows(shared_out, read_chunk, BLOCK, BLOCKS_PER_BATCH), null_tokens)

@@ -100,9 +100,14 @@ def tasks_for(work: DataFrame) -> int:
     return max(cores, math.ceil(n_bytes / BYTES_PER_TASK))
 
 
-def balance(files: DataFrame) -> DataFrame:
-    """Partition a file table so that every task has about as much to read."""
-    return spread(files) if is_archive(files) else files.repartition(tasks_for(files), "file_path")
+def balance(files: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Partition a file table so that every task has about as much to read.
+
+    If it is costly to compute, name a plain listing that it is ``like`` to take the sizes from.
+    """
+    if is_archive(files):
+        return spread(files)
+    return files.repartition(tasks_for(files if like is None else like), "file_path")
 
 
 def open_content(file: Record) -> BinaryIO:
