@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sondera.functions.paths import file_stem
 from sondera.operators.layout import spread
-from sondera.runtime import concurrently, materialize_table
-from sondera.schema import BATCH, CANONICAL, RAW_TABLE, ROW, VERSION
+from sondera.runtime import concurrently, materialize, materialize_table, temporary_tables
+from sondera.schema import BATCH, CANONICAL, RAW_TABLE, ROW, version_of
 from sondera.sinks.survey_workbooks import ROWS_PER_SHEET, assign_workbooks, write_survey_workbooks
 from sondera.sinks.tables import Warehouse
 from sondera.sinks.xlsx import WORKBOOK
@@ -45,6 +45,7 @@ def _report_workbooks(manifest: DataFrame, output: Warehouse) -> None:
         _log.warning("%d damaged workbooks; see %s.%s", damaged, output.database, WORKBOOK_MANIFEST)
 
 
+@temporary_tables()
 def ingest_drops(drop_folder: str, output: Warehouse, run_time: datetime) -> DataFrame:
     """Replace the raw table by the rows of the CSV drops, and record a verdict on each file."""
     files = csv_drops.find_drops(output.spark, drop_folder)
@@ -60,6 +61,7 @@ def ingest_drops(drop_folder: str, output: Warehouse, run_time: datetime) -> Dat
     return raw
 
 
+@temporary_tables()
 def load_workbooks(files: DataFrame, output: Warehouse, run_time: datetime) -> DataFrame:
     """Replace the raw table by the rows of a file table's workbooks, reporting damaged ones."""
     blocks = materialize_table(workbooks.workbook_blocks(files))
@@ -78,6 +80,7 @@ def ingest_workbooks(workbook_folder: str, output: Warehouse, run_time: datetime
     return load_workbooks(workbooks.find_workbooks(output.spark, workbook_folder), output, run_time)
 
 
+@temporary_tables()
 def convert_drops(drop_folder: str, output: Warehouse) -> Conversion:
     """Turn each acceptable CSV drop into ``<stem>.xlsx`` under the output's ``xlsx`` folder."""
     files = csv_drops.find_drops(output.spark, drop_folder)
@@ -94,13 +97,14 @@ def convert_drops(drop_folder: str, output: Warehouse) -> Conversion:
     return Conversion(*concurrently(output.spark, lambda: _report_drops(verdicts, output), convert))
 
 
+@temporary_tables()
 def export_batches(raw: DataFrame, folder: str, rows_per_sheet: int = ROWS_PER_SHEET) -> DataFrame:
     """Write every raw row, typed, to the workbook of its batch, and tell what each batch's hold."""
-    typed = type_for_export(spread(raw))
+    typed, order = type_for_export(spread(raw)), version_of(raw.columns)
     columns = [name for name in typed.columns if not name.startswith("_")]
     name = F.concat(F.url_encode(BATCH), F.lit(workbooks.EXTENSION))
-    rows = assign_workbooks(typed, name, VERSION, rows_per_sheet)
-    written = write_survey_workbooks(rows, columns, VERSION, folder)
+    rows = assign_workbooks(typed, name, order, rows_per_sheet)
+    written = write_survey_workbooks(rows, columns, order, folder)
     contents = rows.groupBy(BATCH, F.col(WORKBOOK).alias("file_path")).agg(
         F.count("fecha").alias("n_dates"),
         F.count("satisfaccion").alias("n_scores"),
@@ -109,7 +113,7 @@ def export_batches(raw: DataFrame, folder: str, rows_per_sheet: int = ROWS_PER_S
         F.max("fecha").alias("last_fecha"),
         F.sum("satisfaccion").alias("score_sum"),
     )
-    return (
+    return materialize(
         contents.join(written, "file_path")
         .groupBy(BATCH)
         .agg(

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from sondera.operators.conform import union_by_name
 from sondera.operators.profile import column_profile, first_rows, sheet_width
 from sondera.operators.ranking import number_rows
+from sondera.operators.skew import salted_join
 from sondera.runtime import materialize_table
 from sondera.schema import EXTRAS
+from sondera.sinks.leftovers import superseding
 from sondera.sinks.xlsx import WORKBOOK, header_line, line, text_cells, typed_cell, write_workbooks
+from sondera.sources.records import continuation
 from sondera.sources.sheet_cells import MAX_ROWS
 
 DATA_SHEET = "Encuestas"
@@ -35,19 +38,24 @@ def assign_workbooks(
 ) -> DataFrame:
     """Decide which file each row goes to, in the ``WORKBOOK`` column.
 
-    Rows that do not fit the sheet of ``a.xlsx`` continue in ``a.xlsx.parts/000002/a.xlsx`` and so
-    on. The parts share their name and sort in order, so reading them back gives one batch.
+    Rows that do not fit the sheet of ``a.xlsx`` continue in ``a.xlsx.parts/a.xlsx.000002.xlsx`` and
+    so on, which read back as one batch. Only the rows of such workbooks have to be numbered.
     """
     rows = materialize_table(typed.withColumn(WORKBOOK, name))
-    if rows.groupBy(WORKBOOK).count().where(F.col("count") > rows_per_sheet).isEmpty():
+    too_large = rows.groupBy(WORKBOOK).count().where(F.col("count") > rows_per_sheet)
+    if too_large.isEmpty():
         return rows
-    part = F.ceil(F.col("_number") / rows_per_sheet)
-    continuation = F.format_string("%1$s.parts/%2$06d/%1$s", WORKBOOK, part)
-    path = F.when(part > 1, continuation).otherwise(F.col(WORKBOOK))
+    too_large = materialize_table(too_large.select(WORKBOOK))
+    fitting, large = (
+        salted_join(rows, too_large, [WORKBOOK], order, how) for how in ("left_anti", "left_semi")
+    )
+    part, first = F.ceil(F.col("_number") / rows_per_sheet), F.col(WORKBOOK)
+    path = F.when(part > 1, continuation(first, part)).otherwise(first)
     # Copies of one row tie in any order, and only a serial number lets tasks share them.
-    serial = rows.withColumn("_serial", F.monotonically_increasing_id())
+    serial = large.withColumn("_serial", F.monotonically_increasing_id())
     numbered = number_rows(serial, [WORKBOOK], [*order, "_serial"], "_number")
-    return materialize_table(numbered.withColumn(WORKBOOK, path).drop("_serial", "_number"))
+    divided = materialize_table(numbered.withColumn(WORKBOOK, path).drop("_serial", "_number"))
+    return fitting.unionByName(divided)
 
 
 def _profile_lines(rows: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -84,6 +92,7 @@ def write_survey_workbooks(
     """Write the result of :func:`assign_workbooks`: ``columns``, then each file's own extras.
 
     Returns the workbooks as a file table, with the number of data rows of each in ``n_rows``.
+    Workbooks of an earlier run that this one does not replace are marked as superseded.
     """
     kinds = dict(rows.dtypes)
     cells = [typed_cell(name, kinds[name]) for name in columns]
@@ -92,5 +101,6 @@ def write_survey_workbooks(
     data = rows.select(WORKBOOK, *order, line(SHEETS, DATA_SHEET, F.concat(*cells)))
     below_header = data.withColumn("_line_number", F.lit(1))
     lines = union_by_name([below_header, _profile_lines(rows, columns, order)])
-    written = write_workbooks(lines, ["_line_number", *order], folder)
+    with superseding(folder, rows.select(F.col(WORKBOOK).alias("file_path")).distinct()):
+        written = write_workbooks(lines, ["_line_number", *order], folder)
     return written.withColumn("n_rows", F.col("sheet_rows")[0]).drop("sheet_rows")

@@ -31,7 +31,7 @@ BLOCKS_PER_BATCH = 50
 # What exporting tools write for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "null", "None", "nan")
 
-# The raw layer gives this many extra headers a column each; any others stay in the ``EXTRAS`` map.
+# Every extra header becomes a column. More than this many are a sign of files without a header.
 MAX_EXTRA_COLUMNS = 1000
 
 
@@ -79,10 +79,7 @@ def bind_records(blocks: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) ->
 
 
 def extra_headers(files: DataFrame) -> list[str]:
-    """The non-canonical names in the ``header`` of any file, leftmost first.
-
-    The list ends one name beyond ``MAX_EXTRA_COLUMNS``, enough to tell that there are more.
-    """
+    """The non-canonical names in the ``header`` of any file, leftmost first; fails on too many."""
     names = files.select(F.posexplode(_column_names()).alias("place", "name"))
     extras = (
         names.where(~F.col("name").isin(*SURVEY_COLUMNS))
@@ -91,9 +88,25 @@ def extra_headers(files: DataFrame) -> list[str]:
         .orderBy("place", "name")
         .take(MAX_EXTRA_COLUMNS + 1)
     )
+    if len(extras) > MAX_EXTRA_COLUMNS:
+        widest = files.agg(F.max_by("file_path", F.size("header"))).first()[0]
+        raise ValueError(f"The files have over {MAX_EXTRA_COLUMNS} extra columns; see {widest}")
     return [extra.name for extra in extras]
 
 
+def continuation(workbook: Column, part: Column) -> Column:
+    """The path of a later ``part`` of a workbook whose rows do not fit one sheet.
+
+    Its name sorts right after the earlier parts, so the order of the rows survives reading back.
+    """
+    return F.format_string("%1$s.parts/%1$s.%2$06d.xlsx", workbook, part)
+
+
+def _batch_name(path: str) -> Column:
+    """The stem of a file, or of the workbook that it is a :func:`continuation` of."""
+    return file_stem(F.regexp_replace(path, r"(?<![^/])([^/]+)\.parts/\1\.\d{6}\.xlsx\z", "$1"))
+
+
 def _free_names(headers: Sequence[str]) -> dict[str, str]:
     """A column name for each header that no other column has, ignoring case and padding.
 
@@ -116,16 +129,14 @@ def _free_names(headers: Sequence[str]) -> dict[str, str]:
 def raw_layer(records: DataFrame, run_time: datetime, extras: Sequence[str] = ()) -> DataFrame:
     """Bound records as raw rows: canonical columns, language, the ``extras`` headers, lineage."""
     known = {name: name for name in SURVEY_COLUMNS if name not in CANONICAL}
-    named = {**known, **_free_names(extras[:MAX_EXTRA_COLUMNS])}
+    named = {**known, **_free_names(extras)}
     values = [F.try_element_at(EXTRAS, F.lit(header)).alias(name) for header, name in named.items()]
-    if len(extras) > MAX_EXTRA_COLUMNS:
-        values.append(F.map_filter(EXTRAS, lambda header, _: ~header.isin(*named)).alias(EXTRAS))
     return records.select(
         *CANONICAL,
         *values,
         file_name("file_path").alias(SOURCE_FILE),
         F.lit(load_stamp(run_time)).alias(LOAD),
-        file_stem("file_path").alias(BATCH),
+        _batch_name("file_path").alias(BATCH),
         F.col("file_path").alias(SOURCE_PATH),
         ROW,
     )

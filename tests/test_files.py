@@ -2,6 +2,7 @@
 
 import json
 import zipfile
+from collections import Counter
 from contextlib import suppress
 from datetime import datetime
 from itertools import product
@@ -18,10 +19,11 @@ from sondera.queries import files as queries
 from sondera.queries import inputs, streams
 from sondera.queries.inputs import RUN_TIME
 from sondera.schema import CANONICAL, SURVEY_COLUMNS, VERSION
-from sondera.sinks import xlsx
+from sondera.sinks import leftovers, xlsx
 from sondera.sinks.tables import Warehouse
 from sondera.sources import csv_drops, records, sheet_cells
 from sondera.sources.tables import read_table
+from sondera.surveys.cleaning import clean_responses
 from tests.brute_force import surveys as plain
 from tests.brute_force.surveys import name_of, stem_of
 from tests.support import (
@@ -62,6 +64,11 @@ def with_lineage(rows):
     return [(path, n, *row.values(), name_of(path), stem_of(path), stamp) for path, n, row in rows]
 
 
+def own_files(folder):
+    """Every file of an export, but for the record of their names."""
+    return [f for f in folder.rglob("*") if f.is_file() and leftovers.RECORD not in f.parts]
+
+
 def as_cell(value):
     """A typed value as a sheet shows it."""
     return value if value is None else str(value).removesuffix(".0" * isinstance(value, float))
@@ -85,11 +92,13 @@ def test_extra_columns_keep_their_values_under_free_names(odd_dir, output, tmp_p
     assert {**expected, "unnamed_14": "5", "_row_ord": 1}.items() <= row.asDict().items()
 
 
-def test_extra_columns_beyond_the_limit_stay_in_a_map(output, tmp_path, monkeypatch):
-    monkeypatch.setattr(records, "MAX_EXTRA_COLUMNS", 1)
+def test_too_many_extra_columns_fail_the_load(output, tmp_path, monkeypatch):
     folder = write_files(tmp_path / "drops", {"ancho.csv": f"{HEADER};a;b;c\n;;;;;;;;1;2;3"})
-    row = ingest.ingest_drops(folder, output, RUN_TIME).first()
-    assert (row["a"], row["_extras"]) == ("1", {"b": "2", "c": "3"})
+    monkeypatch.setattr(records, "MAX_EXTRA_COLUMNS", 3)
+    assert tuples(ingest.ingest_drops(folder, output, RUN_TIME)["a", "b", "c"]) == [("1", "2", "3")]
+    monkeypatch.setattr(records, "MAX_EXTRA_COLUMNS", 2)
+    with pytest.raises(ValueError, match="over 2 extra columns; see ancho.csv"):
+        ingest.ingest_drops(folder, output, RUN_TIME)
 
 
 @pytest.mark.parametrize("from_folder", [True, False])
@@ -138,7 +147,7 @@ def test_drops_become_workbooks(drops, output, tmp_path):
         ],
     )
     folder = tmp_path / "salida" / "xlsx"
-    assert {file.name for file in folder.glob("*")} == set(names.values())
+    assert {file.name for file in own_files(folder)} == set(names.values())
     for path, name in names.items():
         sheets = plain.read_sheets((folder / name).read_bytes())
         assert list(sheets) == ["Encuestas", "ResumenCalidad"]
@@ -196,7 +205,7 @@ def test_exported_batches_read_back_in_order_across_sheets(spark, odd_dir, outpu
         summary = ingest.export_batches(inputs.raw(spark, odd_dir), folder, rows_per_sheet=100)
     counts = tuples(summary.select("n_workbooks", "n_rows"))
     assert all(n_workbooks == -(-n_rows // 100) for n_workbooks, n_rows in counts)
-    n_files = sum(file.is_file() for file in (tmp_path / "export").rglob("*"))
+    n_files = len(own_files(tmp_path / "export"))
     assert n_files == sum(n_workbooks for n_workbooks, _ in counts)
 
     source = [row for row in load(odd_dir, "raw_encuestas") if row["_batch_id"] == "lote/b"]
@@ -207,11 +216,29 @@ def test_exported_batches_read_back_in_order_across_sheets(spark, odd_dir, outpu
     assert list(map(list, in_order)) == [list(map(as_cell, row.values())) for row in typed]
 
 
+def test_the_parts_of_a_workbook_keep_the_order_of_versions(spark, output, tmp_path):
+    versions = raw_rows(spark, *({"id_respuesta": "A", "satisfaccion": str(n)} for n in range(1, 8)))
+    ingest.export_batches(versions, str(tmp_path / "export"), rows_per_sheet=3)
+    raw = ingest.ingest_workbooks(str(tmp_path / "export"), output, RUN_TIME).drop("_source_path")
+    assert raw.select(*VERSION).distinct().count() == 7
+    assert tuples(clean_responses(raw).select("satisfaccion", "_batch_id")) == [(7, "lote")]
+
+
+def test_a_smaller_second_export_reads_back_only_its_own_rows(spark, output, tmp_path):
+    folder = write_files(tmp_path / "export", {"ajeno.txt": "not ours"})
+    ingest.export_batches(raw_rows(spark, *[{}] * 7, {"_batch_id": "otro"}), folder, 3)
+    ingest.export_batches(raw_rows(spark, {}, {}), folder, rows_per_sheet=3)
+    read = ingest.ingest_workbooks(folder, output, RUN_TIME)
+    assert tuples(read.select("id_respuesta", "_batch_id")) == [("R1", "lote"), ("R2", "lote")]
+    endings = Counter(file.suffix for file in (tmp_path / "export").rglob("*"))
+    assert (endings[".xlsx"], endings[".superseded"], endings[".txt"]) == (1, 3, 1)
+
+
 def test_a_task_that_dies_within_a_workbook_leaves_no_trace(spark, tmp_path, monkeypatch):
     def export(name):
         raw = raw_rows(spark, *({"_batch_id": f"lote{n % 3}"} for n in range(9)))
         ingest.export_batches(raw, str(tmp_path / name))
-        return {file.name: file.read_bytes() for file in (tmp_path / name).iterdir()}
+        return {file.name: file.read_bytes() for file in own_files(tmp_path / name)}
 
     def die_once(sheets, index_parts=xlsx._index_parts):
         if TaskContext.get().attemptNumber() == 0:
