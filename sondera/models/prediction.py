@@ -25,8 +25,9 @@ N_FEATURES = 1 << 16
 # samples from noise and fades as the data grow.
 _PRIOR_RESPONSES = 20.0
 
-# Each iteration is a pass over the training rows, and held-out accuracy levels off by ten.
-_MAX_ITERATIONS = 10
+# Fitting ends when the loss has settled to this tolerance. MLlib also demands a number of
+# iterations, and gets the largest that it can hold.
+_UNTIL_CONVERGED = {"tol": 1e-4, "maxIter": 2**31 - 1}
 
 
 def is_held_out() -> Column:
@@ -58,7 +59,7 @@ def dissatisfaction_probabilities(clean: DataFrame) -> DataFrame:
     if not 0 < n_low < n_rows:
         return held_out.select(KEY, "is_low", F.lit(0.5).alias("probability"))
     model = LogisticRegression(
-        maxIter=_MAX_ITERATIONS, regParam=_PRIOR_RESPONSES / n_rows, standardization=False
+        regParam=_PRIOR_RESPONSES / n_rows, standardization=False, **_UNTIL_CONVERGED
     ).fit(training.withColumn("label", F.col("is_low").cast("double")))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return model.transform(held_out).select(KEY, "is_low", probability)
@@ -80,9 +81,9 @@ def imputed_scores(clean: DataFrame) -> DataFrame:
     if variance:
         regression = LinearRegression(
             labelCol="satisfaccion",
-            maxIter=_MAX_ITERATIONS,
             regParam=_PRIOR_RESPONSES / n_rows,
             standardization=False,
+            **_UNTIL_CONVERGED,
         )
         estimates = regression.fit(training).transform(wanted)
     else:

@@ -2,22 +2,22 @@
 
 A theme is a community of words that meet in comments more often than chance would have it. Words
 of praise and blame are left out, since they would sort the comments by mood instead of by subject.
-Spark picks the vocabulary, counts how often its words meet, and gives each comment to a theme; only
-the bounded table of those counts is clustered outside it.
+The vocabulary, its graph and the themes are all tables, so none of them has a size limit.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import unicodedata
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import total
+from sondera.functions.columns import or_empty, total
 from sondera.functions.scores import HISTOGRAM, LOW_SCORE, histogram
 from sondera.functions.text import terms
-from sondera.operators.gram import gram_matrix
-from sondera.runtime import materialize
+from sondera.operators.communities import communities, with_expected_weights
+from sondera.operators.ranking import POSITION, number_rows, top_per_group
+from sondera.operators.skew import salted_join
+from sondera.runtime import materialize, materialize_table, temporary_tables
 
 # The topic of the comments that use no word of any theme.
 NO_TOPIC = 0
@@ -29,109 +29,100 @@ _MIN_LETTERS = 3
 # total variation distance and beyond sampling noise.
 _MOOD_DISTANCE = 0.1
 
-# Two words are related if they meet this many standard deviations more often than expected.
+# A word meets this many after it, so a long comment costs no more per word than a short one.
+_REACH = 10
+# Two words are related if they meet this many times as often as expected, and this many standard
+# deviations more. Without the factor, a large corpus would relate filler words to everything.
+_LIFT = 1.5
 _SIGNIFICANCE = 3.0
 
 _WORDS_SHOWN = 8
 
 
-def _vocabulary(comments: DataFrame, overall: list[int], language: str, size: int) -> list:
-    """The most used words that are neither stop words nor moods, as rows of ``term`` and ``n``."""
-    stop_words = terms(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))))
-    term, n = F.col("term"), F.col("n")
-    shares = np.array(overall) / max(sum(overall), 1)
-    gaps = (F.abs(F.col(name) / n - float(share)) for name, share in zip(HISTOGRAM, shares))
+def _content_words(language: str) -> Column:
+    """The distinct words of a comment that are no stop words, in order."""
+    listed = unicodedata.normalize("NFD", " ".join(StopWordsRemover.loadDefaultStopWords(language)))
+    stop_words = "".join(c for c in listed if not unicodedata.combining(c)).split()
+    used = F.array_distinct(terms("comentario"))
+    return F.filter(used, lambda term: (F.length(term) >= _MIN_LETTERS) & ~term.isin(stop_words))
+
+
+def _vocabulary(comments: DataFrame, overall: list[int]) -> DataFrame:
+    """Every ``term`` that several comments use and that is no mood, with their number ``n``."""
+    n, n_comments = F.col("n"), max(sum(overall), 1)
+    gaps = (F.abs(F.col(name) / n - count / n_comments) for name, count in zip(HISTOGRAM, overall))
     return (
         comments.select(F.explode("terms").alias("term"), "satisfaccion")
-        .where(F.length(term) >= _MIN_LETTERS)
-        .groupBy(term)
+        .groupBy("term")
         .agg(F.count("*").alias("n"), *histogram("satisfaccion"))
         .where((n >= _MIN_COMMENTS) & (total(gaps) / 2 <= _MOOD_DISTANCE + 1 / F.sqrt(n)))
-        .where(~F.array_contains(stop_words, F.when(n > 0, term)))
-        .orderBy(n.desc(), term)
-        .select(term, n)
-        .take(size)
+        .select("term", n)
     )
 
 
-def _indices(name: str, vocabulary: list[str]) -> Column:
-    """The places of the known terms in ``vocabulary``, which Spark would search linearly."""
-
-    def look_up(lists: pa.Array) -> pa.Array:
-        places = pc.index_in(lists.values, pa.array(vocabulary, lists.type.value_type))
-        return pa.ListArray.from_arrays(lists.offsets, places.fill_null(-1))
-
-    return F.array_remove(F.arrow_udf(look_up, "array<int>")(name), -1)
-
-
-def _communities(affinity: np.ndarray) -> list[list[int]]:
-    """Merge related groups of words for as long as modularity rises (Newman, 2004)."""
-    groups = [[word] for word in range(len(affinity))]
-    links = affinity / max(affinity.sum(), 1.0)
-    while links.any():
-        strength = links.sum(axis=1)
-        gain = np.triu(links - np.outer(strength, strength), k=1)
-        kept, merged = np.unravel_index(gain.argmax(), gain.shape)
-        if gain[kept, merged] <= 0:
-            break
-        links[kept] += links[merged]
-        links[:, kept] += links[:, merged]
-        links[merged] = links[:, merged] = 0
-        groups[kept], groups[merged] = groups[kept] + groups[merged], []
-    return [sorted(group) for group in groups if len(group) > 1]
-
-
-def _themes(comments: DataFrame, counts: np.ndarray, n_comments: int) -> list[list[int]]:
-    """The vocabulary indices of each theme, the most used theme first."""
-    ones = F.array_repeat(F.lit(1), F.size("words"))
-    met = gram_matrix(comments, F.col("words"), ones, len(counts))
-    expected = np.outer(counts, counts) / max(n_comments, 1)
-    affinity = np.maximum(met - expected - _SIGNIFICANCE * np.sqrt(expected + 1), 0)
-    np.fill_diagonal(affinity, 0)
-    return sorted(_communities(affinity), key=lambda theme: -counts[theme].sum())
-
-
-def comment_topics(
-    clean: DataFrame, language: str = "spanish", vocabulary_size: int = 500
-) -> DataFrame:
+def _affinities(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The related words in both directions, weighted by their meetings beyond chance."""
+    placed = comments.select("terms", F.posexplode("terms").alias("place", "first"))
+    later = F.explode(F.slice("terms", F.col("place") + 2, _REACH)).alias("second")
+    met = placed.select("first", later).groupBy("first", "second").count()
+    for end in ("first", "second"):
+        met = met.join(vocabulary.select(F.col("term").alias(end)), end, "left_semi")
+    both_ways = met.select("first", "second", "count").union(met.select("second", "first", "count"))
+    meetings = both_ways.groupBy("first", "second").sum().toDF("source", "target", "weight")
+    expected = F.col("expected")
+    excess = F.col("weight") - _LIFT * expected - _SIGNIFICANCE * F.sqrt(expected + 1)
+    return with_expected_weights(meetings).withColumn("weight", excess).where("weight > 0")
+
+
+def _themes(members: DataFrame) -> DataFrame:
+    """Number each ``community`` of words, the most used first, and name it by its commonest."""
+    commonest = top_per_group(members, ["community"], [F.desc("n"), "term"], _WORDS_SHOWN)
+    shown = F.array_join(F.sort_array(F.collect_list(F.struct(POSITION, "term")))["term"], ", ")
+    names = commonest.groupBy("community").agg(shown.alias("top_terms"))
+    uses = members.groupBy("community").agg(F.sum("n").alias("n_uses"))
+    order = [F.desc("n_uses"), "top_terms"]
+    return number_rows(materialize_table(names.join(uses, "community")), [], order, "topic")
+
+
+def _assignments(comments: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``community`` that has most of each comment's words; of equals, the first to appear."""
+    used = comments.select("comment", F.posexplode("terms").alias("place", "term"))
+    votes = salted_join(used, members.select("term", "community"), ["term"], ["comment"])
+    support = F.struct(F.count("*"), -F.min("place")).alias("support")
+    by_theme = votes.repartition("comment").groupBy("comment", "community").agg(support)
+    return by_theme.groupBy("comment").agg(F.max_by("community", "support").alias("community"))
+
+
+@temporary_tables()
+def comment_topics(clean: DataFrame, language: str = "spanish") -> DataFrame:
     """One row per theme, with its commonest words and the volume and scores of its comments.
 
     Every comment counts once, for the theme that most of its words belong to.
     """
-    comments = materialize(
+    comments = materialize_table(
         clean.where(F.col("comentario") != "").select(
-            "satisfaccion", F.array_distinct(terms("comentario")).alias("terms")
+            F.monotonically_increasing_id().alias("comment"),
+            "satisfaccion",
+            _content_words(language).alias("terms"),
         )
     )
     overall = list(comments.agg(*histogram("satisfaccion")).first())
-    vocabulary = _vocabulary(comments, overall, language, vocabulary_size)
-    words = _indices("terms", [word.term for word in vocabulary]).alias("words")
-    indexed = materialize(comments.select("satisfaccion", words))
-    themes = _themes(indexed, np.array([word.n for word in vocabulary], float), sum(overall))
-
-    topic_of_word = np.full(len(vocabulary), NO_TOPIC, np.int32)
-    for topic, theme in enumerate(themes, start=1):
-        topic_of_word[theme] = topic
-    labels = [", ".join(vocabulary[word].term for word in theme[:_WORDS_SHOWN]) for theme in themes]
-    votes = F.array_remove(F.transform("words", lambda word: F.lit(topic_of_word)[word]), NO_TOPIC)
-
-    def support(topic: Column, place: Column) -> Column:
-        against = F.size(F.array_remove("votes", topic))
-        return F.struct(against.alias("against"), place.alias("place"), topic.alias("topic"))
-
-    winner = F.coalesce(F.array_min(F.transform("votes", support))["topic"], F.lit(NO_TOPIC))
+    vocabulary = materialize_table(_vocabulary(comments, overall))
+    grouped = communities(_affinities(comments, vocabulary)).withColumnRenamed("node", "term")
+    members = materialize_table(grouped.join(vocabulary, "term"))
     score = F.col("satisfaccion")
-    return (
-        indexed.withColumn("votes", votes)
-        .groupBy(winner.alias("topic"))
+    return materialize(
+        comments.join(_assignments(comments, members), "comment", "left")
+        .groupBy("community")
         .agg(
             F.count("*").alias("n_comments"),
             F.avg(score).alias("mean_score"),
             F.avg((score <= LOW_SCORE).cast("int")).alias("low_share"),
         )
+        .join(_themes(members), "community", "left")
         .select(
-            "topic",
-            F.lit(["", *labels])[F.col("topic")].alias("top_terms"),
+            F.coalesce("topic", F.lit(NO_TOPIC)).cast("int").alias("topic"),
+            or_empty("top_terms").alias("top_terms"),
             "n_comments",
             F.try_divide("n_comments", F.lit(sum(overall))).alias("share"),
             "mean_score",

@@ -245,3 +245,29 @@ def test_topics_follow_subjects_and_not_moods(spark):
         (1, "paquete, envio, mensajero", 900, 6.0),
         (2, "factura, precio", 300, 6.0),
     ]
+
+
+def test_every_planted_theme_is_found_in_a_large_vocabulary(spark):
+    # Made-up comments: each has six of the twenty words of one of 120 themes.
+    chance, letters = np.random.default_rng(0), "abcdefghijklmnopqrst"
+    themes = [[f"z{letters[t // 20]}{letters[t % 20]}{w}" for w in letters] for t in range(120)]
+    texts = (" ".join(chance.choice(theme, 6, replace=False)) for theme in themes * 100)
+    raw = raw_rows(spark, *({"comentario": text} for text in texts))
+    found = topics.comment_topics(clean_responses(raw)).collect()
+    assert sorted(row.topic for row in found) == list(range(1, 121))
+    assert {row.n_comments for row in found} == {100}
+
+
+@pytest.mark.parametrize(
+    ("estimator", "query"),
+    [
+        (prediction.LogisticRegression, models.comment_dissatisfaction_model),
+        (prediction.LinearRegression, models.no_answer_score_imputation),
+    ],
+)
+def test_fitting_ends_when_the_loss_has_settled(spark, sample_dir, monkeypatch, estimator, query):
+    fitted, fit = [], estimator.fit
+    monkeypatch.setattr(estimator, "fit", lambda *given: fitted.append(fit(*given)) or fitted[0])
+    query(spark, sample_dir)
+    losses = fitted[0].summary.objectiveHistory
+    assert len(losses) < fitted[0].getMaxIter() and losses[-2] - losses[-1] < 1e-4 * losses[0]
