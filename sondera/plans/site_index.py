@@ -35,7 +35,7 @@ def search_index(text: str, pages: DataFrame, folder: str) -> DataFrame:
     may_match = reduce(or_, map(F.col("token").startswith, terms), F.lit(False))
     postings = spark.read.parquet(f"{folder}/{POSTINGS}").where(may_match)
     if text.startswith("#"):
-        hits = search.tag_search(postings, asked, pages)
+        hits = search.tag_search(pages, asked, postings)
     else:
         hits = search.word_search(postings, asked)
     return hits.drop("search_id").orderBy("position")

@@ -83,8 +83,7 @@ def page_tag_search(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per search and listed page. ``#pre`` finds tags by prefix; ``#tag words`` searches the
     pages with exactly that tag.
     """
-    pages = inputs.pages(spark, data_dir)
-    return search.tag_search(search.occurrences(pages), _searches(spark, data_dir), pages)
+    return search.tag_search(inputs.pages(spark, data_dir), _searches(spark, data_dir))
 
 
 PAGE_TAG_SEARCH_SQL = f"""

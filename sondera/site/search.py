@@ -23,21 +23,26 @@ HITS_PER_FIELD = 8
 # Search terms meet tokens on up to this many leading characters, and only then are compared whole.
 _STEM_LENGTH = 3
 
+# The tag of a search that looks through all pages. No search can name it.
+_ANY_TAG = ""
+
 _SNIPPET_WINDOW = 30
 _HIGHLIGHT = '<span class="highlight">$0</span>'
 
 
-def occurrences(pages: DataFrame, fields: Sequence[str] = (TITLE, CONTENT, TAGS)) -> DataFrame:
+def occurrences(
+    pages: DataFrame, fields: Sequence[str] = (TITLE, CONTENT, TAGS), keep: Sequence[str] = ()
+) -> DataFrame:
     """Every token of the given fields of each page, with its ``place`` counted from 0.
 
-    Searches can take this in place of stored postings, to run without an index. The pages are
-    shuffled, so that their far larger tokens and matches never have to be.
+    Searches can take this in place of stored postings, to run without an index. Pages are split
+    where they lie, and only the tokens that match move on.
     """
     texts = {TITLE: F.col("title"), CONTENT: F.col("page_text"), TAGS: F.array_join("tags", " ")}
     named = (F.struct(F.lit(name).alias("field"), texts[name].alias("text")) for name in fields)
     tokens = F.posexplode(words(F.lower("text"))).alias("place", "token")
-    by_field = cluster_by(pages, "slug").select("slug", F.inline(F.array(*named)))
-    return by_field.select("field", "slug", tokens)
+    by_field = pages.select("slug", *keep, F.inline(F.array(*named)))
+    return by_field.select("field", "slug", *keep, tokens)
 
 
 def build_postings(pages: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def build_postings(pages: DataFrame) -> DataFrame:
     Sorting each file by field and token lets Parquet's statistics skip most of it in a lookup.
     """
     return (
-        occurrences(pages)
+        occurrences(cluster_by(pages, "slug"))
         .groupBy("field", "token", "slug")
         .agg(F.min("place").alias("place"), F.count("*").alias("n"))
         .sortWithinPartitions("field", "token")
@@ -64,11 +69,11 @@ def vocabulary(postings: DataFrame) -> DataFrame:
     )
 
 
-def _matches(postings: DataFrame, searches: DataFrame) -> DataFrame:
+def _matches(postings: DataFrame, searches: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The pages in which one of a search's ``fields`` has a token for each term of its ``text``.
 
-    The searches are not broadcast by force: Spark does so while they are few, and otherwise
-    shuffles by stem and splits the common ones.
+    Both sides must agree in the columns ``within``. The searches are not broadcast by force: Spark
+    does so while they are few, and otherwise shuffles by stem and splits the common ones.
     """
     terms = (
         searches.withColumn("terms", F.array_distinct(words(F.lower("text"))))
@@ -76,15 +81,15 @@ def _matches(postings: DataFrame, searches: DataFrame) -> DataFrame:
         .withColumn("term", F.explode("terms"))
         .withColumns({"n_terms": F.size("terms"), "stem": F.substring("term", 1, _STEM_LENGTH)})
     )
-    stems = F.array(*(F.substring("token", 1, n) for n in range(1, _STEM_LENGTH + 1)))
-    page = ["search_id", "tag", "n_terms", "field", "slug"]
+    lengths = F.sequence(F.lit(1), F.least(F.length("token"), F.lit(_STEM_LENGTH)))
     return (
-        postings.withColumn("stem", F.explode(F.array_distinct(stems)))
-        .join(terms, ["field", "stem"])
+        postings.withColumn("stem_length", F.explode(lengths))
+        .withColumn("stem", F.left("token", "stem_length"))
+        .join(terms, [*within, "field", "stem"])
         .where(F.col("token").startswith(F.col("term")))
-        .groupBy(*page)
-        .agg(F.count_distinct("term").alias("n_found"), F.min("place").alias("place"))
-        .where(F.col("n_found") == F.col("n_terms"))
+        .groupBy("search_id", "n_terms", "field", "slug")
+        .agg(F.collect_set("term").alias("found"), F.min("place").alias("place"))
+        .where(F.size("found") == F.col("n_terms"))
     )
 
 
@@ -109,26 +114,39 @@ def word_search(
         "search_id",
         F.col("search_text").alias("text"),
         F.lit([TITLE, CONTENT]).alias("fields"),
-        F.lit(None).cast("string").alias("tag"),
     )
     return _listed(_matches(postings, wanted), per_field)
 
 
 def tag_search(
-    postings: DataFrame, searches: DataFrame, pages: DataFrame, per_field: int = HITS_PER_FIELD
+    pages: DataFrame,
+    searches: DataFrame,
+    postings: DataFrame | None = None,
+    per_field: int = HITS_PER_FIELD,
 ) -> DataFrame:
-    """Answer ``#prefix``, which looks through tags, and ``#tag words``, which stays within one."""
+    """Answer ``#prefix``, which looks through tags, and ``#tag words``, which stays within one.
+
+    Without stored ``postings``, only the pages with a tag that some search names are tokenised.
+    """
     rest = trim(F.regexp_replace("search_text", r"\A#", ""))
     has_words = rest.contains(" ")
     wanted = searches.where(F.col("search_text").startswith("#")).select(
         "search_id",
         F.regexp_replace(rest, r"\A[^ ]*+ ", "").alias("text"),
         F.when(has_words, F.lit([TITLE, CONTENT])).otherwise(F.lit([TAGS])).alias("fields"),
-        F.when(has_words, F.substring_index(rest, " ", 1)).alias("tag"),
+        F.when(has_words, F.substring_index(rest, " ", 1)).otherwise(_ANY_TAG).alias("tag"),
     )
-    matches = _matches(postings, wanted).join(pages.select("slug", "tags"), "slug")
-    within_tag = F.isnull("tag") | F.array_contains("tags", F.col("tag"))
-    return _listed(matches.where(within_tag), per_field)
+    by_tag = pages.withColumn("tag", F.explode(F.array_distinct("tags")))
+    tagged = by_tag.join(wanted.where(F.col("tag") != _ANY_TAG), "tag", "left_semi")
+    if postings is None:
+        in_texts = occurrences(tagged, [TITLE, CONTENT], keep=["tag"])
+        in_tags = occurrences(pages, [TAGS])
+    else:
+        postings = postings.select("field", "slug", "place", "token")
+        in_texts = postings.join(tagged.select("slug", "tag"), "slug")
+        in_tags = postings.where(F.col("field") == TAGS)
+    tokens = in_texts.unionByName(in_tags.withColumn("tag", F.lit(_ANY_TAG)))
+    return _listed(_matches(tokens, wanted, within=["tag"]), per_field)
 
 
 def _best_window(is_hit: Column) -> Column:

@@ -54,13 +54,20 @@ def test_a_large_folder_listing_is_not_broadcast(spark, tmp_path, plan_of):
     assert not nodes(plan, "BroadcastExchange")
 
 
-def test_a_search_shuffles_its_pages_and_then_only_its_best_hits(spark, sample_dir, plan_of):
-    plan = plan_of(search.page_prefix_search(spark, sample_dir))
-    keys = [re.sub(r"#\w+", "", key) for key in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
-    assert keys == ["slug", "search_id, field", "search_id"]
+@pytest.mark.parametrize("query", [search.page_prefix_search, search.page_tag_search])
+def test_a_search_shuffles_only_its_matches_and_then_its_best(spark, sample_dir, plan_of, query):
+    plan = plan_of(query(spark, sample_dir))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert len(shuffled) == 3 and not any(re.search("text|token", line) for line in shuffled)
     assert len(nodes(plan, "WindowGroupLimit")) == 2
 
 
+def test_a_search_within_a_tag_picks_its_pages_before_it_splits_them(spark, sample_dir, plan_of):
+    plan = plan_of(search.page_tag_search(spark, sample_dir))
+    # The steps of a plan are described from the scans upwards.
+    assert plan.index("Join type: LeftSemi") < plan.index("posexplode(regexp_extract_all")
+
+
 def test_version_history_is_one_shuffle_without_hot_keys(spark, sample_dir, plan_of):
     assert len(nodes(plan_of(version_history(inputs.raw(spark, sample_dir))), "Exchange")) == 1
 
