@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sondera import queries
-from sondera.plans import ingest, month_refresh, note_store, site_index
+from sondera.plans import ingest, month_refresh, note_store, site_index, site_update, wiki_publish
 from sondera.plans.backfill import backfill
 from sondera.plans.date_replay import replay_dates
 from sondera.plans.drop_upsert import upsert_drops
@@ -18,12 +18,16 @@ from sondera.plans.key_sketches import update_key_sketches
 from sondera.plans.refresh import full_refresh, publish_history, publish_layers
 from sondera.plans.response_store import ResponseStore
 from sondera.plans.site_build import SiteOptions, build_site
-from sondera.schema import CHANGES_SCHEMA, LOAD, RAW_SCHEMA, RAW_TABLE
+from sondera.queries.inputs import RUN_TIME_SETTING
+from sondera.runtime import by_default
+from sondera.schema import CHANGES_SCHEMA, CLEAN_TABLE, LOAD, QUARANTINE_TABLE, RAW_TABLE
 from sondera.session import build_session
 from sondera.sinks.table_set import TableSet
 from sondera.sinks.tables import Warehouse
-from sondera.site import links, notes
-from sondera.sources.tables import read_table, stream_table
+from sondera.site import ignore, links, notes
+from sondera.sources.folders import list_files
+from sondera.sources.note_folder import judge_files
+from sondera.sources.tables import raw_schema, read_table, stream_table
 from sondera.streaming import monitors, responses
 from sondera.streaming.control import drain
 from sondera.streaming.drops import ingest_arriving_drops
@@ -49,6 +53,7 @@ _OPTIONS = {
     "every": {"help": "interval such as '1 minute'; if absent, catch up and stop", "default": None},
     "policy": {"choices": notes.POLICIES, "default": notes.REMOVE_DRAFTS},
     "link_strategy": {"choices": links.STRATEGIES, "default": "shortest"},
+    "exclude": {"help": "globs to leave out, besides .gitignore", "nargs": "*", "default": None},
     "index": {"help": "folder of the search index and the edge table"},
     "text": {"help": "words, '#tag' or '#tag words'"},
     "table": {"choices": list(_SURVEY_STREAMS)},
@@ -80,7 +85,7 @@ def _ingest_workbooks(spark: SparkSession, workbooks: str, output: str, run_time
 
 def _clean(spark: SparkSession, data: str, output: str) -> None:
     """Replace the clean and quarantine tables by the layers of the raw table."""
-    publish_layers(read_table(spark, data, RAW_TABLE, extras=True), Warehouse(spark, output))
+    publish_layers(read_table(spark, data, RAW_TABLE), Warehouse(spark, output))
 
 
 def _history(spark: SparkSession, data: str, output: str) -> None:
@@ -96,12 +101,12 @@ def _sketch_loads(spark: SparkSession, data: str, store: str) -> None:
 
 def _export_batches(spark: SparkSession, data: str, output: str) -> None:
     """Write the raw table as one typed workbook per batch."""
-    ingest.export_batches(read_table(spark, data, RAW_TABLE, extras=True), output)
+    ingest.export_batches(read_table(spark, data, RAW_TABLE), output)
 
 
 def _backfill(spark: SparkSession, data: str, store: str) -> None:
     """Apply the loads of the raw table that a store of clean and quarantine tables lacks."""
-    raw = read_table(spark, data, RAW_TABLE, extras=True)
+    raw = read_table(spark, data, RAW_TABLE)
     backfill(raw, ResponseStore(spark, store)).show()
 
 
@@ -116,9 +121,16 @@ def _replay_dates(spark: SparkSession, store: str) -> None:
     replay_dates(ResponseStore(spark, store)).groupBy("spelling", "released").count().show()
 
 
+def _export_store(spark: SparkSession, store: str, output: str) -> None:
+    """Replace plain clean and quarantine tables, for other tools to read, by those of a store."""
+    tables, warehouse = TableSet(spark, store), Warehouse(spark, output)
+    for name in (CLEAN_TABLE, QUARANTINE_TABLE):
+        warehouse.replace(name, tables.read(name))
+
+
 def _refresh_months(spark: SparkSession, data: str, store: str) -> None:
     """Bring the clean layer that is stored by month up to the latest load."""
-    raw = read_table(spark, data, RAW_TABLE, extras=True)
+    raw = read_table(spark, data, RAW_TABLE)
     month_refresh.catch_up(raw, TableSet(spark, store)).where("rewritten").show()
 
 
@@ -129,12 +141,41 @@ def _build_site(
     run_time: datetime,
     policy: str,
     link_strategy: str,
+    exclude: Sequence[str] | None,
 ) -> None:
     """Build the pages table, the content index and the listings of a documentation site."""
-    options = SiteOptions(policy=policy, link_strategy=link_strategy)
+    options = SiteOptions(policy=policy, link_strategy=link_strategy, ignore_patterns=exclude)
     build_site(spark, source, output, run_time, options=options)
 
 
+def _update_site(spark: SparkSession, data: str, store: str, run_time: datetime) -> None:
+    """Apply file changes to a stored site, which the first run builds from the note files."""
+    tables = TableSet(spark, store)
+    if site_update.FILES_TABLE not in tables:
+        site_update.build_stored_site(read_table(spark, data, "note_files"), tables, run_time)
+    outcomes = site_update.update_site(read_table(spark, data, "note_changes"), tables, run_time)
+    outcomes.groupBy("outcome").count().show()
+
+
+def _check_site(spark: SparkSession, source: str, output: str) -> None:
+    """Find dead links, broken embeds, cycles, clashing addresses and needless attachments."""
+    wiki_publish.check_site(spark, source, output).groupBy("problem").count().show()
+
+
+def _expand_embeds(spark: SparkSession, source: str, output: str) -> None:
+    """Write the published notes with the notes, sections and blocks that they embed."""
+    embeds = wiki_publish.expand_embeds(wiki_publish.read_wiki(spark, source), output)
+    embeds.groupBy("status").count().show()
+
+
+def _explain_ignored(
+    spark: SparkSession, source: str, output: str, exclude: Sequence[str] | None
+) -> None:
+    """Write to a new Parquet folder which rule, if any, keeps each file out of a site."""
+    patterns = ignore.USUAL_PATTERNS if exclude is None else exclude
+    judge_files(list_files(spark, source), patterns).write.parquet(output)
+
+
 def _index_site(spark: SparkSession, data: str, index: str) -> None:
     """Replace the search index and the edge table of a site's pages."""
     pages = read_table(spark, data, "site_pages")
@@ -172,7 +213,7 @@ def _stream_surveys(
     spark: SparkSession, table: str, data: str, store: str, every: str | None
 ) -> None:
     """Keep a table current as files are added to the raw table."""
-    raw = stream_table(spark, data, RAW_TABLE, RAW_SCHEMA)
+    raw = stream_table(spark, data, RAW_TABLE, raw_schema(spark, data))
     _follow(_SURVEY_STREAMS[table](raw, store, every), every)
 
 
@@ -183,9 +224,10 @@ def _stream_tags(spark: SparkSession, data: str, store: str, every: str | None)
     _follow(maintain_tag_counts(files, changes, store, every), every)
 
 
-def _query(spark: SparkSession, name: str, data: str, output: str) -> None:
+def _query(spark: SparkSession, name: str, data: str, output: str, run_time: datetime) -> None:
     """Run a ready-made query and write its result to a new Parquet folder."""
-    queries.catalog()[name](spark, data).write.parquet(output)
+    with by_default(spark, RUN_TIME_SETTING, run_time.isoformat()):
+        queries.catalog()[name](spark, data).write.parquet(output)
 
 
 def _list() -> None:
@@ -206,8 +248,13 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "backfill": _backfill,
     "upsert-drops": _upsert_drops,
     "replay-dates": _replay_dates,
+    "export-store": _export_store,
     "refresh-months": _refresh_months,
     "build-site": _build_site,
+    "update-site": _update_site,
+    "check-site": _check_site,
+    "expand-embeds": _expand_embeds,
+    "explain-ignored": _explain_ignored,
     "index-site": _index_site,
     "search": _search,
     "merge-notes": _merge_notes,

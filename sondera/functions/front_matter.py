@@ -5,9 +5,10 @@ Python only parses the block. Each top-level key that is not null maps to its ``
 """
 
 import re
+import sys
 import tomllib
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -39,43 +40,88 @@ _CORE_SCHEMA = {
 }
 _TAG = "tag:yaml.org,2002:"
 
-# PyYAML's C parser recurses without a limit, so one absurdly nested block would kill its worker.
-_MAX_NESTING = 1000
+# Line breaks in YAML 1.1, which PyYAML follows, but ordinary characters in YAML 1.2.
+_NO_LONGER_BREAKS = "\x85  "
+_PRIVATE_USE = range(0xF0000, 0xFFFFE)
 
 # What the parsers raise on malformed text, besides PyYAML's own errors.
-_MALFORMED = (AttributeError, LookupError, RecursionError, TypeError, ValueError)
-
-
-def _construct_integer(loader: Any, node: Any) -> int:
-    digits = loader.construct_scalar(node)
-    return int(digits, 0 if digits.startswith(("0o", "0x")) else 10)
-
-
-def _construct_mapping(loader: Any, node: Any) -> dict:
-    mapping = loader.construct_mapping(node)
-    if len(mapping) < len(node.value):
-        raise ValueError("a key is repeated")
-    return mapping
-
-
-def _yaml_loader() -> type:
-    """PyYAML's safe loader, with the scalars and the unique keys of YAML 1.2."""
-    safe = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
-    loader = type("CoreSchemaLoader", (safe,), {"yaml_implicit_resolvers": {}})
-    for kind, pattern in _CORE_SCHEMA.items():
-        loader.add_implicit_resolver(_TAG + kind, re.compile(rf"(?:{pattern})\Z"), None)
-    loader.add_constructor(_TAG + "int", _construct_integer)
-    loader.add_constructor(_TAG + "map", _construct_mapping)
-    return loader
-
-
-def _load_yaml(text: str, loader: type) -> Any:
-    if len(text) > _MAX_NESTING:
-        opens, closes = yaml.CollectionStartEvent, yaml.CollectionEndEvent
-        steps = (isinstance(e, opens) - isinstance(e, closes) for e in yaml.parse(text, loader))
-        if any(depth > _MAX_NESTING for depth in accumulate(steps)):
-            raise ValueError("the nesting is too deep")
-    return yaml.load(text, loader)
+_MALFORMED = (KeyError, ValueError)
+
+
+class _Mapping:
+    """A YAML mapping as it is read: keys and values in turn."""
+
+    def __init__(self) -> None:
+        self.nodes = []
+        self.append = self.nodes.append
+
+    def __len__(self) -> int:
+        return len(self.nodes)
+
+    def entries(self) -> dict[str, Any]:
+        """The values of the keys that are texts; fails if a key is repeated."""
+        keys = [(type(key), key) for key in self.nodes[::2] if not isinstance(key, list)]
+        if len(set(keys)) < len(keys):
+            raise ValueError("a key is repeated")
+        return {key: value for key, value in batched(self.nodes, 2) if isinstance(key, str)}
+
+
+def _resolve(text: str, tag: str | None, is_plain: bool) -> Any:
+    """The value of a YAML scalar in the core schema."""
+    if tag in ("!", f"{_TAG}str") or (tag is None and not is_plain):
+        return text
+    kinds = _CORE_SCHEMA if tag is None else [tag.removeprefix(_TAG)]
+    match next((kind for kind in kinds if re.fullmatch(_CORE_SCHEMA[kind], text)), None):
+        case "null":
+            return None
+        case "bool":
+            return text.lower() == "true"
+        case "int":
+            return int(text, 0 if text.startswith(("0o", "0x")) else 10)
+        case "float":
+            return float(text.replace(".", "") if text[-1].isalpha() else text)
+    if tag:
+        raise ValueError(f"{text} is no {tag}")
+    return text
+
+
+def _load_yaml(text: str) -> Any:
+    """Read a document from the parser's events, without recursion and so at any depth."""
+    unused = (stand_in for stand_in in map(chr, _PRIVATE_USE) if stand_in not in text)
+    stand_ins = dict(zip((c for c in _NO_LONGER_BREAKS if c in text), unused))
+    restored = str.maketrans({stand_in: c for c, stand_in in stand_ins.items()})
+    loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+    anchors, open_nodes = {}, [documents := []]
+    for event in yaml.parse(text.translate(str.maketrans(stand_ins)), loader):
+        if isinstance(event, yaml.ScalarEvent):
+            node = _resolve(event.value.translate(restored), event.tag, not event.style)
+            anchors[event.anchor] = node
+            open_nodes[-1].append(node)
+        elif isinstance(event, yaml.AliasEvent):
+            open_nodes[-1].append(anchors[event.anchor])
+        elif isinstance(event, yaml.CollectionStartEvent):
+            is_mapping = isinstance(event, yaml.MappingStartEvent)
+            if event.tag not in (None, "!", _TAG + ("map" if is_mapping else "seq")):
+                raise ValueError(f"{event.tag} is not in the core schema")
+            anchors[event.anchor] = node = _Mapping() if is_mapping else []
+            open_nodes[-1].append(node)
+            open_nodes.append(node)
+        elif isinstance(event, yaml.MappingEndEvent):
+            open_nodes.pop().entries()
+        elif isinstance(event, yaml.SequenceEndEvent):
+            open_nodes.pop()
+    (root,) = documents or [None]
+    return root.entries() if isinstance(root, _Mapping) else root
+
+
+def _load_toml(text: str) -> dict[str, Any]:
+    """The parser calls itself a few times for each bracket, in Python alone."""
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 4 * len(text))
+    try:
+        return tomllib.loads(text)
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def _scalar(value: Any) -> dict[str, Any]:
@@ -83,12 +129,14 @@ def _scalar(value: Any) -> dict[str, Any]:
         return {"kind": "boolean", "text": str(value).lower()}
     if isinstance(value, int | float):
         return {"kind": "number", "text": str(value).removesuffix(".0")}
-    if value is None or isinstance(value, list | dict):
+    if value is None or isinstance(value, list | dict | _Mapping):
         return {"kind": "other", "items": []}
     return {"kind": "text", "text": str(value)}
 
 
 def _field(value: Any) -> dict[str, Any]:
+    if isinstance(value, list | dict | _Mapping) and not value:
+        return {"kind": "empty", "items": []}
     if not isinstance(value, list):
         return _scalar(value)
     items = [item["text"] for item in map(_scalar, value) if item["kind"] in ("text", "number")]
@@ -102,20 +150,18 @@ def parse_front_matter(block: ColumnOrName, language: str = "yaml") -> Column:
     if language == "yaml" and yaml is None:
         raise ImportError("Reading YAML front matter needs PyYAML.")
 
-    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        loader = _yaml_loader() if language == "yaml" else None
-        malformed = (*_MALFORMED, yaml.YAMLError) if loader else _MALFORMED
-
-        def fields(text: str) -> list[tuple[str, dict]] | None:
-            try:
-                parsed = _load_yaml(text, loader) if loader else tomllib.loads(text)
-            except malformed:
-                return None
-            if not isinstance(parsed, dict):
+    load = _load_yaml if language == "yaml" else _load_toml
+    malformed = (*_MALFORMED, yaml.YAMLError) if yaml else _MALFORMED
+
+    def fields(text: str) -> list[tuple[str, dict]] | None:
+        try:
+            if not isinstance(parsed := load(text), dict):
                 return [] if parsed is None else None
-            named = ((key, value) for key, value in parsed.items() if isinstance(key, str))
-            return [(key, _field(value)) for key, value in named if value is not None]
+            return [(key, _field(value)) for key, value in parsed.items() if value is not None]
+        except malformed:
+            return None
 
+    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([fields(text or "") for text in texts.to_pylist()], _ARROW_FIELDS)
 
@@ -129,6 +175,15 @@ def field_text(fields: ColumnOrName, *keys: str) -> Column:
     return F.get(F.filter(texts, lambda text: text != ""), 0)
 
 
+@reusable
+def field_date_text(fields: ColumnOrName, *keys: str) -> Column:
+    """Like :func:`field_text`, but a value of any kind counts; one that is no text is empty."""
+    values = F.array(*(column(fields)[key] for key in keys))
+    filled = F.filter(values, lambda v: (v["kind"] != "empty") & ~v["text"].eqNullSafe(""))
+    texts = F.transform(filled, lambda v: F.when(v["kind"] == "text", v["text"]).otherwise(""))
+    return F.get(texts, 0)
+
+
 @reusable
 def field_list(fields: ColumnOrName, *keys: str) -> Column:
     """The first of ``keys`` that is set, as a list; a single value is split at its commas."""

@@ -1,4 +1,4 @@
-"""Links, headings and readable text of Markdown whose lines end in LF."""
+"""Code, links and headings of Markdown whose lines end in LF."""
 
 import re
 
@@ -7,79 +7,47 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sondera.functions.columns import ColumnOrName, column, reusable
-from sondera.functions.text import NON_SPACE, SPACE, replace_all, trim
+from sondera.functions.text import SPACE, trim
 
 EXTERNAL = "external"
 ANCHOR = "anchor"
 INTERNAL = "internal"
 
-_FENCED_CODE = r"(?dms:^```.*?(?:\n```[^\n]*+|\z))"
-_INLINE_CODE = r"`[^`\n]*+`"
-_CODE = f"{_FENCED_CODE}|{_INLINE_CODE}"
+FENCED_CODE = r"(?dms:^```.*?(?:\n```[^\n]*+|\z))"
+CODE = rf"{FENCED_CODE}|`[^`\n]*+`"
 
 # The label of a link may hold one level of brackets, as around a linked image.
-_LABEL = r"(?:[^\[\]\n]++|\[[^\[\]\n]*+\])*+"
+LABEL = r"(?:[^\[\]\n]++|\[[^\[\]\n]*+\])*+"
 
 # In each form of link, the only group is the target.
 _WIKI_LINK = r"\[\[([^\[\]|\n]*+)(?:\|[^\]\n]*+)?\]\]"
-_INLINE_LINK = rf"\[{_LABEL}\]\(([^){SPACE}]*+)\)"
+_INLINE_LINK = rf"\[{LABEL}\]\(([^){SPACE}]*+)\)"
 _HTML_LINK = r'<a (?:[^<>\n]*? )?href="([^"\n]*+)"[^<>\n]*+>'
-_HTML_MEDIA = r'<(?:img|video|audio|iframe) (?:[^<>\n]*? )?src="([^"\n]*+)"[^<>\n]*+>'
 _LINK = f"{_WIKI_LINK}|{_INLINE_LINK}|{_HTML_LINK}"
-_EMBED = f"!{_WIKI_LINK}|!{_INLINE_LINK}|{_HTML_MEDIA}"
-
-# What can open a line: a rule, or quote marks and a list marker or callout before a heading.
-_RULE = r"[ |:]*+[-*_=]{3}[-*_=|: ]*+$"
-_LINE_MARKERS = r"(?: *+>)*+ *+(?:(?:[-*+]|\d++[.)]) ++(?:\[[ xX]\] )?|\[!\w++\][-+]? *+)?"
-_HEADING = r"#{1,6} ++(.*?)(?: ++#++ *+)?$"
-
-# Markup within a line. Some is dropped whole; of the rest, the only group is the text that stays.
-_HIDDEN_MARKUP = (
-    r"(?s:<!--.*?-->|%%.*?%%)",
-    r"!\[\[[^\]\n]*+\]\]",
-    rf"!\[{_LABEL}\]\([^)\n]*+\)",
-    r"</?[A-Za-z][A-Za-z0-9-]*+(?: [^<>\n]*+)?/?>",
-)
-_SHOWN_MARKUP = (
-    r"\[\[(?:[^\]|\n]*+\||#)?([^\]\n]*+)\]\]",
-    rf"\[({_LABEL})\]\([^)\n]*+\)",
-    rf"(?<!\\)\*\*(?={NON_SPACE})([^\n]+?)\*\*",
-    rf"(?<!\\)\*(?={NON_SPACE})([^*\n]++)\*",
-    rf"(?<![\p{{L}}\p{{N}}_\\])__?(?={NON_SPACE})([^_\n]++)__?(?![\p{{L}}\p{{N}}])",
-    rf"(?:~~|==)(?={NON_SPACE})([^~=\n]++)(?:~~|==)",
-)
-
-# Each pass removes the outermost markup, as from an emphasised word in a link in bold.
-_NESTING = 4
-
-# Entities that authors write by hand; the ampersand has to come last.
-_ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
-
-
-def _starting_with(characters: str, pattern: str) -> str:
+
+
+def starting_with(characters: str, pattern: str) -> str:
     """Let a search skip a position after one comparison, rather than try each alternative there."""
     return f"(?=[{re.escape(characters)}])(?:{pattern})"
 
 
-def _outside_code(body: ColumnOrName, pattern: str) -> Column:
-    prose = F.regexp_replace(column(body), _starting_with("`", _CODE), " ")
-    return F.regexp_extract_all(prose, F.lit(_starting_with("![<", pattern)), 0)
+def without_code(body: ColumnOrName, filler: str = " ") -> Column:
+    """A text in which ``filler`` stands for each piece of fenced or inline code."""
+    return F.regexp_replace(column(body), starting_with("`", CODE), filler)
 
 
-def _targets(found: Column, forms: str) -> Column:
-    return F.array_remove(F.transform(found, lambda it: F.regexp_replace(it, forms, "$1$2$3")), "")
+def without_comments(body: ColumnOrName) -> Column:
+    """A text without what its author put between ``%%`` and ``%%``, wherever that is."""
+    return F.regexp_replace(column(body), r"(?s)%%.*?%%", "")
 
 
 @reusable
 def link_targets(body: ColumnOrName) -> Column:
     """The targets of the wiki, Markdown and HTML links outside code, in order; images are not."""
-    found = _outside_code(body, rf"(?:!(?=\[))?(?:{_LINK})")
-    return _targets(F.filter(found, lambda link: ~link.startswith("!")), _LINK)
-
-
-def embed_targets(body: ColumnOrName) -> Column:
-    """The images, media and other notes that a note shows within itself, in order."""
-    return _targets(_outside_code(body, _EMBED), _EMBED)
+    pattern = starting_with("![<", rf"(?:!(?=\[))?(?:{_LINK})")
+    found = F.regexp_extract_all(without_code(body), F.lit(pattern), 0)
+    links = F.filter(found, lambda link: ~link.startswith("!"))
+    return F.array_remove(F.transform(links, lambda it: F.regexp_replace(it, _LINK, "$1$2$3")), "")
 
 
 def link_kind(target: ColumnOrName) -> Column:
@@ -99,7 +67,7 @@ def headings(body: ColumnOrName, max_level: int) -> Column:
         text = F.regexp_replace(line, rf"\A#++| #++{SPACE}*+\z|[*`]", "")
         return F.struct((F.instr(line, " ") - 1).alias("level"), trim(text).alias("text"))
 
-    prose = F.regexp_replace(column(body), _FENCED_CODE, "")
+    prose = F.regexp_replace(column(body), FENCED_CODE, "")
     lines = F.regexp_extract_all(prose, F.lit(rf"(?dm)^#{{1,{max_level}}} .*+"), 0)
     return F.transform(lines, heading)
 
@@ -110,7 +78,8 @@ def heading_anchor(text: Column) -> Column:
     return F.translate(kept, " ", "-")
 
 
-def _number_repeats(anchors: list[str]) -> list[str]:
+def number_repeats(anchors: list[str]) -> list[str]:
+    """Append to each anchor that was used before the first number that makes it new."""
     last_suffix = {}
     for wanted in anchors:
         anchor = wanted
@@ -129,20 +98,6 @@ def distinct_anchors(anchors: ColumnOrName) -> Column:
     """
 
     def number(pages: pa.Array) -> pa.Array:
-        return pa.array(map(_number_repeats, pages.to_pylist()), pa.list_(pa.string()))
+        return pa.array(map(number_repeats, pages.to_pylist()), pa.list_(pa.string()))
 
     return F.arrow_udf(number, "array<string>")(column(anchors))
-
-
-@reusable
-def plain_text(body: ColumnOrName) -> Column:
-    """What a reader sees: no markup, images or comments; links as their labels; code as written."""
-    line_start = f"(?dm)^(?:({_FENCED_CODE})|{_RULE}|{_LINE_MARKERS}(?:{_HEADING})?)"
-    inline = _starting_with("`<%![*_~=", "|".join((f"({_CODE})", *_HIDDEN_MARKUP, *_SHOWN_MARKUP)))
-    shown = "".join(f"${group + 1}" for group in range(len(_SHOWN_MARKUP) + 1))
-    escape = _starting_with("`\\", rf"({_CODE})|\\([\p{{Punct}}&&[^`]])")
-    code_marks = _starting_with("`", r"(?dm)^```.*+|`([^`\n]*+)`")
-    text = F.regexp_replace(column(body), line_start, "$1$2")
-    for pattern, kept in [*[(inline, shown)] * _NESTING, (escape, "$1$2"), (code_marks, "$1")]:
-        text = F.regexp_replace(text, pattern, kept)
-    return trim(F.regexp_replace(replace_all(text, _ENTITIES), r"\n\s*\n", "\n"))

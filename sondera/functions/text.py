@@ -1,6 +1,7 @@
 """Unicode-aware trimming, folding and tokenising, all evaluated in the JVM."""
 
 import unicodedata
+from collections.abc import Callable
 from functools import cache
 from itertools import chain
 
@@ -157,3 +158,15 @@ def replace_all(text: ColumnOrName, replacements: dict[str, str]) -> Column:
 def escape_html(text: ColumnOrName) -> Column:
     """Make a text safe to place in an HTML page or attribute."""
     return replace_all(text, _HTML_ENTITIES)
+
+
+def map_matches(text: ColumnOrName, pattern: str, change: Callable[[Column], Column]) -> Column:
+    """Replace each match of a pattern, which must not match an empty text, by its ``change``."""
+
+    def rebuilt(whole: Column) -> Column:
+        changed = F.transform(F.regexp_extract_all(whole, F.lit(pattern), 0), lambda m: change(m))
+        pieces = F.zip_with(F.split(whole, pattern), changed, lambda a, b: F.concat_ws("", a, b))
+        return F.array_join(pieces, "")
+
+    # Going through an array evaluates ``text`` once.
+    return F.transform(F.array(column(text)), rebuilt)[0]

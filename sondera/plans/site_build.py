@@ -9,11 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondera import filesystem
-from sondera.functions.markdown import plain_text
+from sondera.functions.markdown import link_targets
+from sondera.functions.plain_text import plain_text
 from sondera.functions.text import escape_html
-from sondera.operators.ranking import latest_per_key
-from sondera.runtime import concurrently, materialize_table
+from sondera.runtime import concurrently, materialize_table, temporary_tables
 from sondera.sinks.tables import replace_parquet
 from sondera.site import links, listings, notes
 from sondera.sources.note_folder import find_site_files, read_texts
@@ -25,6 +24,8 @@ TAG_PAGES = "tag_pages.parquet"
 FOLDERS = "folders.parquet"
 INVALID_NOTES = "invalid_front_matter.parquet"
 
+_PAGE_COLUMNS = "slug file_path title links tags page_text modified_at description".split()
+
 _log = logging.getLogger(__name__)
 
 
@@ -33,6 +34,7 @@ class SiteOptions:
     """How a site is put together."""
 
     ignored: Sequence[str] = notes.IGNORED_FOLDERS
+    ignore_patterns: Sequence[str] | None = None
     policy: str = notes.REMOVE_DRAFTS
     link_strategy: str = "shortest"
     date_priority: Sequence[str] = notes.DATE_SOURCES
@@ -49,21 +51,23 @@ def _with_times(files: DataFrame, file_times: DataFrame | None) -> DataFrame:
     return joined.withColumn("modified_at", F.coalesce(*known)).drop("_on_disk")
 
 
-def assemble_pages(published: DataFrame, files: DataFrame, options: SiteOptions) -> DataFrame:
-    """One page per slug of dated notes, in the form that listings, graph and search take."""
-    winners = latest_per_key(published.drop("body"), ["slug"], ["file_path"])
-    resolved = links.resolve_links(links.extract_links(published), files)
+def prepare_notes(files: DataFrame, run_time: datetime, options: SiteOptions) -> DataFrame:
+    """All that a site takes from each note alone, so that no later step needs its Markdown."""
+    parsed = notes.parse_notes(files, options.ignored)
+    read = parsed.withColumns({"page_text": plain_text("body"), "targets": link_targets("body")})
+    return notes.with_dates(read, run_time, options.date_priority).drop(notes.FIELDS, "body")
+
+
+def assemble_pages(prepared: DataFrame, files: DataFrame, options: SiteOptions) -> DataFrame:
+    """The prepared note that is published under each slug, with the pages that it ``links`` to.
+
+    Winners and links are settled on keys alone, so the texts take part in just the last join.
+    """
+    published = prepared.where(notes.is_published(options.policy))
+    winners = published.groupBy("slug").agg(F.max("file_path").alias("file_path")).drop("slug")
+    resolved = links.resolve_links(links.extract_links(published, "targets"), files)
     linked = winners.join(links.link_lists(resolved, options.link_strategy), "file_path", "left")
-    pages = linked.select(
-        "slug",
-        "file_path",
-        "title",
-        F.coalesce("links", F.array().cast("array<string>")).alias("links"),
-        "tags",
-        "page_text",
-        F.col("modified").alias("modified_at"),
-        "description",
-    )
+    pages = published.join(linked, "file_path").withColumn("links", F.coalesce("links", F.array()))
     return pages if options.include_empty else pages.where(F.col("page_text") != "")
 
 
@@ -86,6 +90,33 @@ def _report_invalid(parsed: DataFrame, location: str) -> None:
         _log.warning("%d notes have invalid front matter; see %s", count, location)
 
 
+def publish_site(
+    pages: DataFrame, prepared: DataFrame, folder: str, run_time: datetime, options: SiteOptions
+) -> DataFrame:
+    """Replace every output under ``folder`` in full, and return the content index."""
+    spark, published = pages.sparkSession, prepared.where(notes.is_published(options.policy))
+    shown = pages.withColumn("modified_at", F.col("modified")).select(*_PAGE_COLUMNS)
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return replace_parquet(rows, f"{folder}/{name}")
+
+    stored, *_ = concurrently(
+        spark,
+        lambda: write(PAGES, shown),
+        lambda: write(ALIASES, notes.alias_redirects(published)),
+        partial(_report_invalid, prepared, f"{folder}/{INVALID_NOTES}"),
+    )
+    index = content_index(stored)
+    concurrently(
+        spark,
+        lambda: index.drop("modified").write.json(f"{folder}/{CONTENT_INDEX}", "overwrite"),
+        lambda: write(TAG_PAGES, listings.tag_pages(stored)),
+        lambda: write(FOLDERS, listings.folder_listing(stored, run_time)),
+    )
+    return index
+
+
+@temporary_tables()
 def build_site(
     spark: SparkSession,
     notes_folder: str,
@@ -100,29 +131,8 @@ def build_site(
     for what a copied folder cannot tell. Every output is rewritten in full, so nothing stale
     survives a second run.
     """
-    if not filesystem.exists(filesystem.qualify(spark, notes_folder)):
-        raise FileNotFoundError(f"The notes folder does not exist: {notes_folder}")
-    files = find_site_files(spark, notes_folder, options.ignored)
-    read = notes.parse_notes(read_texts(_with_times(files, file_times)), options.ignored)
-    readable = read.withColumn("page_text", plain_text("body"))
-    dated = notes.with_dates(readable, run_time, options.date_priority)
-    parsed = materialize_table(dated.drop(notes.FIELDS))
-    published = parsed.where(notes.is_published(options.policy))
-
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        return replace_parquet(rows, f"{output_folder}/{name}")
-
-    pages, *_ = concurrently(
-        spark,
-        lambda: write(PAGES, assemble_pages(published, files, options)),
-        lambda: write(ALIASES, notes.alias_redirects(published)),
-        partial(_report_invalid, parsed, f"{output_folder}/{INVALID_NOTES}"),
-    )
-    index = content_index(pages)
-    concurrently(
-        spark,
-        lambda: index.drop("modified").write.json(f"{output_folder}/{CONTENT_INDEX}", "overwrite"),
-        lambda: write(TAG_PAGES, listings.tag_pages(pages)),
-        lambda: write(FOLDERS, listings.folder_listing(pages, run_time)),
-    )
-    return index
+    files = find_site_files(spark, notes_folder, options.ignored, options.ignore_patterns)
+    texts = read_texts(_with_times(files, file_times))
+    prepared = materialize_table(prepare_notes(texts, run_time, options))
+    pages = assemble_pages(prepared, files, options)
+    return publish_site(pages, prepared, output_folder, run_time, options)

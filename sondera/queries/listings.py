@@ -63,7 +63,7 @@ def folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per folder and child, numbered in the order in which the folder's page shows them.
     """
-    return listings.folder_listing(inputs.pages(spark, data_dir), inputs.RUN_TIME)
+    return listings.folder_listing(inputs.pages(spark, data_dir), inputs.run_time(spark))
 
 
 FOLDER_LISTING_SQL = f"""
@@ -98,7 +98,8 @@ PAGE_BREADCRUMBS_SQL = """
 WITH split AS (SELECT *, string_split(slug, '/') AS parts FROM site_pages),
 steps AS (
     SELECT page.slug, depth, array_to_string(page.parts[:depth], '/') || '/' AS target,
-        folder.title, page.parts[depth] AS name
+        folder.title,
+        coalesce(string_split(page.file_path, '/')[:-2][depth], page.parts[depth]) AS name
     FROM (SELECT *, unnest(range(1, len(parts))) AS depth FROM split) AS page
     LEFT JOIN split AS folder ON folder.parts = page.parts[:depth] || ['index']
     UNION ALL SELECT slug, len(parts), slug, title, parts[-1] FROM split WHERE parts[-1] <> 'index')

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sondera.functions.markdown import plain_text
+from sondera.functions.plain_text import plain_text
 from sondera.operators.layout import spread
-from sondera.plans import note_store
+from sondera.plans import note_store, site_update
 from sondera.queries import inputs
 from sondera.runtime import scratch_folder
 from sondera.sinks.table_set import TableSet
@@ -33,7 +33,7 @@ def note_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per note, in UTC. Front matter goes before version control, and that before the file
     system.
     """
-    dated = notes.with_dates(_parsed(spark, data_dir), inputs.RUN_TIME)
+    dated = notes.with_dates(_parsed(spark, data_dir), inputs.run_time(spark))
     return dated.select("file_path", "created", "modified", "published", "modified_source")
 
 
@@ -76,18 +76,6 @@ def note_link_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.with_found(resolved, site).select("file_path", "target", *targets, "found")
 
 
-def note_embed_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file behind each image or note that a note embeds, and whether the site has it.
-
-    One row per note and target within the site. Those not ``found`` would show as broken.
-    """
-    files = inputs.note_files(spark, data_dir)
-    site = notes.site_files(files)
-    resolved = links.resolve_links(links.extract_embeds(notes.split_notes(files)), site)
-    checked = links.with_found(resolved, site)
-    return checked.select("file_path", "target", "n", "shortest_target", "found")
-
-
 def note_outline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of contents of each note: headings to level three, with depth and anchor.
 
@@ -115,3 +103,14 @@ def note_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableSet(spark, scratch_folder(spark, "notes"))
     note_store.store_notes(inputs.note_files(spark, data_dir), tables)
     return note_store.merge_changes(read_table(spark, data_dir, "note_changes"), tables)
+
+
+def site_incremental_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the site, apply the changes to its files, and give each page's outcome.
+
+    One row per page before or after, with the backlinks that it gained and lost. An untouched page
+    is relinked if other files have changed where its links lead.
+    """
+    tables, run_time = TableSet(spark, scratch_folder(spark, "site")), inputs.run_time(spark)
+    site_update.build_stored_site(spread(inputs.note_files(spark, data_dir)), tables, run_time)
+    return site_update.update_site(read_table(spark, data_dir, "note_changes"), tables, run_time)

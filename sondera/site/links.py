@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondera.functions import markdown
+from sondera.functions.columns import ColumnOrName
 from sondera.functions.paths import (
     file_name,
     is_index,
@@ -20,20 +21,13 @@ from sondera.runtime import materialize
 STRATEGIES = ("absolute", "relative", "shortest")
 
 
-def extract_links(notes: DataFrame) -> DataFrame:
+def extract_links(notes: DataFrame, targets: ColumnOrName | None = None) -> DataFrame:
     """Each distinct link of each note: its ``kind``, its count ``n`` and its ``first_place``.
 
-    Internal targets lose their anchor; otherwise targets stay as written.
+    The links are those of the ``body``, unless the notes already have them as an array of
+    ``targets``. Internal targets lose their anchor; otherwise targets stay as written.
     """
-    return _distinct_targets(notes, markdown.link_targets("body"))
-
-
-def extract_embeds(notes: DataFrame) -> DataFrame:
-    """Like :func:`extract_links`, for the images, media and notes that each note embeds."""
-    return _distinct_targets(notes, markdown.embed_targets("body"))
-
-
-def _distinct_targets(notes: DataFrame, targets: Column) -> DataFrame:
+    targets = markdown.link_targets("body") if targets is None else targets
     found = notes.select("file_path", "slug", F.posexplode(targets).alias("place", "target"))
     links = found.withColumn("kind", markdown.link_kind("target"))
     page = F.when(F.col("kind") == markdown.INTERNAL, F.substring_index("target", "#", 1))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondera.functions.dates import moment_literal
-from sondera.functions.paths import file_name, is_index, parent, prefixes, simple_slug
+from sondera.functions.paths import file_name, is_index, parent, prefixes, segments, simple_slug
 from sondera.operators.ranking import POSITION, number_rows, top_per_group
 from sondera.operators.skew import salted_join
 from sondera.runtime import materialize
@@ -89,22 +89,24 @@ def folder_listing(pages: DataFrame, run_time: datetime) -> DataFrame:
 def breadcrumbs(pages: DataFrame, home_label: str = "Home") -> DataFrame:
     """The trail from the home page through its folders to each page, one row per step.
 
-    A folder is labelled with the title of its index page, or else with its own name.
+    A folder is labelled with the title of its index page, or else with its name on disk.
     """
     slug, path = F.col("slug"), F.col("path")
     stops = F.array_remove(prefixes(F.rtrim(simple_slug("slug"), F.lit("/"))), "")
-    steps = pages.select(slug, "title", F.posexplode(F.array_prepend(stops, "")).alias("i", "path"))
+    numbered = F.posexplode(F.array_prepend(stops, "")).alias("i", "path")
+    steps = pages.select(slug, "title", "file_path", numbered)
     index_pages = pages.where(is_index("slug")).select(
         parent("slug").alias("path"), F.col("title").alias("folder_title")
     )
     is_page = (path == slug) & ~is_index("slug")
     title = F.when(is_page, F.col("title")).otherwise(F.col("folder_title"))
-    name = F.translate(F.coalesce(F.nullif(title, F.lit("index")), file_name("path")), "-", " ")
+    on_disk = F.when(~is_page, F.get(segments(parent("file_path")), F.col("i") - 1))
+    name = F.coalesce(F.nullif(title, F.lit("index")), on_disk, file_name(path))
     return salted_join(steps, index_pages, ["path"], spread_by=["slug"], how="left").select(
         slug,
         (F.col("i") + 1).alias(POSITION),
         F.when(is_page, path).otherwise(F.concat(path, F.lit("/"))).alias("target"),
-        F.when(path == "", home_label).otherwise(name).alias("label"),
+        F.when(path == "", home_label).otherwise(F.translate(name, "-", " ")).alias("label"),
     )
 
 

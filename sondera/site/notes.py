@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sondera.functions import markdown
 from sondera.functions.dates import moment_literal, parse_iso_utc
 from sondera.functions.front_matter import (
+    field_date_text,
     field_flag,
     field_is_off,
     field_list,
@@ -165,7 +166,7 @@ def with_dates(
     def moment(source: str, name: str) -> Column:
         return parse_iso_utc(name) if source == FRONT_MATTER else F.col(name).cast("timestamp_ntz")
 
-    texts = {f"_{date}_text": field_text(FIELDS, *keys) for date, keys in _DATE_KEYS.items()}
+    texts = {f"_{date}_text": field_date_text(FIELDS, *keys) for date, keys in _DATE_KEYS.items()}
     known = {*notes.columns, *texts}
     fallback = moment_literal(run_time)
     dates = {date: F.coalesce(choose(date, moment), fallback) for date in _DATE_KEYS}

@@ -2,9 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sondera import filesystem
+from sondera.runtime import materialize_table
 from sondera.schema import NOTE_FILES_SCHEMA
+from sondera.site import ignore
 from sondera.site.notes import IGNORED_FOLDERS, is_note, site_files
 from sondera.sources.folders import Record, balance, expand_rows, list_files, open_content
 
@@ -13,23 +17,43 @@ _NOTES_PER_BATCH = 500
 
 def _with_text(file: Record) -> Iterator[Record]:
     text = ""
-    if file["is_note"]:
+    if file["is_wanted"]:
         with open_content(file) as stream:
             text = stream.read().decode(errors="replace")
     yield {**file, "file_text": text}
 
 
 def find_site_files(
-    spark: SparkSession, folder: str, ignored: Sequence[str] = IGNORED_FOLDERS
+    spark: SparkSession,
+    folder: str,
+    ignored: Sequence[str] = IGNORED_FOLDERS,
+    patterns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The files at any depth that belong to the site, with their slugs; nothing is opened."""
-    return site_files(list_files(spark, folder), ignored)
+    """The files at any depth that belong to the site, with their slugs; no note is opened.
+
+    With glob ``patterns``, even none, the folder's ``.gitignore`` files are obeyed as well.
+    """
+    if not filesystem.exists(filesystem.qualify(spark, folder)):
+        raise FileNotFoundError(f"The notes folder does not exist: {folder}")
+    listed = list_files(spark, folder)
+    if patterns is not None:
+        included = judge_files(listed, patterns).where(F.col("status") == ignore.INCLUDED)
+        listed = materialize_table(listed.join(included, "file_path", "left_semi"))
+    return site_files(listed, ignored)
+
+
+def judge_files(listed: DataFrame, patterns: Sequence[str] = ignore.USUAL_PATTERNS) -> DataFrame:
+    """Whether glob ``patterns`` or a ``.gitignore`` keep each ``listed`` file out of a site."""
+    texts = read_texts(listed.where(ignore.is_rules_file()), ignore.is_rules_file())
+    others = listed.where(~ignore.is_rules_file())
+    files = materialize_table(texts).unionByName(others, allowMissingColumns=True)
+    return ignore.ignore_verdicts(files, patterns)
 
 
-def read_texts(files: DataFrame) -> DataFrame:
-    """Read the notes among :func:`find_site_files`. Other files get an empty ``file_text``.
+def read_texts(files: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Read the notes among listed files, or else those ``wanted``. Others get an empty text.
 
     Whichever times the files have are kept, so join those on first and the texts are not shuffled.
     """
-    marked = balance(files).withColumn("is_note", is_note())
+    marked = balance(files).withColumn("is_wanted", is_note() if wanted is None else wanted)
     return expand_rows(marked, _with_text, NOTE_FILES_SCHEMA, _NOTES_PER_BATCH)

@@ -155,6 +155,26 @@ _NOTES = {
 }
 
 
+_WIKI = {
+    "index.md": "---\ntags: [b, a/b]\n---\n#a/b. #z **#a/b** #ñ🙂 # no x#no (#no) #2025 `c`#no\n"
+    "[[otra #no]] <i #no> %%\n#no [[oculto]]%% [[Viejo]] [[f/]] [[tags/a]] [[borrador]] [[f/Guía]]",
+    "f/Guía.md": "---\ntitle: La guía\naliases: [Viejo]\n---\n# Uno\r\nTexto ^p\n## Dos\n- a\n- b ^i\n\n"
+    "^lista\n```\n# no ^no\n```\n# Uno\n![[#Dos]] `![[#Dos]]` ![[nada]]\n\notro ^p",
+    "anillo 1.md": "![[anillo 2]] ![[Guía#^p]]",
+    "anillo 2.md": "![[anillo 1]] ![[puente]]",
+    "puente.md": "![[espejo|ver]] ![[Guía#Tres]] ![[borrador]] ![[Viejo]]",
+    "espejo.md": "![[espejo]]",
+    "fotos.md": "![a](gone.png \"title\") ![b](<my pic.png>) <img src='q.png'> ![d][r] ![R] ![sin]\n"
+    "| ![[t.png\\|100]] | ![](https://s.test/f.png) `![[no.png]]`\n[r]: f/my%20pic.png",
+    "borrador.md": "---\ndraft: true\n---\n![[solo.PNG]] [[muerto]]",
+    "a b.md": "---\n[\n---",
+    "a-b.md": "---\nalias: fotos\n---",
+    **dict.fromkeys(["f/my pic.png", "t.png", "solo.PNG", "f/sobra.tmp", "LEEME"], ""),
+    ".gitignore": "# nada\r\n*.PNG \n/t.png\n[e-f]spejo.??\n",
+    "f/.gitignore": "*\n!*.md",
+}
+
+
 def _note_changes():
     day = [datetime(2026, 1, number) for number in (1, 2, 3)]
     tagged = "---\ntitle: Nueva\ntags: [x/y, X]\n---"
@@ -221,6 +241,10 @@ def tables():
             {"file_path": TEXT, "file_text": TEXT, **note_times},
             [(*n, chance.choice(times), times[0], chance.choice(times)) for n in _NOTES.items()],
         ),
+        "wiki_files": _table(
+            {"file_path": TEXT, "file_text": TEXT, **note_times},
+            [(*file, None, times[0], None) for file in _WIKI.items()],
+        ),
         "note_changes": _table({**change, "file_path": TEXT, "file_text": TEXT}, _note_changes()),
         "site_pages": _table(
             {**page, "page_text": TEXT, "modified_at": TIME, "description": TEXT}, _pages(chance)

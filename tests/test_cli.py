@@ -8,7 +8,17 @@ from sondera.cli import main
 from sondera.plans.response_store import ResponseStore
 from sondera.queries import search
 from sondera.sinks.table_set import TableSet
-from tests.support import HEADER, data_files, load, raw_rows, run_sql, tuples, write_files
+from tests.support import (
+    HEADER,
+    data_files,
+    load,
+    raw_rows,
+    run_sql,
+    text_row,
+    tuples,
+    workbook,
+    write_files,
+)
 
 
 def run(command, **options):
@@ -41,6 +51,8 @@ def test_the_output_of_a_refresh_feeds_queries_and_stores(spark, tmp_path):
     run("upsert-drops", drops=mended, store=store)
     clean = ResponseStore(spark, str(store)).clean().select("id_respuesta", "satisfaccion", "zona")
     assert tuples(clean) == [("A", 8, "norte"), ("B", 10, None)]
+    run("export-store", store=store, output=tmp_path / "copia")
+    assert tuples(spark.table("copia.clean_encuestas").select(*clean.columns)) == tuples(clean)
 
 
 def test_the_first_drops_start_a_store(spark, tmp_path):
@@ -106,3 +118,48 @@ def test_streamed_drops_feed_queries(spark, tmp_path):
     run("stream-drops", drops=drops, store=tmp_path / "store")
     run("query", name="quarantine_by_reason", data=tmp_path / "store", output=tmp_path / "reasons")
     assert tuples(spark.read.parquet(str(tmp_path / "reasons"))) == [("fecha_invalida", 1)]
+
+
+def test_queries_tell_apart_workbooks_of_one_name(spark, tmp_path):
+    header = text_row(1, "fecha", "id_respuesta", "satisfaccion", "Campaña Activa")
+    books = {
+        "a/lote.xlsx": [("1/1/2025", "B", "1", "x"), ("1/1/2025", "A", "2", "antes")],
+        "b/lote.xlsx": [("1/1/2025", "A", "3", "después"), ("1/1/2025", "C", "4", "y")],
+    }
+    files = {p: workbook(header + text_row(2, *a) + text_row(3, *b)) for p, (a, b) in books.items()}
+    data, folder = tmp_path / "datos", write_files(tmp_path / "books", files)
+    run("refresh", drops=write_files(tmp_path / "drops", {}), workbooks=folder, output=data)
+
+    def result(name, *columns):
+        run("query", name=name, data=data, output=tmp_path / name)
+        return tuples(spark.read.parquet(str(tmp_path / name)).select(*columns))
+
+    assert result("batch_reconciliation", "*") == [("lote", 4, 0, 1, 0, 3, 0)]
+    kept = tuples(spark.table("datos.clean_encuestas").select("id_respuesta", "satisfaccion"))
+    for name in ("survey_clean_rows", "stream_survey_upsert"):
+        assert result(name, "id_respuesta", "satisfaccion") == kept == [("A", 3), ("B", 1), ("C", 4)]
+    assert result("dedup_last_wins", "campaña activa") == [("después",), ("x",), ("y",)]
+    assert result("score_revision_matrix", "first_label", "last_label") == [("2", "3")]
+
+
+def test_a_query_takes_its_run_time_from_the_command(spark, odd_dir, tmp_path):
+    run("query", name="note_dates", data=odd_dir, output=tmp_path / "dates", run_time="2031-05-06")
+    latest = spark.read.parquet(str(tmp_path / "dates")).selectExpr("string(max(published))")
+    assert tuples(latest) == [("2031-05-06 00:00:00",)]
+
+
+def test_a_wiki_is_checked_expanded_and_built_without_what_it_ignores(spark, tmp_path):
+    files = {"index.md": "![[b]] [[c]]", "b.md": "dos", "x/d.md": "", ".gitignore": "b.md"}
+    source, output = write_files(tmp_path / "notes", files), tmp_path / "site"
+
+    def stored(name, *columns):
+        return tuples(spark.read.parquet(str(output / name)).select(*columns))
+
+    run("check-site", source=source, output=output)
+    assert stored("finding_counts.parquet", "*") == [("dead_link", 1)]
+    run("expand-embeds", source=source, output=output)
+    assert ("# b\n\ndos [[c]]",) in stored("expanded_notes.parquet", "body")
+    run("explain-ignored", source=source, output=output / "rules", exclude="x")
+    assert {("b.md", "b.md"), ("x/d.md", "x")} < set(stored("rules", "file_path", "rule"))
+    run("build-site", source=source, output=output, exclude="x")
+    assert stored("site_pages.parquet", "slug") == [("index",)]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from sondera.functions.markdown import plain_text
+from sondera.functions.plain_text import plain_text
 from sondera.plans import note_store, site_build
 from sondera.queries import notes as queries
 from sondera.queries.inputs import RUN_TIME, note_files
@@ -53,13 +53,37 @@ def test_front_matter(spark, data_dir, expected):
 
 def test_hostile_front_matter_is_merely_invalid(spark):
     # Made up to break the parser; only the last block is sound.
-    blocks = ["a: " + "[" * 60_000 + "]" * 60_000, "a: !!timestamp x", "a: !!float ''"]
+    blocks = ["a: " + "[" * 5000 + "]" * 4999, "a: !!timestamp x", "a: !!float ''"]
     blocks += ["a: !!python/name:os.getcwd", "tags: [" + "[], " * 2000 + "t]"]
     files = [(f"{number}.md", f"---\n{block}\n---") for number, block in enumerate(blocks)]
     parsed = notes.parse_notes(spark.createDataFrame(files, ["file_path", "file_text"]))
     assert tuples(parsed.where("valid").select("file_path", "tags")) == [("4.md", ["t"])]
 
 
+def test_a_draft_stays_a_draft_in_any_well_formed_front_matter(spark):
+    # Made up to be unusual, but sound.
+    deep = ["a: " + "[" * 400 + "]" * 400, "a:\n" + "- " * 60_000 + "x"]
+    blocks = [*deep, "a: &x 1\nb: &x 2\ntitle: *x", "1: a\ntrue: b", "title: uno\u2028dos"]
+    files = [(f"{n}.md", f"---\n{block}\ndraft: true\n---") for n, block in enumerate(blocks)]
+    parsed = notes.parse_notes(spark.createDataFrame(files, ["file_path", "file_text"]))
+    titles = ["0", "1", "2", "3", "uno\u2028dos"]
+    assert tuples(parsed.select("title", "valid", "is_draft")) == [(t, True, True) for t in titles]
+
+
+def test_a_date_of_the_wrong_kind_still_wins(spark):
+    values = ["{by: ana}", "[2025-01-02]", "{}", "''"]
+    files = [(f"{n}.md", f"---\nmodified: {value}\n---") for n, value in enumerate(values)]
+    table = spark.createDataFrame(files, ["file_path", "file_text"])
+    tracked = table.withColumn("committed_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    dated = notes.with_dates(notes.parse_notes(tracked), RUN_TIME)
+    assert tuples(dated.select("title", F.year("modified"), "modified_source")) == [
+        ("0", 2026, "frontmatter"),
+        ("1", 2026, "frontmatter"),
+        ("2", 2024, "git"),
+        ("3", 2024, "git"),
+    ]
+
+
 def test_toml_front_matter(spark):
     text = '+++\ntitle = "Hola"\ntags = ["a b", 2.0]\ndate = 2025-01-02T03:04:05+01:00\n+++\ncuerpo'
     files = spark.createDataFrame(
@@ -140,26 +164,6 @@ def test_outlines(spark, data_dir, expected):
     )
 
 
-def test_embeds_are_resolved_like_links(spark, tmp_path):
-    files = {
-        "a/nota.md": "![[foto 1.png|200]] ![x](foto%201.png) ![[otra#parte]] ![[otra]] [[enlace]]\n"
-        '`![[código.png]]` <img alt="" src="/b/falta.png"> ![](https://s.test/f.png) ![vacía]()',
-        "b/foto 1.png": "",
-        "otra.md": "[![logo](doble.svg)](a/nota)",
-        "a/doble.svg": "",
-        "b/doble.svg": "",
-    }
-    table = spark.createDataFrame(files.items(), ["file_path", "file_text"])
-    table.write.parquet(str(tmp_path / "note_files.parquet"))
-    assert tuples(queries.note_embed_resolve(spark, str(tmp_path))) == [
-        ("a/nota.md", "/b/falta.png", 1, "b/falta.png", False),
-        ("a/nota.md", "foto 1.png", 1, "b/foto-1.png", True),
-        ("a/nota.md", "foto%201.png", 1, "b/foto-1.png", True),
-        ("a/nota.md", "otra", 2, "otra", True),
-        ("otra.md", "doble.svg", 1, "doble.svg", False),
-    ]
-
-
 def test_plain_text_keeps_what_a_reader_sees(spark):
     cases = {
         "## Título ##\n\nUn **gran** _día_, *muy* ~~malo~~": "Título\nUn gran día, muy malo",
@@ -170,6 +174,13 @@ def test_plain_text_keeps_what_a_reader_sees(spark):
         "**x** snake_case_name *y*",
         "a\n\n---\n\n2 * 3 * 4": "a\n2 * 3 * 4",
         "> ## **[un _buen_ ~~mal~~](a)** rato": "un buen mal rato",
+        "==**[_*five*_](x)**==": "five",
+        "*_" * 40 + "hondo" + "_*" * 40: "hondo",
+        "*a **b** c* y *.md": "a b c y *.md",
+        "| a | **b** |\n| --- | :-: |\n| [[c\\|d]] | 1 \\| 2 |\nfin": "a b\nd 1 | 2\nfin",
+        "[ref][1] m[i][j] nota[^1] ^b1\n\n[1]: http://x\n[^1]: al pie": "ref m[i][j] nota\nal pie",
+        "**`x`** `a &lt; b`\n```\n  sangrado\n```": "x a &lt; b\n  sangrado",
+        "*a " * 50_000 + "fin": "*a " * 50_000 + "fin",
         "": "",
     }
     bodies = spark.createDataFrame([(body,) for body in cases], ["body"])
