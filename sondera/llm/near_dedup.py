@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from sondera.llm import blocks
 from sondera.llm.corpus import readable
+from sondera.llm.id_filter import split_by_ids
 from sondera.llm.odd_sketch import SIGNATURE, Similarity, unpack_sketches
 from sondera.operators.components import component_leaders
 from sondera.operators.ranking import top_per_group
@@ -184,7 +185,8 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> Data
     banded = firsts.select("node", F.explode("bands").alias("bucket"))
     sized = with_group_totals(banded, ["bucket"], {"size": F.count("*")})
     members = materialize_table(sized.where(F.col("size") > 1))
-    texts = docs.select(F.col("doc_id").alias("node"), readable().alias("text"))
+    suspects, _ = split_by_ids(docs, members.select(F.col("node").alias("doc_id")))
+    texts = suspects.select(F.col("doc_id").alias("node"), readable().alias("text"))
     texts = materialize_table(texts.join(members.select("node").distinct(), "node", "left_semi"))
     components = _link(members, signed.select("node", "sketch"), texts, similarity)
     if components is not None:
@@ -214,6 +216,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each component, with all its columns. A repeated row stays once."""
-    dropped = find_near_copies(docs, similarity).where(~F.col("kept")).select("doc_id")
-    firsts = docs.dropna(subset="doc_id").join(dropped, "doc_id", "left_anti")
-    return docs.where(F.isnull("doc_id")).unionByName(firsts.dropDuplicates(["doc_id"]))
+    by_id = find_near_copies(docs, similarity).groupBy("doc_id")
+    verdicts = by_id.agg(F.min("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected = materialize_table(verdicts.where("NOT kept OR n_rows > 1"))
+    suspects, others = split_by_ids(docs, affected)
+    firsts = suspects.join(affected.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return others.unionByName(firsts.dropDuplicates(["doc_id"]))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sondera.llm import near_dedup, odd_sketch, queries
+from sondera.llm import id_filter, near_dedup, odd_sketch, queries
 from sondera.llm.odd_sketch import Similarity
 from tests.llm.support import ODD_TEXTS, clashing, corpus, words
 from tests.support import assert_same_rows, run_sql, tuples
@@ -71,6 +71,14 @@ def test_dropping_keeps_one_of_each_group_and_rows_without_id(spark):
     assert near_dedup.drop_near_copies(corpus(spark, [])).isEmpty()
 
 
+def test_a_full_id_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(id_filter, "N_WORDS", 1)
+    texts = [" ".join(words(40, n // 2) + ["more"] * (n % 2)) for n in range(400)] + ["x", "y"]
+    docs = corpus(spark, texts, **clashing(texts, "word", "word_number"))
+    survivors = near_dedup.drop_near_copies(docs).select("doc_id")
+    assert tuples(survivors) == tuples([n] for n in (*range(0, 401, 2), 401))
+
+
 @pytest.mark.parametrize("n_shared, similarity", [(1800, 0.8), (1950, 0.95)])
 def test_odd_sketches_estimate_high_similarities(n_shared, similarity):
     size, method = round(n_shared * (1 + 1 / similarity) / 2), Similarity(1)
