@@ -27,7 +27,7 @@ MEDIA = {
 }
 
 # In these three forms of embed, whichever group matches is the target.
-_WIKI_EMBED = r"!\[\[([^\[\]|\n]*?)(?:\\?\|[^\]\n]*+)?\]\]"
+_WIKI_EMBED = r"!\[\[ *+([^\[\]|\n]*?) *+(?:\\?\|[^\]\n]*+)?\]\]"
 _TITLE = r"""(?: ++(?:"[^"\n]*+"|'[^'\n]*+'|\([^()\n]*+\)))?"""
 _BARE_TARGET = rf"(?:[^(){SPACE}]++|\([^(){SPACE}]*+\))*+"
 _INLINE_EMBED = rf"!\[{LABEL}\]\( *+(?:<([^<>\n]*+)>|({_BARE_TARGET})){_TITLE} *+\)"

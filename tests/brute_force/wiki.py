@@ -11,7 +11,8 @@ from sondera.functions.wiki import MEDIA
 from tests.brute_force import notes as plain
 
 _MARKER = re.compile(r"\^[\w-]+$", re.ASCII)
-_EMBED = re.compile(r"(?ms)^```.*?(?:^```|\Z)|`[^`\n]*`|!\[\[([^]|\n]*?)(?:\\?\|[^]\n]*)?\]\]")
+_CODE = r"(?ms)^```.*?(?:^```|\Z)|`[^`\n]*`"
+_EMBED = re.compile(_CODE + r"|!\[\[ *([^]|\n]*?) *(?:\\?\|[^]\n]*)?\]\]")
 
 
 def anchor_of(heading):

@@ -166,7 +166,7 @@ _WIKI = {
     "espejo.md": "![[espejo]]",
     "fotos.md": "![a](gone.png \"title\") ![b](<my pic.png>) <img src='q.png'> ![d][r] ![R] ![sin]\n"
     "| ![[t.png\\|100]] | ![](https://s.test/f.png) `![[no.png]]`\n[r]: f/my%20pic.png",
-    "borrador.md": "---\ndraft: true\n---\n![[solo.PNG]] [[muerto]]",
+    "borrador.md": "---\ndraft: true\n---\n![[ solo.PNG ]] [[muerto]]",
     "a b.md": "---\n[\n---",
     "a-b.md": "---\nalias: fotos\n---",
     **dict.fromkeys(["f/my pic.png", "t.png", "solo.PNG", "f/sobra.tmp", "LEEME"], ""),
