@@ -125,6 +125,8 @@ def blockwise(
             measure = pc.list_value_length if pa.types.is_list(first.type) else pc.binary_length
             for rows in portions(measure(first).fill_null(0).to_numpy(), block):
                 yield function(first[rows], *(other[rows] for other in others))
+        # The worker outlives the task, and Arrow would keep all the memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(value.alias(f"_{place}") for place, value in enumerate(columns)))
     return F.arrow_udf(apply, returns).asNondeterministic()(arguments)

@@ -6,17 +6,21 @@ chunks in order. Most chunks have been seen before, and only the new ones need a
 """
 
 from collections.abc import Callable
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from sondera.llm.blocks import offsets_of, ranges
+from sondera.llm.blocks import mix, offsets_of, ranges
 
-# A worker forgets the chunks it knows once they take about this much memory.
-CACHE_BYTES = 160 << 20
-_BYTES_PER_ENTRY = 120
+# A worker remembers chunks in this many slots of 32 bytes, each holding the last chunk to hash to it,
+# and forgets them all once their tokens take this much memory.
+CACHE_SLOTS = 1 << 20
+CACHE_BYTES = 24 << 20
+
+# A key is the bytes of a chunk, padded, and its length. Longer chunks are rare and not remembered.
+_KEY_BYTES = 24
 
 
 def _space_endings() -> np.ndarray:
@@ -28,6 +32,18 @@ def _space_endings() -> np.ndarray:
     return endings
 
 
+def _keys(chunks: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each chunk as three 64-bit words, and whether it holds the whole chunk."""
+    _, offsets, content = chunks.buffers()
+    borders = np.frombuffer(offsets, np.int64)[chunks.offset : chunks.offset + len(chunks) + 1]
+    lengths = np.diff(borders).clip(max=_KEY_BYTES).astype(np.uint8)
+    padded = np.pad(np.frombuffer(content or b"", np.uint8), (0, _KEY_BYTES))
+    keys = sliding_window_view(padded, _KEY_BYTES)[borders[:-1]]
+    keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < lengths[:, None]
+    keys[:, -1] = lengths
+    return keys.view(np.int64), lengths < _KEY_BYTES
+
+
 class Tokenised(NamedTuple):
     """The ``tokens`` of a block of texts, with the ``chunks`` that tile it and their ``counts``."""
 
@@ -50,10 +66,9 @@ class ChunkCache:
         self._forget()
 
     def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
+        # A slot has a key, and then the start and the number of its tokens in one word.
+        self._slots = np.zeros((CACHE_SLOTS, 4), np.int64)
         self._tokens = self._tokenise(pa.array([], pa.large_string()))[0]
-        self._offsets = np.zeros(1, np.int64)
-        self._n_bytes = 0
 
     def _split(self, texts: pa.StringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
         """The chunks, which share the memory of the texts, and their offsets by text."""
@@ -70,27 +85,29 @@ class ChunkCache:
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return chunks, np.searchsorted(cuts, borders)
 
-    def _learn(self, chunks: pa.LargeStringArray, new: np.ndarray) -> range:
-        tokens, counts = self._tokenise(chunks)
-        slots = range(len(self._slots), len(self._slots) + len(new))
-        self._tokens = np.concatenate([self._tokens, tokens])
-        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts)])
-        self._slots.update(zip(new, slots))
-        self._n_bytes += _BYTES_PER_ENTRY * len(new) + chunks.nbytes + tokens.nbytes
-        return slots
+    def _look_up(self, chunks: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the tokens of distinct chunks start, and how many they are; new ones are added."""
+        keys, is_whole = _keys(chunks)
+        first, second, third = keys.view(np.uint64).T
+        slots = (mix(first + mix(second + mix(third))) % CACHE_SLOTS).astype(np.int64)
+        found = self._slots.take(slots, axis=0)
+        starts, counts = np.divmod(found[:, -1], 1 << 16)
+        if (is_new := (found[:, :-1] != keys).any(axis=1)).any():
+            tokens, counts[is_new] = self._tokenise(chunks.filter(is_new))
+            starts[is_new] = len(self._tokens) + offsets_of(counts[is_new])[:-1]
+            self._tokens = np.concatenate([self._tokens, tokens])
+            kept = np.flatnonzero(is_new & is_whole)
+            free, once = np.unique(slots[kept], return_index=True)
+            self._slots[free] = np.column_stack([keys, starts << 16 | counts])[kept[once]]
+        return starts, counts
 
     def tokenise(self, texts: pa.StringArray) -> Tokenised:
         """The tokens of whole texts, none of which may be null."""
-        if self._n_bytes > CACHE_BYTES:
+        if self._tokens.nbytes > CACHE_BYTES:
             self._forget()
         chunks, chunk_offsets = self._split(texts)
         encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64, len(distinct))
-        if (is_new := slots < 0).any():
-            slots[is_new] = self._learn(encoded.dictionary.filter(is_new), distinct[is_new])
-        starts, ends = self._offsets[slots], self._offsets[slots + 1]
         codes = encoded.indices.to_numpy()
-        counts = (ends - starts)[codes]
-        tokens = self._tokens.take(ranges(starts[codes], counts), axis=0)
+        starts, counts = (values[codes] for values in self._look_up(encoded.dictionary))
+        tokens = self._tokens.take(ranges(starts, counts), axis=0)
         return Tokenised(tokens, offsets_of(counts)[chunk_offsets], chunks, counts)

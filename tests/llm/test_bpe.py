@@ -120,3 +120,13 @@ def test_every_letter_that_is_split_in_bulk_is_encoded_as_the_library_does(name)
     library = library_tokenizer(name)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
+
+
+def test_chunks_that_share_a_slot_or_a_beginning_keep_their_own_tokens(monkeypatch):
+    monkeypatch.setattr(chunks, "CACHE_SLOTS", 7)
+    name = queries.BYTE_TOKENIZER
+    codec, library = bpe.Codec(read_tokenizer(name)), library_tokenizer(name)
+    for seed, ending in enumerate(["", "b", "c", "\0", "b"]):
+        text = " ".join([*words(50, seed), *("a" * n + ending for n in range(20, 27))])
+        ids = codec.encode(pa.array([text]))[1]
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
