@@ -64,9 +64,12 @@ def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def to_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Cut rows of ``record_id``, ``headers``, ``http_head`` and ``payload`` (null: empty) into chunks."""
-    payload = F.coalesce("payload", F.lit(b""))
-    records = compute_once(records.select("record_id", "headers", "http_head", "payload"), payload=payload)
+    """Cut rows of ``record_id``, ``headers``, ``http_head`` and ``payload`` into chunks.
+
+    A null payload is empty.
+    """
+    records = records.select("record_id", "headers", "http_head", "payload")
+    records = compute_once(records, payload=F.coalesce("payload", F.lit(b"")))
     last = F.greatest(F.ceil(F.length("payload") / chunk_bytes) - 1, F.lit(0)).cast("int")
     number = F.col("chunk_no")
     return records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last))).select(
