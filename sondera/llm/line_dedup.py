@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from sondera.llm.blocks import blockwise
 from sondera.llm.corpus import unused_name
+from sondera.llm.id_filter import split_by_ids
 from sondera.llm.patience import common_blocks
 from sondera.operators.skew import salted_join
-from sondera.runtime import materialize_table
+from sondera.runtime import materialize_table, temporary_tables
 
 _LINES_PER_BLOCK = 50_000
 
@@ -77,17 +78,26 @@ def _overlapping_pairs(prints: DataFrame, overlap: Overlap) -> DataFrame:
     return pairs.where("overlap").drop("overlap")
 
 
-def find_copied_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """For each ``doc_id`` that loses lines, their sorted numbers from 0 as ``removed_lines``."""
-    prints = materialize_table(_fingerprints(docs))
-    pairs = materialize_table(_overlapping_pairs(prints, overlap))
-    sources = prints.select("doc_id", "lines.hash").toDF("source", "source_hashes")
-    both = salted_join(pairs.join(prints, "doc_id"), sources, ["source"], ["doc_id"], "inner", pairs)
+def _aligned_lines(prints: DataFrame, pairs: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``line`` that a ``doc_id`` loses to a source. Documents in no pair stay where they lie."""
+    later, _ = split_by_ids(prints, pairs)
+    earlier, _ = split_by_ids(prints, pairs.select(F.col("source").alias("doc_id")))
+    sources = earlier.select("doc_id", "lines.hash").toDF("source", "source_hashes")
+    both = salted_join(pairs.join(later, "doc_id"), sources, ["source"], ["doc_id"], "inner", pairs)
     compared = map(F.col, ("lines.hash", "lines.size", "source_hashes"))
     copied = blockwise(overlap.copied_lines, "array<int>", *compared, block=_LINES_PER_BLOCK)
     aligned = both.select("doc_id", copied.alias("copied"))
-    lines = aligned.select("doc_id", F.explode("copied").alias("line"))
-    return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    return aligned.select("doc_id", F.explode("copied").alias("line"))
+
+
+def find_copied_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """For each ``doc_id`` that loses lines, their sorted numbers from 0 as ``removed_lines``."""
+    removed = F.sort_array(F.collect_set("line")).alias("removed_lines")
+    with temporary_tables() as keep:
+        prints = materialize_table(_fingerprints(docs))
+        pairs = materialize_table(_overlapping_pairs(prints, overlap))
+        lines = _aligned_lines(prints, pairs, overlap)
+        return keep(materialize_table(lines.groupBy("doc_id").agg(removed)))
 
 
 def remove_copied_lines(
@@ -96,10 +106,13 @@ def remove_copied_lines(
     """All rows and columns, with the copied lines deleted from ``text``.
 
     The column ``report``, which replaces any of that name, has the numbers of the deleted lines.
-    A document that is a copy throughout is left with an empty text.
+    A document that is a copy throughout is left with an empty text. Texts that surely lose no line
+    are not shuffled.
     """
     found = unused_name(docs, f"{report}_found")
-    edited = docs.join(find_copied_lines(docs, overlap).toDF("doc_id", found), "doc_id", "left")
+    copied = find_copied_lines(docs, overlap).toDF("doc_id", found)
+    suspects, others = split_by_ids(docs, copied)
+    edited = suspects.join(copied, "doc_id", "left").unionByName(others, allowMissingColumns=True)
 
     def without_copies(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found)

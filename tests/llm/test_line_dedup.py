@@ -1,9 +1,10 @@
 """Copied blocks leave the later document, and nothing else does."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sondera.llm import line_dedup, patience, queries
+from sondera.llm import id_filter, line_dedup, patience, queries
 from tests.llm.support import ODD_TEXTS, by_id, clashing, corpus, prose
 from tests.support import load, tuples
 
@@ -59,6 +60,14 @@ def test_frequent_lines_stay_unless_they_make_a_passage(spark, as_if_large):
     assert edit(spark, texts, max_occurrences=5) == [*texts[:16], *bodies[16:]]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_clean_documents_stay_whole_when_the_id_bitmap_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(id_filter, "N_WORDS", 1)
+    bodies = [prose(2, seed) for seed in range(10, 130)]
+    texts = [lines(A, body) for body in bodies[:60]] + bodies[60:]
+    assert edit(spark, texts) == [texts[0], *bodies[1:]]
+
+
 def test_odd_repeated_and_very_long_rows(spark):
     long = [f"Line {n} of a very long text" for n in range(60_000)]
     texts = [*ODD_TEXTS, lines(*long), lines("New", *long[:30_000], "Mid", *long[30_000:]), A]
