@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sondera.functions.columns import column
 from sondera.llm import line_dedup, near_dedup, pii, quality, queries
 from sondera.llm.corpus import WORD, unused_name
-from sondera.runtime import materialize_table
+from sondera.runtime import materialize_table, release, temporary_tables
 
 
 def _as_documents(edited: DataFrame, docs: DataFrame, report: str) -> DataFrame:
@@ -61,8 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a folder, storing each result in the shared folder."""
+    """Apply the stages to the documents of a folder, storing each result in the shared folder.
+
+    Once a result is stored, the stage's working tables and the result before it are deleted, so the
+    folder holds at most two versions of the corpus. The input is never touched.
+    """
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize_table(stage(spark, docs, sf_dir))
+        with temporary_tables() as keep:
+            result = keep(materialize_table(stage(spark, docs, sf_dir)))
+        release(docs)
+        docs = result
     return docs

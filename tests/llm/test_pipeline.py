@@ -1,9 +1,12 @@
 """The decisions of each stage take effect, and clean documents pass through untouched."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sondera.runtime import materialize_table
+from sondera.runtime import materialize_table, shared_folder
 from tests.llm.support import ODD_TEXTS, by_id, clashing, corpus, prose
 from tests.support import tuples
 
@@ -51,9 +54,13 @@ def test_later_stages_keep_odd_rows_that_reach_them(spark):
         assert tuples(stage(spark, docs, "")) == tuples(docs)
 
 
-def test_a_whole_run_packs_what_the_stages_kept(spark, tmp_path):
+def test_a_whole_run_packs_what_the_stages_kept_and_leaves_only_that(spark, tmp_path):
     documents(spark, TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
     packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert spark.read.parquet(str(tmp_path / "documents.parquet")).count() == len(TEXTS)
     assert tuples(packed.where("piece = 0").select("doc_id")) == [(0,), (1,), (3,), (5,), (8,)]
 
 
