@@ -38,6 +38,9 @@ PACKED_ID = np.dtype("<u4")
 
 _NO_MERGE = np.iinfo(np.int32).max
 
+# Merge rounds hold several arrays per byte of text, so their blocks are smaller than usual.
+_BLOCK_BYTES = 1 << 20
+
 
 class MergeTable:
     """The ranked merges of a vocabulary, as rows of left, right and merged symbol."""
@@ -111,7 +114,7 @@ class Codec:
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({longest_first or '(?!)'})").split
-        self._split, self._split_in_bulk = word_splitter(definition), bulk_splitter(definition)
+        self._split, self._split_in_bulk = word_splitter(spec), bulk_splitter(spec)
 
         self._decodes_bytes = spec["decoder"] is not None
         to_bytes = str.maketrans(dict(zip(alphabet, range(256))))
@@ -202,7 +205,7 @@ class Tokenizer:
     ) -> Column:
         """Call ``function`` in the tasks, with the worker's codec and each block of ``values``."""
         codec = self._codec
-        return blockwise(lambda block: function(codec(), block), returns, values)
+        return blockwise(lambda block: function(codec(), block), returns, values, block=_BLOCK_BYTES)
 
     def encode(self, text: ColumnOrName) -> Column:
         """The token ids of a text, as an array of integers."""

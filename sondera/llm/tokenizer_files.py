@@ -70,13 +70,14 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
-def word_splitter(definition: str) -> Callable[[str], list[str]]:
+def word_splitter(spec: dict) -> Callable[[str], list[str]]:
     """A function that normalises a text and splits it into words, as the tokenizer does.
 
     The library is ten times slower at this, so it is asked only where its Unicode tables matter.
     """
-    spec = json.loads(definition)
-    library = tokenizers.Tokenizer.from_str(definition)
+    # Splitting needs no vocabulary, and a worker never gets back the memory that loading one takes.
+    bare = spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    library = tokenizers.Tokenizer.from_str(json.dumps(bare))
     normalise = library.normalizer.normalize_str if library.normalizer else str
     pre_tokenise = library.pre_tokenizer.pre_tokenize_str
     fold = str.lower if _LOWERCASE in _steps(spec, "normalizer") else str
@@ -92,13 +93,12 @@ def word_splitter(definition: str) -> Callable[[str], list[str]]:
     return split
 
 
-def bulk_splitter(definition: str) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]]:
+def bulk_splitter(spec: dict) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]]:
     """Like :func:`word_splitter`, for a whole array of texts that are each an ``ORDINARY_CHUNK``.
 
     The function gives their normal forms, and for each the byte lengths of its two words: the
     letters and the punctuation, which may be empty.
     """
-    spec = json.loads(definition)
     lowers = _LOWERCASE in _steps(spec, "normalizer")
     dropped = " " if _word_pattern(spec) == _DROPPING_SPACE else ""
 
