@@ -1,8 +1,7 @@
 """Removing the blocks of lines that a document repeats from an earlier one, by pairwise alignment.
 
-Each line has a source, the smallest ``doc_id`` that holds it. A document overlaps a source if it
-shares a rare line with it. Frequent lines such as "Read more" are no evidence of that, unless they
-add up to a whole passage: otherwise the most copied texts would be immune. So a line gives one
+Each line has a source, the smallest ``doc_id`` that holds it. A document overlaps a source if the
+lines that it has from there could make a block, however frequent they are. So a line gives one
 pair per holder, however many hold it. Each pair is aligned by patience diff over line hashes, and
 the common blocks are deleted from the later document. Every line survives in its source.
 
@@ -30,14 +29,8 @@ _LINES_PER_BLOCK = 50_000
 
 @dataclass(frozen=True)
 class Overlap:
-    """What counts as copied.
+    """What counts as copied: a block of fewer than ``min_block_chars`` is put down to chance."""
 
-    A line is rare if the corpus has it at most ``max_occurrences`` times, and a passage has
-    ``passage_chars``. An aligned block of fewer than ``min_block_chars`` is put down to chance.
-    """
-
-    max_occurrences: int = 64
-    passage_chars: int = 200
     min_block_chars: int = 40
 
     def copied_lines(self, hashes: pa.Array, sizes: pa.Array, sources: pa.Array) -> pa.Array:
@@ -69,11 +62,11 @@ def _overlapping_pairs(prints: DataFrame, overlap: Overlap) -> DataFrame:
     """Each ``doc_id`` with every earlier ``source`` that it overlaps."""
     held = prints.select("doc_id", F.inline("lines")).where(F.col("size") > 0)
     holders = held.groupBy("hash").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("n")
+        F.min("doc_id").alias("source"), F.max("doc_id").alias("last")
     )
     shared = materialize_table(holders.where(F.col("source") < F.col("last")).drop("last"))
     repeats = salted_join(held, shared, ["hash"], ["doc_id"]).where("source < doc_id")
-    overlaps = (F.min("n") <= overlap.max_occurrences) | (F.sum("size") >= overlap.passage_chars)
+    overlaps = F.sum("size") >= overlap.min_block_chars
     pairs = repeats.groupBy("doc_id", "source").agg(overlaps.alias("overlap"))
     return pairs.where("overlap").drop("overlap")
 

@@ -53,11 +53,19 @@ def test_blocks_are_deleted_from_the_later_document(spark):
     assert edit(spark, texts) == expected
 
 
-def test_frequent_lines_stay_unless_they_make_a_passage(spark, as_if_large):
+def test_frequent_lines_go_when_they_make_a_block(spark, as_if_large):
     verse = [f"Short line number {n} of a poem" for n in range(10)]
     bodies = [prose(2, seed) for seed in range(10, 40)]
     texts = [lines(A, body) for body in bodies[:15]] + [lines(body, *verse) for body in bodies[15:]]
-    assert edit(spark, texts, max_occurrences=5) == [*texts[:16], *bodies[16:]]
+    assert edit(spark, texts) == [texts[0], *bodies[1:15], texts[15], *bodies[16:]]
+
+
+@pytest.mark.parametrize("n_holders", [10, 1000])
+def test_a_block_is_deleted_however_many_documents_hold_it(spark, n_holders):
+    block, too_short = "b" * 40, "s" * 39
+    bodies = [lines(f"Own line {n}", too_short) for n in range(n_holders)]
+    texts = [lines(block, body) for body in bodies]
+    assert edit(spark, texts) == [texts[0], *bodies[1:]]
 
 
 @pytest.mark.usefixtures("as_if_large")
