@@ -1,9 +1,12 @@
 """Removing the blocks of lines that a document repeats from an earlier one, by pairwise alignment.
 
-Each line has a source, the smallest ``doc_id`` that holds it. A document overlaps a source if the
-lines that it has from there could make a block, however frequent they are. So a line gives one
-pair per holder, however many hold it. Each pair is aligned by patience diff over line hashes, and
-the common blocks are deleted from the later document. Every line survives in its source.
+A *seed* is the shortest block, large enough to count as copied, that starts or ends at a non-blank
+line: a long line by itself, or a few short ones. Seeds cover all non-blank lines of any larger block.
+Each has a source, the smallest ``doc_id`` that holds it whole, so it gives one pair per holder,
+however many hold it. Each pair is aligned by patience diff over line hashes. Shared seeds that the
+alignment leaves, because they were moved or are not unique, are matched afterwards. A document thus
+loses every block that stands in any earlier one, and every line survives in its first holder. Blank
+lines at the edge of a block go only where they are matched in the source.
 
 Lines end at ``\\n`` and are compared without the white space around them. A null text stays null
 and an empty one empty, long texts are aligned whole, and repeats within one document stay. Rows
@@ -11,7 +14,11 @@ without a ``doc_id`` are left alone. Rows that repeat one are taken for copies o
 are all edited alike. An empty table gives no rows.
 """
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import md5
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,15 +40,60 @@ class Overlap:
 
     min_block_chars: int = 40
 
+    def seed_hashes(self, hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+        """For each document, a 128-bit hash of each of its distinct seeds."""
+        found = []
+        for own, size in zip(hashes.to_pylist(), sizes.to_pylist()):
+            seeds = {b"".join(own[start:end]) for start, end in self._seeds(size)}
+            found.append(sorted(md5(seed, usedforsecurity=False).digest() for seed in seeds))
+        return pa.array(found, pa.list_(pa.binary()))
+
     def copied_lines(self, hashes: pa.Array, sizes: pa.Array, sources: pa.Array) -> pa.Array:
         """For pairs of documents, the numbers of the lines that the later one loses."""
         copied = []
-        for own, size, source in zip(hashes.to_pylist(), sizes.to_pylist(), sources):
-            blocks = common_blocks(own, source.as_py())
+        for own, size, stored in zip(hashes.to_pylist(), sizes.to_pylist(), sources):
+            source = stored.as_py()
+            blocks = common_blocks(own, source)
             large = (b for b in blocks if sum(size[line] for line in b) >= self.min_block_chars)
-            copied.append([line for block in large for line in block])
+            aligned = {line for block in large for line in block}
+            copied.append(sorted(aligned.union(self._unaligned(own, size, source, aligned))))
         return pa.array(copied, pa.list_(pa.int32()))
 
+    def _seeds(self, sizes: list[int]) -> Iterator[tuple[int, int]]:
+        """The start and end of the seeds among lines of these sizes, at most two for each line."""
+        least, before = max(self.min_block_chars, 1), [0, *accumulate(sizes)]
+        for line, size in enumerate(sizes):
+            if size >= least:
+                yield line, line + 1
+            elif size:
+                if (end := bisect_left(before, before[line] + least)) < len(before):
+                    yield line, end
+                if (start := bisect_right(before, before[line + 1] - least) - 1) >= 0:
+                    yield start, line + 1
+
+    def _unaligned(
+        self, own: list[bytes], sizes: list[int], source: list[bytes], aligned: set[int]
+    ) -> Iterator[int]:
+        """The lines of each shared seed that is not wholly ``aligned``, with shared blank edges."""
+        held = set(source)
+        if all(n in aligned for n, line in enumerate(own) if sizes[n] and line in held):
+            return
+        # A line that only the source has is in no shared seed, so any size will do for it.
+        size_of = dict(zip(own, sizes))
+        theirs = self._seeds([size_of.get(line, self.min_block_chars) for line in source])
+        places = {tuple(source[start:end]): start for start, end in theirs}
+        for start, end in self._seeds(sizes):
+            place = places.get(tuple(own[start:end]))
+            if place is None or aligned.issuperset(range(start, end)):
+                continue
+            yield from range(start, end)
+            for line, step in ((start - 1, -1), (end, 1)):
+                while 0 <= line < len(own) and 0 <= (at := line - start + place) < len(source):
+                    if sizes[line] or own[line] != source[at]:
+                        break
+                    yield line
+                    line += step
+
 
 def _lines() -> Column:
     return F.split("text", "\n", -1)
@@ -59,16 +111,18 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(prints: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``doc_id`` with every earlier ``source`` that it overlaps."""
-    held = prints.select("doc_id", F.inline("lines")).where(F.col("size") > 0)
-    holders = held.groupBy("hash").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("last")
-    )
-    shared = materialize_table(holders.where(F.col("source") < F.col("last")).drop("last"))
-    repeats = salted_join(held, shared, ["hash"], ["doc_id"]).where("source < doc_id")
-    overlaps = F.sum("size") >= overlap.min_block_chars
-    pairs = repeats.groupBy("doc_id", "source").agg(overlaps.alias("overlap"))
-    return pairs.where("overlap").drop("overlap")
+    """Each ``doc_id`` with the earlier ``source`` of each of its seeds, as a stored table."""
+    measured = map(F.col, ("lines.hash", "lines.size"))
+    seeds = blockwise(overlap.seed_hashes, "array<binary>", *measured, block=_LINES_PER_BLOCK)
+    with temporary_tables() as keep:
+        seeded = materialize_table(prints.select("doc_id", seeds.alias("seeds")))
+        held = seeded.select("doc_id", F.explode("seeds").alias("hash"))
+        holders = held.groupBy("hash").agg(
+            F.min("doc_id").alias("source"), F.max("doc_id").alias("last")
+        )
+        shared = materialize_table(holders.where(F.col("source") < F.col("last")).drop("last"))
+        repeats = salted_join(held, shared, ["hash"], ["doc_id"]).where("source < doc_id")
+        return keep(materialize_table(repeats.select("doc_id", "source").distinct()))
 
 
 def _aligned_lines(prints: DataFrame, pairs: DataFrame, overlap: Overlap) -> DataFrame:
@@ -88,7 +142,7 @@ def find_copied_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     removed = F.sort_array(F.collect_set("line")).alias("removed_lines")
     with temporary_tables() as keep:
         prints = materialize_table(_fingerprints(docs))
-        pairs = materialize_table(_overlapping_pairs(prints, overlap))
+        pairs = _overlapping_pairs(prints, overlap)
         lines = _aligned_lines(prints, pairs, overlap)
         return keep(materialize_table(lines.groupBy("doc_id").agg(removed)))
 

@@ -1,5 +1,8 @@
 """Copied blocks leave the later document, and nothing else does."""
 
+from itertools import combinations
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,8 +51,8 @@ def test_blocks_are_deleted_from_the_later_document(spark):
         lines("Own start", E, C, "Own end", "Own end"),
         lines(C, A, "", B),
     ]
-    # The last has moved a line, which an alignment cannot match together with the longer block.
-    expected = [texts[0], lines(D, E), texts[2], "", lines("Own start", "Own end", "Own end"), C]
+    # The last has moved a line, which goes although no alignment has it with the longer block.
+    expected = [texts[0], lines(D, E), texts[2], "", lines("Own start", "Own end", "Own end"), ""]
     assert edit(spark, texts) == expected
 
 
@@ -68,6 +71,29 @@ def test_a_block_is_deleted_however_many_documents_hold_it(spark, n_holders):
     assert edit(spark, texts) == [texts[0], *bodies[1:]]
 
 
+def test_a_passage_goes_when_either_document_has_it_twice(spark):
+    texts = [lines("x", A, A, "y"), lines(B, A, C), lines(D, A, E), lines(F, A, "z", A, A, G)]
+    assert edit(spark, texts) == [texts[0], lines(B, C), lines(D, E), lines(F, "z", G)]
+
+
+def test_a_block_goes_when_its_lines_first_stood_in_different_documents(spark):
+    one, two = "The first half of a block", "and then the second half"
+    texts = [one, two, A, lines(one, two, B, A, "Bye"), lines(C, one, two, D), lines(E, A, "Bye")]
+    assert edit(spark, texts) == [one, two, A, lines(one, two, B, "Bye"), lines(C, D), E]
+
+
+def test_exactly_the_lines_of_blocks_that_stand_in_an_earlier_document_go(spark, as_if_large):
+    random, seen = Random(0), set()
+    pool = ["", "", *(letter * n for letter, n in zip("abcdefgh", (1, 5, 13, 19, 20, 21, 39, 40)))]
+    docs = [random.choices(pool, k=random.randint(1, 14)) for _ in range(200)]
+    result = by_id(line_dedup.remove_copied_lines(corpus(spark, [lines(*doc) for doc in docs])))
+    for number, doc in enumerate(docs):
+        blocks = {(i, j): tuple(doc[i:j]) for i, j in combinations(range(len(doc) + 1), 2)}
+        copied = {n for span, block in blocks.items() if block in seen for n in range(*span)}
+        assert {n for n in copied if doc[n]} <= set(result[number]["removed_lines"]) <= copied
+        seen.update(block for block in blocks.values() if sum(map(len, block)) >= 40)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_clean_documents_stay_whole_when_the_id_bitmap_is_crowded(spark, monkeypatch):
     monkeypatch.setattr(id_filter, "N_WORDS", 1)
@@ -94,5 +120,5 @@ def test_every_line_of_the_sample_corpus_survives_where_it_first_stood(spark, sa
         before, row = doc["text"].split("\n"), result[doc["doc_id"]]
         assert row["text"] == lines(*(x for n, x in enumerate(before) if n not in row["removed_lines"]))
         assert {before[number].strip() for number in row["removed_lines"]} <= seen
-        assert not any(len(line) >= 200 and line in seen for line in row["text"].split("\n"))
+        assert not any(len(line) >= 40 and line in seen for line in row["text"].split("\n"))
         seen.update(map(str.strip, before))
