@@ -206,7 +206,7 @@ def _follow(query: StreamingQuery, every: str | None) -> None:
 
 def _stream_drops(spark: SparkSession, drops: str, store: str, every: str | None) -> None:
     """Append CSV drops to a raw table as they arrive."""
-    _follow(ingest_arriving_drops(spark, drops, store, every), every)
+    _follow(ingest_arriving_drops(spark, drops, store, every, backlog_only=not every), every)
 
 
 def _stream_surveys(

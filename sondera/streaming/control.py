@@ -4,9 +4,10 @@ Every job writes through ``foreachBatch``, which repeats the last micro-batch af
 therefore applies its batches idempotently, and that is what makes its results exactly-once.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sondera.runtime import by_default, temporary_tables
@@ -16,14 +17,36 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def open_stream(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], defaults: Mapping[str, str]
+) -> DataFrame:
+    """The stream that ``read`` opens, with ``defaults`` for settings the session has not chosen.
+
+    A source consults the session that opened it for as long as it runs, so it is given a copy.
+    The stream is handed back through a view, and its query still belongs to ``spark``.
+    """
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting, value in defaults.items():
+        own.conf.set(setting, spark.conf.get(setting, value))
+    view = f"stream_{uuid.uuid4().hex}"
+    read(own).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def start(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
     progress_folder: str,
     every: str | None = None,
+    backlog_only: bool = False,
 ) -> StreamingQuery:
     """Feed a stream to ``apply_batch``, at intervals such as ``"1 minute"`` or without pause.
 
+    With ``backlog_only`` it works through what has arrived by now, without pause, and then ends.
+
     No row is ever too late for these jobs, so their state has no bound. It is kept on disk rather
     than on the heap, unless the session names a state store of its own. The intermediate tables of
     a micro-batch are deleted after it.
@@ -33,11 +56,12 @@ def start(
         with temporary_tables():
             apply_batch(batch, number)
 
+    trigger = {"availableNow": True} if backlog_only else {"processingTime": every or "0 seconds"}
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", progress_folder)
-        .trigger(processingTime=every or "0 seconds")
+        .trigger(**trigger)
     )
     with by_default(stream.sparkSession, _STATE_STORE, _ROCKSDB):
         return writer.start()

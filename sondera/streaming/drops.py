@@ -22,7 +22,7 @@ from sondera.sources import csv_drops
 from sondera.sources.folders import list_files
 from sondera.sources.records import extra_headers, raw_layer
 from sondera.sources.tables import read_table
-from sondera.streaming.control import progress_folder, start
+from sondera.streaming.control import open_stream, progress_folder, start
 from sondera.surveys.cleaning import type_for_export
 
 # Numbers the micro-batches from 0 up, and the sweeps from -1 down.
@@ -33,26 +33,41 @@ SECONDS_BETWEEN_SWEEPS = 60
 
 _FILE_SYSTEM = r"\A[^:/]+:(?://[^/]*)?"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_IGNORE_LOCALITY = "spark.sql.sources.ignoreDataLocality"
+_WHOLE_BACKLOG = 2**31 - 1
+
 
 def _is_swept() -> Column:
     return (F.col("size") == 0) | F.col("file_path").rlike(r"(?:\A|/)[._]")
 
 
 def _arriving_files(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """The drops that Spark finds under ``root``, however old, as a file table. None is opened."""
-    files = spark.readStream.load(
-        root,
-        "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{csv_drops.EXTENSION}",
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge="100000d",
-    )
+    """The drops that Spark finds under ``root``, however old, as a file table. None is opened.
+
+    One listing serves a whole backlog. Left to itself, Spark would list the folder again every
+    other micro-batch, and look up each admitted file and its blocks in a task of its own.
+    """
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.readStream.load(
+            root,
+            "binaryFile",
+            "path string, modificationTime timestamp, length bigint, content binary",
+            recursiveFileLookup=True,
+            pathGlobFilter=f"*{csv_drops.EXTENSION}",
+            maxFilesPerTrigger=files_per_batch,
+            maxFileAge="100000d",
+            maxCachedFiles=_WHOLE_BACKLOG,
+            discardCachedInputRatio=0,
+        )
+
+    cores = spark.sparkContext.defaultParallelism
+    files = open_stream(spark, read, {_LISTING_TASKS: str(cores), _IGNORE_LOCALITY: "true"})
     n_skipped = len(re.sub(_FILE_SYSTEM, "", root)) + 1
     path = F.substr(F.regexp_replace("path", _FILE_SYSTEM, ""), F.lit(n_skipped + 1))
     listed = files.select(path, "path", "length").toDF("file_path", "file_uri", "size")
-    return listed.where(~_is_swept())
+    return listed.where(~_is_swept()).coalesce(cores)
 
 
 def _manifest(folder: str) -> str:
@@ -78,7 +93,8 @@ def _sweep(spark: SparkSession, root: str, folder: str, files_per_batch: int) ->
         new, last = skipped, 0
         if filesystem.exists(_manifest(folder)):
             known = spark.read.schema(f"file_path string, {ARRIVAL} int").parquet(_manifest(folder))
-            new = skipped.join(known, "file_path", "left_anti")
+            # The manifest names every drop so far, which is too much to broadcast at each sweep.
+            new = skipped.join(known.hint("merge"), "file_path", "left_anti")
             last = min(known.agg(F.min(ARRIVAL)).first()[0] or 0, 0)
             if new.isEmpty():
                 return
@@ -91,11 +107,13 @@ def ingest_arriving_drops(
     folder: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    backlog_only: bool = False,
 ) -> StreamingQuery:
     """Append each acceptable drop to the raw table under ``folder``, and every drop to a manifest.
 
     Files are judged alone, so two with one stem both load. Senders must move complete files into
-    the folder, not write them there. Without an interval it is looked at once a second.
+    the folder, not write them there. Without an interval it is looked at once a second. With
+    ``backlog_only`` the stream loads the drops that are there now and ends without looking again.
     """
     root, folder = filesystem.qualify(spark, drop_folder), filesystem.qualify(spark, folder)
     files = _arriving_files(spark, root, files_per_batch)
@@ -109,7 +127,7 @@ def ingest_arriving_drops(
             _sweep(batch.sparkSession, root, folder, files_per_batch)
             swept_at = time.monotonic()
 
-    return start(files, load, progress_folder(folder, "drops"), every or "1 second")
+    return start(files, load, progress_folder(folder, "drops"), every or "1 second", backlog_only)
 
 
 def streamed_raw(spark: SparkSession, folder: str) -> DataFrame:

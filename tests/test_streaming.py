@@ -12,7 +12,7 @@ from sondera.queries import inputs, streams
 from sondera.schema import CHANGES_SCHEMA, RAW_SCHEMA
 from sondera.sinks.table_set import TableSet
 from sondera.sources.tables import stream_table
-from sondera.streaming import drops, monitors, responses, tags
+from sondera.streaming import control, drops, monitors, responses, tags
 from sondera.streaming.control import drain
 from tests.brute_force import notes as plain_notes
 from tests.brute_force import surveys as plain
@@ -140,3 +140,72 @@ def test_a_backlog_of_drops_is_admitted_in_portions_and_survives_stops(spark, tm
     arrivals = spark.read.parquet(f"{output}/drop_manifest.parquet").groupBy(drops.ARRIVAL).count()
     sizes = dict(tuples(arrivals))
     assert {-2, -1, 0, 1} <= set(sizes) and max(sizes.values()) == 2
+
+
+def arrival_sizes(spark, output):
+    manifest = spark.read.parquet(f"{output}/drop_manifest.parquet")
+    return dict(tuples(manifest.groupBy(drops.ARRIVAL).count()))
+
+
+def one_row_drops(names):
+    return dict.fromkeys((f"{name}.csv" for name in names), f"{HEADER}\n1/1/2025;A")
+
+
+def test_drops_do_not_take_a_task_each_and_the_session_keeps_its_settings(spark, tmp_path):
+    folder = write_files(tmp_path / "drops", one_row_drops(range(200)))
+    output, settings = str(tmp_path / "output"), spark.conf.getAll
+    query = drops.ingest_arriving_drops(spark, folder, output)
+    running = [active.id for active in spark.streams.active]
+    drain(query)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 20
+    assert arrival_sizes(spark, output) == {0: 200}
+    assert query.id in running and spark.conf.getAll == settings
+
+
+def test_the_folder_is_not_listed_again_until_its_backlog_is_loaded(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path / "drops", one_row_drops(range(11)))
+    output, write = str(tmp_path / "output"), drops.replace_parquet
+
+    def write_as_a_drop_arrives(rows, location):
+        if location.endswith(f"{drops.ARRIVAL}=0"):
+            write_files(tmp_path / "drops", one_row_drops(["late"]))
+        return write(rows, location)
+
+    monkeypatch.setattr(drops, "replace_parquet", write_as_a_drop_arrives)
+    drain(drops.ingest_arriving_drops(spark, folder, output, files_per_batch=10))
+    assert arrival_sizes(spark, output) == {0: 10, 1: 1, 2: 1}
+
+
+def test_a_stream_for_the_backlog_resumes_after_a_stop_and_ends_by_itself(spark, tmp_path):
+    folder, output = write_files(tmp_path / "drops", one_row_drops("abc")), str(tmp_path / "output")
+    ingest = partial(
+        drops.ingest_arriving_drops, spark, folder, output, files_per_batch=2, backlog_only=True
+    )
+    with stopping(drops, "replace_parquet", 3, after=True, seen_as=StreamingQueryException):
+        drain(ingest())
+    write_files(tmp_path / "drops", one_row_drops("d"))
+    os.utime(tmp_path / "drops" / "d.csv", (0, 0))
+    assert ingest().awaitTermination(300)
+    status = drops.ingest_status(spark, output).select("file_path", "n_rows")
+    assert tuples(status) == [(path, 1) for path in one_row_drops("abcd")]
+    assert arrival_sizes(spark, output) == {0: 2, 1: 2}
+
+
+def test_a_source_gets_all_settings_of_the_session_and_defaults_for_the_rest(spark):
+    session, seen = spark.newSession(), {}
+    chosen = {"spark.task.maxFailures": "7", "source.colour": "red"}
+    for setting, value in chosen.items():
+        # A builder that joins a running session stores core settings in this way too.
+        session._jsparkSession.sessionState().conf().setConfString(setting, value)
+
+    def read(own):
+        seen.update(own.conf.getAll)
+        return own.readStream.format("rate").load()
+
+    stream = control.open_stream(session, read, {"source.colour": "blue", "source.size": "2"})
+    assert stream.isStreaming and stream.sparkSession is session
+    assert seen.items() >= (chosen | {"source.size": "2"}).items()
+    assert session.conf.get("source.size", None) is None
