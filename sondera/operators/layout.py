@@ -1,9 +1,11 @@
 """Control over where, and how often, Spark evaluates costly expressions."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sondera.functions.columns import column
+from sondera.functions.columns import column, or_zero
 
 
 def compute_once(rows: DataFrame, **values: Column) -> DataFrame:
@@ -17,13 +19,16 @@ def compute_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
-def cluster_by(scan: DataFrame, key: str) -> DataFrame:
+def cluster_by(scan: DataFrame, key: str, size: Column, per_task: int) -> DataFrame:
     """Partition a scan by its unique ``key``, keeping its parallelism and using every core.
 
-    What is exploded from a row can then be grouped by that key without being shuffled itself.
+    What is exploded from a row can then be grouped by that key without being shuffled itself. That
+    takes far more memory than the compressed files suggest, so the ``size`` of the rows is summed
+    first, and there are enough tasks for each to get about ``per_task`` of it at most.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(max(scan.rdd.getNumPartitions(), cores), key)
+    needed = math.ceil(scan.agg(or_zero(F.sum(size))).first()[0] / per_task)
+    return scan.repartition(max(scan.rdd.getNumPartitions(), cores, needed), key)
 
 
 def spread(scan: DataFrame) -> DataFrame:

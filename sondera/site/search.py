@@ -4,8 +4,11 @@ All searches are answered by one join. A token is a lower-cased piece between wh
 accents and punctuation.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,12 @@ TAGS = "tags"
 
 HITS_PER_FIELD = 8
 
+# Grouping and sorting the tokens of a text takes some sixty times its size in memory.
+TEXT_BYTES_PER_TASK = 8 << 20
+
+# The most rows that a task of the vocabulary sorts, which it does only if no token repeats.
+POSTINGS_PER_TASK = 4_000_000
+
 # Search terms meet tokens on up to this many leading characters, and only then are compared whole.
 _STEM_LENGTH = 3
 
@@ -48,21 +57,44 @@ def occurrences(
 def build_postings(pages: DataFrame) -> DataFrame:
     """One row per field, token and page, with the token's first ``place`` and its count ``n``.
 
-    Sorting each file by field and token lets Parquet's statistics skip most of it in a lookup.
+    Sorting each file by field and token lets Parquet's statistics skip most of it in a lookup. A
+    larger site gets more tasks and files, not larger ones.
     """
+    size = F.octet_length(F.concat_ws(" ", "slug", "title", "page_text", "tags"))
     return (
-        occurrences(cluster_by(pages, "slug"))
+        occurrences(cluster_by(pages, "slug", size, TEXT_BYTES_PER_TASK))
         .groupBy("field", "token", "slug")
         .agg(F.min("place").alias("place"), F.count("*").alias("n"))
         .sortWithinPartitions("field", "token")
     )
 
 
+def _subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each batch, the earliest posting of every token, with the counts of all its postings."""
+    order = [(name, "ascending") for name in ("place", "has_slug", "slug")]
+    first_slug = ("slug", "first", pc.ScalarAggregateOptions(skip_nulls=False))
+    totals = [first_slug, ("place", "min"), ("n", "sum"), ("n_pages", "sum")]
+    columns = ["field", "token", *(f"{name}_{total}" for name, total, *_ in totals)]
+    for batch in batches:
+        rows = pa.table(batch).append_column("has_slug", batch["slug"].is_valid()).sort_by(order)
+        merged = rows.group_by(["field", "token"], use_threads=False).aggregate(totals)
+        yield from merged.select(columns).rename_columns(batch.schema.names).to_batches()
+
+
 def vocabulary(postings: DataFrame) -> DataFrame:
-    """Each token of each field, how much it is used, and the page where it stands earliest."""
+    """Each token of each field, how much it is used, and the page where it stands earliest.
+
+    To find the least of a text, Spark sorts all that a task reads. So the postings, which are
+    stored in order of token, are first summed up batch by batch, and only those sums are sorted.
+    """
+    cores = postings.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(postings.count() / POSTINGS_PER_TASK))
+    counted = postings.selectExpr("field", "token", "slug", "place", "n", "1L AS n_pages")
+    subtotals = counted.mapInArrow(_subtotals, counted.schema.toNullable())
+    by_token = subtotals.repartition(n_tasks, "field", "token").groupBy("field", "token")
     earliest = F.min(F.struct("place", "slug"))
-    return postings.groupBy("field", "token").agg(
-        F.count("*").alias("n_pages"),
+    return by_token.agg(
+        F.sum("n_pages").alias("n_pages"),
         F.sum("n").alias("n_occurrences"),
         earliest["slug"].alias("first_slug"),
         earliest["place"].alias("first_position"),

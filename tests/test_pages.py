@@ -152,3 +152,30 @@ def test_stored_postings_answer_searches_like_the_pages_do(spark, odd_dir):
     postings = site_search.build_postings(inputs.pages(spark, odd_dir))
     answers = site_search.word_search(postings, read_table(spark, odd_dir, "saved_searches"))
     assert_same_rows(answers, run_sql(odd_dir, search.PAGE_PREFIX_SEARCH_SQL))
+
+
+def test_a_larger_site_is_indexed_by_more_tasks_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(site_search, "TEXT_BYTES_PER_TASK", 20_000, raising=False)
+    text = " ".join(f"word{n}" for n in range(30))
+
+    def most_postings_in_a_task(n_pages):
+        pages = spark.range(n_pages).selectExpr(
+            "string(id) AS slug", "'' AS title", f"'{text}' AS page_text", "array('a') AS tags"
+        )
+        tasks = site_search.build_postings(pages).selectExpr("spark_partition_id() AS task")
+        sizes = [size for _, size in tuples(tasks.groupBy("task").count())]
+        assert sum(sizes) == 31 * n_pages
+        return max(sizes)
+
+    assert most_postings_in_a_task(4000) < 1.5 * most_postings_in_a_task(400)
+
+
+def test_the_vocabulary_sorts_subtotals_and_breaks_ties_across_them(spark, capsys):
+    rows = [("title", "a", slug, 2, 1) for slug in ("é", "z", "b", "c", "d", "B", "e")]
+    rows += [("title", "a", "A", 3, 5), ("tags", "a", "x", 1, 2), ("tags", "a", None, 1, 1)]
+    schema = "field string, token string, slug string, place int, n bigint"
+    vocabulary = site_search.vocabulary(spark.createDataFrame(rows, schema))
+    vocabulary.explain()
+    # A plan is printed from its result down to the scan.
+    assert "Sort" not in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert tuples(vocabulary) == [("tags", "a", 2, 3, None, 1), ("title", "a", 8, 12, "B", 2)]
