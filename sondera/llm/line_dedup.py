@@ -154,12 +154,14 @@ def remove_copied_lines(
 
     The column ``report``, which replaces any of that name, has the numbers of the deleted lines.
     A document that is a copy throughout is left with an empty text. Texts that surely lose no line
-    are not shuffled.
+    are not shuffled. The others are shuffled once and streamed past a hash table of their edits, so
+    they are never sorted, which would spill a second copy of them to disk.
     """
     found = unused_name(docs, f"{report}_found")
     copied = find_copied_lines(docs, overlap).toDF("doc_id", found)
     suspects, others = split_by_ids(docs, copied)
-    edited = suspects.join(copied, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+    matched = suspects.join(copied.hint("shuffle_hash"), "doc_id", "left")
+    edited = matched.unionByName(others, allowMissingColumns=True)
 
     def without_copies(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found)

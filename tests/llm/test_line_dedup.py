@@ -1,5 +1,6 @@
 """Copied blocks leave the later document, and nothing else does."""
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sondera.llm import id_filter, line_dedup, patience, queries
+from sondera.runtime import by_default
 from tests.llm.support import ODD_TEXTS, by_id, clashing, corpus, prose
 from tests.support import load, tuples
 
@@ -102,6 +104,14 @@ def test_clean_documents_stay_whole_when_the_id_bitmap_is_crowded(spark, monkeyp
     assert edit(spark, texts) == [texts[0], *bodies[1:]]
 
 
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_texts_are_shuffled_once_and_never_sorted_at_any_size(spark, capsys, broadcast_up_to):
+    with by_default(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_up_to):
+        line_dedup.remove_copied_lines(corpus(spark, [A, lines(A, B)])).explain("formatted")
+    handling_texts = r"^\(\d+\) (Exchange|Sort)\nInput .*\btext#"
+    assert re.findall(handling_texts, capsys.readouterr().out, re.MULTILINE) == ["Exchange"]
+
+
 def test_odd_repeated_and_very_long_rows(spark):
     long = [f"Line {n} of a very long text" for n in range(60_000)]
     texts = [*ODD_TEXTS, lines(*long), lines("New", *long[:30_000], "Mid", *long[30_000:]), A]
